@@ -20,7 +20,8 @@ def _is_number(cell: Column) -> Column:
 
 def number(cell: Column) -> Column:
     """The cell as a double, or null if it is no number."""
-    return F.when(cell.rlike(_PLAIN_DIGITS) | _is_number(cell), cell.try_cast("double"))
+    plain = F.when(cell.rlike(_PLAIN_DIGITS), cell.try_cast("bigint").cast("double"))
+    return plain.when(_is_number(cell), cell.try_cast("double"))
 
 
 def truncated(cell: Column, default: int) -> Column:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The look-behind keeps a long inner run of white space from being searched again and again.
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
 
+# Words with single spaces between them, which is all that `initcap` gets right.
+_PLAIN_WORDS = r"\A\p{L}++(?: \p{L}++){0,9}+[0-9]*+\z"
+
 # The accented capitals of Portuguese, their plain letters, and the same accents as combining marks.
 _ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
 _PLAIN = "AAAAAEEEEIIIIOOOOOUUUUC"
@@ -28,7 +31,8 @@ def normalize_header(name: Column) -> Column:
 def trim_title_case(label: Column) -> Column:
     """Strip the label and capitalise every run of letters, so that `WI-FI` becomes `Wi-Fi`."""
     runs = F.regexp_extract_all(strip(label), F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    run_by_run = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.when(label.rlike(_PLAIN_WORDS), F.initcap(label)).otherwise(run_by_run)
 
 
 def upper_name(name: Column) -> Column:

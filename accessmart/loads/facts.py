@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.loads.offers import sum_broadband, sum_mobile, with_carrier_id, with_line_origin
 from accessmart.operators.conform import conform_broadband, conform_mobile
-from accessmart.operators.joins import new_keys
 from accessmart.rules import BROADBAND, DEFAULT_WINDOW, MOBILE, Feed, YearWindow
 from accessmart.sources.archives import chosen_members, has_csv_name, is_unreadable_archive
 from accessmart.sources.csv_files import (
@@ -110,12 +110,13 @@ def _load_files(
     with Scratch(warehouse.spark, "files") as scratch:
         report = scratch.stage(require_code(file_report(files)))
         skipped = report.where((F.col("status") != "ok") & ~is_unreadable_archive())
-        noted = warehouse.read(SKIPPED_FILES)
-        warehouse.append(SKIPPED_FILES, new_keys(skipped, noted, SKIPPED_FILES.key))
-
+        steps = (
+            lambda: feed_lines(sound_blocks(files, report, _FILE_KEY), feed, options.window),
+            lambda: warehouse.append_missing(SKIPPED_FILES, skipped),
+        )
+        lines, _ = run_together(warehouse.spark, steps)
         failures = report.select("source_id", failure.alias("mensagem_erro")).dropna()
         sources = sources.select("source_id", "arquivo_origem").join(failures, "source_id", "left")
-        lines = feed_lines(sound_blocks(files, report, _FILE_KEY), feed, options.window)
         _load(warehouse, feed, lines.withColumnRenamed("record_number", "posicao"), sources, options)
 
 

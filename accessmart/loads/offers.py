@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accessmart.operators.frames import sums
 from accessmart.operators.joins import lookup
+from accessmart.operators.ranking import hash_first
 from accessmart.rules import BROADBAND_COUNTS, MOBILE_COUNTS
 from accessmart.warehouse.audit import as_one_source
 from accessmart.warehouse.schema import LOAD_ORDER, MONTH
@@ -42,5 +43,5 @@ def sum_mobile(rows: DataFrame, origin_of_last: bool = False) -> DataFrame:
     """Sum typed mobile rows to the fact's grain; a sum takes its first or its last row's origin."""
     pick = F.max if origin_of_last else F.min
     origin = pick(F.struct(*LOAD_ORDER, "fonte_arquivo")).alias("origin")
-    summed = rows.groupBy(*MOBILE_GRAIN).agg(*sums(MOBILE_COUNTS), origin)
+    summed = rows.groupBy(*hash_first(MOBILE_GRAIN)).agg(*sums(MOBILE_COUNTS), origin)
     return summed.select(*MOBILE_GRAIN, *MOBILE_COUNTS, "origin.*")

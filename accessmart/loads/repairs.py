@@ -22,7 +22,7 @@ from accessmart.warehouse.loader import (
     check_offer,
     months_of,
     quarantine,
-    stored_alongside,
+    stored_rivals,
     winners_of,
 )
 from accessmart.warehouse.schema import CARRIERS, MOBILE_FACTS, MONTH, Table, quarantine_of
@@ -77,9 +77,10 @@ def restate_mobile(
         valid, rejects = split_rejects(checked)
         quarantine(warehouse, table, rejects)
 
-        changes = scratch.stage(_changes(valid, stored_alongside(warehouse, table, valid)))
-        if not changes.isEmpty():
-            untouched = new_keys(stored_alongside(warehouse, table, changes), changes, table.key)
+        changes = scratch.stage(_changes(valid, stored_rivals(warehouse, table, valid)))
+        if months := months_of(changes):
+            affected = warehouse.read(table).where(F.col(MONTH).isin(months))
+            untouched = new_keys(affected, changes, table.key)
             warehouse.replace(table, untouched.unionByName(changes.select(*table.columns)))
         summary = load_summary(single_source(warehouse.spark, name), checked, changes)
         append_audit(warehouse, table, summary)

@@ -1,8 +1,11 @@
 """A whole run: the chosen loads in the order that they depend on each other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.loads.facts import DEFAULT_OPTIONS, LoadOptions, load_archives, load_extracts
 from accessmart.loads.municipalities import REGISTER, load_register
 from accessmart.operators.constraints import TableReader
@@ -31,7 +34,6 @@ def run_loads(
     if step in ("municipios", "all"):
         load_register(warehouse, landed(REGISTER))
     load, table = (load_extracts, "arquivos_csv") if unpacked else (load_archives, "arquivos_zip")
-    for feed in FEEDS:
-        if step in (feed.name, "all"):
-            load(warehouse, feed, landed(table), options)
+    feeds = [feed for feed in FEEDS if step in (feed.name, "all")]
+    run_together(warehouse.spark, [partial(load, warehouse, f, landed(table), options) for f in feeds])
     return warehouse.read(AUDIT_LOG).where(F.col("id") > logged_before)

@@ -2,17 +2,29 @@
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). Each step merges
 every node into its neighbour of lowest hash. That shrinks the graph by a constant factor whatever
-its shape, so a chain of any length takes a logarithmic number of ever smaller steps.
+its shape, so a chain of any length takes a logarithmic number of ever smaller steps. Tasks
+also follow paths within the edges that they hold, which saves many of those steps.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.operators.joins import skew_join
 from accessmart.storage.scratch import Scratch, stage
 
+# Workers then need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# With Spark's usual Arrow batches, a task holds a million edges at a time.
+BATCHES_PER_RUN = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges `a`–`b` its `component`, one of the latter's nodes.
@@ -23,13 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         edges = scratch.stage(_simplified(edges))
         for step in count():
-            merges.append(_merge_targets(edges, step))
+            merges.append(scratch.stage(_merge_targets(edges, step)))
             edges = scratch.stage(_contracted(edges, merges[-1]))
             if edges.isEmpty():
                 break
         labels = merges.pop()
-        for step, earlier in enumerate(reversed(merges)):
-            labels = _followed(earlier, scratch.stage(labels) if step else labels)
+        for earlier in reversed(merges):
+            labels = scratch.stage(_followed(earlier, labels))
         return stage(labels.toDF("node", "component"), "components")
 
 
@@ -39,16 +51,31 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each `node` the `target` of lowest hash among itself and its neighbours."""
-    a, b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a < b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(a, b).alias("rank"),
-    )
+    """For each `node`, the `target` of lowest hash that any task found it connected to."""
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(step), end).alias(f"rank_{end}") for end in "ab"))
+    offers = ranked.mapInArrow(_local_roots, f"node {kind}, target {kind}, rank bigint")
     return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
 
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each bounded run of edges, offer every node the lowest-ranked one that it reaches."""
+    for run in batched(batches, BATCHES_PER_RUN):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in run]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in run])
+        by_rank = np.argsort(ranks)
+        a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+
+        root = np.arange(len(ranks))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes = ends.dictionary.take(by_rank)
+        yield pa.record_batch({"node": nodes, "target": nodes.take(root), "rank": ranks[by_rank][root]})
+
+
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     renamed = edges
     for end in ("a", "b"):

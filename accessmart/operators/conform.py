@@ -13,6 +13,7 @@ from accessmart.functions.dates import month_start
 from accessmart.functions.labels import carrier, split_count
 from accessmart.functions.numbers import number, truncated, whole
 from accessmart.functions.text import trim_title_case
+from accessmart.operators.frames import computed_once
 from accessmart.rules import BILLING, DEFAULT_WINDOW, GENERATIONS, MEDIA, YearWindow
 
 # A month column is headed `2025-01` in a file and named `m2025_01` in a table.
@@ -44,14 +45,8 @@ def unpivot_months(lines: DataFrame) -> DataFrame:
 
 
 def _type_numbers(lines: DataFrame, year: Column) -> DataFrame:
-    return lines.withColumns(
-        {
-            "ano": year,
-            "mes": whole(F.col("mes")),
-            "cod_ibge": whole(F.col("cod_ibge")),
-            "acessos_total": truncated(F.col("acessos"), 0),
-        }
-    )
+    keys = {"ano": year, "mes": whole(F.col("mes")), "cod_ibge": whole(F.col("cod_ibge"))}
+    return computed_once(lines, keys).withColumn("acessos_total", truncated(F.col("acessos"), 0))
 
 
 def _keep_keyed(rows: DataFrame, window: YearWindow) -> DataFrame:
@@ -75,13 +70,14 @@ def type_mobile(lines: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> DataFr
             "_generation": F.upper("tecnologia_geracao"),
             "_billing": F.upper("modalidade_de_cobranca"),
         }
-    ).withColumn("nome_operadora", carrier(F.col("_company")))
+    ).withColumn("_carrier", carrier(F.col("_company")))
     typed = _type_numbers(unpivot_months(labelled), truncated(F.col("ano"), window.first))
     total = F.col("acessos_total")
     return typed.withColumns(
-        split_count(total, F.col("_billing"), BILLING)
+        {"nome_operadora": F.col("_carrier")}
+        | split_count(total, F.col("_billing"), BILLING)
         | split_count(total, F.col("_generation"), GENERATIONS)
-    ).drop("_company", "_generation", "_billing")
+    ).drop("_company", "_carrier", "_generation", "_billing")
 
 
 def conform_mobile(lines: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> DataFrame:

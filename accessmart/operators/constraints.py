@@ -59,7 +59,7 @@ def within_int(name: str, *columns: str) -> Check:
     return _for_each(name, columns, f"BETWEEN {INT_MIN} AND {INT_MAX}")
 
 
-def max_length(name: str, **limits: int) -> Check:
+def max_length(name: str, /, **limits: int) -> Check:
     return Check(name, " AND ".join(f"length({column}) <= {n}" for column, n in limits.items()))
 
 

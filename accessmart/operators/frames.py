@@ -1,6 +1,6 @@
 """Small building blocks that many jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for costly expressions that are filtered or joined on afterwards.
+
+    Spark pushes a filter below a projection by copying the expressions into it, once for each
+    mention. It cannot push one below the generator that yields them.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    generated = rows.withColumn("_once", F.explode_outer(F.array(values)))
+    return generated.withColumns({name: F.col(f"_once.{name}") for name in columns}).drop("_once")
+
+
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name; null if all its values are null."""
     return [F.sum(column).alias(column) for column in columns]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from accessmart.operators.sizing import fits_broadcast
 
+# The most fixed-width keys that are broadcast on the strength of an exact count.
+BROADCAST_KEYS = 1_000_000
+
 DIMENSION_SALTS = 32
 HOT_KEYS = 1000
 HOT_KEY_SALTS = 128
@@ -64,11 +67,6 @@ def new_keys(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()
 ) -> DataFrame:
     """The rows whose key is not in `stored`. In the `nullable` key columns, null equals null."""
-    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in key))
-    same_key = [
-        F.equal_null(name, f"_stored_{name}")
-        if name in nullable
-        else F.col(name) == F.col(f"_stored_{name}")
-        for name in key
-    ]
-    return rows.join(known, same_key, "left_anti")
+    known = stored.selectExpr(*(f"{name} AS _stored_{name}" for name in key))
+    same = (f"{name} {'<=>' if name in nullable else '='} _stored_{name}" for name in key)
+    return rows.join(known, F.expr(" AND ".join(same)), "left_anti")

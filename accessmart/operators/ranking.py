@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 _LEVEL_BITS = (16, 24, 24)
 
 
+def hash_first(key: Sequence[Column | str]) -> list[Column | str]:
+    """The same groups as `key`, for an operation that sorts by it.
+
+    Spark's sort is quick only on its first column, so a hash there settles most comparisons.
+    """
+    return [F.xxhash64(*key), *key]
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[Column | str],
@@ -21,8 +29,8 @@ def top_per_group(
     Spark applies the limit before the shuffle too, so each task passes on at most `count` rows
     of a group.
     """
-    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(place) <= count)
+    ranking = Window.partitionBy(*hash_first(group)).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
 
 
 def first_per_key(
@@ -48,8 +56,8 @@ def _with_size_before(items: DataFrame, group: str, level_bits: Sequence[int]) -
     """Add `_before`, the total `_size` of the group's items with a lower `_at`."""
 
     def size_before(*within: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy("_at")
-        return F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
+        so_far = Window.partitionBy(*within).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("_size").over(so_far) - F.col("_size")
 
     if len(level_bits) == 1:
         return items.withColumn("_before", size_before(group))

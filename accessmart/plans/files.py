@@ -66,6 +66,16 @@ def zip_csv_scan(spark: SparkSession, source: Source, target: str | None = None)
     )
 
 
+def corrupt_member_skip(spark: SparkSession, source: Source) -> DataFrame:
+    """List the archives and chosen members that a load passes over, to have them sent again.
+
+    A row without `member_position` stands for a whole archive.
+    """
+    members = chosen_members(read_table(spark, source, "arquivos_zip").drop("recebido_em"))
+    skipped = require_code(file_report(members)).where(F.col("status") != "ok")
+    return skipped.select(*MEMBER_KEY, "servico", "origem", "membro", "status")
+
+
 def _extracts(spark: SparkSession, source: Source) -> DataFrame:
     return spread_files(read_table(spark, source, "arquivos_csv").drop("recebido_em"))
 

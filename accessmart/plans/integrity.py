@@ -30,7 +30,6 @@ def _violations(
             F.lit(table.name).alias("table_name"), "*"
         )
         for table, table_rules in rules.items()
-        if table_rules
     )
 
 
@@ -59,6 +58,19 @@ def warehouse_constraint_check(spark: SparkSession, source: Source) -> DataFrame
     return _violations(spark, source, rules)
 
 
+def dimension_constraint_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the rows of the four dimensions that break a rule of the schema.
+
+    A repeated or orphaned dimension row would silently multiply or drop facts in every report.
+    """
+    rules = {}
+    for table in (*schema.BASE_DIMENSIONS, schema.MUNICIPALITIES):
+        unique = [Unique("unique_key", table.key)]
+        unique += [Unique("unique_id", (table.identity,))] if table.identity else []
+        rules[table] = [not_null("not_null", *table.required), *table.rules, *unique]
+    return _violations(spark, source, rules)
+
+
 def duplicate_broadband_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find broadband keys that were stored more than once, and the accesses counted too often."""
     facts = read_table(spark, source, "fato_banda_larga")

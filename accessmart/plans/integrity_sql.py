@@ -3,6 +3,7 @@
 from accessmart.plans.fragments_sql import (
     BROADBAND_COUNTS,
     BROADBAND_KEY,
+    FITS_INT,
     KNOWN_CODE,
     MOBILE_COUNTS,
     MOBILE_KEY,
@@ -11,6 +12,11 @@ from accessmart.plans.fragments_sql import (
 )
 
 _REQUIRED = ["id", "ano", "mes", "data_referencia", "id_operadora", "cod_ibge", "inserido_em"]
+_BAD_CARRIER_TYPE = "tipo_operadora NOT IN ('MNO', 'MVNO', 'ISP', 'Outra')"
+
+
+def _repeated(key: str) -> str:
+    return f"count(*) OVER (PARTITION BY {key}) > 1"
 
 
 def _violations(table: str, **broken: str) -> str:
@@ -29,8 +35,8 @@ def _fact_violations(table: str, key: str, counts: list[str]) -> str:
         month="mes NOT BETWEEN 1 AND 12",
         carrier="id_operadora NOT IN (SELECT id_operadora FROM dim_operadoras)",
         municipality=f"cod_ibge NOT {KNOWN_CODE}",
-        unique_id="count(*) OVER (PARTITION BY id) > 1",
-        unique_key=f"count(*) OVER (PARTITION BY {key}) > 1",
+        unique_id=_repeated("id"),
+        unique_key=_repeated(key),
         negative=each("# < 0", counts, " OR "),
     )
 
@@ -43,8 +49,43 @@ WAREHOUSE_CONSTRAINT_CHECK = " UNION ALL ".join(
             "fato_banda_larga",
             length="length(velocidade_contratada) > 20 OR length(tecnologia) > 30",
         ),
+        _violations("dim_operadoras", carrier_type=_BAD_CARRIER_TYPE),
+    ]
+)
+
+DIMENSION_CONSTRAINT_CHECK = " UNION ALL ".join(
+    [
+        _violations(
+            "dim_regioes",
+            not_null="id_regiao IS NULL OR nome_regiao IS NULL",
+            name_length="length(nome_regiao) > 20",
+            unique_key=_repeated("nome_regiao"),
+            unique_id=_repeated("id_regiao"),
+        ),
+        _violations(
+            "dim_estados",
+            not_null="id_estado || sigla_uf || nome_estado || id_regiao IS NULL",
+            name_length="length(sigla_uf) > 2 OR length(nome_estado) > 50",
+            region="id_regiao NOT IN (SELECT id_regiao FROM dim_regioes)",
+            unique_key=_repeated("sigla_uf"),
+            unique_id=_repeated("id_estado"),
+        ),
+        _violations(
+            "dim_operadoras",
+            not_null="id_operadora || nome_operadora || ativa IS NULL",
+            carrier_type=_BAD_CARRIER_TYPE,
+            name_length="length(nome_operadora) > 100 OR length(grupo_economico) > 100",
+            unique_key=_repeated("nome_operadora"),
+            unique_id=_repeated("id_operadora"),
+        ),
         _violations(
-            "dim_operadoras", carrier_type="tipo_operadora NOT IN ('MNO', 'MVNO', 'ISP', 'Outra')"
+            "dim_municipios",
+            not_null="cod_ibge || nome_municipio || sigla_uf || capital IS NULL",
+            no_name="nome_municipio IS NULL",
+            name_length="length(nome_municipio) > 100",
+            range=f"cod_ibge NOT {FITS_INT}",
+            state="sigla_uf NOT IN (SELECT sigla_uf FROM dim_estados)",
+            unique_key=_repeated("cod_ibge"),
         ),
     ]
 )

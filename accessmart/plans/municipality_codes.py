@@ -9,7 +9,7 @@ from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.frames import sums, union_all
 from accessmart.operators.joins import lookup
 from accessmart.operators.ranking import first_per_key
-from accessmart.sources.register import register_entries
+from accessmart.sources.register import register_elements, register_entries
 from accessmart.sources.tables import Source, open_tables
 from accessmart.warehouse.schema import MUNICIPALITIES
 
@@ -62,6 +62,21 @@ def recover_codes_by_name(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def json_scan(spark: SparkSession, source: Source) -> DataFrame:
+    """Flatten every element of the register, with the `problem`, if any, that keeps it out.
+
+    A load drops elements with `no_id` or `no_state` without a trace; only this job shows them.
+    """
+    read = open_tables(spark, source)
+    checked = with_reasons(register_elements(read("municipios_json")), MUNICIPALITIES.rules, read)
+    problem = (
+        F.when(F.col("cod_ibge").isNull(), "no_id")
+        .when(F.col("sigla_uf").isNull(), "no_state")
+        .when(F.col("reasons") != "", F.col("reasons"))
+    )
+    return checked.withColumn("problem", problem).drop("reasons")
+
+
 def municipality_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the register with the dimension, showing renames and moves that loads never apply."""
     read = open_tables(spark, source)

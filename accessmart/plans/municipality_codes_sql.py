@@ -1,13 +1,21 @@
 """The results of `municipality_codes` as SQL for DuckDB."""
 
 from accessmart.plans.fragments_sql import FITS_INT, KNOWN_CODE, first_of, whole
+from accessmart.rules import CAPITAL_CODES
 
-REGISTER_ENTRIES = f"""
-SELECT cod_ibge, nome_municipio, sigla_uf
+JSON_SCAN = f"""
+SELECT *, cod_ibge IN {CAPITAL_CODES} AS capital,
+    CASE WHEN cod_ibge IS NULL THEN 'no_id' WHEN sigla_uf IS NULL THEN 'no_state'
+    ELSE nullif(concat_ws(',',
+        if(nome_municipio IS NULL, 'no_name', NULL),
+        if(length(nome_municipio) > 100, 'name_length', NULL),
+        if(cod_ibge {FITS_INT}, NULL, 'range'),
+        if(sigla_uf IN (SELECT sigla_uf FROM dim_estados), NULL, 'state')), '') END AS problem
 FROM (
-    SELECT id_documento, place, element ->> 'nome' AS nome_municipio,
+    SELECT id_documento, place::INT AS posicao,
         if(regexp_full_match(element ->> 'id', '-?[0-9]+'),
             try_cast(element ->> 'id' AS BIGINT), NULL) AS cod_ibge,
+        element ->> 'nome' AS nome_municipio,
         if(json_exists(element, '$.microrregiao.mesorregiao.UF.sigla'),
             element ->> '$.microrregiao.mesorregiao.UF.sigla',
             element ->> '$."regiao-imediata"."regiao-intermediaria".UF.sigla') AS sigla_uf
@@ -20,9 +28,13 @@ FROM (
         )
     )
 )
-WHERE cod_ibge {FITS_INT} AND length(nome_municipio) <= 100
-    AND sigla_uf IN (SELECT sigla_uf FROM dim_estados)
-{first_of("cod_ibge", "id_documento, place")}
+"""
+
+REGISTER_ENTRIES = f"""
+SELECT cod_ibge, nome_municipio, sigla_uf, capital
+FROM ({JSON_SCAN})
+WHERE problem IS NULL
+{first_of("cod_ibge", "id_documento, posicao")}
 """
 
 ORPHAN_MUNICIPALITY_CODES = f"""

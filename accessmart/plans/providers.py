@@ -10,6 +10,7 @@ from accessmart.operators.components import connected_components
 from accessmart.operators.conform import dated_lines
 from accessmart.operators.constraints import TableReader
 from accessmart.operators.dimensions import with_state
+from accessmart.operators.frames import computed_once
 from accessmart.operators.joins import skew_join
 from accessmart.operators.ranking import top_per_group
 from accessmart.rules import CARRIER_RULES, DEFAULT_WINDOW
@@ -23,11 +24,8 @@ SKETCH_BITS = 13
 
 def _company_lines(read: TableReader) -> DataFrame:
     """Broadband lines with a real month of the year window, a code and a `company`."""
-    return (
-        dated_lines(lines_to_type(read, "banda_larga_linhas"))
-        .where(F.col("mes").between(1, 12) & (F.trim("empresa") != ""))
-        .withColumn("company", upper_name(F.col("empresa")))
-    )
+    lines = dated_lines(lines_to_type(read, "banda_larga_linhas")).where(F.col("mes").between(1, 12))
+    return computed_once(lines, {"company": upper_name(F.col("empresa"))}).dropna(subset=["company"])
 
 
 def top_small_providers(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
@@ -75,7 +73,7 @@ def approx_distinct_providers(spark: SparkSession, source: Source) -> DataFrame:
     """
     read = open_tables(spark, source)
     lines = lines_to_type(read, "banda_larga_linhas").where(F.trim("empresa") != "")
-    typed = lines.withColumns({"ano": number(F.col("ano")), "cod_ibge": whole(F.col("cod_ibge"))})
+    typed = computed_once(lines, {"ano": number(F.col("ano")), "cod_ibge": whole(F.col("cod_ibge"))})
     sketch = F.hll_sketch_agg(upper_name(F.col("empresa")), SKETCH_BITS)
     return (
         with_state(typed.where(F.col("ano").between(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)), read)

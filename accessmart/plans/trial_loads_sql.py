@@ -18,7 +18,6 @@ from accessmart.plans.fragments_sql import (
 )
 from accessmart.plans.load_effects_sql import BROADBAND_REASONS, MOBILE_REASONS
 from accessmart.plans.municipality_codes_sql import REGISTER_ENTRIES
-from accessmart.rules import CAPITAL_CODES
 
 _FACT = "data_referencia, ano::SMALLINT AS ano, mes::SMALLINT AS mes, id_operadora, cod_ibge"
 _MOBILE_SUMS_FIT = each(f"coalesce(sum(#), 0) {FITS_INT}", MOBILE_COUNTS, " AND ")
@@ -26,7 +25,7 @@ _MOBILE_SUMS_FIT = each(f"coalesce(sum(#), 0) {FITS_INT}", MOBILE_COUNTS, " AND
 LOAD_MUNICIPALITIES = f"""
 SELECT *, false AS inserted FROM dim_municipios
 UNION ALL
-SELECT *, cod_ibge IN {CAPITAL_CODES}, true FROM ({REGISTER_ENTRIES}) WHERE cod_ibge NOT {KNOWN_CODE}
+SELECT *, true FROM ({REGISTER_ENTRIES}) WHERE cod_ibge NOT {KNOWN_CODE}
 """
 
 

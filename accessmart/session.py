@@ -4,9 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written multiplies the time that planning takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Consecutive loads run the same generated code, and one alone overflows the usual cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session in UTC; master and resources come from `settings` or `spark-submit`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    """Start a session; master and resources come from `settings` or from `spark-submit`."""
     builder = SparkSession.builder.appName("accessmart")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def current_session() -> SparkSession:
+    """The session that is running, with its settings untouched, or else a new one."""
+    return SparkSession.getActiveSession() or build_session()

@@ -1,8 +1,11 @@
 """Mobile totals as yearly wide CSV extracts, in the layout that the mobile feed uses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.operators.frames import union_all
 from accessmart.storage.folders import Folder
 from accessmart.storage.scratch import Scratch
@@ -29,10 +32,14 @@ def write_yearly(rows: DataFrame, target: Folder) -> None:
     with Scratch(target.spark, "export") as scratch, new_version(target) as version:
         # Each year has its own header and so its own write, but the rows are computed only once.
         by_year = scratch.stage(rows, "ano")
-        for (year,) in by_year.select("ano").distinct().collect():
-            headed = (F.col(name).alias(header) for name, header in _headers(year).items())
-            of_year = by_year.where(F.col("ano") == year).select(*headed)
-            of_year.write.csv((version / str(year)).path, **_DIALECT, **_UNTRIMMED)
+        years = [row.ano for row in by_year.select("ano").distinct().collect()]
+        run_together(target.spark, [partial(_write_year, by_year, year, version) for year in years])
+
+
+def _write_year(rows: DataFrame, year: int, version: Folder) -> None:
+    headed = (F.col(name).alias(header) for name, header in _headers(year).items())
+    of_year = rows.where(F.col("ano") == year).select(*headed)
+    of_year.write.csv((version / str(year)).path, **_DIALECT, **_UNTRIMMED)
 
 
 def read_yearly(target: Folder) -> DataFrame:

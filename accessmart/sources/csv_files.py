@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.functions.text import normalize_header
+from accessmart.operators.joins import BROADCAST_KEYS, new_keys
 from accessmart.operators.sizing import MEBIBYTE, shuffle_width, use_all_cores
 from accessmart.rules import DEFAULT_WINDOW, FEEDS, MISSING_CELLS, Feed, YearWindow
 from accessmart.sources.unpack import inspect_csv, read_blocks
@@ -30,7 +31,7 @@ def spread_files(extracts: DataFrame) -> DataFrame:
 
 def file_report(files: DataFrame) -> DataFrame:
     """Each file without its content, with `status`, normalised `header` and number of `records`."""
-    return inspect_csv(files).withColumn("header", F.transform("header", normalize_header))
+    return _with_normal_header(inspect_csv(files))
 
 
 def require_code(report: DataFrame) -> DataFrame:
@@ -48,19 +49,23 @@ def sound_blocks(files: DataFrame, report: DataFrame, key: Sequence[str]) -> Dat
     One task has to stream a file from start to end. If any file is large, the blocks are dealt
     out afresh, so that all later work on it is shared.
     """
-    summary = report.groupBy("status").agg(
-        F.count("*").alias("files"), F.max("records").alias("most")
-    )
-    sound = report.where(F.col("status") == "ok").select(*key, "header")
-    blocks = read_blocks(files.join(sound, list(key)))
-    for row in summary.collect():
-        if row.status != "ok":
-            log.warning("skipping %d file(s) with status %s", row.files, row.status)
-        elif row.most > RECORDS_PER_TASK:
-            blocks = blocks.repartition(shuffle_width(files), *key, "first_record")
+    summary = report.groupBy("status").agg(F.count("*"), F.max("records")).collect()
+    skipped = {status: count for status, count, _ in summary if status != "ok"}
+    if skipped:
+        log.warning("skipping files, by status: %s", skipped)
+        unsound = report.where(F.col("status") != "ok").select(*key)
+        few = sum(skipped.values()) <= BROADCAST_KEYS
+        files = new_keys(files, F.broadcast(unsound) if few else unsound, key, nullable=key)
+    blocks = _with_normal_header(read_blocks(files))
+    if any(records > RECORDS_PER_TASK for _, _, records in summary):
+        return blocks.repartition(shuffle_width(files), *key, "first_record")
     return blocks
 
 
+def _with_normal_header(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("header", F.transform("header", normalize_header))
+
+
 def cell_value(text: Column) -> Column:
     """The cell's text, or null if it is empty or one of the words for a missing value."""
     return F.when(~text.isin(*MISSING_CELLS), text)

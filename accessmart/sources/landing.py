@@ -10,6 +10,8 @@ Archives and extracts are only listed here. Tasks open them by path, so they may
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessmart.operators.constraints import TableReader
+
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _HASH_BITS = 31
 
@@ -52,8 +54,19 @@ def landed_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_register(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's register pages in the shape of `municipios_json`."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
     return _files(spark, folder, "json").select(
         _arrival_id().alias("id_documento"),
         F.col("path").alias("origem"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("documento"),
+        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("documento"),
     )
+
+
+def open_landing(spark: SparkSession, folder: str) -> TableReader:
+    """A function that gives the folder's three kinds of files by table name."""
+    readers = {
+        "arquivos_zip": landed_archives,
+        "arquivos_csv": landed_extracts,
+        "municipios_json": landed_register,
+    }
+    return lambda name: readers[name](spark, folder)

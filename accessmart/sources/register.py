@@ -32,8 +32,8 @@ def state_of(element: Column) -> Column:
     return F.when(F.map_contains_key(old, "sigla"), old["sigla"]).otherwise(new["sigla"])
 
 
-def register_entries(documents: DataFrame, capitals: Sequence[int] = CAPITAL_CODES) -> DataFrame:
-    """One row per element with an integer id and a state; `posicao` is its place in the array.
+def register_elements(documents: DataFrame, capitals: Sequence[int] = CAPITAL_CODES) -> DataFrame:
+    """One flat row per element; `posicao` is its place in the document's array.
 
     Elements are parsed one by one, so that one of the wrong shape does not cost its neighbours.
     """
@@ -43,7 +43,7 @@ def register_entries(documents: DataFrame, capitals: Sequence[int] = CAPITAL_COD
     element = F.col("element")
     code = F.when(element["id"].rlike(r"\A-?[0-9]+\z"), element["id"].try_cast("bigint"))
     return (
-        documents.select("id_documento", F.posexplode_outer(elements).alias("index", "element"))
+        documents.select("id_documento", F.posexplode(elements).alias("index", "element"))
         .select(
             "id_documento",
             (F.col("index") + 1).alias("posicao"),
@@ -51,6 +51,10 @@ def register_entries(documents: DataFrame, capitals: Sequence[int] = CAPITAL_COD
             element["nome"].alias("nome_municipio"),
             state_of(element).alias("sigla_uf"),
         )
-        .dropna(subset=["cod_ibge", "sigla_uf"])
         .withColumn("capital", F.col("cod_ibge").isin(*capitals))
     )
+
+
+def register_entries(documents: DataFrame, capitals: Sequence[int] = CAPITAL_CODES) -> DataFrame:
+    """The elements that a load considers: those with an integer id and a state."""
+    return register_elements(documents, capitals).dropna(subset=["cod_ibge", "sigla_uf"])

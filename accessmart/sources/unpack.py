@@ -12,9 +12,10 @@ import lzma
 import struct
 import sys
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 from typing import IO
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
@@ -60,7 +61,8 @@ def inspect_csv(files: DataFrame) -> DataFrame:
 
 def read_blocks(files: DataFrame) -> DataFrame:
     """The data records of sound files, in blocks of bounded size that start at `first_record`."""
-    return _flat_map(files, _blocks, "first_record bigint, block array<array<string>>")
+    added = "header array<string>, first_record bigint, block array<array<string>>"
+    return _flat_map(files, _blocks, added)
 
 
 def _flat_map(files: DataFrame, expand: Callable[..., Iterator[tuple]], added: str) -> DataFrame:
@@ -147,46 +149,49 @@ def _single_member_zip(packed: bytes, member: ZipInfo) -> bytes:
     return buffer.getvalue()
 
 
-def _rows(stream: IO[bytes]) -> Iterator[list[str]]:
-    """All rows of a file and then an empty one, unless an unclosed quote swallows that too."""
+def _records(stream: IO[bytes]) -> Iterator[list[str]]:
+    """The header and then the data records of a file, without its blank lines."""
     csv.field_size_limit(2**31 - 1)
     text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-    first_line = text.readline().removeprefix("\N{BYTE ORDER MARK}")
-    return csv.reader(chain([first_line], text, ["\n"]), delimiter=";")
+    line = text.readline().removeprefix("\N{BYTE ORDER MARK}")
 
+    def lines() -> Iterator[str]:
+        nonlocal line
+        while line:
+            yield line
+            line = text.readline()
 
-def _is_record(row: list[str]) -> bool:
-    return len(row) > 1 or row == [""] or (len(row) == 1 and row[0].strip(" \t") != "")
+    for record in csv.reader(lines(), delimiter=";"):
+        if not line:
+            raise csv.Error("the file ends inside a quoted cell")
+        if len(record) > 1 or line.strip(" \t\r\n"):
+            yield record
 
 
 def _inspection(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
-    header, last_row, records, too_long = None, [], 0, False
     try:
         with _open(content, uri, entry) as stream:
-            for last_row in _rows(stream):
-                if not _is_record(last_row):
-                    continue
-                if header is None:
-                    header = last_row
-                else:
-                    records += 1
-                    too_long = too_long or len(last_row) > len(header)
+            records = _records(stream)
+            header = next(records, [])
+            widths = Counter(map(len, records))
+        if max(widths, default=0) > len(header):
+            raise csv.Error("a record is longer than the header")
     except UnicodeDecodeError:
         yield "bad_encoding", None, 0
+    except csv.Error:
+        yield "bad_structure", None, 0
     except _damage(uri):
         yield "unreadable", None, 0
     else:
-        if too_long or last_row:
-            yield "bad_structure", None, 0
-        else:
-            yield "ok" if records else "empty", header, records
+        yield "ok" if widths else "empty", header, widths.total()
 
 
 def _blocks(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
     with _open(content, uri, entry) as stream:
-        records = filter(_is_record, _rows(stream))
-        block_size = _CELLS_PER_BLOCK // len(next(records)) + 1
+        records = _records(stream)
+        header = next(records)
+        block_size = _CELLS_PER_BLOCK // len(header) + 1
         first_record = 1
         while block := list(islice(records, block_size)):
-            yield first_record, block
+            yield header, first_record, block
             first_record += len(block)

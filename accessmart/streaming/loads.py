@@ -1,8 +1,10 @@
 """Loads that follow a stream. They are safe to repeat, so saved progress is all their state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.loads.facts import DEFAULT_OPTIONS, LoadOptions, load_archives, load_lines
 from accessmart.rules import FEEDS, Feed
 from accessmart.storage.folders import Folder
@@ -29,9 +31,10 @@ def refresh_from_archives(
             new = named.join(done, "arquivo_origem", "left_anti").select("id_arquivo", "servico")
             waiting = scratch.stage(new)
             services = {row.servico for row in waiting.select("servico").distinct().collect()}
-            for feed in FEEDS:
-                if feed.name in services:
-                    load_archives(warehouse, feed, batch.join(waiting, "id_arquivo", "semi"), options)
+            todo = batch.join(waiting, "id_arquivo", "left_semi")
+            feeds = [feed for feed in FEEDS if feed.name in services]
+            loads = [partial(load_archives, warehouse, feed, todo, options) for feed in feeds]
+            run_together(warehouse.spark, loads)
 
     run_until_idle(archives, state, load)
 

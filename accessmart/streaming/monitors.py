@@ -13,7 +13,7 @@ from accessmart.operators.conform import dated_lines
 from accessmart.operators.dimensions import with_carrier_name, with_state
 from accessmart.operators.frames import partition_total, union_all
 from accessmart.operators.joins import lookup
-from accessmart.operators.ranking import first_per_key
+from accessmart.operators.ranking import first_per_key, hash_first
 from accessmart.sources.tables import open_tables, read_table, stream_table
 from accessmart.storage.scratch import output_folder
 from accessmart.streaming.runs import log_updates, maintain_report
@@ -65,9 +65,7 @@ def stream_revision_tracker(
     spark: SparkSession, folder: str, state_dir: str | None = None
 ) -> DataFrame:
     """Track which broadband figures later deliveries revise, with their first and latest value."""
-    # The aggregate sorts its input, and the sort compares its first column fastest.
-    key = sorted(FIGURE, key=lambda name: name != "cod_ibge")
-    figures = stream_table(spark, folder, "banda_larga_linhas").groupBy(*key).agg(
+    figures = stream_table(spark, folder, "banda_larga_linhas").groupBy(*hash_first(FIGURE)).agg(
         F.min_by("acessos", "posicao").alias("first_acessos"),
         F.max_by("acessos", "posicao").alias("latest_acessos"),
         F.max_by("membro", "posicao").alias("latest_membro"),
@@ -76,7 +74,7 @@ def stream_revision_tracker(
     state = output_folder(spark, state_dir, "revisions")
     resent = log_updates(figures, state, lambda changed: changed.where(F.col("lines") > 1))
     return (
-        first_per_key(resent, key, [F.desc("lines")])
+        first_per_key(resent, FIGURE, [F.desc("lines")])
         .where(~F.equal_null("first_acessos", "latest_acessos"))
         .select(*FIGURE, "first_acessos", "latest_acessos", "latest_membro", "lines")
     )

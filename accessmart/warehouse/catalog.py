@@ -1,23 +1,27 @@
 """The warehouse as Parquet tables in one namespace of Spark's catalog.
 
 Everything needed to open it again lies under its root folder, so it works with or without a
-lasting metastore. A table takes one writer at a time.
+lasting metastore. Only one process may write to it at a time.
 """
 
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.operators.constraints import TableReader
 from accessmart.operators.joins import new_keys
 from accessmart.operators.sizing import MEBIBYTE, task_count
 from accessmart.storage.folders import Folder
 from accessmart.storage.scratch import fresh_folder
 from accessmart.storage.versions import complete_versions, current_version, new_version
-from accessmart.warehouse.schema import BASE_DIMENSIONS, MONTH, TABLES, Table
+from accessmart.warehouse.schema import BASE_DIMENSIONS, CARRIERS, MONTH, TABLES, Table
 from accessmart.warehouse.seeds import seed_dimensions
 from accessmart.warehouse.views import VIEWS, View
 
@@ -32,6 +36,16 @@ def _quoted(folder: Folder) -> str:
     return "'" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
+    """Arrange rows so that files are of even size, and a fact file holds a run of municipalities."""
+    if not table.monthly:
+        return rows.hint("rebalance")
+    order = (MONTH, "cod_ibge", "id_operadora")
+    writers = max(task_count(rows, _FILE_BYTES), _MIN_FACT_WRITERS)
+    ranges = rows.selectExpr("*", "hash(*) AS _split").repartitionByRange(writers, *order, "_split")
+    return ranges.sortWithinPartitions(*order)
+
+
 def scratch_location(spark: SparkSession) -> tuple[str, str]:
     """An unused root and namespace, for a warehouse that need not last."""
     return fresh_folder(spark, "warehouse").path, f"trial_{uuid.uuid4().hex}"
@@ -46,8 +60,12 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).qualified()
         self.namespace = namespace
-        self._declared: set[str] = set()
+        self._catalog_lock = Lock()
+        self._append_locks: dict[str, Lock] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.root)}")
+        location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if Folder(spark, location).qualified() != self.root:
+            raise ValueError(f"namespace {namespace} belongs to {location}, not to {root}")
 
     def create(self, seeds: TableReader | None = None) -> None:
         """Declare all tables and views, and add the regions, states and carriers not yet stored.
@@ -56,12 +74,16 @@ class Warehouse:
         """
         seeds = seeds or seed_dimensions(self.spark).__getitem__
         names = {table.name: self._declare(table) for table in TABLES.values()}
-        for table in BASE_DIMENSIONS:
-            self.append(table, new_keys(seeds(table.name), self.read(table), table.key))
+        seeding = [partial(self.append_missing, t, seeds(t.name)) for t in BASE_DIMENSIONS]
+        run_together(self.spark, seeding)
         for view in VIEWS:
             query = view.sql.format(**names)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{view.name} AS {query}")
 
+    def exists(self) -> bool:
+        """Whether `create` has run here. Without carriers, a load would drop every row."""
+        return (self.root / CARRIERS.name).exists()
+
     def read(self, table: Table | str) -> DataFrame:
         """The table's current rows. Read again after a write."""
         table = TABLES[table] if isinstance(table, str) else table
@@ -78,8 +100,13 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, without checks. Ids and omitted columns are filled in."""
         name = self._declare(table)
-        self._as_stored(table, rows).select(*self.spark.table(name).columns).write.insertInto(name)
-        self.spark.catalog.refreshTable(name)
+        with self._append_locks[table.name]:
+            self._as_stored(table, rows).write.insertInto(name)
+            self.spark.catalog.refreshTable(name)
+
+    def append_missing(self, table: Table, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored; null equals null."""
+        self.append(table, new_keys(rows, self.read(table), table.key, table.nullable_key))
 
     def replace(self, table: Table, rows: DataFrame) -> Sequence[date]:
         """Replace the table by `rows`; of a monthly table, only the months that they cover.
@@ -100,23 +127,18 @@ class Warehouse:
         return sorted(months)
 
     def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows with the table's columns and types, arranged into files of even size."""
+        """The rows with the table's types and, as Spark expects, its partition column last."""
         values = {
-            field.name: F.expr(field.name if field.name in rows.columns else field.default or "NULL")
+            field.name: field.name if field.name in rows.columns else field.default or "NULL"
             for field in table.fields
         }
-        writers = task_count(rows, _FILE_BYTES)
-        if table.monthly:
-            order = (MONTH, "cod_ibge", "id_operadora")
-            writers = max(writers, _MIN_FACT_WRITERS)
-            ranges = (*order, F.xxhash64(*rows.columns))
-            rows = rows.repartitionByRange(writers, *ranges).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance")
         if table.identity:
-            fresh = F.monotonically_increasing_id() + (self.last_id(table) + 1)
-            values[table.identity] = F.coalesce(values[table.identity], fresh)
-        return rows.select(*(values[f.name].cast(f.type).alias(f.name) for f in table.fields))
+            fresh = f"monotonically_increasing_id() + {self.last_id(table) + 1}L"
+            values[table.identity] = f"coalesce({values[table.identity]}, {fresh})"
+        fields = sorted(table.fields, key=lambda field: table.monthly and field.name == MONTH)
+        return _in_even_files(table, rows).selectExpr(
+            *(f"CAST({values[field.name]} AS {field.type}) AS {field.name}" for field in fields)
+        )
 
     def _name(self, table: Table) -> str:
         return f"{self.namespace}.{table.name}"
@@ -125,10 +147,15 @@ class Warehouse:
         return self.root / table.name / "versions"
 
     def _declare(self, table: Table) -> str:
-        """Make the catalog's entry agree with the table's folders, and return its full name."""
-        name = self._name(table)
-        if table.name in self._declared:
-            return name
+        """Attach the table on its first use, and return its full name."""
+        with self._catalog_lock:
+            if table.name not in self._append_locks:
+                self._attach(table)
+                self._append_locks[table.name] = Lock()
+        return self._name(table)
+
+    def _attach(self, table: Table) -> None:
+        """Make the catalog's entry agree with the table's folders."""
         home = self.root / table.name / "data"
         has_history = home.exists()
         home.make()
@@ -138,13 +165,11 @@ class Warehouse:
         )
         partitioning = f"PARTITIONED BY ({MONTH})" if table.monthly else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(home)}"
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet "
+            f"{partitioning} LOCATION {_quoted(home)}"
         )
         if has_history:
             self._recover(table)
-        self._declared.add(table.name)
-        return name
 
     def _recover(self, table: Table) -> None:
         if table.monthly:

@@ -13,8 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.operators.constraints import not_null, split_rejects, with_reasons
-from accessmart.operators.joins import new_keys
+from accessmart.operators.frames import union_all
+from accessmart.operators.joins import BROADCAST_KEYS
 from accessmart.operators.ranking import first_per_key
 from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import append_audit, load_summary
@@ -53,8 +55,11 @@ def insert_if_absent(
     with Scratch(warehouse.spark, "load") as scratch:
         checked = scratch.stage(check_offer(warehouse, table, offered))
         valid, rejects = split_rejects(checked)
-        quarantine(warehouse, table, rejects)
-        winners = scratch.stage(winners_of(warehouse, table, valid, policy.nulls_distinct))
+        steps = (
+            lambda: scratch.stage(winners_of(warehouse, table, valid, policy.nulls_distinct)),
+            lambda: quarantine(warehouse, table, rejects),
+        )
+        winners, _ = run_together(warehouse.spark, steps)
         for part in _commits(winners, policy.commits if table.monthly else 1):
             warehouse.append(table, part)
         append_audit(warehouse, table, load_summary(sources, checked, winners))
@@ -62,14 +67,13 @@ def insert_if_absent(
 
 def check_offer(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFrame:
     """The offered rows with the `reasons`, if any, for which the table refuses them."""
-    rows = offered.select(*(F.col(field.name).cast(field.type) for field in offered_fields(table)))
+    rows = offered.selectExpr(*(f"CAST({f.name} AS {f.type})" for f in offered_fields(table)))
     return with_reasons(rows, table.rules, warehouse.read)
 
 
 def quarantine(warehouse: Warehouse, table: Table, rejects: DataFrame) -> None:
     """Keep the rejects that an earlier attempt has not kept already."""
-    side = quarantine_of(table)
-    warehouse.append(side, new_keys(rejects, warehouse.read(side), side.key, side.nullable_key))
+    warehouse.append_missing(quarantine_of(table), rejects)
 
 
 def months_of(rows: DataFrame) -> Sequence[date]:
@@ -77,27 +81,37 @@ def months_of(rows: DataFrame) -> Sequence[date]:
     return sorted(row[0] for row in rows.select(MONTH).distinct().collect())
 
 
-def stored_alongside(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows that `rows` could conflict with; other months are not even scanned."""
+def stored_rivals(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that may share a key with `rows`.
+
+    Facts of other months are not scanned. For a small delivery, those of other keys are dropped
+    in the scan, so the table is not shuffled for its sake.
+    """
     stored = warehouse.read(table)
-    return stored.where(F.col(MONTH).isin(months_of(rows))) if table.monthly else stored
+    if not table.monthly:
+        return stored
+    rows_by_month = dict(rows.groupBy(MONTH).count().collect())
+    stored = stored.where(F.col(MONTH).isin(*rows_by_month))
+    if sum(rows_by_month.values()) > BROADCAST_KEYS:
+        return stored
+    key_hash = F.xxhash64(*table.key)
+    offered = F.broadcast(rows.select(key_hash.alias("offered_hash")))
+    return stored.join(offered, key_hash == F.col("offered_hash"), "left_semi")
 
 
 def winners_of(
     warehouse: Warehouse, table: Table, valid: DataFrame, nulls_distinct: bool = False
 ) -> DataFrame:
-    """The valid rows to add: the first of each key that is not stored."""
-    stored = stored_alongside(warehouse, table, valid)
-    if not table.nullable_key:
-        return new_keys(first_per_key(valid, table.key, LOAD_ORDER), stored, table.key)
-    if nulls_distinct:
+    """The valid rows to add: the first of each key that is not stored.
+
+    Stored keys compete too, with a null place in the load order, which sorts first. So a single
+    shuffle settles both which row is first and whether its key is new.
+    """
+    if nulls_distinct and table.nullable_key:
         filled = F.expr(not_null("filled", *table.nullable_key).condition)
-        firsts = first_per_key(valid.where(filled), table.key, LOAD_ORDER)
-        return new_keys(firsts, stored, table.key).unionByName(valid.where(~filled))
-    # A key with a null may be stored any number of times.
-    stored_keys = stored.select(*table.key).distinct()
-    firsts = first_per_key(valid, table.key, LOAD_ORDER)
-    return new_keys(firsts, stored_keys, table.key, table.nullable_key)
+        return winners_of(warehouse, table, valid.where(filled)).unionByName(valid.where(~filled))
+    contestants = union_all([valid, stored_rivals(warehouse, table, valid).select(*table.key)])
+    return first_per_key(contestants, table.key, LOAD_ORDER).dropna(subset=["source_id"])
 
 
 def _commits(rows: DataFrame, count: int) -> Iterator[DataFrame]:

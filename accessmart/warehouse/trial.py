@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from accessmart.operators.constraints import TableReader
 from accessmart.warehouse.catalog import Warehouse, scratch_location
 from accessmart.warehouse.schema import AUDIT_LOG, MONTH, TABLES, Table
+from accessmart.warehouse.views import View
 
 
 class TrialWarehouse(Warehouse):
@@ -42,6 +43,9 @@ class TrialWarehouse(Warehouse):
             return self.inherited(table)
         return self.inherited(table).unionByName(self.written(table))
 
+    def view(self, view: View) -> DataFrame:
+        return view.over(self.spark, self.read)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         super().append(table, rows)
         self._written.add(table.name)
