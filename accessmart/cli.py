@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from ast import literal_eval
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, res
 from accessmart.loads.run import STEPS, run_loads
 from accessmart.rules import DEFAULT_WINDOW, YearWindow
 from accessmart.session import current_session
+from accessmart.sinks.database import Database
 from accessmart.sources.landing import landed_archives, open_landing
 from accessmart.sources.tables import Source, open_tables
 from accessmart.streaming.loads import refresh_from_archives
@@ -23,6 +25,9 @@ from accessmart.warehouse.schema import FACTS, MUNICIPALITIES, TABLES
 
 SHOWN_ROWS = 50
 
+# The URL may hold a password, which would be visible to others on a command line.
+JDBC_URL_VARIABLE = "ACCESSMART_JDBC_URL"
+
 
 def _warehouse(arguments: Namespace) -> Warehouse:
     warehouse = Warehouse(current_session(), arguments.warehouse, arguments.namespace)
@@ -80,6 +85,17 @@ def restate(arguments: Namespace) -> None:
     restate_mobile(warehouse, lines, arguments.lines, _window(arguments))
 
 
+def publish(arguments: Namespace) -> None:
+    """Send a relational database the rows of all seven tables that it lacks."""
+    if JDBC_URL_VARIABLE not in os.environ:
+        raise SystemExit(f"put the database's JDBC URL into {JDBC_URL_VARIABLE}")
+    warehouse = _warehouse(arguments)
+    database = Database(warehouse.spark, os.environ[JDBC_URL_VARIABLE], writers=arguments.writers)
+    for table in TABLES.values():
+        database.create(table)
+        database.insert_if_absent(table, warehouse.read(table))
+
+
 def jobs(_: Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in JOBS.items():
@@ -163,6 +179,7 @@ def _parser() -> ArgumentParser:
     command(replay, stored).add_argument("table", choices=[MUNICIPALITIES.name, *facts])
     command(dedupe, stored).add_argument("table", choices=facts)
     command(restate, stored, years).add_argument("lines", help="Parquet table of mobile lines")
+    command(publish, stored).add_argument("--writers", type=int, default=Database.writers)
     command(jobs)
     job = command(run)
     job.add_argument("job", choices=JOBS, metavar="job")

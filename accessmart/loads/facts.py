@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
-from accessmart.loads.offers import sum_broadband, sum_mobile, with_carrier_id, with_line_origin
+from accessmart.loads.offers import sum_broadband, sum_mobile, with_line_origin
 from accessmart.operators.conform import conform_broadband, conform_mobile
+from accessmart.operators.dimensions import with_carrier_id
 from accessmart.rules import BROADBAND, DEFAULT_WINDOW, MOBILE, Feed, YearWindow
 from accessmart.sources.archives import chosen_members, has_csv_name, is_unreadable_archive
 from accessmart.sources.csv_files import (
@@ -22,7 +23,7 @@ from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import logging_failure, single_source, source_name
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.loader import DEFAULT_POLICY, InsertPolicy, insert_if_absent
-from accessmart.warehouse.schema import BROADBAND_FACTS, CARRIERS, MOBILE_FACTS, SKIPPED_FILES
+from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS, SKIPPED_FILES
 
 FACTS_OF = {MOBILE.name: MOBILE_FACTS, BROADBAND.name: BROADBAND_FACTS}
 
@@ -90,12 +91,10 @@ def load_extracts(
 
 
 def _as_sources(landed: DataFrame, feed: Feed, id_column: str, address: str) -> DataFrame:
-    return landed.where(F.col("servico") == feed.name).withColumns(
-        {
-            "source_id": F.col(id_column),
-            "arquivo_origem": source_name(F.col(address), F.col(id_column)),
-        }
-    ).drop("recebido_em")
+    """The feed's landed files with the id and the name that they have in the audit log."""
+    name = source_name(F.col(address), F.col(id_column))
+    own = landed.where(F.col("servico") == feed.name).drop("recebido_em")
+    return own.withColumns({"source_id": F.col(id_column), "arquivo_origem": name})
 
 
 def _load_files(
@@ -106,7 +105,10 @@ def _load_files(
     failure: Column,
     options: LoadOptions,
 ) -> None:
-    """Load the files of the sources. `failure` is the message of a report row that fails its source."""
+    """Note the files that yield nothing and load the others.
+
+    `failure` gives a message for the rows of the file report that make their whole source fail.
+    """
     with Scratch(warehouse.spark, "files") as scratch:
         report = scratch.stage(require_code(file_report(files)))
         skipped = report.where((F.col("status") != "ok") & ~is_unreadable_archive())
@@ -114,10 +116,11 @@ def _load_files(
             lambda: feed_lines(sound_blocks(files, report, _FILE_KEY), feed, options.window),
             lambda: warehouse.append_missing(SKIPPED_FILES, skipped),
         )
-        lines, _ = run_together(warehouse.spark, steps)
+        records, _ = run_together(warehouse.spark, steps)
+        lines = records.withColumnRenamed("record_number", "posicao")
         failures = report.select("source_id", failure.alias("mensagem_erro")).dropna()
-        sources = sources.select("source_id", "arquivo_origem").join(failures, "source_id", "left")
-        _load(warehouse, feed, lines.withColumnRenamed("record_number", "posicao"), sources, options)
+        audited = sources.select("source_id", "arquivo_origem").join(failures, "source_id", "left")
+        _load(warehouse, feed, lines, audited, options)
 
 
 def _load(
@@ -130,5 +133,5 @@ def _load(
     else:
         rows = conform_mobile(lines, options.window)
         rows = sum_mobile(rows) if options.sum_mobile else rows
-    offered = with_carrier_id(rows, warehouse.read(CARRIERS))
+    offered = with_carrier_id(rows, warehouse.read)
     insert_if_absent(warehouse, table, offered, sources, options.insert)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.operators.frames import sums
-from accessmart.operators.joins import lookup
 from accessmart.operators.ranking import hash_first
 from accessmart.rules import BROADBAND_COUNTS, MOBILE_COUNTS
 from accessmart.warehouse.audit import as_one_source
@@ -23,11 +22,6 @@ def with_line_origin(lines: DataFrame) -> DataFrame:
     return as_one_source(lines).withColumns(origin)
 
 
-def with_carrier_id(rows: DataFrame, carriers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `id_operadora` by carrier name; by default, rows of an unlisted carrier drop."""
-    return lookup(rows, carriers.select("nome_operadora", "id_operadora"), ["nome_operadora"], how)
-
-
 def sum_broadband(rows: DataFrame, member: Sequence[str]) -> DataFrame:
     """Sum typed broadband rows to the fact's grain within each member.
 

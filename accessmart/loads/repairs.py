@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessmart.loads.offers import MOBILE_GRAIN, sum_mobile, with_carrier_id, with_line_origin
+from accessmart.loads.offers import MOBILE_GRAIN, sum_mobile, with_line_origin
 from accessmart.operators.conform import conform_mobile
 from accessmart.operators.constraints import split_rejects, with_reasons
+from accessmart.operators.dimensions import with_carrier_id
 from accessmart.operators.joins import new_keys
 from accessmart.operators.ranking import first_per_key
 from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, YearWindow
@@ -25,7 +26,7 @@ from accessmart.warehouse.loader import (
     stored_rivals,
     winners_of,
 )
-from accessmart.warehouse.schema import CARRIERS, MOBILE_FACTS, MONTH, Table, quarantine_of
+from accessmart.warehouse.schema import MOBILE_FACTS, MONTH, Table, quarantine_of
 
 
 def drop_repeated_keys(warehouse: Warehouse, table: Table) -> None:
@@ -44,15 +45,14 @@ def release_quarantine(warehouse: Warehouse, table: Table) -> DataFrame:
 
     Returns the rows that left the quarantine. They leave it last, so a stop loses none.
     """
-    side = quarantine_of(table)
-    with logging_failure(warehouse, table, side.name), Scratch(warehouse.spark, "replay") as scratch:
+    spark, side = warehouse.spark, quarantine_of(table)
+    with logging_failure(warehouse, table, side.name), Scratch(spark, "replay") as scratch:
         checked = with_reasons(warehouse.read(side).drop("reasons"), table.rules, warehouse.read)
         released, still_invalid = split_rejects(checked)
         winners = scratch.stage(winners_of(warehouse, table, released.drop("inserido_em")))
         warehouse.append(table, winners)
-        summary = load_summary(
-            single_source(warehouse.spark, side.name), as_one_source(checked), as_one_source(winners)
-        )
+        source = single_source(spark, side.name)
+        summary = load_summary(source, as_one_source(checked), as_one_source(winners))
         append_audit(warehouse, table, summary)
         if not released.isEmpty():
             warehouse.replace(side, still_invalid)
@@ -72,7 +72,7 @@ def restate_mobile(
         figure = (*MOBILE_GRAIN, "empresa", "tecnologia_geracao", "modalidade_de_cobranca")
         latest = first_per_key(conform_mobile(lines, window), figure, [F.desc("posicao")])
         totals = sum_mobile(with_line_origin(latest), origin_of_last=True)
-        offered = with_carrier_id(totals, warehouse.read(CARRIERS))
+        offered = with_carrier_id(totals, warehouse.read)
         checked = scratch.stage(check_offer(warehouse, table, offered))
         valid, rejects = split_rejects(checked)
         quarantine(warehouse, table, rejects)
@@ -87,7 +87,7 @@ def restate_mobile(
 
 
 def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered facts that are new, with null `id`, or differ from the stored one with that id."""
+    """The offered facts that differ from a stored one, with its `id`, or are new and have none."""
     counts = F.array(*(F.col(name).cast("bigint") for name in MOBILE_COUNTS))
     before = stored.select(*MOBILE_FACTS.key, "id", "inserido_em", counts.alias("stored_counts"))
     return (

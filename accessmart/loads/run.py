@@ -35,5 +35,6 @@ def run_loads(
         load_register(warehouse, landed(REGISTER))
     load, table = (load_extracts, "arquivos_csv") if unpacked else (load_archives, "arquivos_zip")
     feeds = [feed for feed in FEEDS if step in (feed.name, "all")]
-    run_together(warehouse.spark, [partial(load, warehouse, f, landed(table), options) for f in feeds])
+    loads = [partial(load, warehouse, feed, landed(table), options) for feed in feeds]
+    run_together(warehouse.spark, loads)
     return warehouse.read(AUDIT_LOG).where(F.col("id") > logged_before)

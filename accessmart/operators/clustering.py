@@ -56,18 +56,17 @@ def fit_centres(points: DataFrame, features: Sequence[str], known_group: str, k:
 
 
 def _grid(points: DataFrame, features: Sequence[str], known_group: str) -> list[Column]:
-    """A cell's coordinates: the known group, and steps across that group's range of each feature."""
-    ranges = points.groupBy(known_group).agg(
-        *(F.array(F.min(name), F.max(name)).alias(name) for name in features)
-    )
-    groups = ranges.collect()
+    """A cell's coordinates: the known group, and a step within that group's range per feature."""
+    ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in features)
+    groups = points.groupBy(known_group).agg(*ranges).collect()
 
     def step(name: str) -> Column:
-        within = (
-            F.when(F.col(known_group) == row[0], F.width_bucket(name, *map(F.lit, row[name]), GRID_STEPS))
-            for row in groups
-        )
-        return F.coalesce(*within, F.lit(0))
+        buckets = []
+        for group in groups:
+            bucket = F.width_bucket(name, *map(F.lit, group[name]), GRID_STEPS)
+            buckets.append(F.when(F.col(known_group) == group[known_group], bucket))
+        # A range without width has no buckets.
+        return F.coalesce(*buckets, F.lit(0))
 
     return [F.col(known_group), *map(step, features)]
 

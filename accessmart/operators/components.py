@@ -25,9 +25,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # With Spark's usual Arrow batches, a task holds a million edges at a time.
 BATCHES_PER_RUN = 100
 
+_ENDS = ("a", "b")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of the undirected edges `a`–`b` its `component`, one of the latter's nodes.
+    """Label each `node` of the undirected edges `a`-`b` with one node of its `component`.
 
     Nodes that are linked only to themselves are left out.
     """
@@ -53,32 +55,37 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """For each `node`, the `target` of lowest hash that any task found it connected to."""
     kind = edges.schema["a"].dataType.simpleString()
-    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(step), end).alias(f"rank_{end}") for end in "ab"))
-    offers = ranked.mapInArrow(_local_roots, f"node {kind}, target {kind}, rank bigint")
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in _ENDS})
+    offers = ranked.mapInArrow(_local_targets, f"node {kind}, target {kind}, rank bigint")
     return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each bounded run of edges, offer every node the lowest-ranked one that it reaches."""
     for run in batched(batches, BATCHES_PER_RUN):
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in run]).dictionary_encode()
+        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in run]).dictionary_encode()
+        end_ranks = np.concatenate([batch[f"rank_{end}"] for end in _ENDS for batch in run])
         ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[ends.indices] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in run])
+        ranks[ends.indices] = end_ranks
         by_rank = np.argsort(ranks)
-        a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+        lowest = _lowest_reachable(*np.argsort(by_rank)[ends.indices].reshape(2, -1), len(ranks))
+        nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
+        yield pa.record_batch({"node": nodes, "target": nodes.take(lowest), "rank": ranks[lowest]})
+
 
-        root = np.arange(len(ranks))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        nodes = ends.dictionary.take(by_rank)
-        yield pa.record_batch({"node": nodes, "target": nodes.take(root), "rank": ranks[by_rank][root]})
+def _lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that each reaches over the edges `a`-`b`."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     renamed = edges
-    for end in ("a", "b"):
+    for end in _ENDS:
         renamed = skew_join(renamed, targets.toDF(end, f"new_{end}"), [end], keys=edges)
     return _simplified(renamed.selectExpr("new_a AS a", "new_b AS b"))
 

@@ -109,3 +109,8 @@ def conform_broadband(lines: DataFrame, window: YearWindow = DEFAULT_WINDOW) ->
         .withColumnRenamed("velocidade", "velocidade_contratada")
         .drop("_company", "_technology")
     )
+
+
+def with_stored_period(rows: DataFrame) -> DataFrame:
+    """Give year and month the narrow type that they have in the fact tables."""
+    return rows.withColumns({name: F.col(name).try_cast("smallint") for name in ("ano", "mes")})

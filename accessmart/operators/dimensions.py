@@ -6,9 +6,16 @@ from accessmart.operators.constraints import TableReader
 from accessmart.operators.joins import lookup
 
 
-def with_state(rows: DataFrame, read: TableReader, *attributes: str) -> DataFrame:
-    """Add `sigla_uf` and further attributes of the municipality; rows of unknown ones drop."""
+def with_state(
+    rows: DataFrame, read: TableReader, *attributes: str, balanced: bool = False
+) -> DataFrame:
+    """Add `sigla_uf` and further attributes of the municipality; rows of unknown ones drop.
+
+    Rows are `balanced`, and need no salt, if a municipality has at most one per month and carrier.
+    """
     municipalities = read("dim_municipios").select("cod_ibge", "sigla_uf", *attributes)
+    if balanced:
+        return rows.join(municipalities, "cod_ibge")
     return lookup(rows, municipalities, ["cod_ibge"])
 
 
@@ -18,6 +25,12 @@ def with_region(rows: DataFrame, read: TableReader) -> DataFrame:
     return lookup(states, read("dim_regioes"), ["id_regiao"]).drop("id_regiao")
 
 
+def with_carrier_id(rows: DataFrame, read: TableReader, how: str = "inner") -> DataFrame:
+    """Add `id_operadora` by carrier name; by default, rows of an unlisted carrier drop."""
+    carriers = read("dim_operadoras").select("nome_operadora", "id_operadora")
+    return lookup(rows, carriers, ["nome_operadora"], how)
+
+
 def with_carrier_name(rows: DataFrame, read: TableReader) -> DataFrame:
     """Add `nome_operadora`, whether or not the carrier is still active."""
     carriers = read("dim_operadoras").select("id_operadora", "nome_operadora")

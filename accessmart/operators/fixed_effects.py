@@ -38,8 +38,11 @@ def period_effects(rows: DataFrame, group: str, unit: str, period: str, value: s
         .groupBy("group", "period", "other")
         .agg(*sums(["overlap", "deviation", "units"]))
     )
-    return equations.groupBy("group").applyInArrow(_solve, _EFFECTS).select(
-        F.col("group").alias(group), F.date_from_unix_date("period").alias(period), "units", "effect"
+    return (
+        equations.groupBy("group")
+        .applyInArrow(_solve, _EFFECTS)
+        .withColumn("period", F.date_from_unix_date("period"))
+        .toDF(group, period, "units", "effect")
     )
 
 

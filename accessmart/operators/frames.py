@@ -14,14 +14,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its key as name."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """`withColumns` for costly expressions that are filtered or joined on afterwards.
 
     Spark pushes a filter below a projection by copying the expressions into it, once for each
     mention. It cannot push one below the generator that yields them.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = rows.withColumn("_once", F.explode_outer(F.array(values)))
+    generated = rows.withColumn("_once", F.explode_outer(F.array(F.struct(*aliased(columns)))))
     return generated.withColumns({name: F.col(f"_once.{name}") for name in columns}).drop("_once")
 
 

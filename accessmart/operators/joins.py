@@ -14,6 +14,9 @@ DIMENSION_SALTS = 32
 HOT_KEYS = 1000
 HOT_KEY_SALTS = 128
 
+# Columns that tell otherwise equal rows apart, where rows still have them.
+ROW_IDS = ("posicao", "first_posicao", "id", "id_csv")
+
 _SALT = "_salt"
 _HOT = "_hot"
 
@@ -22,7 +25,9 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: Column
 ) -> DataFrame:
     """Split each key's rows `salts` ways and give every part a copy of the key's table row."""
-    parts = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    # Unlike a random number, this sends a row the same way when a lost task is run again.
+    scatter = F.hash(F.spark_partition_id(), *(name for name in ROW_IDS if name in rows.columns))
+    parts = rows.withColumn(_SALT, F.pmod(scatter, salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_HOT)
     return parts.join(copies, [*on, _SALT], how).drop(_SALT, _HOT)
 

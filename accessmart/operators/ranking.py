@@ -56,8 +56,7 @@ def _with_size_before(items: DataFrame, group: str, level_bits: Sequence[int]) -
     """Add `_before`, the total `_size` of the group's items with a lower `_at`."""
 
     def size_before(*within: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("_size").over(so_far) - F.col("_size")
+        return F.sum("_size").over(Window.partitionBy(*within).orderBy("_at")) - F.col("_size")
 
     if len(level_bits) == 1:
         return items.withColumn("_before", size_before(group))

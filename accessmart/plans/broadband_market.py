@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from accessmart.functions.dates import month_index
 from accessmart.functions.numbers import or_zero, percentage, sum_or_zero
 from accessmart.loads.offers import BROADBAND_GRAIN, sum_broadband
+from accessmart.operators.conform import with_stored_period
 from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.dimensions import with_carrier_name, with_state
 from accessmart.operators.frames import partition_total, sums_or_zero, union_all
@@ -19,7 +20,7 @@ from accessmart.warehouse.views import TECHNOLOGY_MIX
 
 def broadband_technology_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Report broadband accesses per month, state and technology, split by medium."""
-    return TECHNOLOGY_MIX.over(spark, open_tables(spark, source))
+    return TECHNOLOGY_MIX.over(open_tables(spark, source))
 
 
 def technology_mix_from_extract(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,10 +28,8 @@ def technology_mix_from_extract(spark: SparkSession, source: Source) -> DataFram
     read = open_tables(spark, source)
     summed = sum_broadband(conform_broadband(spark, read), ["membro"])
     valid, _ = split_rejects(with_reasons(summed, BROADBAND_FACTS.rules, read))
-    facts = first_per_key(valid, BROADBAND_GRAIN, ["posicao"]).withColumns(
-        {name: F.col(name).try_cast("smallint") for name in ("ano", "mes")}
-    )
-    return TECHNOLOGY_MIX.over(spark, read, fato_banda_larga=facts)
+    facts = first_per_key(valid, BROADBAND_GRAIN, ["posicao"])
+    return TECHNOLOGY_MIX.over(read, with_stored_period(facts))
 
 
 def broadband_market_share(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,7 +95,7 @@ def fixed_mobile_convergence(spark: SparkSession, source: Source) -> DataFrame:
     def accesses(service: str, where: Column) -> Column:
         return sum_or_zero(F.when(where, F.col(service)))
 
-    return with_state(offers, read).groupBy(MONTH, "sigla_uf", "id_operadora").agg(
+    return with_state(offers, read, balanced=True).groupBy(MONTH, "sigla_uf", "id_operadora").agg(
         F.count_if(mobile & fixed).alias("both_services"),
         F.count_if(~fixed).alias("mobile_only"),
         F.count_if(~mobile).alias("fixed_only"),

@@ -11,7 +11,7 @@ from accessmart.functions.text import fold_accents
 from accessmart.operators.classification import count_classes, predict
 from accessmart.operators.clustering import fit_centres, nearest_centre
 from accessmart.operators.dimensions import with_state
-from accessmart.operators.frames import latest_snapshot, sums
+from accessmart.operators.frames import aliased, latest_snapshot, sums
 from accessmart.rules import MEDIA
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
 from accessmart.storage.scratch import stage
@@ -52,7 +52,8 @@ def impute_missing_medium(
     """
     speed = F.xxhash64("velocidade")
     offer = F.xxhash64(speed, fold_accents(F.col("empresa")))
-    contexts = {"speed": speed, "offer": offer, "local": F.xxhash64(offer, whole(F.col("cod_ibge")))}
+    local_offer = F.xxhash64(offer, whole(F.col("cod_ibge")))
+    contexts = {"speed": speed, "offer": offer, "local_offer": local_offer}
     labelled = F.col("actual").isNotNull()
     role = (
         F.when(F.col("tecnologia").isNull(), "impute")
@@ -93,7 +94,7 @@ def technology_migration_flows(spark: SparkSession, source: Source) -> DataFrame
         for old, new in permutations(MEDIA, 2)
     )
     return (
-        with_state(changes, read)
+        with_state(changes, read, balanced=True)
         .withColumn("turnover", F.greatest(sum(gain.values()), sum(loss.values())))
         .select(MONTH, "sigla_uf", F.inline(F.array(*routes)))
         .where(F.col("moved") > 0)
@@ -105,19 +106,27 @@ def technology_migration_flows(spark: SparkSession, source: Source) -> DataFrame
 def _monthly_changes(facts: DataFrame) -> DataFrame:
     """The change of each medium per municipality and month.
 
-    A product keeps its last count over months that it fails to report, so that a gap is not taken
-    for everyone leaving and returning. It starts from 0 and falls to 0 after its last report.
+    Faults in the figures must not look like people moving. So a product counts once however often
+    it was stored, keeps its count over months that it fails to report, and loses one-month spikes
+    to a running median. It starts from 0 and falls to 0 after its last report.
     """
     product = ("cod_ibge", "id_operadora", "tecnologia", "velocidade_contratada")
-    reports = facts.where(F.col("acessos_total") >= 0).groupBy(*product, MONTH).agg(
-        *(F.min_by(_at_least_zero(f"acessos_{medium}"), "id").alias(medium) for medium in MEDIA)
-    )
+    first_stored = {m: F.min_by(_at_least_zero(f"acessos_{m}"), "id") for m in MEDIA}
     in_time = Window.partitionBy(*product).orderBy(MONTH)
-    step = F.struct(MONTH, *((F.col(m) - F.lag(m, 1, 0).over(in_time)).alias(m) for m in MEDIA))
-    closing = F.struct(F.add_months(MONTH, 1).alias(MONTH), *((-F.col(m)).alias(m) for m in MEDIA))
+
+    def median_of_three(medium: str) -> Column:
+        around = [F.coalesce(F.lag(medium, step).over(in_time), medium) for step in (1, -1)]
+        return F.least(F.greatest(medium, F.least(*around)), F.greatest(*around))
+
+    step = F.struct(MONTH, *aliased({m: F.col(m) - F.lag(m, 1, 0).over(in_time) for m in MEDIA}))
+    closing = F.struct(*aliased({MONTH: F.add_months(MONTH, 1)} | {m: -F.col(m) for m in MEDIA}))
     is_last = F.lead(MONTH).over(in_time).isNull()
     return (
-        reports.withColumn("events", F.when(is_last, F.array(step, closing)).otherwise(F.array(step)))
+        facts.where(F.col("acessos_total") >= 0)
+        .groupBy(*product, MONTH)
+        .agg(*aliased(first_stored))
+        .withColumns({medium: median_of_three(medium) for medium in MEDIA})
+        .withColumn("events", F.when(is_last, F.array(step, closing)).otherwise(F.array(step)))
         .select("cod_ibge", F.inline("events"))
         .groupBy("cod_ibge", MONTH)
         .agg(*sums(MEDIA))

@@ -42,8 +42,8 @@ def label_coverage(spark: SparkSession, source: Source) -> DataFrame:
     read = open_tables(spark, source)
     families = []
     for family, (table, column, classes) in _LABEL_FAMILIES.items():
-        spellings = read(table).groupBy(column).count()
-        labels = spellings.groupBy(F.upper(column).alias("label")).agg(F.sum("count").alias("lines"))
+        spellings = read(table).groupBy(column).count().withColumn("label", F.upper(column))
+        labels = spellings.groupBy("label").agg(F.sum("count").alias("lines"))
         filled = classes_of(F.col("label"), classes)
         families.append(
             labels.select(
@@ -62,7 +62,7 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     rows = conform_broadband(lines_to_type(open_tables(spark, source), "banda_larga_linhas"))
     key = ("cod_ibge", MONTH, "nome_operadora", "tecnologia", "velocidade_contratada")
     lag = month_index(utc_day("recebido_em")) - month_index(MONTH)
-    arrivals = rows.where(F.col("mes").between(1, 12)).groupBy(*key, lag.alias("lag_months")).count()
+    arrivals = rows.dropna(subset=[MONTH]).groupBy(*key, lag.alias("lag_months")).count()
     is_first = F.col("lag_months") == F.min("lag_months").over(Window.partitionBy(*key))
     return arrivals.withColumn("is_first", is_first).groupBy(MONTH, "lag_months").agg(
         F.sum("count").alias("lines"),

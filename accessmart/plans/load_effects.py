@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessmart.functions.numbers import fits_int
-from accessmart.loads.offers import with_carrier_id
 from accessmart.operators.conform import conform_mobile, type_mobile
 from accessmart.operators.constraints import with_reasons
+from accessmart.operators.dimensions import with_carrier_id
 from accessmart.operators.ranking import first_per_key, number_rows
 from accessmart.plans.conformed import broadband_grain_sum, conform_mobile_long, conform_mobile_wide
 from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS
@@ -81,7 +81,7 @@ def load_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Preview a mobile load: account for every line as dropped, rejected, skipped or inserted."""
     read = open_tables(spark, source)
     typed = type_mobile(lines_to_type(read, "movel_linhas"))
-    rows = with_carrier_id(typed, read("dim_operadoras"), "left")
+    rows = with_carrier_id(typed, read, "left")
     key = ["ano", "mes", "id_operadora", "cod_ibge"]
     obstacle = (
         F.when(~F.col("ano").between(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last), "outside_years")
@@ -141,7 +141,7 @@ def ignored_revisions(spark: SparkSession, source: Source) -> DataFrame:
     read = open_tables(spark, source)
     key = list(MOBILE_FACTS.key)
     rows = conform_mobile_long(spark, read).where(fits_int(F.col("acessos_total")))
-    per_member = with_carrier_id(rows, read("dim_operadoras")).groupBy(*key, "membro").agg(
+    per_member = with_carrier_id(rows, read).groupBy(*key, "membro").agg(
         F.min("posicao").alias("posicao"),
         F.max("posicao").alias("last"),
         F.min_by("acessos_total", "posicao").alias("offered_total"),

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from accessmart.functions.dates import month_index
 from accessmart.functions.numbers import fits_int, or_zero, percentage, sum_or_zero
-from accessmart.loads.offers import with_carrier_id
-from accessmart.operators.dimensions import with_carrier_name, with_region, with_state
+from accessmart.operators.conform import with_stored_period
+from accessmart.operators.constraints import TableReader
+from accessmart.operators.dimensions import (
+    with_carrier_id,
+    with_carrier_name,
+    with_region,
+    with_state,
+)
 from accessmart.operators.frames import latest_snapshot, partition_total, sums, sums_or_zero
 from accessmart.operators.ranking import top_per_group
 from accessmart.plans.conformed import conform_mobile_wide
@@ -23,9 +29,13 @@ def _accesses() -> Column:
     return sum_or_zero("acessos_total").alias("acessos")
 
 
+def _located_facts(read: TableReader, *attributes: str) -> DataFrame:
+    return with_state(read("fato_movel"), read, *attributes, balanced=True)
+
+
 def mobile_market_share(spark: SparkSession, source: Source) -> DataFrame:
     """Report each carrier's share of a state's mobile accesses per month."""
-    return MARKET_SHARE.over(spark, open_tables(spark, source))
+    return MARKET_SHARE.over(open_tables(spark, source))
 
 
 def penetration_4g5g(
@@ -35,23 +45,20 @@ def penetration_4g5g(
 
     A municipality with no figure for one of the two has no share, unless `missing_as_zero`.
     """
-    return penetration_view(missing_as_zero).over(spark, open_tables(spark, source))
+    return penetration_view(missing_as_zero).over(open_tables(spark, source))
 
 
 def market_share_from_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Compute true market shares straight from a wide extract, summing all its lines."""
     read = open_tables(spark, source)
     rows = conform_mobile_wide(spark, read).where(fits_int(F.col("acessos_total")))
-    facts = with_carrier_id(rows, read("dim_operadoras")).withColumns(
-        {name: F.col(name).try_cast("smallint") for name in ("ano", "mes")}
-    )
-    return MARKET_SHARE.over(spark, read, fato_movel=facts)
+    return MARKET_SHARE.over(read, with_stored_period(with_carrier_id(rows, read)))
 
 
 def market_share_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report monthly market shares by state, by region and for the country in one table."""
     read = open_tables(spark, source)
-    by_state = with_state(read("fato_movel"), read).groupBy(MONTH, "sigla_uf", "id_operadora").agg(
+    by_state = _located_facts(read).groupBy(MONTH, "sigla_uf", "id_operadora").agg(
         _accesses(), F.count_if(F.col("acessos_total") > 0).alias("municipalities")
     )
     country = [MONTH, "nome_operadora"]
@@ -112,17 +119,18 @@ def market_leader_changes(spark: SparkSession, source: Source) -> DataFrame:
 def mobile_net_additions(spark: SparkSession, source: Source) -> DataFrame:
     """Report each carrier's monthly and yearly gain or loss of accesses per state."""
     read = open_tables(spark, source)
-    facts = with_state(read("fato_movel"), read)
+    facts = _located_facts(read)
     totals = facts.groupBy(MONTH, "sigla_uf", "id_operadora").agg(_accesses())
     calendar = Window.partitionBy("sigla_uf", "id_operadora").orderBy(month_index(MONTH))
 
     def gain_over(months: int) -> Column:
         return F.col("acessos") - F.max("acessos").over(calendar.rangeBetween(-months, -months))
 
-    year_ago = "(acessos - net_year)"
+    year_ago = "acessos - net_year"
+    growth = F.when(F.expr(year_ago) > 0, percentage("net_year", year_ago))
     return (
         totals.withColumns({"net_month": gain_over(1), "net_year": gain_over(12)})
-        .withColumn("growth_year_pct", F.when(F.expr(year_ago) > 0, percentage("net_year", year_ago)))
+        .withColumn("growth_year_pct", growth)
         .withColumn("mean_12m", F.avg("acessos").over(calendar.rangeBetween(-11, 0)))
     )
 
@@ -131,8 +139,10 @@ def prepaid_postpaid_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Report the prepaid and postpaid shares of each carrier per state and month."""
     read = open_tables(spark, source)
     billing = count_columns(BILLING)
-    facts = with_state(read("fato_movel"), read)
-    totals = facts.groupBy(MONTH, "sigla_uf", "id_operadora").agg(_accesses(), *sums_or_zero(billing))
+    facts = _located_facts(read)
+    totals = facts.groupBy(MONTH, "sigla_uf", "id_operadora").agg(
+        _accesses(), *sums_or_zero(billing)
+    )
     return with_carrier_name(totals, read).select(
         MONTH,
         "sigla_uf",
@@ -147,7 +157,7 @@ def prepaid_postpaid_mix(spark: SparkSession, source: Source) -> DataFrame:
 def capital_interior_generation_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Track the move from 2G to 5G by month, in capitals against the rest of each region."""
     read = open_tables(spark, source)
-    facts = with_region(with_state(read("fato_movel"), read, "capital"), read)
+    facts = with_region(_located_facts(read, "capital"), read)
     mix = facts.groupBy(MONTH, "nome_regiao", "capital").agg(
         F.count_distinct("cod_ibge").alias("municipalities"),
         _accesses(),
@@ -164,7 +174,7 @@ def five_g_rollout(spark: SparkSession, source: Source) -> DataFrame:
     states = read("dim_municipios").groupBy("sigla_uf").agg(F.count("*").alias("municipalities"))
     so_far = Window.partitionBy("id_operadora", "sigla_uf").orderBy(MONTH)
     return (
-        with_state(launches, read)
+        with_state(launches, read, balanced=True)
         .groupBy("id_operadora", "sigla_uf", MONTH)
         .agg(F.count("*").alias("launched"))
         .withColumn("reached", F.sum("launched").over(so_far))
@@ -184,11 +194,11 @@ def lowest_penetration_ranking(spark: SparkSession, source: Source, places: int
     shares = totals.where(F.col("acessos_total") > 0).withColumn(
         "pct_4g5g", percentage("acessos_4g5g", "acessos_total")
     )
+    shown = ("cod_ibge", "nome_municipio", "acessos_total", "acessos_4g5g", "pct_4g5g")
     lowest_first = ["pct_4g5g", F.desc("acessos_total"), "cod_ibge"]
-    named = with_state(shares, read, "nome_municipio")
-    return top_per_group(named, ["sigla_uf"], lowest_first, places).select(
-        "sigla_uf", "place", "cod_ibge", "nome_municipio", "acessos_total", "acessos_4g5g", "pct_4g5g"
-    )
+    named = with_state(shares, read, "nome_municipio", balanced=True)
+    ranked = top_per_group(named, ["sigla_uf"], lowest_first, places)
+    return ranked.select("sigla_uf", "place", *shown)
 
 
 def approx_access_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -99,7 +99,8 @@ def mobile_trend_forecast(spark: SparkSession, source: Source) -> DataFrame:
         F.col("acessos_total").cast("bigint").alias("y"),
     )
     x, y, n = F.col("x"), F.col("y"), F.count("*")
-    slope = F.try_divide(n * F.sum(x * y) - F.sum(x) * F.sum(y), n * F.sum(x * x) - F.sum(x) * F.sum(x))
+    covariation = n * F.sum(x * y) - F.sum(x) * F.sum(y)
+    slope = F.try_divide(covariation, n * F.sum(x * x) - F.sum(x) * F.sum(x))
     trends = points.groupBy(*SERIES).agg(
         n.cast("int").alias("points"),
         slope.alias("slope"),

@@ -70,8 +70,10 @@ def provider_entity_resolution(spark: SparkSession, source: Source) -> DataFrame
         .when(F.col("key") == F.col("usual.key"), "variant")
         .otherwise("typo")
     )
-    return skew_join(grouped, entities, ["group"]).select(
-        "empresa", F.col("usual.empresa").alias("entity"), match.alias("match"), "lines", "entity_lines"
+    return (
+        skew_join(grouped, entities, ["group"])
+        .withColumns({"entity": F.col("usual.empresa"), "match": match})
+        .select("empresa", "entity", "match", "lines", "entity_lines")
     )
 
 
@@ -94,7 +96,7 @@ def _typo_links(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     candidates = (
         sightings.join(leaders, block)
         .where(F.col("leader.total") >= MIN_DOMINANCE * F.col("total"))
-        .select(F.col("key").alias("a"), F.col("leader.key").alias("b"), "cod_ibge", "lines", "total")
+        .selectExpr("key AS a", "leader.key AS b", "cod_ibge", "lines", "total")
         .distinct()
         .groupBy("a", "b", "total")
         .agg(F.sum("lines").alias("support"))

@@ -24,8 +24,9 @@ SKETCH_BITS = 13
 
 def _company_lines(read: TableReader) -> DataFrame:
     """Broadband lines with a real month of the year window, a code and a `company`."""
-    lines = dated_lines(lines_to_type(read, "banda_larga_linhas")).where(F.col("mes").between(1, 12))
-    return computed_once(lines, {"company": upper_name(F.col("empresa"))}).dropna(subset=["company"])
+    lines = dated_lines(lines_to_type(read, "banda_larga_linhas"))
+    named = computed_once(lines, {"company": upper_name(F.col("empresa"))})
+    return named.dropna(subset=[MONTH, "company"])
 
 
 def top_small_providers(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
@@ -35,11 +36,11 @@ def top_small_providers(spark: SparkSession, source: Source, places: int = 3) ->
         fits_int(F.col("acessos_total")) & ~contains_any(F.col("company"), CARRIER_RULES)
     )
     totals = with_state(small, read).groupBy(MONTH, "sigla_uf", "company").agg(
-        F.sum("acessos_total").alias("acessos"), F.count_distinct("cod_ibge").alias("municipalities")
-    )
-    return top_per_group(totals, [MONTH, "sigla_uf"], [F.desc("acessos"), "company"], places).select(
-        MONTH, "sigla_uf", "place", "company", "acessos", "municipalities"
+        F.sum("acessos_total").alias("acessos"),
+        F.count_distinct("cod_ibge").alias("municipalities"),
     )
+    ranked = top_per_group(totals, [MONTH, "sigla_uf"], [F.desc("acessos"), "company"], places)
+    return ranked.select(MONTH, "sigla_uf", "place", "company", "acessos", "municipalities")
 
 
 def provider_entries_exits(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,8 +51,12 @@ def provider_entries_exits(spark: SparkSession, source: Source) -> DataFrame:
         *(F.bool_or(F.col("ano") == year).alias(f"in_{year}") for year in years)
     )
     turns = (
-        F.struct(F.lit(y).alias("ano"), F.col(f"in_{y}").alias("now"), F.col(f"in_{y - 1}").alias("before"))
-        for y in years[1:]
+        F.struct(
+            F.lit(year).alias("ano"),
+            F.col(f"in_{year}").alias("now"),
+            F.col(f"in_{year - 1}").alias("before"),
+        )
+        for year in years[1:]
     )
     now, before = F.col("now"), F.col("before")
     return (
@@ -73,11 +78,12 @@ def approx_distinct_providers(spark: SparkSession, source: Source) -> DataFrame:
     """
     read = open_tables(spark, source)
     lines = lines_to_type(read, "banda_larga_linhas").where(F.trim("empresa") != "")
-    typed = computed_once(lines, {"ano": number(F.col("ano")), "cod_ibge": whole(F.col("cod_ibge"))})
+    year = F.col("ano")
+    typed = computed_once(lines, {"ano": number(year), "cod_ibge": whole(F.col("cod_ibge"))})
     sketch = F.hll_sketch_agg(upper_name(F.col("empresa")), SKETCH_BITS)
     return (
-        with_state(typed.where(F.col("ano").between(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)), read)
-        .groupBy("sigla_uf", F.col("ano").cast("int").alias("ano"))
+        with_state(typed.where(year.between(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)), read)
+        .groupBy("sigla_uf", year.cast("int").alias("ano"))
         .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         .cube("sigla_uf", "ano")
         .agg(
@@ -92,9 +98,10 @@ def provider_ownership_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     A family is named after its first company.
     """
-    spellings = read_table(spark, source, "banda_larga_linhas").groupBy("empresa", "grupo_economico")
     holdings = stage(
-        spellings.agg(F.min("posicao").alias("id"))
+        read_table(spark, source, "banda_larga_linhas")
+        .groupBy("empresa", "grupo_economico")
+        .agg(F.min("posicao").alias("id"))
         .groupBy(
             upper_name(F.col("empresa")).alias("company"),
             upper_name(F.col("grupo_economico")).alias("owner"),

@@ -148,7 +148,11 @@ def archives_to_market_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _merge(
-    spark: SparkSession, source: Source, feed: Feed, name: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    source: Source,
+    feed: Feed,
+    name: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     warehouse, read = _trial(spark, source)
     load_lines(warehouse, feed, lines_to_type(read, name), name, options)

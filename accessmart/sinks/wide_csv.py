@@ -24,7 +24,8 @@ _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fals
 
 
 def _headers(year: int) -> dict[str, str]:
-    return _NAME_HEADERS | {name: f"{year:04d}-{month:02d}" for name, month in MONTH_COLUMNS.items()}
+    months = {name: f"{year:04d}-{month:02d}" for name, month in MONTH_COLUMNS.items()}
+    return _NAME_HEADERS | months
 
 
 def write_yearly(rows: DataFrame, target: Folder) -> None:

@@ -27,7 +27,7 @@ def stream_market_share(
 ) -> DataFrame:
     """Keep a market share table current; a late fact corrects all shares of its month and state."""
     read = open_tables(spark, folder)
-    facts = with_state(stream_table(spark, folder, "fato_movel"), read)
+    facts = with_state(stream_table(spark, folder, "fato_movel"), read, balanced=True)
     totals = with_carrier_name(facts, read).groupBy(MONTH, "sigla_uf", "nome_operadora").agg(
         F.sum("acessos_total").alias("acessos")
     )

@@ -81,5 +81,9 @@ def log_updates(
     """
     updates = state / "updates"
     updates.make()
-    run_until_idle(totals, state, lambda b: select(b).write.parquet(updates.path, "append"), "update")
+
+    def append(batch: DataFrame) -> None:
+        select(batch).write.parquet(updates.path, "append")
+
+    run_until_idle(totals, state, append, "update")
     return state.spark.read.schema(select(totals).schema).parquet(updates.path)

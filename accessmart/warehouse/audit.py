@@ -11,8 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessmart.functions.numbers import or_zero
-from accessmart.operators.frames import sums, union_all
+from accessmart.operators.frames import aliased, union_all
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.schema import AUDIT_LOG, Table
 
@@ -51,26 +50,19 @@ def load_status(rejected: Column) -> Column:
 
 def load_summary(sources: DataFrame, checked: DataFrame, written: DataFrame) -> DataFrame:
     """Count for each source the rows written, the valid rows skipped and the rows rejected."""
-    marks = union_all(
-        [
-            checked.select(
-                "source_id",
-                (F.col("reasons") == "").cast("int").alias("valid"),
-                (F.col("reasons") != "").cast("int").alias("rejected"),
-            ),
-            written.select("source_id", F.lit(1).alias("written")),
-        ]
-    )
-    counts = marks.groupBy("source_id").agg(*sums(["valid", "rejected", "written"]))
+    marks = [
+        checked.select("source_id", (F.col("reasons") == "").alias("valid")),
+        written.select("source_id", F.lit(True).alias("written")),
+    ]
+    tallies = {
+        "linhas_inseridas": F.count("written"),
+        "linhas_ignoradas": F.count_if("valid") - F.count("written"),
+        "linhas_erro": F.count_if(~F.col("valid")),
+    }
+    counts = union_all(marks).groupBy("source_id").agg(*aliased(tallies))
     unreadable = F.col("mensagem_erro").isNotNull()
-    return sources.join(counts, "source_id", "left").select(
-        "arquivo_origem",
-        F.when(unreadable, "erro").otherwise(load_status(F.col("rejected"))).alias("status"),
-        or_zero("written").alias("linhas_inseridas"),
-        (or_zero("valid") - or_zero("written")).alias("linhas_ignoradas"),
-        or_zero("rejected").alias("linhas_erro"),
-        "mensagem_erro",
-    )
+    status = F.when(unreadable, "erro").otherwise(load_status(F.col("linhas_erro")))
+    return sources.join(counts, "source_id", "left").fillna(0).withColumn("status", status)
 
 
 def append_audit(warehouse: Warehouse, table: Table, summary: DataFrame) -> None:

@@ -37,7 +37,7 @@ def _quoted(folder: Folder) -> str:
 
 
 def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Arrange rows so that files are of even size, and a fact file holds a run of municipalities."""
+    """Arrange rows into files of even size; a fact file holds a run of municipalities."""
     if not table.monthly:
         return rows.hint("rebalance")
     order = (MONTH, "cod_ibge", "id_operadora")
@@ -77,7 +77,7 @@ class Warehouse:
         seeding = [partial(self.append_missing, t, seeds(t.name)) for t in BASE_DIMENSIONS]
         run_together(self.spark, seeding)
         for view in VIEWS:
-            query = view.sql.format(**names)
+            query = view.definition(names)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{view.name} AS {query}")
 
     def exists(self) -> bool:

@@ -44,7 +44,7 @@ class TrialWarehouse(Warehouse):
         return self.inherited(table).unionByName(self.written(table))
 
     def view(self, view: View) -> DataFrame:
-        return view.over(self.spark, self.read)
+        return view.over(self.read)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         super().append(table, rows)

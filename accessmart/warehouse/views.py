@@ -5,37 +5,56 @@ and `View.over` runs the same text on any DataFrames. Facts are summed before na
 so that only codes go through the shuffle.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from accessmart.functions.numbers import percentage_sql
 from accessmart.operators.constraints import TableReader
+from accessmart.operators.dimensions import with_state
 from accessmart.rules import MEDIA, count_columns
 
 
 @dataclass(frozen=True)
 class View:
+    """A report on the table `facts`.
+
+    In `sql`, `{facts}` is that table and `{located_facts}` the same with each fact's `sigla_uf`.
+    """
+
     name: str
+    facts: str
     sql: str
 
-    @property
-    def tables(self) -> set[str]:
-        return {name for _, name, _, _ in Formatter().parse(self.sql) if name}
+    def definition(self, names: Mapping[str, str]) -> str:
+        """The report's SQL over the catalog tables that have these full names."""
+        facts = names[self.facts]
+        located = f"{facts} JOIN {names['dim_municipios']} USING (cod_ibge)"
+        return self.sql.format(facts=facts, located_facts=located, **names)
+
+    def over(self, read: TableReader, facts: DataFrame | None = None) -> DataFrame:
+        """The report over the tables that `read` gives, or over other `facts` in their place."""
+        balanced = facts is None and self.facts == "fato_movel"
+        facts = read(self.facts) if facts is None else facts
+
+        def table(name: str) -> DataFrame:
+            if name == "located_facts":
+                return with_state(facts, read, balanced=balanced)
+            return facts if name == "facts" else read(name)
 
-    def over(self, spark: SparkSession, read: TableReader, **tables: DataFrame) -> DataFrame:
-        """The report over the tables that `read` gives by name; `tables` stand in for some."""
-        inputs = {name: tables[name] if name in tables else read(name) for name in self.tables}
-        return spark.sql(self.sql, **inputs)
+        names = {name for _, name, _, _ in Formatter().parse(self.sql) if name}
+        return facts.sparkSession.sql(self.sql, **{name: table(name) for name in names})
 
 
 MARKET_SHARE = View(
     "vw_market_share_movel",
+    "fato_movel",
     f"""
     WITH by_carrier AS (
         SELECT data_referencia, ano, mes, sigla_uf, id_operadora, sum(acessos_total) AS acessos
-        FROM {{fato_movel}} JOIN {{dim_municipios}} USING (cod_ibge)
+        FROM {{located_facts}}
         GROUP BY ALL
     ), with_total AS (
         SELECT *, sum(acessos) OVER (PARTITION BY data_referencia, sigla_uf) AS total_uf
@@ -50,11 +69,12 @@ MARKET_SHARE = View(
 
 TECHNOLOGY_MIX = View(
     "vw_banda_larga_tecnologia",
+    "fato_banda_larga",
     f"""
     WITH by_technology AS (
         SELECT data_referencia, ano, mes, sigla_uf, tecnologia, sum(acessos_total) AS acessos,
             {", ".join(f"sum({name}) AS {name}" for name in count_columns(MEDIA))}
-        FROM {{fato_banda_larga}} JOIN {{dim_municipios}} USING (cod_ibge)
+        FROM {{located_facts}}
         GROUP BY ALL
     )
     SELECT data_referencia, ano, mes, nome_regiao, sigla_uf, tecnologia, acessos,
@@ -71,12 +91,13 @@ def penetration_view(missing_as_zero: bool = False) -> View:
         modern = "coalesce(acessos_4g, 0) + coalesce(acessos_5g, 0)"
     return View(
         "vw_penetracao_4g5g_municipio",
+        "fato_movel",
         f"""
         WITH by_municipality AS (
             SELECT cod_ibge, data_referencia, sum(acessos_total) AS acessos_total,
                 sum(acessos_4g) AS acessos_4g, sum(acessos_5g) AS acessos_5g
-            FROM {{fato_movel}}
-            WHERE data_referencia = (SELECT max(data_referencia) FROM {{fato_movel}})
+            FROM {{facts}}
+            WHERE data_referencia = (SELECT max(data_referencia) FROM {{facts}})
             GROUP BY ALL
         )
         SELECT cod_ibge, nome_municipio, sigla_uf, nome_estado, nome_regiao, data_referencia,

@@ -10,6 +10,9 @@ from accessmart.sources.tables import open_tables
 from accessmart.warehouse.trial import TrialWarehouse
 from tests.odd_tables import write_odd_tables
 
+# The tests are many tiny jobs, on which the JVM's optimising compiler only loses time.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,10 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, so that a job which leaned on the session's zone would be caught.
             "spark.sql.session.timeZone": "Pacific/Honolulu",
-            # The tests are many tiny jobs, on which the optimising compiler only loses time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -85,7 +85,8 @@ MOBILE_FILES = {
 }
 BROADBAND_FILES = {
     "b_2022.csv": (
-        f"{_FIXED}2022;1;3550308;CLARO;HFC;> 34Mbps;40\n2022;1;3550308;Claro NXT; hfc ;> 34Mbps;10\n"
+        f"{_FIXED}2022;1;3550308;CLARO;HFC;> 34Mbps;40\n"
+        "2022;1;3550308;Claro NXT; hfc ;> 34Mbps;10\n"
         f"2022;1;1000001;Rede Azul;FTTH;;30\nx;1;1000001;Rede Azul;FTTH;;9\n2022;1;{NEW_CODE};OI\n"
         "2022;2;1000001;OI;ADSL;lenta;2000000000\n2022;2;1000001;OI;ADSL;lenta;2000000000\n"
     ).encode(),
@@ -219,7 +220,8 @@ def odd_rows() -> dict[str, tuple[str, list[dict]]]:
             for n, (service, content) in enumerate(_archives(), 1)
         ],
         "arquivos_csv": [
-            (n, service, name, LANDED, content) for n, (service, name, content) in enumerate(files, 1)
+            (n, service, name, LANDED, content)
+            for n, (service, name, content) in enumerate(files, 1)
         ],
     }
     rows = {

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -49,7 +51,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def tuples(rows: Rows) -> list[tuple]:
     """The rows in a fixed order, in which inexact columns count last."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -63,7 +65,7 @@ def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=order)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame, expected: Rows) -> None:
     found, wanted = tuples(actual), tuples(expected)
     for left, right in zip(found, wanted):
         assert left == right or all(_close(*pair) for pair in zip(left, right, strict=True)), (

@@ -8,11 +8,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from accessmart.plans import broadband_models, extract_profiles, mobile_market, mobile_series, providers
+from accessmart.plans import broadband_models, extract_profiles, mobile_market, mobile_series
 from accessmart.plans.provider_names import provider_entity_resolution
+from accessmart.plans.providers import approx_distinct_providers
 from accessmart.plans.providers_sql import EXACT_DISTINCT_PROVIDERS
 from accessmart.rules import MEDIA
 from accessmart.sources.tables import open_tables
+from accessmart.warehouse.schema import MONTH
 from tests.odd_tables import CODES, write_odd_tables
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
@@ -29,20 +31,20 @@ def reshuffled(spark, folder: str):
 
 
 def test_distinct_providers_are_close(spark, tables):
-    estimates = {row[:3]: row[3] for row in tuples(providers.approx_distinct_providers(spark, tables))}
+    estimates = {row[:3]: row[3] for row in tuples(approx_distinct_providers(spark, tables))}
     exact = {row[:3]: row[3] for row in tuples(run_sql(tables, EXACT_DISTINCT_PROVIDERS))}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_quantiles_are_close_in_rank(spark, odd_tables, tmp_path):
     random = Random(5)
-    large = {"data_referencia": date(2019, 1, 1), "id_operadora": 1}
+    large = {MONTH: date(2019, 1, 1), "id_operadora": 1}
     facts = table_rows(odd_tables, "fato_movel")
     facts += [large | {"acessos_total": random.randint(-5, 10**6)} for _ in range(60_000)]
     groups = grouped([f for f in facts if f["acessos_total"] is not None], *large)
     source = reshuffled(spark, write_odd_tables(tmp_path, fato_movel=facts))
     rows = mobile_market.approx_access_quantiles(spark, source).collect()
-    assert {row[:2]: row.facts for row in rows} == {key: len(group) for key, group in groups.items()}
+    assert {row[:2]: row.facts for row in rows} == {key: len(groups[key]) for key in groups}
     for row in rows:
         values = sorted(fact["acessos_total"] for fact in groups[row[:2]])
         for level, estimate in zip((0.5, 0.9, 0.99), row[3:]):
@@ -64,25 +66,28 @@ def test_the_audit_sample_is_even_weighted_and_repeatable(spark, tables):
 
 
 def test_the_growth_index_is_the_full_least_squares_fit(spark, tables):
-    positive = [fact for fact in table_rows(tables, "fato_movel") if (fact["acessos_total"] or 0) > 0]
+    positive = [f for f in table_rows(tables, "fato_movel") if (f["acessos_total"] or 0) > 0]
     expected = []
     for (carrier,), facts in grouped(positive, "id_operadora").items():
-        months = Counter(fact["data_referencia"] for fact in facts)
+        months = Counter(fact[MONTH] for fact in facts)
         unknowns = [*sorted(months)[1:], *{fact["cod_ibge"] for fact in facts}]
-        design = [[u in (f["data_referencia"], f["cod_ibge"]) for u in unknowns] for f in facts]
+        design = [[u in (f[MONTH], f["cod_ibge"]) for u in unknowns] for f in facts]
         logs = np.log([fact["acessos_total"] for fact in facts])
         effects = [0, *np.linalg.lstsq(np.array(design, float), logs)[0]]
-        expected += [(carrier, m, months[m], 100 * math.exp(e)) for m, e in zip(sorted(months), effects)]
+        for month, effect in zip(sorted(months), effects):
+            expected.append((carrier, month, months[month], 100 * math.exp(effect)))
     assert_same_rows(mobile_series.like_for_like_growth_index(spark, tables), expected)
 
 
 def test_the_growth_index_follows_chains_and_leaves_out_unconnected_months(spark, tmp_path):
-    totals = [(1, 1, 1, 10), (1, 1, 3, 40), (1, 2, 2, 500), (1, 2, 3, 1000), (1, 3, 4, 7), (2, 1, 5, 9)]
+    totals = [(1, 1, 1, 10), (1, 1, 3, 40), (1, 2, 2, 500), (1, 2, 3, 1000)]
+    lone_months = [(1, 3, 4, 7), (2, 1, 5, 9)]
     facts = [
-        {"id_operadora": c, "cod_ibge": code, "data_referencia": date(2020, m, 1), "acessos_total": n}
-        for c, code, m, n in totals
+        {"id_operadora": carrier, "cod_ibge": code, MONTH: date(2020, month, 1), "acessos_total": n}
+        for carrier, code, month, n in totals + lone_months
     ]
-    index = mobile_series.like_for_like_growth_index(spark, write_odd_tables(tmp_path, fato_movel=facts))
+    folder = write_odd_tables(tmp_path, fato_movel=facts)
+    index = mobile_series.like_for_like_growth_index(spark, folder)
     expected = [(1, 1, 1, 100.0), (1, 2, 1, 200.0), (1, 3, 2, 400.0), (2, 5, 1, 100.0)]
     assert_same_rows(index, [(c, date(2020, m, 1), n, value) for c, m, n, value in expected])
 
@@ -101,9 +106,10 @@ def assert_tighter_than_by_largest_medium(segments) -> None:
 def test_segments_are_tight_and_repeatable(spark, tables):
     segments = broadband_models.municipality_segments(spark, tables)
     assert_tighter_than_by_largest_medium(segments)
-    assert_same_rows(broadband_models.municipality_segments(spark, reshuffled(spark, tables)), segments)
+    again = broadband_models.municipality_segments(spark, reshuffled(spark, tables))
+    assert_same_rows(again, segments)
 
-    by_month = grouped(table_rows(tables, "fato_banda_larga"), "data_referencia")
+    by_month = grouped(table_rows(tables, "fato_banda_larga"), MONTH)
     expected = []
     for code, facts in grouped(by_month[max(by_month)], "cod_ibge").items():
         counts = [sum(max(fact[f"acessos_{m}"] or 0, 0) for fact in facts) for m in MEDIA]
@@ -113,13 +119,18 @@ def test_segments_are_tight_and_repeatable(spark, tables):
 
 def test_segments_part_municipalities_that_differ_only_slightly(spark, tmp_path):
     facts = [
-        {"data_referencia": date(2020, 1, 1), "cod_ibge": n, "acessos_fibra": 10**6, "acessos_cabo": n}
+        {MONTH: date(2020, 1, 1), "cod_ibge": n, "acessos_fibra": 10**6, "acessos_cabo": n}
         for n in range(300)
     ]
     folder = write_odd_tables(tmp_path, fato_banda_larga=facts)
     assert_tighter_than_by_largest_medium(broadband_models.municipality_segments(spark, folder))
 
 
+def test_no_facts_give_no_segments(spark, tmp_path):
+    folder = write_odd_tables(tmp_path, fato_banda_larga=[])
+    assert broadband_models.municipality_segments(spark, folder).isEmpty()
+
+
 def test_imputation_is_no_worse_than_going_by_speed(spark, tables):
     expected, training, held_out = [], [], {}
     for line in table_rows(tables, "banda_larga_linhas"):
@@ -144,24 +155,26 @@ def test_imputation_is_no_worse_than_going_by_speed(spark, tables):
     )
     predicted = dict(rows.select("posicao", "predicted").collect())
     assert set(predicted.values()) <= set(MEDIA)
-    assert np.mean([predicted[at] == actual for at, (_, actual) in held_out.items()]) >= baseline - 0.02
+    accuracy = np.mean([predicted[at] == actual for at, (_, actual) in held_out.items()])
+    assert accuracy >= baseline - 0.02
 
 
-def test_losses_flow_to_gains_and_gaps_and_copies_move_nobody(spark, tmp_path):
+def test_losses_flow_to_gains_and_gaps_spikes_and_copies_move_nobody(spark, tmp_path):
     series = {
         "xdsl": {1: 100, 2: 40, 3: 40},
         "fibra": {1: 10, 2: 100, 3: 100, 4: 110},
         "cabo": {2: 30, 3: 35, 4: 35},
         "radio": {1: 50, 2: None, 4: 50},
+        "satelite": {1: 7, 2: 7000, 3: 7, 4: 7},
     }
-    reports = [(medium, month, n) for medium, counts in series.items() for month, n in counts.items()]
+    reports = [(medium, *report) for medium in series for report in series[medium].items()]
     facts = [
         {
             "id": number,
             "cod_ibge": CODES[0],
             "id_operadora": 1,
             "tecnologia": medium,
-            "data_referencia": date(2020, month, 1),
+            MONTH: date(2020, month, 1),
             "acessos_total": count,
             f"acessos_{medium}": count,
         }
@@ -191,9 +204,10 @@ def test_spellings_and_slips_join_their_company_but_lookalikes_do_not(spark, tmp
     }
     others = {"Jurama Comunicações": ("3", 2), "Jarema Comunicações": ("1", 25), "Oi": ("1", 9)}
     others |= {"Oia": ("1", 1), "Sem Código": (None, 1)}
+    nameless = {" ": ("1", 1), None: ("1", 1)}
     lines = [
         {"empresa": name, "cod_ibge": code}
-        for name, (code, count, *_) in (spellings | others | {" ": ("1", 1), None: ("1", 1)}).items()
+        for name, (code, count, *_) in (spellings | others | nameless).items()
         for _ in range(count)
     ]
     folder = write_odd_tables(
@@ -205,7 +219,7 @@ def test_spellings_and_slips_join_their_company_but_lookalikes_do_not(spark, tmp
 
 
 def test_a_missing_generation_can_count_as_zero(spark, tmp_path):
-    fact = {"data_referencia": date(2020, 1, 1), "cod_ibge": CODES[0], "acessos_total": 3, "acessos_4g": 1}
+    fact = {MONTH: date(2020, 1, 1), "cod_ibge": CODES[0], "acessos_total": 3, "acessos_4g": 1}
     folder = write_odd_tables(tmp_path, fato_movel=[fact])
-    assert mobile_market.penetration_4g5g(spark, folder).first().pct_4g5g is None
-    assert mobile_market.penetration_4g5g(spark, folder, missing_as_zero=True).first().pct_4g5g == 33.33
+    for as_zero, share in ((False, None), (True, 33.33)):
+        assert mobile_market.penetration_4g5g(spark, folder, as_zero).first().pct_4g5g == share

@@ -27,10 +27,8 @@ def _cells(folder: str) -> list[tuple]:
 
 
 def _extracts(contents: list[bytes]) -> list[dict]:
-    return [
-        {"id_csv": n, "servico": "movel", "nome": "a.csv", "recebido_em": LANDED, "conteudo": content}
-        for n, content in enumerate(contents)
-    ]
+    file = {"servico": "movel", "nome": "a.csv", "recebido_em": LANDED}
+    return [file | {"id_csv": n, "conteudo": content} for n, content in enumerate(contents)]
 
 
 def test_manifest(spark, tables):
@@ -55,7 +53,8 @@ def test_names_are_pruned_by_the_window(spark, window, pruned):
     archives = spark.createDataFrame(
         [("banda_larga", zipped(dict.fromkeys(names, "")))], "servico string, conteudo binary"
     )
-    assert {row.membro for row in manifest(archives, window).collect() if row.verdict != "read"} == pruned
+    members = manifest(archives, window).collect()
+    assert {row.membro for row in members if row.verdict != "read"} == pruned
 
 
 def test_staging_holds_exactly_the_records_of_sound_members(spark, tables, tmp_path):
@@ -66,7 +65,8 @@ def test_staging_holds_exactly_the_records_of_sound_members(spark, tables, tmp_p
             key = (archive["id_arquivo"], position)
             filled = [cell for record in file.records for cell in record if cell is not None]
             status = file.status if file.status in ("ok", "empty") else "corrupt"
-            summary.append((*key, name, status, len(file.records), len(filled), len("".join(filled))))
+            sizes = (len(file.records), len(filled), len("".join(filled)))
+            summary.append((*key, name, status, *sizes))
             records += [(*key, number) for number in range(1, len(file.records) + 1)]
 
     assert_same_rows(files.zip_csv_scan(spark, tables, str(tmp_path)), summary)
@@ -113,7 +113,8 @@ def test_feed_lines_and_their_report(spark, tables, tmp_path, job, feed):
         if row["servico"] == feed.name:
             file = brute_force.parse(row["conteudo"])
             statuses.append((row["id_csv"], brute_force.status_in_feed(file, feed)))
-            lines += [(row["id_csv"], n, *line.values()) for n, line in brute_force.lines(file, feed)]
+            for number, line in brute_force.lines(file, feed):
+                lines.append((row["id_csv"], number, *line.values()))
     report = str(tmp_path / "report")
     assert_same_rows(job(spark, tables, report), lines)
     assert_same_rows(spark.read.parquet(report).select("id_csv", "status"), statuses)
@@ -125,8 +126,9 @@ def test_skipped_files(spark, tables):
         feed = brute_force.feed_named(row["servico"])
         status = brute_force.status_in_feed(brute_force.parse(row["conteudo"]), feed)
         status = status if row["nome"].lower().endswith(".csv") else "not_csv"
-        expected.append((row["id_csv"], row["nome"], status, seen.get((feed.name, row["conteudo"]))))
-        seen.setdefault((feed.name, row["conteudo"]), row["id_csv"])
+        content = (feed.name, row["conteudo"])
+        expected.append((row["id_csv"], row["nome"], status, seen.get(content)))
+        seen.setdefault(content, row["id_csv"])
     assert_same_rows(files.skipped_file_report(spark, tables), expected)
 
 

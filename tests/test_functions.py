@@ -12,6 +12,7 @@ from accessmart.rules import MEDIA
 from tests import brute_force
 
 few_large_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
+label_texts = st.text("aZéÇ2-/' \t\n\xa0\N{COMBINING TILDE}", max_size=8)
 
 
 def apply(spark, function, values, kind="string") -> list:
@@ -25,8 +26,8 @@ def assert_cases(spark, function, cases: dict, kind="string") -> None:
 
 def test_counts_are_cut_toward_zero_and_know_no_locale(spark):
     cases = {"12": 12, "12.0": 12, " +012 ": 12, "1.234": 1, "-1.9": -1, "1e3": 1000}
-    no_numbers = dict.fromkeys(["1,5", "abc", "inf", "1d", "0x1", "1e15", "\t1", "1\n", "", None], 7)
-    assert_cases(spark, lambda cell: numbers.truncated(cell, 7), cases | no_numbers)
+    cases |= dict.fromkeys(["1,5", "abc", "inf", "1d", "0x1", "1e15", "\t1", "1\n", "", None], 7)
+    assert_cases(spark, lambda cell: numbers.truncated(cell, 7), cases)
 
 
 def test_whole_numbers(spark):
@@ -58,7 +59,7 @@ def test_percentages_are_exact(spark, pairs):
 
 
 @few_large_examples
-@given(st.lists(st.text("aZéÇ2-/' \t\n\xa0\N{COMBINING TILDE}", max_size=8), min_size=200, max_size=200))
+@given(st.lists(label_texts, min_size=200, max_size=200))
 def test_title_case_and_headers_agree_with_python(spark, names):
     assert apply(spark, text.trim_title_case, names) == [name.strip().title() for name in names]
     headers = [name.strip().lower().replace(" ", "_") for name in names]

@@ -63,7 +63,8 @@ def test_the_first_row_survives_whole_and_is_chosen_before_the_shuffle(spark):
 def test_rows_are_numbered_like_a_window_over_the_group(spark):
     random = Random(1)
     positions = {random.randint(-(2**bits), 2**bits - 1) for bits in range(64) for _ in range(40)}
-    rows = spark.createDataFrame([(random.choice("aab"), at) for at in positions], "g string, at long")
+    grouped = [(random.choice("aab"), position) for position in positions]
+    rows = spark.createDataFrame(grouped, "g string, at long")
     plain = F.row_number().over(Window.partitionBy("g").orderBy("at")) - 1
     assert_same_rows(number_rows(rows, "g", "at", "n"), rows.withColumn("n", plain))
 
@@ -74,7 +75,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, settings):
     chain = Random(2).sample(range(600), 600)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1300)), (5000, 5000)]
     Random(3).shuffle(edges)
-    labels = dict(connected_components(spark.createDataFrame(edges * 2, "a long, b long")).collect())
+    graph = spark.createDataFrame(edges * 2, "a long, b long")
+    labels = dict(connected_components(graph).collect())
     assert len({labels[node] for node in chain}) == 1
     assert sorted(Counter(labels.values()).values()) == [300, 600]
 
@@ -84,7 +86,9 @@ def test_no_edges_give_no_components(spark):
 
 
 def test_wide_and_long_lines_give_the_same_rows(spark):
-    labels = "empresa string, cod_ibge string, tecnologia_geracao string, modalidade_de_cobranca string"
+    labels = (
+        "empresa string, cod_ibge string, tecnologia_geracao string, modalidade_de_cobranca string"
+    )
     line = ("Claro", "1", "4G", "Pré")
     wide = spark.createDataFrame(
         [(*line, "9", "1.234", None, "5")],
@@ -96,7 +100,8 @@ def test_wide_and_long_lines_give_the_same_rows(spark):
     )
     assert_same_rows(unpivot_months(wide), long)
     assert_same_rows(conform_mobile(wide), conform_mobile(long))
-    assert_same_rows(conform_mobile(wide).select("mes", "acessos_4g", "acessos_5g"), [(1, 1, None), (2, 0, None)])
+    counts = conform_mobile(wide).select("mes", "acessos_4g", "acessos_5g")
+    assert_same_rows(counts, [(1, 1, None), (2, 0, None)])
 
 
 def test_rules_let_nulls_pass_and_count_every_row_of_a_repeated_key(spark):

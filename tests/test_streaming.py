@@ -82,7 +82,8 @@ def test_streamed_archives_equal_the_batch_loads(spark, trial, odd_tables, tmp_p
 
     audit = []
     for feed, table, columns in zip(FEEDS, FACTS, (MOBILE_FACT, BROADBAND_FACT)):
-        added, rows = brute_force.load(odd_tables, feed, set(CODES), table_rows(odd_tables, table.name))
+        stored = table_rows(odd_tables, table.name)
+        added, rows = brute_force.load(odd_tables, feed, set(CODES), stored)
         assert_same_rows(trial.written(table).select(*columns), added)
         audit += [(name, *counts) for name, _, *counts in rows]
     logged = trial.read(AUDIT_LOG).select(

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from accessmart import cli
 from accessmart.loads.facts import LoadOptions, load_archives, load_lines
 from accessmart.loads.municipalities import load_register
 from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
@@ -13,9 +14,10 @@ from accessmart.loads.run import run_loads
 from accessmart.plans import load_effects_sql, mobile_market_sql, trial_loads, trial_loads_sql
 from accessmart.plans.broadband_market_sql import BROADBAND_TECHNOLOGY_MIX
 from accessmart.rules import BROADBAND, MOBILE, MOBILE_COUNTS
+from accessmart.sinks.database import embedded_database
 from accessmart.sources.tables import open_tables
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.loader import InsertPolicy
+from accessmart.warehouse.loader import InsertPolicy, months_of
 from accessmart.warehouse.schema import (
     AUDIT_LOG,
     BROADBAND_FACTS,
@@ -23,6 +25,7 @@ from accessmart.warehouse.schema import (
     MOBILE_FACTS,
     MUNICIPALITIES,
     SKIPPED_FILES,
+    TABLES,
     quarantine_of,
 )
 from accessmart.warehouse.views import VIEWS
@@ -161,7 +164,8 @@ def test_a_load_that_failed_midway_is_finished_by_running_it_again(
         trial.read(quarantine_of(BROADBAND_FACTS)).select("posicao", "reasons"),
         rejects.select(["first_posicao", "reasons"]),
     )
-    failed, finished = trial.read(AUDIT_LOG).orderBy("id").select(*COUNTS, "mensagem_erro").collect()
+    attempts = trial.read(AUDIT_LOG).orderBy("id")
+    failed, finished = attempts.select(*COUNTS, "mensagem_erro").collect()
     assert failed == ("erro", None, None, None, "OSError: no space left")
     missing = added.count() - len(kept)
     valid = len(run_sql(odd_tables, trial_loads_sql.VALID_BROADBAND_SUMS))
@@ -199,7 +203,7 @@ def test_restating_keeps_ids_and_a_second_run_changes_nothing(filled, read, odd_
 
 def test_a_rewrite_that_stops_loses_nothing(filled, read, odd_tables, monkeypatch):
     facts = filled.read(BROADBAND_FACTS)
-    failing = facts.withColumn("mes", F.when(F.col("mes") < 12, F.col("mes")).otherwise(F.raise_error("stop")))
+    failing = facts.withColumn("mes", F.expr("if(mes < 12, mes, raise_error('stop'))"))
     with pytest.raises(Exception, match="stop"):
         filled.replace(BROADBAND_FACTS, failing)
     assert_same_rows(reopened(filled).read(BROADBAND_FACTS), read(BROADBAND_FACTS.name))
@@ -211,6 +215,17 @@ def test_a_rewrite_that_stops_loses_nothing(filled, read, odd_tables, monkeypatc
     assert_matches_sql(repaired, odd_tables, trial_loads_sql.DEDUPE_BROADBAND_FACTS)
 
 
+def test_publishing_twice_mirrors_every_table_once(spark, filled, monkeypatch):
+    with embedded_database(spark) as database:
+        monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
+        for _ in range(2):
+            cli.main(["--namespace", filled.namespace, "publish", filled.root.path, "--writers=1"])
+        for table in TABLES.values():
+            stored = filled.read(table)
+            published = database.read(table, months_of(stored) if table.monthly else ())
+            assert_same_rows(published, stored)
+
+
 def test_a_rewritten_month_takes_later_loads(filled, read, odd_tables):
     drop_repeated_keys(filled, BROADBAND_FACTS)
     load_lines(filled, BROADBAND, read("banda_larga_linhas"), "linhas")
