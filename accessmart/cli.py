@@ -29,8 +29,8 @@ SHOWN_ROWS = 50
 JDBC_URL_VARIABLE = "ACCESSMART_JDBC_URL"
 
 
-def _warehouse(arguments: Namespace) -> Warehouse:
-    warehouse = Warehouse(current_session(), arguments.warehouse, arguments.namespace)
+def _warehouse(arguments: Namespace, read_only: bool = False) -> Warehouse:
+    warehouse = Warehouse(current_session(), arguments.warehouse, arguments.namespace, read_only)
     if not warehouse.exists():
         raise SystemExit(f"there is no warehouse at {arguments.warehouse}; run `init` first")
     return warehouse
@@ -89,7 +89,7 @@ def publish(arguments: Namespace) -> None:
     """Send a relational database the rows of all seven tables that it lacks."""
     if JDBC_URL_VARIABLE not in os.environ:
         raise SystemExit(f"put the database's JDBC URL into {JDBC_URL_VARIABLE}")
-    warehouse = _warehouse(arguments)
+    warehouse = _warehouse(arguments, read_only=True)
     database = Database(warehouse.spark, os.environ[JDBC_URL_VARIABLE], writers=arguments.writers)
     for table in TABLES.values():
         database.create(table)
@@ -125,7 +125,7 @@ def _source(arguments: Namespace) -> Source:
     """The warehouse's own tables if one is given, and all others from the folder of tables."""
     if not arguments.warehouse:
         return arguments.tables
-    warehouse = _warehouse(arguments)
+    warehouse = _warehouse(arguments, read_only=True)
 
     def read(name: str) -> DataFrame:
         if name in TABLES:

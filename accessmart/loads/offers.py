@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from accessmart.operators.frames import sums
 from accessmart.operators.ranking import hash_first
-from accessmart.rules import BROADBAND_COUNTS, MOBILE_COUNTS
+from accessmart.rules import BROADBAND_COUNTS, MOBILE_COUNTS, MONTH
 from accessmart.warehouse.audit import as_one_source
-from accessmart.warehouse.schema import LOAD_ORDER, MONTH
+from accessmart.warehouse.schema import LOAD_ORDER
 
 # Year and month stay in the grain, because an impossible month has no date.
 MOBILE_GRAIN = ("ano", "mes", MONTH, "nome_operadora", "cod_ibge")

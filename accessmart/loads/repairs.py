@@ -7,9 +7,10 @@ from accessmart.loads.offers import MOBILE_GRAIN, sum_mobile, with_line_origin
 from accessmart.operators.conform import conform_mobile
 from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.dimensions import with_carrier_id
+from accessmart.operators.frames import months_of
 from accessmart.operators.joins import new_keys
 from accessmart.operators.ranking import first_per_key
-from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, YearWindow
+from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH, YearWindow
 from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import (
     append_audit,
@@ -19,14 +20,8 @@ from accessmart.warehouse.audit import (
     single_source,
 )
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.loader import (
-    check_offer,
-    months_of,
-    quarantine,
-    stored_rivals,
-    winners_of,
-)
-from accessmart.warehouse.schema import MOBILE_FACTS, MONTH, Table, quarantine_of
+from accessmart.warehouse.loader import check_offer, quarantine, stored_rivals, winners_of
+from accessmart.warehouse.schema import MOBILE_FACTS, Table, quarantine_of
 
 
 def drop_repeated_keys(warehouse: Warehouse, table: Table) -> None:

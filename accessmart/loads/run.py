@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accessmart.concurrency import run_together
 from accessmart.loads.facts import DEFAULT_OPTIONS, LoadOptions, load_archives, load_extracts
 from accessmart.loads.municipalities import REGISTER, load_register
-from accessmart.operators.constraints import TableReader
+from accessmart.operators.frames import TableReader
 from accessmart.rules import FEEDS
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.schema import AUDIT_LOG

@@ -14,7 +14,7 @@ from accessmart.functions.labels import carrier, split_count
 from accessmart.functions.numbers import number, truncated, whole
 from accessmart.functions.text import trim_title_case
 from accessmart.operators.frames import computed_once
-from accessmart.rules import BILLING, DEFAULT_WINDOW, GENERATIONS, MEDIA, YearWindow
+from accessmart.rules import BILLING, DEFAULT_WINDOW, GENERATIONS, MEDIA, MONTH, YearWindow
 
 # A month column is headed `2025-01` in a file and named `m2025_01` in a table.
 _MONTH_COLUMN = re.compile(r"m?([0-9]{4})[-_]([0-9]{2})")
@@ -55,7 +55,7 @@ def _keep_keyed(rows: DataFrame, window: YearWindow) -> DataFrame:
         rows.where(F.col("ano").between(window.first, window.last))
         .dropna(subset=["mes", "cod_ibge"])
         .withColumn("ano", F.col("ano").cast("int"))
-        .withColumn("data_referencia", month_start(F.col("ano"), F.col("mes")))
+        .withColumn(MONTH, month_start(F.col("ano"), F.col("mes")))
     )
 
 

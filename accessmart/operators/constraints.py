@@ -1,17 +1,15 @@
 """Table constraints as DataFrame operators, since Parquet tables enforce none."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.functions.numbers import INT_MAX, INT_MIN, sum_or_zero
-from accessmart.operators.frames import union_all
+from accessmart.operators.frames import TableReader, union_all
 from accessmart.operators.joins import lookup
 
-TableReader = Callable[[str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Check:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from accessmart.operators.constraints import TableReader
+from accessmart.operators.frames import TableReader
 from accessmart.operators.joins import lookup
 
 

@@ -1,12 +1,17 @@
 """Small building blocks that many jobs share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessmart.functions.numbers import sum_or_zero
+from accessmart.rules import MONTH
+
+# A function that gives tables by name.
+TableReader = Callable[[str], DataFrame]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,11 +49,16 @@ def partition_total(column: str, *within: str) -> Column:
     return F.sum(column).over(Window.partitionBy(*within))
 
 
+def months_of(rows: DataFrame) -> list[date]:
+    """The different months of the rows, ascending. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(MONTH).distinct().collect())
+
+
 def latest_period(facts: DataFrame) -> Column:
     """The latest month of the whole table as a scalar subquery; null if the table is empty."""
-    return facts.select(F.max("data_referencia")).scalar()
+    return facts.select(F.max(MONTH)).scalar()
 
 
 def latest_snapshot(facts: DataFrame) -> DataFrame:
     """The facts of the table's latest month. On a warehouse table this prunes partitions."""
-    return facts.where(F.col("data_referencia") == latest_period(facts))
+    return facts.where(F.col(MONTH) == latest_period(facts))

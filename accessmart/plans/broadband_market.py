@@ -12,9 +12,9 @@ from accessmart.operators.dimensions import with_carrier_name, with_state
 from accessmart.operators.frames import partition_total, sums_or_zero, union_all
 from accessmart.operators.ranking import first_per_key
 from accessmart.plans.conformed import conform_broadband
-from accessmart.rules import MEDIA, count_columns
+from accessmart.rules import MEDIA, MONTH, count_columns
 from accessmart.sources.tables import Source, open_tables, read_table
-from accessmart.warehouse.schema import BROADBAND_FACTS, MONTH
+from accessmart.warehouse.schema import BROADBAND_FACTS
 from accessmart.warehouse.views import TECHNOLOGY_MIX
 
 

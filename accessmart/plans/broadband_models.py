@@ -12,10 +12,9 @@ from accessmart.operators.classification import count_classes, predict
 from accessmart.operators.clustering import fit_centres, nearest_centre
 from accessmart.operators.dimensions import with_state
 from accessmart.operators.frames import aliased, latest_snapshot, sums
-from accessmart.rules import MEDIA
+from accessmart.rules import MEDIA, MONTH
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
 from accessmart.storage.scratch import stage
-from accessmart.warehouse.schema import MONTH
 
 
 def _at_least_zero(value: Column | str) -> Column:

@@ -9,9 +9,8 @@ from accessmart.functions.numbers import number
 from accessmart.operators.conform import conform_broadband
 from accessmart.operators.frames import union_all
 from accessmart.operators.ranking import top_per_group
-from accessmart.rules import BILLING, GENERATIONS, MEDIA
+from accessmart.rules import BILLING, GENERATIONS, MEDIA, MONTH
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
-from accessmart.warehouse.schema import MONTH
 
 _DOTTED_THOUSANDS = r"\A *+[0-9]{1,3}(?:\.[0-9]{3})++ *+\z"
 

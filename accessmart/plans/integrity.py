@@ -15,10 +15,17 @@ from accessmart.operators.constraints import (
     not_null,
 )
 from accessmart.operators.frames import union_all
-from accessmart.rules import BILLING, BROADBAND_COUNTS, GENERATIONS, MOBILE_COUNTS, count_columns
+from accessmart.rules import (
+    BILLING,
+    BROADBAND_COUNTS,
+    GENERATIONS,
+    MOBILE_COUNTS,
+    MONTH,
+    count_columns,
+)
 from accessmart.sources.tables import Source, open_tables, read_table
 from accessmart.warehouse import schema
-from accessmart.warehouse.schema import BROADBAND_FACTS, CARRIERS, MOBILE_FACTS, MONTH, Table
+from accessmart.warehouse.schema import BROADBAND_FACTS, CARRIERS, MOBILE_FACTS, Table
 
 
 def _violations(

@@ -9,11 +9,11 @@ from accessmart.operators.constraints import with_reasons
 from accessmart.operators.dimensions import with_carrier_id
 from accessmart.operators.ranking import first_per_key, number_rows
 from accessmart.plans.conformed import broadband_grain_sum, conform_mobile_long, conform_mobile_wide
-from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS
+from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH
 from accessmart.sources.tables import Source, lines_to_type, open_tables
 from accessmart.storage.scratch import output_folder, save, stage
 from accessmart.warehouse.audit import load_status
-from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS, MONTH
+from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS
 
 _RAW_CELLS = ("ano", "mes", "cod_ibge", "empresa", "acessos")
 _OUTCOMES = ("outside_years", "missing_key", "rejected", "already_stored")

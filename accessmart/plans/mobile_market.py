@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from accessmart.functions.dates import month_index
 from accessmart.functions.numbers import fits_int, or_zero, percentage, sum_or_zero
 from accessmart.operators.conform import with_stored_period
-from accessmart.operators.constraints import TableReader
 from accessmart.operators.dimensions import (
     with_carrier_id,
     with_carrier_name,
     with_region,
     with_state,
 )
-from accessmart.operators.frames import latest_snapshot, partition_total, sums, sums_or_zero
+from accessmart.operators.frames import (
+    TableReader,
+    latest_snapshot,
+    partition_total,
+    sums,
+    sums_or_zero,
+)
 from accessmart.operators.ranking import top_per_group
 from accessmart.plans.conformed import conform_mobile_wide
-from accessmart.rules import BILLING, GENERATIONS, count_columns
+from accessmart.rules import BILLING, GENERATIONS, MONTH, count_columns
 from accessmart.sources.tables import Source, open_tables, read_table
-from accessmart.warehouse.schema import MONTH
 from accessmart.warehouse.views import MARKET_SHARE, penetration_view
 
 # One over the largest rank error of an estimated quantile.

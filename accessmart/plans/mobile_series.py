@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from accessmart.functions.dates import month_index
 from accessmart.operators.fixed_effects import period_effects
 from accessmart.operators.frames import latest_period
+from accessmart.rules import MONTH
 from accessmart.sources.tables import Source, read_table
-from accessmart.warehouse.schema import MONTH
 
 SERIES = ("id_operadora", "cod_ibge")
 

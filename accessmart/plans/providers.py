@@ -8,15 +8,13 @@ from accessmart.functions.numbers import fits_int, number, whole
 from accessmart.functions.text import upper_name
 from accessmart.operators.components import connected_components
 from accessmart.operators.conform import dated_lines
-from accessmart.operators.constraints import TableReader
 from accessmart.operators.dimensions import with_state
-from accessmart.operators.frames import computed_once
+from accessmart.operators.frames import TableReader, computed_once
 from accessmart.operators.joins import skew_join
 from accessmart.operators.ranking import top_per_group
-from accessmart.rules import CARRIER_RULES, DEFAULT_WINDOW
+from accessmart.rules import CARRIER_RULES, DEFAULT_WINDOW, MONTH
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
 from accessmart.storage.scratch import stage
-from accessmart.warehouse.schema import MONTH
 
 # 2^13 registers give a sketch a standard error of about 1.2%.
 SKETCH_BITS = 13

@@ -8,24 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessmart.functions.numbers import sum_or_zero
-from accessmart.loads.facts import (
-    DEFAULT_OPTIONS,
-    FACTS_OF,
-    LoadOptions,
-    load_archives,
-    load_lines,
-)
+from accessmart.loads.facts import DEFAULT_OPTIONS, FACTS_OF, LoadOptions, load_archives, load_lines
 from accessmart.loads.municipalities import REGISTER, load_register
 from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
 from accessmart.loads.run import run_loads
-from accessmart.operators.constraints import TableReader
-from accessmart.operators.frames import union_all
+from accessmart.operators.frames import TableReader, union_all
 from accessmart.rules import (
     BROADBAND,
     BROADBAND_COUNTS,
     DEFAULT_WINDOW,
     MOBILE,
     MOBILE_COUNTS,
+    MONTH,
     Feed,
     YearWindow,
 )
@@ -33,14 +27,7 @@ from accessmart.sources.tables import Source, lines_to_type, open_tables
 from accessmart.warehouse.audit import source_id_of
 from accessmart.warehouse.catalog import Warehouse, scratch_location
 from accessmart.warehouse.loader import InsertPolicy
-from accessmart.warehouse.schema import (
-    BROADBAND_FACTS,
-    MOBILE_FACTS,
-    MONTH,
-    MUNICIPALITIES,
-    TABLES,
-    Table,
-)
+from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS, MUNICIPALITIES, TABLES, Table
 from accessmart.warehouse.trial import TrialWarehouse
 from accessmart.warehouse.views import MARKET_SHARE, VIEWS
 

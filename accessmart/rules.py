@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 LabelClasses = Mapping[str, tuple[str, ...]]
 
+# The column that holds a figure's month, as the date of its first day.
+MONTH = "data_referencia"
+
 
 @dataclass(frozen=True)
 class YearWindow:

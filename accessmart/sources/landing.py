@@ -10,7 +10,7 @@ Archives and extracts are only listed here. Tasks open them by path, so they may
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessmart.operators.constraints import TableReader
+from accessmart.operators.frames import TableReader
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _HASH_BITS = 31

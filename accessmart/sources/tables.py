@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessmart.operators.constraints import TableReader
+from accessmart.operators.frames import TableReader
 from accessmart.operators.sizing import MEBIBYTE, use_all_cores
 from accessmart.warehouse.schema import TABLES
 

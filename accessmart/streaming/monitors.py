@@ -14,10 +14,10 @@ from accessmart.operators.dimensions import with_carrier_name, with_state
 from accessmart.operators.frames import partition_total, union_all
 from accessmart.operators.joins import lookup
 from accessmart.operators.ranking import first_per_key, hash_first
+from accessmart.rules import MONTH
 from accessmart.sources.tables import open_tables, read_table, stream_table
 from accessmart.storage.scratch import output_folder
 from accessmart.streaming.runs import log_updates, maintain_report
-from accessmart.warehouse.schema import MONTH
 
 FIGURE = ("ano", "mes", "cod_ibge", "empresa", "tecnologia", "velocidade")
 

@@ -22,8 +22,8 @@ _ONLY_SOURCE = 0
 
 def single_source(spark: SparkSession, name: str) -> DataFrame:
     """Describe the one source of a load."""
-    return spark.range(1, numPartitions=1).select(
-        F.lit(_ONLY_SOURCE).cast("bigint").alias("source_id"),
+    return spark.range(_ONLY_SOURCE, _ONLY_SOURCE + 1, numPartitions=1).select(
+        F.col("id").alias("source_id"),
         F.lit(name).alias("arquivo_origem"),
         F.lit(None).cast("string").alias("mensagem_erro"),
     )

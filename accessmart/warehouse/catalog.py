@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
-from accessmart.operators.constraints import TableReader
+from accessmart.operators.frames import TableReader
 from accessmart.operators.joins import new_keys
 from accessmart.operators.sizing import MEBIBYTE, task_count
+from accessmart.rules import MONTH
 from accessmart.storage.folders import Folder
 from accessmart.storage.scratch import fresh_folder
 from accessmart.storage.versions import complete_versions, current_version, new_version
-from accessmart.warehouse.schema import BASE_DIMENSIONS, CARRIERS, MONTH, TABLES, Table
+from accessmart.warehouse.schema import BASE_DIMENSIONS, CARRIERS, TABLES, Table
 from accessmart.warehouse.seeds import seed_dimensions
 from accessmart.warehouse.views import VIEWS, View
 
@@ -52,14 +53,25 @@ def scratch_location(spark: SparkSession) -> tuple[str, str]:
 
 
 class Warehouse:
-    """Reads and writes the tables under `root`. A table is declared when it is first used."""
-
-    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> None:
+    """Reads and writes the tables under `root`. A table is declared when it is first used.
+
+    Any number of `read_only` instances may run beside the writer: they leave the catalog's
+    entries as they find them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = DEFAULT_NAMESPACE,
+        read_only: bool = False,
+    ) -> None:
         if not namespace.isidentifier():
             raise ValueError(f"not a namespace: {namespace!r}")
         self.spark = spark
         self.root = Folder(spark, root).qualified()
         self.namespace = namespace
+        self.read_only = read_only
         self._catalog_lock = Lock()
         self._append_locks: dict[str, Lock] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.root)}")
@@ -99,7 +111,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, without checks. Ids and omitted columns are filled in."""
-        name = self._declare(table)
+        name = self._declare_for_writing(table)
         with self._append_locks[table.name]:
             self._as_stored(table, rows).write.insertInto(name)
             self.spark.catalog.refreshTable(name)
@@ -115,7 +127,7 @@ class Warehouse:
         be computed from the table itself and a stop at any point loses nothing. Returns the
         months replaced.
         """
-        self._declare(table)
+        self._declare_for_writing(table)
         with new_version(self._versions(table)) as version:
             writer = self._as_stored(table, rows).write
             writer.parquet(version.path, partitionBy=MONTH if table.monthly else None)
@@ -154,8 +166,15 @@ class Warehouse:
                 self._append_locks[table.name] = Lock()
         return self._name(table)
 
+    def _declare_for_writing(self, table: Table) -> str:
+        if self.read_only:
+            raise PermissionError(f"the warehouse at {self.root.path} is open for reading only")
+        return self._declare(table)
+
     def _attach(self, table: Table) -> None:
         """Make the catalog's entry agree with the table's folders."""
+        if self.read_only and self.spark.catalog.tableExists(self._name(table)):
+            return
         home = self.root / table.name / "data"
         has_history = home.exists()
         home.make()

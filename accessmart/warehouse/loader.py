@@ -6,22 +6,22 @@ never change. Every step looks at what is already there, so a load that stopped
 by running it again.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
 from accessmart.operators.constraints import not_null, split_rejects, with_reasons
-from accessmart.operators.frames import union_all
+from accessmart.operators.frames import months_of, union_all
 from accessmart.operators.joins import BROADCAST_KEYS
 from accessmart.operators.ranking import first_per_key
+from accessmart.rules import MONTH
 from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import append_audit, load_summary
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.schema import LOAD_ORDER, MONTH, Table, offered_fields, quarantine_of
+from accessmart.warehouse.schema import LOAD_ORDER, Table, offered_fields, quarantine_of
 
 
 @dataclass(frozen=True)
@@ -76,11 +76,6 @@ def quarantine(warehouse: Warehouse, table: Table, rejects: DataFrame) -> None:
     warehouse.append_missing(quarantine_of(table), rejects)
 
 
-def months_of(rows: DataFrame) -> Sequence[date]:
-    """The different months of the rows, ascending. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(MONTH).distinct().collect())
-
-
 def stored_rivals(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The stored rows that may share a key with `rows`.
 

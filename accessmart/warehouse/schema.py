@@ -6,9 +6,8 @@ Counts are snapshots of a month, so they may be summed over anything but months.
 from dataclasses import dataclass
 
 from accessmart.operators.constraints import Check, ForeignKey, RowRule, max_length, within_int
-from accessmart.rules import BROADBAND_COUNTS, MEDIA, MOBILE_COUNTS, count_columns
+from accessmart.rules import BROADBAND_COUNTS, MEDIA, MOBILE_COUNTS, MONTH, count_columns
 
-MONTH = "data_referencia"
 SPEED_LENGTH = 20
 TECHNOLOGY_LENGTH = 30
 

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessmart.operators.constraints import TableReader
+from accessmart.operators.frames import TableReader
+from accessmart.rules import MONTH
 from accessmart.warehouse.catalog import Warehouse, scratch_location
-from accessmart.warehouse.schema import AUDIT_LOG, MONTH, TABLES, Table
+from accessmart.warehouse.schema import AUDIT_LOG, TABLES, Table
 from accessmart.warehouse.views import View
 
 

@@ -12,8 +12,8 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from accessmart.functions.numbers import percentage_sql
-from accessmart.operators.constraints import TableReader
 from accessmart.operators.dimensions import with_state
+from accessmart.operators.frames import TableReader
 from accessmart.rules import MEDIA, count_columns
 
 

@@ -12,9 +12,8 @@ from accessmart.plans import broadband_models, extract_profiles, mobile_market,
 from accessmart.plans.provider_names import provider_entity_resolution
 from accessmart.plans.providers import approx_distinct_providers
 from accessmart.plans.providers_sql import EXACT_DISTINCT_PROVIDERS
-from accessmart.rules import MEDIA
+from accessmart.rules import MEDIA, MONTH
 from accessmart.sources.tables import open_tables
-from accessmart.warehouse.schema import MONTH
 from tests.odd_tables import CODES, write_odd_tables
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 

@@ -11,13 +11,14 @@ from accessmart.loads.facts import LoadOptions, load_archives, load_lines
 from accessmart.loads.municipalities import load_register
 from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
 from accessmart.loads.run import run_loads
+from accessmart.operators.frames import months_of
 from accessmart.plans import load_effects_sql, mobile_market_sql, trial_loads, trial_loads_sql
 from accessmart.plans.broadband_market_sql import BROADBAND_TECHNOLOGY_MIX
 from accessmart.rules import BROADBAND, MOBILE, MOBILE_COUNTS
 from accessmart.sinks.database import embedded_database
 from accessmart.sources.tables import open_tables
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.loader import InsertPolicy, months_of
+from accessmart.warehouse.loader import InsertPolicy
 from accessmart.warehouse.schema import (
     AUDIT_LOG,
     BROADBAND_FACTS,
