@@ -10,8 +10,8 @@ _OUTER_WHITE_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
 _PLAIN_WORDS = r"\A\p{L}++(?: \p{L}++){0,9}+[0-9]*+\z"
 
 # The accented capitals of Portuguese, their plain letters, and the same accents as combining marks.
-_ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
-_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUC"
+_ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
 _COMBINING_MARKS = (
     "\N{COMBINING ACUTE ACCENT}\N{COMBINING GRAVE ACCENT}\N{COMBINING CIRCUMFLEX ACCENT}"
     "\N{COMBINING TILDE}\N{COMBINING DIAERESIS}\N{COMBINING CEDILLA}"

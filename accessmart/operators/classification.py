@@ -6,51 +6,69 @@ model is a table that no machine has to hold.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.operators.frames import sums, sums_or_zero
 from accessmart.operators.joins import skew_join
+from accessmart.storage.scratch import stage
 
-# How many rows of a narrow context weigh as much as the whole of the wider one.
-PRIOR_ROWS = 2.0
+# Choices for how many rows of a narrow context weigh as much as the whole of the wider one.
+# The last one leaves the decision to the widest context.
+SMOOTHINGS = (1.0, 8.0, 64.0, 1e12)
 
+_ROWS = "_rows"
 
-def count_classes(
-    rows: DataFrame, contexts: Sequence[str], label: str, classes: Sequence[str]
-) -> DataFrame:
-    """The model: for each combination of the non-null `contexts`, one count column per class."""
-    counts = (F.count_if(F.col(label) == name).alias(name) for name in classes)
-    return rows.groupBy(*contexts).agg(*counts)
 
+@dataclass(frozen=True)
+class ContextClassifier:
+    """A trained model. `contexts` are non-null columns, from wide to narrow."""
 
-def predict(
-    rows: DataFrame, model: DataFrame, contexts: Sequence[str], classes: Sequence[str]
-) -> DataFrame:
-    """Add the likeliest class as `predicted`; ties go to the first in alphabetical order.
+    counts: DataFrame
+    contexts: Sequence[str]
+    classes: Sequence[str]
+    smoothing: float = SMOOTHINGS[0]
 
-    `contexts` run from wide to narrow, and one that the model has not seen changes nothing.
-    """
-    overall = model.agg(*sums_or_zero(classes)).select(F.struct(*classes)).scalar()
-    uniform = {f"_p_{name}": F.lit(1 / len(classes)) for name in classes}
-    scored = _updated(rows.withColumns({**uniform, "_counts": overall}), classes)
-    for context in contexts:
-        counts = model.groupBy(context).agg(*sums(classes))
-        table = counts.select(context, F.struct(*classes).alias("_counts"))
-        scored = _updated(skew_join(scored, table, [context], "left", keys=rows), classes)
-    best = F.array_min(F.array(*map(_ranked, classes)))["name"]
-    return scored.select(*rows.columns, best.alias("predicted"))
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, contexts: Sequence[str], label: str, classes: Sequence[str]
+    ) -> "ContextClassifier":
+        """Count the classes, and take the smoothing that best predicts each row from the others."""
+        tallies = (F.count_if(F.col(label) == name).alias(name) for name in classes)
+        counts = stage(rows.groupBy(*contexts).agg(*tallies, F.count("*").alias(_ROWS)), "model")
+        model = cls(counts, contexts, classes)
+        choices = [replace(model, smoothing=smoothing) for smoothing in SMOOTHINGS]
+        scores = model._with_counts(counts).selectExpr(*map(cls._log_likelihood, choices)).first()
+        return choices[scores.index(max(scores))]
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the likeliest class as `predicted`; ties go to the first in alphabetical order."""
+        ranked = (f"(-{self._chance(name)} AS doubt, '{name}' AS name)" for name in self.classes)
+        best = f"array_min(array({', '.join(ranked)})).name AS predicted"
+        return self._with_counts(rows).selectExpr(*rows.columns, best)
 
-def _updated(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Move the probabilities toward the frequencies in `_counts`."""
-    counts = {name: F.coalesce(F.col("_counts")[name], F.lit(0)) for name in classes}
-    evidence = sum(counts.values()) + PRIOR_ROWS
-    return scored.withColumns(
-        {f"_p_{n}": (counts[n] + PRIOR_ROWS * F.col(f"_p_{n}")) / evidence for n in classes}
-    ).drop("_counts")
+    def _with_counts(self, rows: DataFrame) -> DataFrame:
+        """Add the training counts of all rows as `_in_all` and of each context as `_in_<name>`."""
+        columns = (*self.classes, _ROWS)
+        overall = self.counts.agg(*sums_or_zero(columns)).select(F.struct(*columns))
+        joined = rows.withColumn("_in_all", overall.scalar())
+        for context in self.contexts:
+            counts = self.counts.groupBy(context).agg(*sums(columns))
+            table = counts.select(context, F.struct(*columns).alias(f"_in_{context}"))
+            joined = skew_join(joined, table, [context], "left", keys=rows)
+        return joined
 
+    def _chance(self, name: str, left_out: int = 0) -> str:
+        """SQL for the probability of a class, had training lacked `left_out` such rows."""
+        chance = f"{1 / len(self.classes)}D"
+        for level, context in enumerate(("all", *self.contexts)):
+            weight = f"{self.smoothing if level > 1 else 1.0}D"
+            hits, rows = (f"coalesce(_in_{context}.{n}, 0) - {left_out}" for n in (name, _ROWS))
+            chance = f"(({hits} + {weight} * {chance}) / ({rows} + {weight}))"
+        return chance
 
-def _ranked(name: str) -> Column:
-    return F.struct((-F.col(f"_p_{name}")).alias("doubt"), F.lit(name).alias("name"))
+    def _log_likelihood(self) -> str:
+        terms = (f"if({c} > 0, {c} * ln({self._chance(c, left_out=1)}), 0)" for c in self.classes)
+        return f"coalesce(sum({' + '.join(terms)}), 0)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accessmart.functions.labels import only_class
 from accessmart.functions.numbers import whole
 from accessmart.functions.text import fold_accents
-from accessmart.operators.classification import count_classes, predict
+from accessmart.operators.classification import ContextClassifier
 from accessmart.operators.clustering import fit_centres, nearest_centre
 from accessmart.operators.dimensions import with_state
 from accessmart.operators.frames import aliased, latest_snapshot, sums
@@ -67,9 +67,8 @@ def impute_missing_medium(
     )
     examples = stage(lines.select("posicao", "role", "actual", *contexts), "medium-examples")
     training = examples.where(F.col("role") == "train")
-    model = stage(count_classes(training, list(contexts), "actual", list(MEDIA)), "medium-model")
-    unknown = examples.where(F.col("role").isin("test", "impute"))
-    return predict(unknown, model, list(contexts), list(MEDIA)).drop(*contexts)
+    model = ContextClassifier.fit(training, list(contexts), "actual", list(MEDIA))
+    return model.predict(examples.where(F.col("role").isin("test", "impute"))).drop(*contexts)
 
 
 def technology_migration_flows(spark: SparkSession, source: Source) -> DataFrame:

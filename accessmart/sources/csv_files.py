@@ -15,7 +15,7 @@ from accessmart.functions.text import normalize_header
 from accessmart.operators.joins import BROADCAST_KEYS, new_keys
 from accessmart.operators.sizing import MEBIBYTE, shuffle_width, use_all_cores
 from accessmart.rules import DEFAULT_WINDOW, FEEDS, MISSING_CELLS, Feed, YearWindow
-from accessmart.sources.unpack import inspect_csv, read_blocks
+from accessmart.sources.unpack import QUOTED_TEXT, inspect_csv, read_blocks
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,20 @@ def sound_blocks(files: DataFrame, report: DataFrame, key: Sequence[str]) -> Dat
 
 
 def _with_normal_header(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("header", F.transform("header", normalize_header))
+    return rows.withColumn("header", F.transform(split_cells(F.col("header")), normalize_header))
+
+
+def split_cells(record: Column) -> Column:
+    """The cells of a record's text, without their quotes."""
+
+    def unquoted(cell: Column) -> Column:
+        inside, after = (F.regexp_extract(cell, f'(?s)"({QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(cell.startswith('"'), text).otherwise(cell)
+
+    next_cell = F.lit(f';((?:"{QUOTED_TEXT}")?[^;]*)')
+    cells = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), record), next_cell), unquoted)
+    return F.when(record.contains('"'), cells).otherwise(F.split(record, ";"))
 
 
 def cell_value(text: Column) -> Column:
@@ -75,6 +88,7 @@ def records_of(blocks: DataFrame) -> DataFrame:
     """One row per data record, with its `record_number` and raw `cells`."""
     return (
         blocks.select("*", F.posexplode("block").alias("_offset", "cells"))
+        .withColumn("cells", split_cells(F.col("cells")))
         .withColumn("record_number", F.col("first_record") + F.col("_offset"))
         .drop("block", "first_record", "_offset")
     )

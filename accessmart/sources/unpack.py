@@ -1,21 +1,23 @@
-"""The steps of reading files that Spark has no function for: unzipping and splitting records.
+"""The steps of reading files that Spark has no function for: unzipping and finding record ends.
 
-They run in Python workers over Arrow batches. A file is given by three columns: its bytes in
-`conteudo`, or else its URI in `caminho`; and `zip_entry`, its index if these denote a ZIP archive.
-Content is streamed, so a task's memory does not depend on the unpacked size.
+Both must follow a file from its start, so they do nothing more; cells are split later, in parallel.
+They run in Python workers and stream the content, so memory does not depend on the unpacked size.
+
+A file is given by three columns: its bytes in `conteudo`, or else its URI in `caminho`; and
+`zip_entry`, its index if these denote a ZIP archive.
 """
 
 import copy
 import csv
 import io
 import lzma
+import re
 import struct
 import sys
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 from typing import IO
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
@@ -33,8 +35,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_COLUMNS = {"conteudo": "binary", "caminho": "string", "zip_entry": "int"}
 
-_CELLS_PER_BLOCK = 20_000
+# A quote opens a quoted part only at the start of a cell; elsewhere it is an ordinary character.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_CELL = re.compile(rf'(?<![^;\r\n])"{QUOTED_TEXT}"')
+_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
+_WHOLE_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL.pattern}|(?<=[^;\r\n])")++(?=[\r\n])'
+_RECORD_OR_REST = re.compile(f"{_BLANK_LINES}({_WHOLE_RECORD}|.+)", re.DOTALL)
+
+# A record this long has an unclosed quote, which would otherwise draw the whole file into memory.
+_LONGEST_RECORD = 2**26
+_BLOCK_CHARACTERS = 2**18
 _ROWS_PER_BATCH = 64
+_READ_BYTES = 2**22
 _ZIP_ERRORS = (
     BadZipFile, EOFError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error
 )
@@ -52,17 +64,16 @@ def split_members(archives: DataFrame) -> DataFrame:
 
 
 def inspect_csv(files: DataFrame) -> DataFrame:
-    """One row per file with its `status`, raw `header` and number of data `records`.
+    """One row per file with its `status`, `header` text and number of data `records`.
 
     The status is `ok`, `empty`, `bad_structure`, `bad_encoding` or `unreadable`.
     """
-    return _flat_map(files, _inspection, "status string, header array<string>, records bigint")
+    return _flat_map(files, _inspection, "status string, header string, records bigint")
 
 
 def read_blocks(files: DataFrame) -> DataFrame:
-    """The data records of sound files, in blocks of bounded size that start at `first_record`."""
-    added = "header array<string>, first_record bigint, block array<array<string>>"
-    return _flat_map(files, _blocks, added)
+    """The text of sound files' data records, in bounded blocks that start at `first_record`."""
+    return _flat_map(files, _blocks, "header string, first_record bigint, block array<string>")
 
 
 def _flat_map(files: DataFrame, expand: Callable[..., Iterator[tuple]], added: str) -> DataFrame:
@@ -92,8 +103,7 @@ def _flat_map(files: DataFrame, expand: Callable[..., Iterator[tuple]], added: s
 def _open(content: bytes | None, uri: str | None, entry: int | None = None) -> Iterator[IO[bytes]]:
     with ExitStack() as stack:
         if content is None and uri is not None:
-            system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), "/:@"))
-            stream = stack.enter_context(system.open_input_file(path))
+            stream = stack.enter_context(_open_uri(uri))
         else:
             stream = io.BytesIO(content or b"")
         if entry is not None:
@@ -102,6 +112,14 @@ def _open(content: bytes | None, uri: str | None, entry: int | None = None) -> I
         yield stream
 
 
+def _open_uri(uri: str) -> IO[bytes]:
+    try:
+        system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), "/:@"))
+    except pa.ArrowException as error:
+        raise OSError(f"cannot reach {uri}") from error
+    return io.BufferedReader(system.open_input_file(path), _READ_BYTES)
+
+
 def _damage(uri: str | None) -> tuple[type[Exception], ...]:
     """The errors that mean bad content. A failing storage is not one: the task must be retried."""
     return _ZIP_ERRORS if uri else (*_ZIP_ERRORS, OSError)
@@ -149,32 +167,43 @@ def _single_member_zip(packed: bytes, member: ZipInfo) -> bytes:
     return buffer.getvalue()
 
 
-def _records(stream: IO[bytes]) -> Iterator[list[str]]:
-    """The header and then the data records of a file, without its blank lines."""
-    csv.field_size_limit(2**31 - 1)
+def _record_runs(stream: IO[bytes]) -> Iterator[list[str]]:
+    """The text of a file's records, header first, in non-empty runs of bounded size."""
     text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-    line = text.readline().removeprefix("\N{BYTE ORDER MARK}")
+    unfinished = text.read(1).removeprefix("\N{BYTE ORDER MARK}")
+    chunks = iter(lambda: text.read(max(_BLOCK_CHARACTERS, len(unfinished))), "")
+    for chunk in chain(chunks, ["\n"]):
+        # With one more character, the last match is always the part that has no line end yet.
+        *records, last = _RECORD_OR_REST.findall(f"{unfinished}{chunk}.")
+        unfinished = last[:-1]
+        if len(unfinished) > _LONGEST_RECORD:
+            break
+        if records:
+            yield records
+    if unfinished:
+        raise csv.Error("a quote is never closed")
+
+
+def _header_and_runs(stream: IO[bytes]) -> tuple[str, Iterator[list[str]]]:
+    runs = _record_runs(stream)
+    header, *first_run = next(runs, [""])
+    return header, filter(None, chain([first_run], runs))
 
-    def lines() -> Iterator[str]:
-        nonlocal line
-        while line:
-            yield line
-            line = text.readline()
 
-    for record in csv.reader(lines(), delimiter=";"):
-        if not line:
-            raise csv.Error("the file ends inside a quoted cell")
-        if len(record) > 1 or line.strip(" \t\r\n"):
-            yield record
+def _separators(record: str) -> int:
+    return _QUOTED_CELL.sub("", record).count(";")
 
 
 def _inspection(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
+    records, too_long = 0, False
     try:
         with _open(content, uri, entry) as stream:
-            records = _records(stream)
-            header = next(records, [])
-            widths = Counter(map(len, records))
-        if max(widths, default=0) > len(header):
+            header, runs = _header_and_runs(stream)
+            most = _separators(header)
+            for run in runs:
+                records += len(run)
+                too_long |= any(_separators(text) > most for text in run if text.count(";") > most)
+        if too_long:
             raise csv.Error("a record is longer than the header")
     except UnicodeDecodeError:
         yield "bad_encoding", None, 0
@@ -183,15 +212,13 @@ def _inspection(content: bytes | None, uri: str | None, entry: int | None) -> It
     except _damage(uri):
         yield "unreadable", None, 0
     else:
-        yield "ok" if widths else "empty", header, widths.total()
+        yield "ok" if records else "empty", header, records
 
 
 def _blocks(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
     with _open(content, uri, entry) as stream:
-        records = _records(stream)
-        header = next(records)
-        block_size = _CELLS_PER_BLOCK // len(header) + 1
+        header, runs = _header_and_runs(stream)
         first_record = 1
-        while block := list(islice(records, block_size)):
-            yield header, first_record, block
-            first_record += len(block)
+        for run in runs:
+            yield header, first_record, run
+            first_record += len(run)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
 from accessmart.loads.facts import DEFAULT_OPTIONS, LoadOptions, load_archives, load_lines
@@ -30,9 +31,12 @@ def refresh_from_archives(
         with Scratch(warehouse.spark, "refresh") as scratch:
             new = named.join(done, "arquivo_origem", "left_anti").select("id_arquivo", "servico")
             waiting = scratch.stage(new)
-            services = {row.servico for row in waiting.select("servico").distinct().collect()}
             todo = batch.join(waiting, "id_arquivo", "left_semi")
-            feeds = [feed for feed in FEEDS if feed.name in services]
+            landed_twice = F.count("*") > F.count_distinct("id_arquivo")
+            repeats_by_feed = dict(waiting.groupBy("servico").agg(landed_twice).collect())
+            if any(repeats_by_feed.values()):
+                todo = todo.dropDuplicates(["id_arquivo"])
+            feeds = [feed for feed in FEEDS if feed.name in repeats_by_feed]
             loads = [partial(load_archives, warehouse, feed, todo, options) for feed in feeds]
             run_together(warehouse.spark, loads)
 

@@ -73,6 +73,7 @@ class Warehouse:
         self.namespace = namespace
         self.read_only = read_only
         self._catalog_lock = Lock()
+        self._attached: set[str] = set()
         self._append_locks: dict[str, Lock] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.root)}")
         location = unquote(spark.catalog.getDatabase(namespace).locationUri)
@@ -112,7 +113,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, without checks. Ids and omitted columns are filled in."""
         name = self._declare_for_writing(table)
-        with self._append_locks[table.name]:
+        with self._append_locks.setdefault(table.name, Lock()):
             self._as_stored(table, rows).write.insertInto(name)
             self.spark.catalog.refreshTable(name)
 
@@ -131,12 +132,9 @@ class Warehouse:
         with new_version(self._versions(table)) as version:
             writer = self._as_stored(table, rows).write
             writer.parquet(version.path, partitionBy=MONTH if table.monthly else None)
-        if not table.monthly:
-            self._move_table(table, version)
-            return []
-        months = self._month_folders(version)
-        self._move_months(table, months)
-        return sorted(months)
+        self._attached.discard(table.name)
+        self._declare(table)
+        return sorted(self._month_folders(version))
 
     def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows with the table's types and, as Spark expects, its partition column last."""
@@ -161,9 +159,9 @@ class Warehouse:
     def _declare(self, table: Table) -> str:
         """Attach the table on its first use, and return its full name."""
         with self._catalog_lock:
-            if table.name not in self._append_locks:
+            if table.name not in self._attached:
                 self._attach(table)
-                self._append_locks[table.name] = Lock()
+                self._attached.add(table.name)
         return self._name(table)
 
     def _declare_for_writing(self, table: Table) -> str:
@@ -191,6 +189,7 @@ class Warehouse:
             self._recover(table)
 
     def _recover(self, table: Table) -> None:
+        """Point the table, or each of its months, at the newest complete version that has it."""
         if table.monthly:
             self.spark.catalog.recoverPartitions(self._name(table))
             newest: dict[date, Folder] = {}
@@ -198,7 +197,7 @@ class Warehouse:
                 newest = self._month_folders(version) | newest
             self._move_months(table, newest)
         elif version := current_version(self._versions(table)):
-            self._move_table(table, version)
+            self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_quoted(version)}")
         self.spark.catalog.refreshTable(self._name(table))
 
     @staticmethod
@@ -206,9 +205,6 @@ class Warehouse:
         names = (name for name in version.names() if name.startswith(f"{MONTH}="))
         return {date.fromisoformat(name.split("=")[1]): version / name for name in names}
 
-    def _move_table(self, table: Table, folder: Folder) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_quoted(folder)}")
-
     def _move_months(self, table: Table, folders: dict[date, Folder]) -> None:
         name = self._name(table)
         known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}

@@ -130,7 +130,8 @@ def test_no_facts_give_no_segments(spark, tmp_path):
     assert broadband_models.municipality_segments(spark, folder).isEmpty()
 
 
-def test_imputation_is_no_worse_than_going_by_speed(spark, tables):
+def imputation_gain(spark, tables: str) -> float:
+    """By how much the held-out accuracy exceeds that of going by the speed band alone."""
     expected, training, held_out = [], [], {}
     for line in table_rows(tables, "banda_larga_linhas"):
         label = (line["tecnologia"] or "").upper()
@@ -155,7 +156,29 @@ def test_imputation_is_no_worse_than_going_by_speed(spark, tables):
     predicted = dict(rows.select("posicao", "predicted").collect())
     assert set(predicted.values()) <= set(MEDIA)
     accuracy = np.mean([predicted[at] == actual for at, (_, actual) in held_out.items()])
-    assert accuracy >= baseline - 0.02
+    return accuracy - baseline
+
+
+def test_imputation_learns_what_companies_sell(spark, sample_tables):
+    assert imputation_gain(spark, sample_tables) > 0.1
+
+
+def test_imputation_copes_with_odd_cells(spark, odd_tables):
+    assert imputation_gain(spark, odd_tables) >= -0.02
+
+
+def test_imputation_is_not_misled_by_companies_that_tell_nothing(spark, tmp_path):
+    random = Random(4)
+    lines = [
+        {
+            "posicao": position,
+            "ano": random.choice(["2020", "2021"]),
+            "empresa": f"Rede {random.randrange(2000)}",
+            "tecnologia": random.choice(["FTTH", "FTTH", "HFC", "ADSL", "Rádio"]),
+        }
+        for position in range(8000)
+    ]
+    assert imputation_gain(spark, write_odd_tables(tmp_path, banda_larga_linhas=lines)) >= -0.02
 
 
 def test_losses_flow_to_gains_and_gaps_spikes_and_copies_move_nobody(spark, tmp_path):

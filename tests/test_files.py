@@ -5,11 +5,12 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from accessmart.plans import files
 from accessmart.rules import BROADBAND, MOBILE, YearWindow
-from accessmart.sources import csv_files
+from accessmart.sources import csv_files, unpack
 from accessmart.sources.archives import manifest
 from tests import brute_force
 from tests.odd_tables import LANDED, write_odd_tables
@@ -95,7 +96,9 @@ def test_cells(spark, tables):
     assert_same_rows(files.csv_scan(spark, tables), [cell[1:] for cell in _cells(tables)])
 
 
-def test_cells_of_random_text(spark, tmp_path):
+@pytest.mark.parametrize("block_characters", [1, 5, 1000])
+def test_cells_of_random_text_wherever_blocks_end(spark, tmp_path, monkeypatch, block_characters):
+    monkeypatch.setattr(unpack, "_BLOCK_CHARACTERS", block_characters)
     # Noise made up for the test, from the characters that mean something to the parser.
     random = Random(3)
     pieces = ["a", "é", "NA", " ", "\t", ";", '"', '""', "\n", "\r\n"]
@@ -104,6 +107,13 @@ def test_cells_of_random_text(spark, tmp_path):
     assert_same_rows(files.csv_scan(spark, folder), [cell[1:] for cell in _cells(folder)])
 
 
+def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
+    cell = 'a;"\n' * 200_000
+    content = 'n;m\n"' + cell.replace('"', '""') + '";1'
+    folder = write_odd_tables(tmp_path, arquivos_csv=_extracts([content.encode()]))
+    assert_same_rows(files.csv_scan(spark, folder).select("cell"), [(cell,), ("1",)])
+
+
 @pytest.mark.parametrize(
     ("job", "feed"), [(files.read_mobile_files, MOBILE), (files.read_broadband_files, BROADBAND)]
 )
@@ -156,3 +166,10 @@ def test_a_large_file_is_shared_out_and_a_late_fault_discards_a_whole_file(spark
     )
     assert (file, right) == (0, count)
     assert tasks > 1
+
+
+@pytest.mark.parametrize("uri", ["file:/no/such/folder/a.zip", "nosuchscheme://host/a.zip"])
+def test_unreachable_storage_fails_the_job_instead_of_condemning_the_archive(spark, uri):
+    archives = spark.createDataFrame([("movel", uri)], "servico string, caminho string")
+    with pytest.raises(PythonException, match="a.zip"):
+        manifest(archives).collect()

@@ -55,6 +55,13 @@ def test_a_monitor_is_right_after_every_restart(spark, odd_tables, tmp_path, job
     assert_matches_sql(job(spark, str(folder), str(state)), str(folder), sql)
 
 
+def test_a_monitor_of_an_empty_folder_reports_nothing(spark, odd_tables, tmp_path):
+    land(tmp_path, "dim_municipios", 0, table_rows(odd_tables, "dim_municipios"))
+    (tmp_path / "banda_larga_linhas.parquet").mkdir()
+    for job in (monitors.stream_delivery_quality, monitors.stream_revision_tracker):
+        assert job(spark, str(tmp_path)).isEmpty()
+
+
 def test_streamed_lines_equal_one_merge(spark, trial, odd_tables, tmp_path):
     lines = sorted(table_rows(odd_tables, "movel_linhas"), key=lambda line: line["posicao"])
     state = tmp_path / "state"
@@ -74,7 +81,7 @@ def test_streamed_lines_equal_one_merge(spark, trial, odd_tables, tmp_path):
 
 def test_streamed_archives_equal_the_batch_loads(spark, trial, odd_tables, tmp_path):
     archives, state = table_rows(odd_tables, "arquivos_zip"), tmp_path / "state"
-    for delivery, part in enumerate((archives[:1], archives)):
+    for delivery, part in enumerate((archives[:1], archives * 2)):
         land(tmp_path, "arquivos_zip", delivery, part)
         stream = stream_table(spark, str(tmp_path), "arquivos_zip")
         refresh_from_archives(trial, stream, Folder(spark, str(state)))

@@ -100,6 +100,12 @@ def test_a_namespace_serves_one_folder(spark, empty, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), empty.namespace)
 
 
+def test_a_reader_cannot_write(spark, empty, read):
+    reader = Warehouse(spark, empty.root.path, empty.namespace, read_only=True)
+    with pytest.raises(PermissionError):
+        reader.append(CARRIERS, read(CARRIERS.name))
+
+
 def test_views_show_the_current_rows_and_the_latest_month_prunes(filled, odd_tables):
     share, penetration = mobile_market_sql.MOBILE_MARKET_SHARE, mobile_market_sql.PENETRATION_4G5G
     for view, sql in zip(VIEWS, (share, BROADBAND_TECHNOLOGY_MIX, penetration)):
