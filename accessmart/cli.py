@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame
 
 from accessmart.jobs import JOBS
 from accessmart.loads.facts import LoadOptions
+from accessmart.loads.municipalities import restate_municipalities
 from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
 from accessmart.loads.run import STEPS, run_loads
 from accessmart.rules import DEFAULT_WINDOW, YearWindow
 from accessmart.session import current_session
 from accessmart.sinks.database import Database
-from accessmart.sources.landing import landed_archives, open_landing
+from accessmart.sources.landing import landed_archives, landed_register, open_landing
 from accessmart.sources.tables import Source, open_tables
 from accessmart.streaming.loads import refresh_from_archives
 from accessmart.warehouse.catalog import DEFAULT_NAMESPACE, Warehouse
 from accessmart.warehouse.loader import InsertPolicy
-from accessmart.warehouse.schema import FACTS, MUNICIPALITIES, TABLES
+from accessmart.warehouse.schema import FACTS, LOADED, TABLES, quarantine_of
 
 SHOWN_ROWS = 50
 
@@ -85,6 +86,20 @@ def restate(arguments: Namespace) -> None:
     restate_mobile(warehouse, lines, arguments.lines, _window(arguments))
 
 
+def relabel(arguments: Namespace) -> None:
+    """Give stored municipalities the names and states of one edition of the register."""
+    warehouse = _warehouse(arguments)
+    restate_municipalities(warehouse, landed_register(warehouse.spark, arguments.register))
+
+
+def superseded(arguments: Namespace) -> None:
+    """List the folders that rewrites have made obsolete."""
+    warehouse = _warehouse(arguments, read_only=True)
+    for table in (*LOADED, *map(quarantine_of, LOADED)):
+        for folder in warehouse.superseded(table):
+            print(folder.path)
+
+
 def publish(arguments: Namespace) -> None:
     """Send a relational database the rows of all seven tables that it lacks."""
     if JDBC_URL_VARIABLE not in os.environ:
@@ -175,10 +190,11 @@ def _parser() -> ArgumentParser:
     batch.add_argument("--step", choices=STEPS, default="all")
     batch.add_argument("--unpacked", action="store_true", help="read CSV files, not archives")
     command(refresh, loading)
-    facts = [table.name for table in FACTS]
-    command(replay, stored).add_argument("table", choices=[MUNICIPALITIES.name, *facts])
-    command(dedupe, stored).add_argument("table", choices=facts)
+    command(replay, stored).add_argument("table", choices=[table.name for table in LOADED])
+    command(dedupe, stored).add_argument("table", choices=[table.name for table in FACTS])
     command(restate, stored, years).add_argument("lines", help="Parquet table of mobile lines")
+    command(relabel, stored).add_argument("register", help="folder with the edition's JSON pages")
+    command(superseded, stored)
     command(publish, stored).add_argument("--writers", type=int, default=Database.writers)
     command(jobs)
     job = command(run)

@@ -5,9 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accessmart.operators.constraints import split_rejects, with_reasons
+from accessmart.operators.frames import TableReader, union_all
+from accessmart.operators.joins import new_keys
+from accessmart.operators.ranking import first_per_key
 from accessmart.rules import CAPITAL_CODES
 from accessmart.sources.register import raw_elements, register_entries
-from accessmart.warehouse.audit import logging_failure, source_name
+from accessmart.storage.scratch import Scratch
+from accessmart.warehouse.audit import (
+    append_audit,
+    as_one_source,
+    load_summary,
+    logging_failure,
+    single_source,
+    source_name,
+)
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.loader import insert_if_absent
 from accessmart.warehouse.schema import MUNICIPALITIES
@@ -31,3 +43,29 @@ def load_register(
             F.when(malformed, "the document is missing or no JSON array").alias("mensagem_erro"),
         )
         insert_if_absent(warehouse, MUNICIPALITIES, offered, sources)
+
+
+def listed_municipalities(documents: DataFrame, read: TableReader) -> DataFrame:
+    """What the register says of each code: its first valid element."""
+    valid, _ = split_rejects(with_reasons(register_entries(documents), MUNICIPALITIES.rules, read))
+    return first_per_key(valid, MUNICIPALITIES.key, ["id_documento", "posicao"])
+
+
+def restate_municipalities(warehouse: Warehouse, documents: DataFrame) -> None:
+    """Give stored municipalities the register's name and state; none is added or removed.
+
+    A move takes the municipality's whole history to the new state in every report. The audit row
+    counts the changed municipalities as inserted.
+    """
+    table, spark = MUNICIPALITIES, warehouse.spark
+    with logging_failure(warehouse, table, REGISTER), Scratch(spark, "register") as scratch:
+        stored = warehouse.read(table)
+        listed = scratch.stage(as_one_source(listed_municipalities(documents, warehouse.read)))
+        differing = new_keys(listed, stored, ["cod_ibge", "nome_municipio", "sigla_uf"])
+        changes = differing.drop("capital").join(stored.select("cod_ibge", "capital"), "cod_ibge")
+        changes = scratch.stage(changes)
+        if not changes.isEmpty():
+            warehouse.replace(table, union_all([new_keys(stored, changes, table.key), changes]))
+        checked = listed.withColumn("reasons", F.lit(""))
+        summary = load_summary(single_source(spark, REGISTER), checked, changes)
+        append_audit(warehouse, table, summary)

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 
 MEBIBYTE = 2**20
 
+# Less compressed text than this is not worth a task of its own.
+SMALLEST_TASK_BYTES = MEBIBYTE // 4
+
 
 def _settings(frame: DataFrame) -> JavaObject:
     return frame.sparkSession._jsparkSession.sessionState().conf()
@@ -31,16 +34,14 @@ def task_count(frame: DataFrame, bytes_per_task: int) -> int:
     return min(estimated_bytes(frame) // bytes_per_task + 1, shuffle_width(frame))
 
 
-def use_all_cores(frame: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+def use_all_cores(frame: DataFrame, key: str, unless_bytes_per_core: int) -> DataFrame:
     """Spread an input that is too small to be scanned by every core, ahead of costly row work.
 
-    An input with a full split for each core is returned as it is, so this never shuffles more
-    than one wave of tasks. `key` is a column whose values do not repeat.
+    A larger input has row groups enough and is not shuffled. `key` is a column without repeats.
     """
-    if frame.isStreaming:
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
-    if size < bytes_per_task or size >= cores * _settings(frame).filesMaxPartitionBytes():
+    enough = min(unless_bytes_per_core, _settings(frame).filesMaxPartitionBytes())
+    if not SMALLEST_TASK_BYTES <= size < cores * enough:
         return frame
-    return frame.repartition(min(size // bytes_per_task + 1, cores), key)
+    return frame.repartition(min(size // SMALLEST_TASK_BYTES + 1, cores), key)

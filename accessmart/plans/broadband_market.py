@@ -9,7 +9,7 @@ from accessmart.loads.offers import BROADBAND_GRAIN, sum_broadband
 from accessmart.operators.conform import with_stored_period
 from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.dimensions import with_carrier_name, with_state
-from accessmart.operators.frames import partition_total, sums_or_zero, union_all
+from accessmart.operators.frames import latest_period, partition_total, sums_or_zero, union_all
 from accessmart.operators.ranking import first_per_key
 from accessmart.plans.conformed import conform_broadband
 from accessmart.rules import MEDIA, MONTH, count_columns
@@ -104,3 +104,21 @@ def fixed_mobile_convergence(spark: SparkSession, source: Source) -> DataFrame:
         accesses("mobile", mobile & fixed).alias("converged_mobile"),
         accesses("fixed", mobile & fixed).alias("converged_fixed"),
     )
+
+
+def unserved_municipalities(spark: SparkSession, source: Source) -> DataFrame:
+    """List the municipalities without mobile or broadband accesses in that table's latest month.
+
+    The other reports start from facts and so never show them. `last_mobile` and `last_broadband`
+    are their last months with accesses, which tell a lost service from one that never came.
+    """
+    read = open_tables(spark, source)
+    municipalities = read("dim_municipios").select("cod_ibge", "nome_municipio", "sigla_uf")
+    lacking = []
+    for service, table in (("mobile", "fato_movel"), ("broadband", "fato_banda_larga")):
+        facts, last = read(table), f"last_{service}"
+        served = facts.where(F.col("acessos_total") > 0)
+        last_served = served.groupBy("cod_ibge").agg(F.max(MONTH).alias(last))
+        municipalities = municipalities.join(last_served, "cod_ibge", "left")
+        lacking.append(F.when(F.col(last).isNull() | (F.col(last) < latest_period(facts)), service))
+    return municipalities.withColumn("lacks", F.concat_ws(",", *lacking)).where("lacks <> ''")

@@ -92,3 +92,23 @@ FULL JOIN (FROM ({_offers("fato_banda_larga", "f")}) WHERE f > 0) USING ({MOBILE
 JOIN dim_municipios USING (cod_ibge)
 GROUP BY ALL
 """
+
+
+def _last_served(table: str) -> str:
+    return f"""(
+        SELECT max(data_referencia) FROM {table} WHERE cod_ibge = m.cod_ibge AND acessos_total > 0
+    )"""
+
+
+UNSERVED_MUNICIPALITIES = f"""
+SELECT *, concat_ws(',',
+    if(last_mobile = (SELECT max(data_referencia) FROM fato_movel), NULL, 'mobile'),
+    if(last_broadband = (SELECT max(data_referencia) FROM fato_banda_larga), NULL, 'broadband')
+) AS lacks
+FROM (
+    SELECT cod_ibge, nome_municipio, sigla_uf, {_last_served("fato_movel")} AS last_mobile,
+        {_last_served("fato_banda_larga")} AS last_broadband
+    FROM dim_municipios m
+)
+WHERE lacks <> ''
+"""

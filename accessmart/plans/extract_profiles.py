@@ -8,7 +8,7 @@ from accessmart.functions.labels import classes_of
 from accessmart.functions.numbers import number
 from accessmart.operators.conform import conform_broadband
 from accessmart.operators.frames import union_all
-from accessmart.operators.ranking import top_per_group
+from accessmart.operators.ranking import hash_first, top_per_group
 from accessmart.rules import BILLING, GENERATIONS, MEDIA, MONTH
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
 
@@ -62,7 +62,8 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     key = ("cod_ibge", MONTH, "nome_operadora", "tecnologia", "velocidade_contratada")
     lag = month_index(utc_day("recebido_em")) - month_index(MONTH)
     arrivals = rows.dropna(subset=[MONTH]).groupBy(*key, lag.alias("lag_months")).count()
-    is_first = F.col("lag_months") == F.min("lag_months").over(Window.partitionBy(*key))
+    of_key = Window.partitionBy(*hash_first(key))
+    is_first = F.col("lag_months") == F.min("lag_months").over(of_key)
     return arrivals.withColumn("is_first", is_first).groupBy(MONTH, "lag_months").agg(
         F.sum("count").alias("lines"),
         F.count_if("is_first").alias("new_keys"),

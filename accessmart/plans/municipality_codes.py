@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from accessmart.functions.numbers import or_zero, whole
 from accessmart.functions.text import fold_accents
-from accessmart.operators.constraints import split_rejects, with_reasons
+from accessmart.loads.municipalities import listed_municipalities
+from accessmart.operators.constraints import with_reasons
 from accessmart.operators.frames import sums, union_all
 from accessmart.operators.joins import lookup
-from accessmart.operators.ranking import first_per_key
-from accessmart.sources.register import register_elements, register_entries
+from accessmart.sources.register import register_elements
 from accessmart.sources.tables import Source, open_tables
 from accessmart.warehouse.schema import MUNICIPALITIES
 
@@ -80,13 +80,11 @@ def json_scan(spark: SparkSession, source: Source) -> DataFrame:
 def municipality_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the register with the dimension, showing renames and moves that loads never apply."""
     read = open_tables(spark, source)
-    entries = register_entries(read("municipios_json"))
-    valid, _ = split_rejects(with_reasons(entries, MUNICIPALITIES.rules, read))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr("cod_ibge", f"nome_municipio {name}_name", f"sigla_uf {name}_uf")
 
-    listed = side(first_per_key(valid, ["cod_ibge"], ["id_documento", "posicao"]), "register")
+    listed = side(listed_municipalities(read("municipios_json"), read), "register")
     change = (
         F.when(F.col("stored_uf").isNull(), "new")
         .when(F.col("register_uf").isNull(), "unlisted")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from accessmart.functions.numbers import sum_or_zero
 from accessmart.loads.facts import DEFAULT_OPTIONS, FACTS_OF, LoadOptions, load_archives, load_lines
-from accessmart.loads.municipalities import REGISTER, load_register
+from accessmart.loads.municipalities import REGISTER, load_register, restate_municipalities
 from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
 from accessmart.loads.run import run_loads
 from accessmart.operators.frames import TableReader, union_all
@@ -224,6 +224,13 @@ def restate_revised_facts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def apply_municipality_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Apply the register's renames and moves, and return the dimension afterwards."""
+    warehouse, read = _trial(spark, source)
+    restate_municipalities(warehouse, read(REGISTER))
+    return warehouse.read(MUNICIPALITIES)
+
+
 def dedupe_broadband_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Keep only the first inserted row of each broadband key, and return the repaired table."""
     warehouse, _ = _trial(spark, source)

@@ -112,6 +112,11 @@ SELECT {MOBILE_KEY}, {each("#", MOBILE_COUNTS)}, fonte_arquivo, 'unchanged'
 FROM fato_movel ANTI JOIN changed USING ({MOBILE_KEY})
 """
 
+APPLY_MUNICIPALITY_CHANGES = f"""
+SELECT cod_ibge, {each("coalesce(r.#, s.#) AS #", ["nome_municipio", "sigla_uf"])}, s.capital
+FROM dim_municipios s LEFT JOIN ({REGISTER_ENTRIES}) r USING (cod_ibge)
+"""
+
 DEDUPE_BROADBAND_FACTS = f"""
 SELECT id, {_FACT}, tecnologia, velocidade_contratada, {each("#", BROADBAND_COUNTS)}, fonte_arquivo
 FROM fato_banda_larga

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.functions.labels import contains_any
-from accessmart.operators.sizing import MEBIBYTE, task_count
+from accessmart.operators.sizing import SMALLEST_TASK_BYTES, task_count
 from accessmart.rules import DEFAULT_WINDOW, EARLIEST_EXTRACT_YEAR, FEEDS, YearWindow
 from accessmart.sources.unpack import list_members, split_members
 
 MEMBER_KEY = ("id_arquivo", "member_position")
 
-_PACKED_BYTES_PER_TASK = MEBIBYTE // 8
-
 
 def has_csv_name(name: Column) -> Column:
     return F.lower(name).endswith(".csv")
@@ -58,4 +56,4 @@ def chosen_members(archives: DataFrame, window: YearWindow | None = DEFAULT_WIND
     """
     members = split_members(archives)
     chosen = members.where(is_unreadable_archive() | (member_verdict(window) == "read"))
-    return chosen.repartition(task_count(archives, _PACKED_BYTES_PER_TASK), *MEMBER_KEY)
+    return chosen.repartition(task_count(archives, SMALLEST_TASK_BYTES), *MEMBER_KEY)

@@ -26,7 +26,7 @@ RECORDS_PER_TASK = 100_000
 
 def spread_files(extracts: DataFrame) -> DataFrame:
     """Unpacked extracts, arranged so that every core takes part in parsing them."""
-    return use_all_cores(extracts, "id_csv", MEBIBYTE // 8)
+    return use_all_cores(extracts, "id_csv", 64 * MEBIBYTE)
 
 
 def file_report(files: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def lines_to_type(read: TableReader, name: str) -> DataFrame:
     """A table of extract lines, arranged so that every core takes part in typing them."""
-    return use_all_cores(read(name), "posicao", MEBIBYTE // 4)
+    # Shuffling a line pays off for longer when it stands for a row in each of many months.
+    bytes_per_core = (64 if name == "movel_colunas" else 6) * MEBIBYTE
+    return use_all_cores(read(name), "posicao", bytes_per_core)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

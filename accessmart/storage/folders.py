@@ -42,6 +42,6 @@ class Folder:
         system.mkdirs(path)
 
     def mark(self, name: str) -> None:
-        """Put an empty file into the folder."""
+        """Put an empty file into the folder, unless it is there."""
         system, path = (self / name).hadoop()
-        system.create(path, False).close()
+        system.createNewFile(path)

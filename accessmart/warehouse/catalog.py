@@ -107,8 +107,14 @@ class Warehouse:
         return self.spark.table(f"{self.namespace}.{view.name}")
 
     def last_id(self, table: Table) -> int:
-        """The highest stored id, or 0. Every row added later gets a higher one."""
-        return self.read(table).agg(F.max(table.identity)).first()[0] or 0
+        """The highest id that was ever stored, or 0. Every row added later gets a higher one.
+
+        Each write of facts leaves a mark of the highest id before it. File statistics then spare
+        the scan all older rows, and an id is not given out again after a repair removed its row.
+        """
+        marked = max(map(int, self._id_marks(table).names()), default=0)
+        newer = self.read(table).where(F.col(table.identity) > marked)
+        return newer.agg(F.max(table.identity)).first()[0] or marked
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, without checks. Ids and omitted columns are filled in."""
@@ -136,6 +142,18 @@ class Warehouse:
         self._declare(table)
         return sorted(self._month_folders(version))
 
+    def superseded(self, table: Table) -> list[Folder]:
+        """The folders that rewrites have made obsolete, for the storage's owner to expire."""
+        newest_first = [*complete_versions(self._versions(table)), self._home(table)]
+        if not table.monthly:
+            return [folder for folder in newest_first[1:] if folder.names()]
+        covered, obsolete = set(), []
+        for version in newest_first:
+            months = self._month_folders(version)
+            obsolete += [folder for month, folder in months.items() if month in covered]
+            covered.update(months)
+        return obsolete
+
     def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows with the table's types and, as Spark expects, its partition column last."""
         values = {
@@ -143,7 +161,10 @@ class Warehouse:
             for field in table.fields
         }
         if table.identity:
-            fresh = f"monotonically_increasing_id() + {self.last_id(table) + 1}L"
+            last_id = self.last_id(table)
+            if table.monthly:
+                self._id_marks(table).mark(str(last_id))
+            fresh = f"monotonically_increasing_id() + {last_id + 1}L"
             values[table.identity] = f"coalesce({values[table.identity]}, {fresh})"
         fields = sorted(table.fields, key=lambda field: table.monthly and field.name == MONTH)
         return _in_even_files(table, rows).selectExpr(
@@ -153,6 +174,12 @@ class Warehouse:
     def _name(self, table: Table) -> str:
         return f"{self.namespace}.{table.name}"
 
+    def _home(self, table: Table) -> Folder:
+        return self.root / table.name / "data"
+
+    def _id_marks(self, table: Table) -> Folder:
+        return self.root / table.name / "ids"
+
     def _versions(self, table: Table) -> Folder:
         return self.root / table.name / "versions"
 
@@ -173,8 +200,8 @@ class Warehouse:
         """Make the catalog's entry agree with the table's folders."""
         if self.read_only and self.spark.catalog.tableExists(self._name(table)):
             return
-        home = self.root / table.name / "data"
-        has_history = home.exists()
+        home = self._home(table)
+        has_history = (self.root / table.name).exists()
         home.make()
         columns = ", ".join(
             f"{field.name} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")

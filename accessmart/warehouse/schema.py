@@ -194,7 +194,8 @@ SKIPPED_FILES = Table(
 
 BASE_DIMENSIONS = (REGIONS, STATES, CARRIERS)
 FACTS = (MOBILE_FACTS, BROADBAND_FACTS)
-TABLES = {table.name: table for table in (*BASE_DIMENSIONS, MUNICIPALITIES, *FACTS, AUDIT_LOG)}
+LOADED = (MUNICIPALITIES, *FACTS)
+TABLES = {table.name: table for table in (*BASE_DIMENSIONS, *LOADED, AUDIT_LOG)}
 
 # Where an offered row stands in load order: its archive or document, the member, the line.
 LOAD_ORDER = ("source_id", "member_position", "posicao")

@@ -1,5 +1,6 @@
 """The warehouse's tables, and what loads and repairs leave in them across reruns and failures."""
 
+import shutil
 import uuid
 from datetime import date
 
@@ -222,6 +223,18 @@ def test_a_rewrite_that_stops_loses_nothing(filled, read, odd_tables, monkeypatc
     assert_matches_sql(repaired, odd_tables, trial_loads_sql.DEDUPE_BROADBAND_FACTS)
 
 
+def test_the_id_of_a_removed_row_is_not_given_out_again(empty, read):
+    fact = read(MOBILE_FACTS.name).where("id = 1").drop("id")
+    for _ in range(2):
+        empty.append(MOBILE_FACTS, fact)
+    removed = empty.last_id(MOBILE_FACTS)
+    drop_repeated_keys(empty, MOBILE_FACTS)
+    again = reopened(empty)
+    again.append(MOBILE_FACTS, fact)
+    kept, added = sorted(row.id for row in again.read(MOBILE_FACTS).collect())
+    assert kept < removed < added
+
+
 def test_publishing_twice_mirrors_every_table_once(spark, filled, monkeypatch):
     with embedded_database(spark) as database:
         monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
@@ -233,7 +246,7 @@ def test_publishing_twice_mirrors_every_table_once(spark, filled, monkeypatch):
             assert_same_rows(published, stored)
 
 
-def test_a_rewritten_month_takes_later_loads(filled, read, odd_tables):
+def test_rewritten_months_take_later_loads_and_need_no_superseded_folder(filled, read, odd_tables):
     drop_repeated_keys(filled, BROADBAND_FACTS)
     load_lines(filled, BROADBAND, read("banda_larga_linhas"), "linhas")
     drop_repeated_keys(filled, BROADBAND_FACTS)
@@ -241,6 +254,10 @@ def test_a_rewritten_month_takes_later_loads(filled, read, odd_tables):
         SELECT * EXCLUDE (id) FROM ({trial_loads_sql.DEDUPE_BROADBAND_FACTS})
         UNION ALL ({trial_loads_sql.MERGE_BROADBAND_LINES})
     """
+    obsolete = filled.superseded(BROADBAND_FACTS)
+    assert obsolete
+    for folder in obsolete:
+        shutil.rmtree(folder.path.removeprefix("file:"))
     for warehouse in (filled, reopened(filled)):
         facts = warehouse.read(BROADBAND_FACTS).select(*trial_loads.BROADBAND_FACT)
         assert_matches_sql(facts, odd_tables, expected)
