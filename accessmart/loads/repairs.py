@@ -8,10 +8,10 @@ from accessmart.operators.conform import conform_mobile
 from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.dimensions import with_carrier_id
 from accessmart.operators.frames import months_of
-from accessmart.operators.joins import new_keys
+from accessmart.operators.joins import new_keys, skew_join
 from accessmart.operators.ranking import first_per_key
 from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH, YearWindow
-from accessmart.storage.scratch import Scratch
+from accessmart.storage.scratch import Scratch, stage
 from accessmart.warehouse.audit import (
     append_audit,
     as_one_source,
@@ -26,13 +26,18 @@ from accessmart.warehouse.schema import MOBILE_FACTS, Table, quarantine_of
 
 def drop_repeated_keys(warehouse: Warehouse, table: Table) -> None:
     """Keep only the first inserted row of each key of a fact table; null equals null."""
+    # Within a struct, nulls compare as equal.
+    key = F.struct(*table.key).alias("key")
     facts = warehouse.read(table)
-    repeated = facts.groupBy(*table.key).count().where(F.col("count") > 1)
-    if months := months_of(repeated):
-        affected = facts.where(F.col(MONTH).isin(months))
-        with Scratch(warehouse.spark, "dedupe") as scratch:
-            survivors = scratch.stage(first_per_key(affected, table.key, [table.identity]))
-            warehouse.replace(table, survivors)
+    keys = facts.groupBy(*table.key).agg(F.count("*").alias("count"), F.min("id").alias("first_id"))
+    with Scratch(warehouse.spark, "dedupe") as scratch:
+        repeated = scratch.stage(keys.where(F.col("count") > 1))
+        if months := months_of(repeated):
+            affected = facts.where(F.col(MONTH).isin(months)).select("*", key)
+            firsts, counts = repeated.select(key, "first_id"), repeated.select(key, "count")
+            marked = skew_join(affected, firsts, ["key"], "left", counts)
+            survivors = marked.where(F.col("id") == F.coalesce("first_id", "id"))
+            warehouse.replace(table, survivors.select(*table.columns))
 
 
 def release_quarantine(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -56,11 +61,12 @@ def release_quarantine(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def restate_mobile(
     warehouse: Warehouse, lines: DataFrame, name: str, window: YearWindow = DEFAULT_WINDOW
-) -> None:
+) -> DataFrame:
     """Upsert mobile facts from the latest figure of each company, generation and billing type.
 
     A stored fact whose counts differ takes the new counts and source and keeps its id. Only months
     with a change are rewritten. The audit row counts updated and added facts as inserted.
+    Returns the changed keys with their `action`, `inserted` or `updated`.
     """
     table = MOBILE_FACTS
     with logging_failure(warehouse, table, name), Scratch(warehouse.spark, "restate") as scratch:
@@ -72,13 +78,15 @@ def restate_mobile(
         valid, rejects = split_rejects(checked)
         quarantine(warehouse, table, rejects)
 
-        changes = scratch.stage(_changes(valid, stored_rivals(warehouse, table, valid)))
+        changes = stage(_changes(valid, stored_rivals(warehouse, table, valid)), "restated")
         if months := months_of(changes):
             affected = warehouse.read(table).where(F.col(MONTH).isin(months))
             untouched = new_keys(affected, changes, table.key)
             warehouse.replace(table, untouched.unionByName(changes.select(*table.columns)))
         summary = load_summary(single_source(warehouse.spark, name), checked, changes)
         append_audit(warehouse, table, summary)
+    action = F.when(F.col("id").isNull(), "inserted").otherwise("updated")
+    return changes.select(*table.key, action.alias("action"))
 
 
 def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:

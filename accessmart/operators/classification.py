@@ -57,7 +57,7 @@ class ContextClassifier:
         for context in self.contexts:
             counts = self.counts.groupBy(context).agg(*sums(columns))
             table = counts.select(context, F.struct(*columns).alias(f"_in_{context}"))
-            joined = skew_join(joined, table, [context], "left", keys=rows)
+            joined = skew_join(joined, table, [context], "left", rows.groupBy(context).count())
         return joined
 
     def _chance(self, name: str, left_out: int = 0) -> str:

@@ -86,7 +86,8 @@ def _lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     renamed = edges
     for end in _ENDS:
-        renamed = skew_join(renamed, targets.toDF(end, f"new_{end}"), [end], keys=edges)
+        degrees = edges.groupBy(end).count()
+        renamed = skew_join(renamed, targets.toDF(end, f"new_{end}"), [end], counts=degrees)
     return _simplified(renamed.selectExpr("new_a AS a", "new_b AS b"))
 
 

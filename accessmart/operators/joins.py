@@ -50,18 +50,18 @@ def skew_join(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    keys: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Like `lookup`, for a table that may be as large as the rows and too large to copy.
 
     Only the `HOT_KEYS` most frequent keys are salted. Any other key holds less than one in
-    `HOT_KEYS` rows and is joined in the ordinary way. `keys` may give the rows' keys from a frame
-    that is cheaper to count them in.
+    `HOT_KEYS` rows and is joined in the ordinary way. `counts` gives the `count` of rows per key,
+    where the caller has a cheaper way to it than going through the rows.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    counts = (rows if keys is None else keys).groupBy(*on).count()
+    counts = rows.groupBy(*on).count() if counts is None else counts
     hottest = counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
     hot = F.broadcast(hottest.select(*on, F.lit(True).alias(_HOT)))
     salts = F.when(F.col(_HOT), HOT_KEY_SALTS).otherwise(1)

@@ -209,19 +209,9 @@ def restate_revised_facts(spark: SparkSession, source: Source) -> DataFrame:
     `action` tells whether a fact was inserted, updated or left unchanged.
     """
     warehouse, read = _trial(spark, source)
-    restate_mobile(warehouse, lines_to_type(read, "movel_linhas"), "movel_linhas")
-    counts = F.array(*MOBILE_COUNTS)
-    before = read(MOBILE_FACTS.name).select("id", counts.alias("counts_before"))
-    action = (
-        F.when(F.col("counts_before").isNull(), "inserted")
-        .when(F.col("counts_before") == counts, "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        warehouse.read(MOBILE_FACTS)
-        .join(before, "id", "left")
-        .select(*MOBILE_FACTS.key, *MOBILE_COUNTS, "fonte_arquivo", action.alias("action"))
-    )
+    changes = restate_mobile(warehouse, lines_to_type(read, "movel_linhas"), "movel_linhas")
+    facts = warehouse.read(MOBILE_FACTS).select(*MOBILE_FACTS.key, *MOBILE_COUNTS, "fonte_arquivo")
+    return facts.join(changes, list(MOBILE_FACTS.key), "left").fillna({"action": "unchanged"})
 
 
 def apply_municipality_changes(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -213,6 +214,50 @@ def test_losses_flow_to_gains_and_gaps_spikes_and_copies_move_nobody(spark, tmp_
     )
 
 
+def test_flows_equal_those_worked_out_product_by_product(spark, tables):
+    facts = sorted(table_rows(tables, "fato_banda_larga"), key=lambda fact: fact["id"])
+    reported = [f for f in facts if f["acessos_total"] is not None and f["acessos_total"] >= 0]
+    products = grouped(reported, "cod_ibge", "id_operadora", "tecnologia", "velocidade_contratada")
+    changes = defaultdict(lambda: np.zeros(len(MEDIA)))
+    for (code, *_), reports in products.items():
+        firsts = [copies[0] for _, copies in sorted(grouped(reports, MONTH).items())]
+        counts = [[max(fact[f"acessos_{medium}"] or 0, 0) for medium in MEDIA] for fact in firsts]
+        padded, before = [counts[0], *counts, counts[-1]], 0
+        for place, fact in enumerate(firsts):
+            level = np.median(padded[place : place + 3], axis=0)
+            changes[code, fact[MONTH]] += level - before
+            before = level
+        changes[code, (firsts[-1][MONTH] + timedelta(days=31)).replace(day=1)] -= before
+
+    states = {row["cod_ibge"]: row["sigla_uf"] for row in table_rows(tables, "dim_municipios")}
+    flows = defaultdict(list)
+    for (code, month), change in changes.items():
+        losses = {medium: -step for medium, step in zip(MEDIA, change) if step < 0}
+        gains = {medium: step for medium, step in zip(MEDIA, change) if step > 0}
+        lost, gained = sum(losses.values()), sum(gains.values())
+        for old, new in product(losses, gains):
+            moved = min(lost, gained) * losses[old] / lost * gains[new] / gained
+            flows[month, states[code], old, new].append(moved)
+    expected = [(*route, sum(moved), len(moved)) for route, moved in flows.items()]
+    assert_same_rows(broadband_models.technology_migration_flows(spark, tables), expected)
+
+
+def test_entities_recover_the_companies_that_spellings_were_made_from(spark, tmp_path):
+    # Names made up for the test, from so few syllables that many companies are one letter apart.
+    random = Random(6)
+    stems = ["".join(parts) for parts in product(["ba", "bi", "ca", "lu", "mé", "to"], repeat=4)]
+    lines, truth = [], {}
+    for stem in random.sample(stems, 400):
+        name, codes = f"{stem.title()} Net Ltda", random.sample(range(500), 2)
+        slip = random.randrange(len(stem))
+        spellings = [name] * 5 + [name.upper(), f" {name}\t", name[:slip] + name[slip + 1 :]]
+        truth |= dict.fromkeys(spellings, name)
+        lines += [{"empresa": text, "cod_ibge": str(code)} for text in spellings for code in codes]
+    folder = write_odd_tables(tmp_path, banda_larga_linhas=lines, movel_linhas=[], movel_colunas=[])
+    found = dict(provider_entity_resolution(spark, folder).select("empresa", "entity").collect())
+    assert np.mean([found[spelling] == name for spelling, name in truth.items()]) >= 0.97
+
+
 def test_spellings_and_slips_join_their_company_but_lookalikes_do_not(spark, tmp_path):
     # Company names made up for the test, each with its municipality, lines and expected match.
     right = "Jurema Comunicações Ltda"

@@ -26,6 +26,7 @@ def test_job_matches_its_statement(spark, tables, name):
     "name",
     [
         "merge_broadband_lines",
+        "dedupe_broadband_facts",
         "recover_codes_by_name",
         "market_share_rollup",
         "provider_ownership_groups",

@@ -31,9 +31,11 @@ def test_salted_joins_equal_plain_ones(spark, hot_rows, join, how):
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("join", [joins.lookup, joins.skew_join])
-def test_salted_joins_share_out_a_hot_key(spark, settings, hot_rows, join):
+@pytest.mark.parametrize("told_apart_by", ["id", "partition"])
+def test_salted_joins_share_out_a_hot_key(spark, settings, hot_rows, join, told_apart_by):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    joined = join(hot_rows, spark.range(2000).toDF("key"), ["key"])
+    rows = hot_rows.repartition(2, F.lit(0)) if told_apart_by == "id" else hot_rows.drop("id")
+    joined = join(rows, spark.range(2000).toDF("key"), ["key"])
     sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) < 30_000 / 4
 
