@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from accessmart.jobs import JOBS
 from accessmart.loads.facts import LoadOptions
-from accessmart.loads.municipalities import restate_municipalities
+from accessmart.loads.municipalities import load_register, restate_municipalities
 from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
 from accessmart.loads.run import STEPS, run_loads
 from accessmart.rules import DEFAULT_WINDOW, YearWindow
@@ -63,8 +63,9 @@ def load(arguments: Namespace) -> None:
 
 
 def refresh(arguments: Namespace) -> None:
-    """Load the archives that have landed since the last refresh."""
+    """Load the register, and then the archives that have landed since the last refresh."""
     warehouse = _warehouse(arguments)
+    load_register(warehouse, landed_register(warehouse.spark, arguments.landing))
     archives = landed_archives(warehouse.spark, arguments.landing, stream=True)
     refresh_from_archives(warehouse, archives, warehouse.root / "refresh", _load_options(arguments))
 

@@ -45,6 +45,13 @@ def test_filters_and_projections_reach_the_scan(spark, odd_tables):
     assert "ReadSchema: struct<data_referencia:date,cod_ibge:bigint,acessos_total:int>" in plan
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_salting_does_not_widen_the_scan_or_the_typing(spark, odd_tables):
+    plan = physical_plan(JOBS["top_small_providers"](spark, odd_tables))
+    assert "_salt" in plan
+    assert "tecnologia" not in plan and "grupo_economico" not in plan
+
+
 @pytest.mark.parametrize("name", ["market_leader_changes", "series_gaps", "access_anomalies"])
 def test_window_jobs_shuffle_and_sort_once(spark, odd_tables, name):
     plan = physical_plan(JOBS[name](spark, odd_tables))
