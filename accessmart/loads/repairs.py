@@ -7,10 +7,10 @@ from accessmart.loads.offers import MOBILE_GRAIN, sum_mobile, with_line_origin
 from accessmart.operators.conform import conform_mobile
 from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.dimensions import with_carrier_id
-from accessmart.operators.frames import months_of
+from accessmart.operators.frames import in_months, months_of
 from accessmart.operators.joins import new_keys, skew_join
 from accessmart.operators.ranking import first_per_key
-from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH, YearWindow
+from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, YearWindow
 from accessmart.storage.scratch import Scratch, stage
 from accessmart.warehouse.audit import (
     append_audit,
@@ -33,7 +33,7 @@ def drop_repeated_keys(warehouse: Warehouse, table: Table) -> None:
     with Scratch(warehouse.spark, "dedupe") as scratch:
         repeated = scratch.stage(keys.where(F.col("count") > 1))
         if months := months_of(repeated):
-            affected = facts.where(F.col(MONTH).isin(months)).select("*", key)
+            affected = facts.where(in_months(months)).select("*", key)
             firsts, counts = repeated.select(key, "first_id"), repeated.select(key, "count")
             marked = skew_join(affected, firsts, ["key"], "left", counts)
             survivors = marked.where(F.col("id") == F.coalesce("first_id", "id"))
@@ -80,7 +80,7 @@ def restate_mobile(
 
         changes = stage(_changes(valid, stored_rivals(warehouse, table, valid)), "restated")
         if months := months_of(changes):
-            affected = warehouse.read(table).where(F.col(MONTH).isin(months))
+            affected = warehouse.read(table).where(in_months(months))
             untouched = new_keys(affected, changes, table.key)
             warehouse.replace(table, untouched.unionByName(changes.select(*table.columns)))
         summary = load_summary(single_source(warehouse.spark, name), checked, changes)

@@ -54,6 +54,12 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(MONTH).distinct().collect())
 
 
+def in_months(months: Iterable[date]) -> Column:
+    """Whether a row is of one of the months. On a warehouse table this prunes partitions."""
+    dates = ", ".join(f"DATE '{month}'" for month in months)
+    return F.expr(f"{MONTH} IN ({dates})" if dates else "false")
+
+
 def latest_period(facts: DataFrame) -> Column:
     """The latest month of the whole table as a scalar subquery; null if the table is empty."""
     return facts.select(F.max(MONTH)).scalar()

@@ -43,6 +43,7 @@ def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
     order = (MONTH, "cod_ibge", "id_operadora")
     writers = max(task_count(rows, _FILE_BYTES), _MIN_FACT_WRITERS)
+    # The hash lets a range end within one municipality's rows, however many it has.
     ranges = rows.selectExpr("*", "hash(*) AS _split").repartitionByRange(writers, *order, "_split")
     return ranges.sortWithinPartitions(*order)
 

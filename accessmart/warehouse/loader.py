@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
 from accessmart.operators.constraints import not_null, split_rejects, with_reasons
-from accessmart.operators.frames import months_of, union_all
+from accessmart.operators.frames import in_months, months_of, union_all
 from accessmart.operators.joins import BROADCAST_KEYS
 from accessmart.operators.ranking import first_per_key
 from accessmart.rules import MONTH
@@ -86,7 +86,7 @@ def stored_rivals(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
     if not table.monthly:
         return stored
     rows_by_month = dict(rows.groupBy(MONTH).count().collect())
-    stored = stored.where(F.col(MONTH).isin(*rows_by_month))
+    stored = stored.where(in_months(rows_by_month))
     if sum(rows_by_month.values()) > BROADCAST_KEYS:
         return stored
     key_hash = F.xxhash64(*table.key)
@@ -117,4 +117,4 @@ def _commits(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     months = months_of(rows)
     for step in range(count):
         if run := months[len(months) * step // count : len(months) * (step + 1) // count]:
-            yield rows.where(F.col(MONTH).between(run[0], run[-1]))
+            yield rows.where(in_months(run))

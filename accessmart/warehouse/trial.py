@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessmart.operators.frames import TableReader
-from accessmart.rules import MONTH
+from accessmart.operators.frames import TableReader, in_months
 from accessmart.warehouse.catalog import Warehouse, scratch_location
 from accessmart.warehouse.schema import AUDIT_LOG, TABLES, Table
 from accessmart.warehouse.views import View
@@ -55,7 +54,7 @@ class TrialWarehouse(Warehouse):
         months = super().replace(table, rows)
         self._written.add(table.name)
         if self._inherits(table):
-            kept = ~F.col(MONTH).isin(months) if table.monthly else F.lit(False)
+            kept = ~in_months(months) if table.monthly else F.lit(False)
             self._inherited[table.name] = self.inherited(table).where(kept)
         return months
 

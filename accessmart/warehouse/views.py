@@ -1,7 +1,7 @@
 """The three standing reports.
 
 Each is written once, as SQL with its tables in braces. The warehouse stores that text as a view,
-and `View.over` runs the same text on any DataFrames. Facts are summed before names are joined on,
+and `View.over` runs the same text on DataFrames. Facts are summed before names are joined on,
 so that only codes go through the shuffle.
 """
 
