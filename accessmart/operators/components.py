@@ -8,7 +8,6 @@ also follow paths within the edges that they hold, which saves many of those ste
 
 import sys
 from collections.abc import Iterator
-from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from accessmart.storage.scratch import Scratch, stage
 # Workers then need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With Spark's usual Arrow batches, a task holds a million edges at a time.
-BATCHES_PER_RUN = 100
+# A task holds this many edges at a time.
+EDGES_PER_RUN = 1_000_000
 
 _ENDS = ("a", "b")
 
@@ -36,14 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession, "contraction") as scratch:
         merges = []
         edges = scratch.stage(_simplified(edges))
-        for step in count():
-            merges.append(scratch.stage(_merge_targets(edges, step)))
+        while edges.count() > EDGES_PER_RUN:
+            offers = _offers(edges, len(merges)).groupBy("node")
+            merges.append(scratch.stage(offers.agg(F.min_by("target", "rank").alias("target"))))
             edges = scratch.stage(_contracted(edges, merges[-1]))
-            if edges.isEmpty():
-                break
-        labels = merges.pop()
+        # What is left fits into one run, which settles it.
+        labels = _offers(edges.coalesce(1), len(merges)).drop("rank")
         for earlier in reversed(merges):
-            labels = scratch.stage(_followed(earlier, labels))
+            labels = _followed(earlier, scratch.stage(labels))
         return stage(labels.toDF("node", "component"), "components")
 
 
@@ -52,17 +51,28 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each `node`, the `target` of lowest hash that any task found it connected to."""
+def _offers(edges: DataFrame, step: int) -> DataFrame:
+    """For each `node` and run of edges, the `target` of lowest `rank` that it is connected to."""
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in _ENDS})
-    offers = ranked.mapInArrow(_local_targets, f"node {kind}, target {kind}, rank bigint")
-    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
+    return ranked.mapInArrow(_local_targets, f"node {kind}, target {kind}, rank bigint")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    run, edges = [], 0
+    for batch in batches:
+        run.append(batch)
+        edges += len(batch)
+        if edges >= EDGES_PER_RUN:
+            yield run
+            run, edges = [], 0
+    if run:
+        yield run
 
 
 def _local_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each bounded run of edges, offer every node the lowest-ranked one that it reaches."""
-    for run in batched(batches, BATCHES_PER_RUN):
+    for run in _runs(batches):
         ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in run]).dictionary_encode()
         end_ranks = np.concatenate([batch[f"rank_{end}"] for end in _ENDS for batch in run])
         ranks = np.empty(len(ends.dictionary), np.int64)

@@ -1,48 +1,45 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessmart.operators.sizing import fits_broadcast
+from accessmart.operators.sizing import MEBIBYTE, fits_broadcast, shuffle_width
 
 # The most fixed-width keys that are broadcast on the strength of an exact count.
 BROADCAST_KEYS = 1_000_000
 
-DIMENSION_SALTS = 32
-HOT_KEYS = 1000
-HOT_KEY_SALTS = 128
+# The most that is broadcast on the strength of a measurement.
+BROADCAST_BYTES = 32 * MEBIBYTE
+
+# A key is hot, and is cut into parts, where it holds more than one such part of a task's rows.
+PARTS_PER_TASK = 2
 
 # Columns that tell otherwise equal rows apart, where rows still have them.
 ROW_IDS = ("posicao", "first_posicao", "id", "id_csv")
 
 _SALT = "_salt"
-_HOT = "_hot"
+_SALTS = "_salts"
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: Column
-) -> DataFrame:
-    """Split each key's rows `salts` ways and give every part a copy of the key's table row."""
-    # Unlike a random number, this sends a row the same way when a lost task is run again.
-    scatter = F.hash(F.spark_partition_id(), *(name for name in ROW_IDS if name in rows.columns))
-    parts = rows.withColumn(_SALT, F.pmod(scatter, salts))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_HOT)
-    return parts.join(copies, [*on, _SALT], how).drop(_SALT, _HOT)
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table of numbers and text, and mark it for broadcast if it is small."""
+    texts = (F.octet_length(name) for name, kind in stored.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * (len(stored.columns) + 2)))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
-def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, or a stream of them, to a far smaller table with one row per key.
+def hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys whose `count` is too much for one task, with the `_salts` to split each into.
 
-    The table is broadcast if its size allows. Beyond that every key is salted, which needs no
-    look at the rows. `how` is inner, left, left_semi or left_anti.
+    There are at most `PARTS_PER_TASK` of them for each shuffle partition, with twice as many salts.
     """
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), list(on), how)
-    return _salted_join(rows, dimension, on, how, F.lit(DIMENSION_SALTS))
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    salts = F.ceil(share * PARTS_PER_TASK * shuffle_width(counts)).cast("int")
+    return counts.select(*on, salts.alias(_SALTS)).where(F.col(_SALTS) > 1)
 
 
 def skew_join(
@@ -51,21 +48,44 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     counts: DataFrame | None = None,
+    row_ids: Sequence[str] = ROW_IDS,
 ) -> DataFrame:
-    """Like `lookup`, for a table that may be as large as the rows and too large to copy.
+    """Join rows to a table with one row per key. `how` is inner, left, left_semi or left_anti.
 
-    Only the `HOT_KEYS` most frequent keys are salted. Any other key holds less than one in
-    `HOT_KEYS` rows and is joined in the ordinary way. `counts` gives the `count` of rows per key,
-    where the caller has a cheaper way to it than going through the rows.
+    The table is broadcast if its size allows. Beyond that, each of the `hot_keys` is split by a
+    hash of the `row_ids`, and only those keys' table rows are copied. `counts` gives the `count` of
+    rows per key, where the caller has a cheaper way to it than going through the rows.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    counts = rows.groupBy(*on).count() if counts is None else counts
-    hottest = counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    hot = F.broadcast(hottest.select(*on, F.lit(True).alias(_HOT)))
-    salts = F.when(F.col(_HOT), HOT_KEY_SALTS).otherwise(1)
-    return _salted_join(rows.join(hot, on, "left"), table.join(hot, on, "left"), on, how, salts)
+    hot = F.broadcast(hot_keys(rows.groupBy(*on).count() if counts is None else counts, on))
+    salts = F.coalesce(_SALTS, F.lit(1))
+    # Unlike a random number, either sends a row the same way when a lost task is run again. The
+    # task's number is the last resort, because the optimiser pushes no filter past it.
+    scatter = [name for name in row_ids if name in rows.columns] or [F.spark_partition_id()]
+    parts = rows.join(hot, on, "left").withColumn(_SALT, F.pmod(F.hash(*scatter), salts))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = table.join(hot, on, "left").withColumn(_SALT, each_salt)
+    return parts.drop(_SALTS).join(copies.drop(_SALTS), [*on, _SALT], how).drop(_SALT)
+
+
+def lookup(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `skew_join`, for rows that may be a stream and a table that is far smaller.
+
+    A stream's keys cannot be counted beforehand. If the table is too large to broadcast, each key
+    is therefore split by the square root of the shuffle width, which weighs the largest task
+    against the copies of the table.
+    """
+    if fits_broadcast(dimension) or not rows.isStreaming:
+        return skew_join(rows, dimension, on, how)
+    salts = isqrt(shuffle_width(dimension)) + 1
+    scatter = F.hash(*(name for name in ROW_IDS if name in rows.columns))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    parts = rows.withColumn(_SALT, F.pmod(scatter, salts))
+    return parts.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def new_keys(

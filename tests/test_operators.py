@@ -71,8 +71,9 @@ def test_rows_are_numbered_like_a_window_over_the_group(spark):
     assert_same_rows(number_rows(rows, "g", "at", "n"), rows.withColumn("n", plain))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, settings):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, settings, monkeypatch):
     # Runs of 100 edges force the steps that a graph too large for one task would take.
+    monkeypatch.setattr("accessmart.operators.components.EDGES_PER_RUN", 100)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     chain = Random(2).sample(range(600), 600)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1300)), (5000, 5000)]
