@@ -115,8 +115,9 @@ class ToxicityModel:
         bags = _Bags.of_run(texts)
         sentence, feature = bags.occurrences(self.keys)
         log_odds = np.bincount(sentence, self.weights[feature], len(bags.text)) + self.bias
-        # Hazards, -log(1 - p), turn the noisy-or into a sum.
-        hazards = np.logaddexp(0, log_odds)
+        # Hazards, -log(1 - p), turn the noisy-or into a sum. That of a sentence without any feature
+        # is taken off, or a clean text would turn toxic by its length alone.
+        hazards = np.logaddexp(0, log_odds) - np.logaddexp(0, self.bias)
         chances = -np.expm1(-hazards)
         blamed = np.flatnonzero(chances >= sentence_threshold)
         quotes = [texts[bags.text[index]][slice(*bags.spans[index])] for index in blamed]
