@@ -13,15 +13,34 @@ _MAGNITUDE_LIMIT = 1e15
 _PLAIN_DIGITS = r"\A[0-9]{1,15}\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# A double tells all decimals of 15 significant digits apart. A longer one can be rounded onto a
+# whole number, and its 16th digit then says from which side.
+_FIFTEEN_DIGITS = r"\A[ +\-0.]*+(?:[0-9]\.?+){15}"
+_JUST_BELOW = _FIFTEEN_DIGITS + "[5-9]"
+_MORE_DIGITS = _FIFTEEN_DIGITS + "[0.]*+[1-9]"
+_NOT_ZERO = r"\A[ +\-0.]*+[1-9]"
+_LAST_PLACE = 2.0**-52
+
 
 def _is_number(cell: Column) -> Column:
-    return cell.rlike(_DECIMAL) & (F.abs(cell.try_cast("double")) < _MAGNITUDE_LIMIT)
+    size = F.abs(cell.try_cast("double"))
+    at_limit = (size == _MAGNITUDE_LIMIT) & cell.rlike(_JUST_BELOW)
+    return cell.rlike(_DECIMAL) & ((size < _MAGNITUDE_LIMIT) | at_limit)
 
 
 def number(cell: Column) -> Column:
-    """The cell as a double, or null if it is no number."""
+    """The cell as a double, or null if it is no number.
+
+    However many digits the cell has, the double lies on its side of every whole number but 0.
+    """
+    value = cell.try_cast("double")
+    nudge = (
+        F.when(~cell.rlike(_MORE_DIGITS) | (value % 1 != 0), 1.0)
+        .when(cell.rlike(_JUST_BELOW), 1 - _LAST_PLACE)
+        .otherwise(1 + _LAST_PLACE)
+    )
     plain = F.when(cell.rlike(_PLAIN_DIGITS), cell.try_cast("bigint").cast("double"))
-    return plain.when(_is_number(cell), cell.try_cast("double"))
+    return plain.when(_is_number(cell), value * nudge)
 
 
 def truncated(cell: Column, default: int) -> Column:
@@ -32,8 +51,9 @@ def truncated(cell: Column, default: int) -> Column:
 def whole(cell: Column) -> Column:
     """The cell as a bigint, or null unless it is a whole number such as `12`, `12.0` or `1e2`."""
     value = cell.try_cast("double")
+    rounded = cell.rlike(_MORE_DIGITS) | (value == 0) & cell.rlike(_NOT_ZERO)
     return F.when(cell.rlike(_PLAIN_DIGITS), cell.try_cast("bigint")).when(
-        _is_number(cell) & (value == F.rint(value)), value.try_cast("bigint")
+        _is_number(cell) & (value % 1 == 0) & ~rounded, value.try_cast("bigint")
     )
 
 

@@ -1,10 +1,16 @@
 """The results of `municipality_codes` as SQL for DuckDB."""
 
 from accessmart.plans.fragments_sql import FITS_INT, KNOWN_CODE, first_of, whole
-from accessmart.rules import CAPITAL_CODES
+
+# The codes that count as state capitals, stated again so that a slip in the rules shows up.
+_CAPITALS = """(
+    1100205, 1200401, 1302603, 1400100, 1501402, 1600303, 1721000, 2111300, 2211001,
+    2304400, 2408102, 2507507, 2611606, 2800308, 2900702, 2927408, 3106200, 3205309,
+    3304557, 3550308, 4106902, 4205407, 4314902, 5002704, 5103403, 5208707, 5300108
+)"""
 
 JSON_SCAN = f"""
-SELECT *, cod_ibge IN {CAPITAL_CODES} AS capital,
+SELECT *, cod_ibge IN {_CAPITALS} AS capital,
     CASE WHEN cod_ibge IS NULL THEN 'no_id' WHEN sigla_uf IS NULL THEN 'no_state'
     ELSE nullif(concat_ws(',',
         if(nome_municipio IS NULL, 'no_name', NULL),
@@ -14,7 +20,8 @@ SELECT *, cod_ibge IN {CAPITAL_CODES} AS capital,
 FROM (
     SELECT id_documento, place::INT AS posicao,
         if(regexp_full_match(element ->> 'id', '-?[0-9]+'),
-            try_cast(element ->> 'id' AS BIGINT), NULL) AS cod_ibge,
+            coalesce(try_cast(element ->> 'id' AS BIGINT), if(starts_with(element ->> 'id', '-'),
+                -9223372036854775808, 9223372036854775807)), NULL) AS cod_ibge,
         element ->> 'nome' AS nome_municipio,
         if(json_exists(element, '$.microrregiao.mesorregiao.UF.sigla'),
             element ->> '$.microrregiao.mesorregiao.UF.sigla',

@@ -20,9 +20,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 def raw_elements(document: Column) -> Column:
     """The JSON text of each element, or null unless the document is exactly one array."""
-    # The parser stops after the first value, so what trails the array shows only within a wrapper.
-    wrapped = F.concat(F.lit('{"elements":'), document, F.lit("}"))
-    return F.from_json(wrapped, "elements array<string>", _STRICT_JSON)["elements"]
+    # The parser stops after the first value, so the document is followed by a seal that must come
+    # next. No tail of the document can stand in for the seal, because that is the document's hash.
+    seal = F.md5(document)
+    sealed = F.concat(F.lit("["), document, F.lit(',["'), seal, F.lit('"]]'))
+    parsed = F.array(F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
+    intact = F.filter(parsed, lambda values: F.get(values, 1) == F.array(seal))
+    return F.get(F.get(intact, 0), 0)
+
+
+def code_of(element: Column) -> Column:
+    """The element's integer id. One beyond 64 bits becomes the nearest bigint, to be rejected."""
+    text = element["id"]
+    nearest = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), F.coalesce(text.try_cast("bigint"), nearest))
 
 
 def state_of(element: Column) -> Column:
@@ -41,13 +52,12 @@ def register_elements(documents: DataFrame, capitals: Sequence[int] = CAPITAL_CO
         raw_elements(F.col("documento")), lambda text: F.from_json(text, ELEMENT_SCHEMA)
     )
     element = F.col("element")
-    code = F.when(element["id"].rlike(r"\A-?[0-9]+\z"), element["id"].try_cast("bigint"))
     return (
         documents.select("id_documento", F.posexplode(elements).alias("index", "element"))
         .select(
             "id_documento",
             (F.col("index") + 1).alias("posicao"),
-            code.alias("cod_ibge"),
+            code_of(element).alias("cod_ibge"),
             element["nome"].alias("nome_municipio"),
             state_of(element).alias("sigla_uf"),
         )

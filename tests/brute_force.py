@@ -14,6 +14,36 @@ from tests.support import table_rows
 
 _CELL = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))([^;\r\n]*)(;|\r\n|\r|\n|\Z)')
 
+# The rules are stated again here, so that a wrong entry in the library's lists shows up.
+MISSING = {
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA",
+    "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+}
+HEADERS = {
+    "movel": {
+        "ano": ["ano"],
+        "mes": ["mês", "mes"],
+        "cod_ibge": ["código_ibge_município", "codigo_ibge_municipio", "cod_municipio_ibge"],
+        "empresa": ["empresa"],
+        "tecnologia_geracao": ["tecnologia_geração", "tecnologia_geracao"],
+        "modalidade_de_cobranca": ["modalidade_de_cobrança", "modalidade_de_cobranca"],
+        "acessos": ["acessos"],
+    },
+    "banda_larga": {
+        "ano": ["ano"],
+        "mes": ["mes"],
+        "cod_ibge": ["cod_municipio_ibge", "codigo_municipio_ibge"],
+        "empresa": ["empresa", "prestadora"],
+        "tecnologia": ["tecnologia", "meio_acesso"],
+        "velocidade": ["velocidade", "faixa_velocidade"],
+        "acessos": ["acessos", "quantidade"],
+    },
+}
+CARRIERS = {"CLARO": "Claro", "TELEF[OÔ]NICA|VIVO": "Vivo", "TIM": "TIM", "OI": "Oi", "SKY": "SKY"}
+BILLING = ["PR[ÉE]", "P[ÓO]S"]
+GENERATIONS = ["2G", "3G", "4G", "5G"]
+MEDIA = ["FIBRA|FTT", "CABO|HFC", "DSL", "R[ÁA]DIO|WI-FI|WIMAX", "SAT[ÉE]L"]
+
 
 @dataclass
 class Parsed:
@@ -45,7 +75,7 @@ def parse(content: bytes | None) -> Parsed:
         return Parsed("empty")
     header = [name.strip().lower().replace(" ", "_") for name in rows[0]]
     padded = (row + [""] * (len(header) - len(row)) for row in rows[1:])
-    records = [[None if cell in rules.MISSING_CELLS else cell for cell in row] for row in padded]
+    records = [[None if cell in MISSING else cell for cell in row] for row in padded]
     return Parsed("ok", header, records)
 
 
@@ -54,7 +84,7 @@ def feed_named(name: str) -> rules.Feed:
 
 
 def status_in_feed(file: Parsed, feed: rules.Feed) -> str:
-    has_code = set(file.header) & set(feed.headers["cod_ibge"])
+    has_code = set(file.header) & set(HEADERS[feed.name]["cod_ibge"])
     return "no_code" if file.status == "ok" and not has_code else file.status
 
 
@@ -93,8 +123,8 @@ def lines(file: Parsed, feed: rules.Feed) -> Iterator[tuple[int, dict]]:
         return
     for number, record in enumerate(file.records, 1):
         cells = dict(reversed(list(zip(file.header, record))))
-        line = dict.fromkeys(feed.headers) | {"ano": "2020", "mes": "1"}
-        for column, spellings in feed.headers.items():
+        line = dict.fromkeys(HEADERS[feed.name]) | {"ano": "2020", "mes": "1"}
+        for column, spellings in HEADERS[feed.name].items():
             line[column] = next((cells[name] for name in spellings if name in cells), line[column])
         months = [name for name in cells if feed.may_be_wide and re.fullmatch(r"\d{4}-\d\d", name)]
         for month in months:
@@ -109,9 +139,9 @@ def number(cell: str | None) -> Decimal | None:
     return Decimal(cell) if Decimal(cell).copy_abs() < 10**15 else None
 
 
-def _split(count: int, label: str | None, classes: rules.LabelClasses, other: int | None) -> list:
+def _split(count: int, label: str | None, classes: list[str], other: int | None) -> list:
     upper = (label or "").upper()
-    return [count if any(text in upper for text in texts) else other for texts in classes.values()]
+    return [count if re.search(pattern, upper) else other for pattern in classes]
 
 
 def _offers(file: Parsed, feed: rules.Feed, carriers: dict) -> Iterator[tuple[tuple, list]]:
@@ -124,21 +154,21 @@ def _offers(file: Parsed, feed: rules.Feed, carriers: dict) -> Iterator[tuple[tu
         if None in (year, month, code) or month % 1 or code % 1 or not 2020 <= year <= 2025:
             continue
         company = (line["empresa"] or "").upper()
-        name = next((to for text, to in rules.CARRIER_RULES.items() if text in company), "Outras")
+        name = next((to for text, to in CARRIERS.items() if re.search(text, company)), "Outras")
         if name not in carriers:
             continue
         key = (int(year), int(month), carriers[name], int(code))
         count = int(number(line["acessos"]) or 0)
         if feed == rules.MOBILE:
-            billing = _split(count, line["modalidade_de_cobranca"], rules.BILLING, None)
-            generations = _split(count, line["tecnologia_geracao"], rules.GENERATIONS, None)
+            billing = _split(count, line["modalidade_de_cobranca"], BILLING, None)
+            generations = _split(count, line["tecnologia_geracao"], GENERATIONS, None)
             yield key, [count, *billing, *generations]
             continue
         label = line["tecnologia"]
         key += (label and label.strip().title(), line["velocidade"])
-        media = _split(count, label, rules.MEDIA, 0)
+        media = _split(count, label, MEDIA, 0)
         sums[key] = [a + b for a, b in zip(sums.get(key, [0] * 6), [count, *media])]
-    has_technology = set(file.header) & set(rules.BROADBAND.headers["tecnologia"])
+    has_technology = set(file.header) & set(HEADERS["banda_larga"]["tecnologia"])
     for key, counts in sums.items():
         yield key, counts if has_technology else [counts[0], *[None] * 5]
 

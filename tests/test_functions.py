@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +36,27 @@ def test_whole_numbers(spark):
     assert_cases(spark, numbers.whole, cases | dict.fromkeys(["1.5", "1" + "0" * 15, "x", None]))
 
 
+def test_digits_beyond_a_double_still_count(spark):
+    cut = {"0.99999999999999999": 0, "12.00000000000000001": 12, "999999999999999.99": 10**15 - 1}
+    cut |= {"-2." + "9" * 50: -2, "9" * 40 + "e-39": 9, "1e-400": 0, "1" + "0" * 15 + ".01": 7}
+    assert_cases(spark, lambda cell: numbers.truncated(cell, 7), cut)
+    exact = {"12." + "0" * 50: 12, "0." + "0" * 30 + "5e31": 5, "0e-400": 0}
+    assert_cases(spark, numbers.whole, dict.fromkeys(cut) | exact)
+
+
+def test_long_numbers_agree_with_decimal_arithmetic(spark):
+    cells = [
+        f"{sign}{start}.{digit * count}{end}{exponent}"
+        for sign, start, digit, count, end, exponent in product(
+            ["", "-"], ["0", "9", "2025", "9" * 15], "09", range(0, 22, 3), "0159", ["", "e2"]
+        )
+    ]
+    exact = [brute_force.number(cell) for cell in cells]
+    cut = [7 if number is None else int(number) for number in exact]
+    assert apply(spark, lambda cell: numbers.truncated(cell, 7), cells) == cut
+    assert apply(spark, numbers.whole, cells) == [a if a == b else None for a, b in zip(cut, exact)]
+
+
 @few_large_examples
 @given(st.lists(st.text("019+-.e ,", max_size=5), min_size=200, max_size=200))
 def test_numbers_agree_with_decimal_arithmetic(spark, cells):
