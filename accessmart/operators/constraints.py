@@ -62,7 +62,7 @@ def max_length(name: str, /, **limits: int) -> Check:
 
 
 def _evaluate(
-    rows: DataFrame, rules: Sequence[RowRule], parents: TableReader
+    rows: DataFrame, rules: Sequence[RowRule], parents: TableReader, trust_parents: bool = True
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The rows joined to their parents, and for each rule whether such a row breaks it."""
     broken = {}
@@ -72,7 +72,7 @@ def _evaluate(
         else:
             found = f"_found_{rule.column}"
             keys = parents(rule.parent).select(rule.column, F.lit(True).alias(found))
-            rows = lookup(rows, keys, [rule.column], "left")
+            rows = lookup(rows, keys if trust_parents else keys.distinct(), [rule.column], "left")
             broken[rule.name] = F.col(rule.column).isNotNull() & F.col(found).isNull()
     return rows, broken
 
@@ -93,10 +93,12 @@ def split_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def count_violations(rows: DataFrame, rules: Sequence[Rule], parents: TableReader) -> DataFrame:
     """One row per `rule` with the rows `checked` and the `violations` among them.
 
-    All row rules share one scan; each unique rule takes an aggregation of its own.
+    All row rules share one scan; each unique rule takes an aggregation of its own. A parent that
+    repeats a key is itself at fault, and does not multiply the rows that refer to it.
     """
     reports = [_count_repeats(rows, rule) for rule in rules if isinstance(rule, Unique)]
-    joined, broken = _evaluate(rows, [r for r in rules if not isinstance(r, Unique)], parents)
+    row_rules = [rule for rule in rules if not isinstance(rule, Unique)]
+    joined, broken = _evaluate(rows, row_rules, parents, trust_parents=False)
     if broken:
         counts = joined.agg(
             F.count("*").alias("checked"),
