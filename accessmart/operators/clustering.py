@@ -1,109 +1,112 @@
 """K-means for a few features between 0 and 1, improving on a grouping that is already known.
 
-Spark first condenses the points into the cells of a grid, whose number does not grow with the
-data. Many starts are tried on those weighted cells, and the best is refined on all points.
-Coordinates are summed as integers, so the result does not depend on partitioning.
+Every step is one Spark aggregation over all points, which gives each cluster's size, mean and
+scatter. While there are fewer than `k` clusters, the one that is most spread out is cut across its
+main axis. Moments are summed as integers, so the result does not depend on partitioning.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRID_STEPS = 8
-STARTS = 24
-MAX_CELL_ITERATIONS = 100
-MAX_REFINEMENTS = 5
-TOLERANCE = 5e-3
+# A search ends when a step lowers its cost by less than this share.
+MIN_GAIN = 0.005
 
-_FIXED_POINT = 2**30
+# How far apart the halves of a cut cluster start, in standard deviations along its axis.
+_CUT_WIDTH = 0.01
+_FRACTION_BITS = 28
 
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
-    """The index of the centre closest to the row's features; ties go to the lowest."""
+@dataclass(frozen=True)
+class _Clusters:
+    """Each cluster's size, mean, and sum of the outer products of its points' offsets from it."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    scatters: np.ndarray
+
+    @property
+    def cost(self) -> float:
+        return np.trace(self.scatters, axis1=1, axis2=2).sum()
+
+    def with_one_more(self) -> np.ndarray:
+        """The means, with two centres in place of that of the most spread-out cluster."""
+        spreads, axes = np.linalg.eigh(self.scatters)
+        widest = spreads[:, -1].argmax()
+        deviation = np.sqrt(max(spreads[widest, -1], 0) / self.sizes[widest])
+        mean, offset = self.means[widest], _CUT_WIDTH * deviation * axes[widest, :, -1]
+        return np.vstack([np.delete(self.means, widest, 0), mean - offset, mean + offset])
+
+
+def _literal(centres: np.ndarray) -> str:
+    """An array constant reaches generated code as data, so each step runs the same code."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in centres.ravel())})"
+
+
+def _nearest(features: Sequence[str], centres: str, count: int) -> str:
+    """SQL for the index of the closest of up to `count` centres in the flat array `centres`."""
     distances = ", ".join(
-        " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(features, centre))
-        for centre in centres
+        " + ".join(
+            f"pow({name} - get({centres}, {index * len(features) + axis}), 2)"
+            for axis, name in enumerate(features)
+        )
+        for index in range(count)
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+    return f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
+
+
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+    """The index of the centre closest to the row's features; ties go to the lowest."""
+    return F.expr(_nearest(features, _literal(centres), len(centres)))
 
 
 def fit_centres(points: DataFrame, features: Sequence[str], known_group: str, k: int) -> np.ndarray:
     """At most `k` centres whose clusters cost no more than those of the integer `known_group`.
 
-    `points` is read several times, so it should be stored. There are at most `k` known groups.
+    Two searches share each pass. One starts from the known groups, of which there are at most `k`.
+    The other starts from a single cluster, and so spends no centre on a tiny group. `points` is
+    read many times, so it should be stored.
     """
-    cells, weights, means = _condense(points, features, _grid(points, features, known_group))
-    if not len(cells):
+    starts = f"posexplode(array(int({known_group}), 0)) AS (search, cluster)"
+    searches = _measure(points.selectExpr(*features, starts), features)
+    finished = []
+    while searches:
+        proposals = [s.with_one_more() if len(s.means) < k else s.means for s in searches]
+        each = f"posexplode(array({', '.join(map(_literal, proposals))})) AS (search, centres)"
+        assigned = points.selectExpr(*features, each).selectExpr(
+            "*", f"{_nearest(features, 'centres', k)} AS cluster"
+        )
+        steps, searches = zip(searches, _measure(assigned, features)), []
+        for before, after in steps:
+            grew = len(after.means) > len(before.means) and after.cost < before.cost
+            if grew or 0 < after.cost < (1 - MIN_GAIN) * before.cost:
+                searches.append(after)
+            else:
+                finished += [before, after]
+    if not finished:
         return np.zeros((1, len(features)))
-    known = _centres_of(means, weights, cells[:, 0])
-    random = np.random.default_rng(0)
-    starts = (
-        known if attempt % 2 == 0 else means[[random.integers(len(means))]]
-        for attempt in range(STARTS)
-    )
-    fits = (_settle(means, weights, _extend(means, weights, s, k, random)) for s in starts)
-    centres = min(fits, key=lambda fit: weights @ _distances(means, fit).min(axis=1))
-
-    for _ in range(MAX_REFINEMENTS):
-        used, _, refined = _condense(points, features, [nearest_centre(features, centres)])
-        shift = np.abs(refined - centres[used[:, 0]]).max()
-        centres = refined
-        if shift < TOLERANCE:
-            break
-    return centres
-
-
-def _grid(points: DataFrame, features: Sequence[str], known_group: str) -> list[Column]:
-    """A cell's coordinates: the known group, and a step within that group's range per feature."""
-    ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in features)
-    groups = points.groupBy(known_group).agg(*ranges).collect()
-
-    def step(name: str) -> Column:
-        buckets = []
-        for group in groups:
-            bucket = F.width_bucket(name, *map(F.lit, group[name]), GRID_STEPS)
-            buckets.append(F.when(F.col(known_group) == group[known_group], bucket))
-        # A range without width has no buckets.
-        return F.coalesce(*buckets, F.lit(0))
-
-    return [F.col(known_group), *map(step, features)]
-
-
-def _condense(
-    points: DataFrame, features: Sequence[str], by: Sequence[Column]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key, number of points and mean of each group, in the order of the keys."""
-    totals = (F.sum(F.round(F.col(name) * _FIXED_POINT).cast("bigint")) for name in features)
-    rows = points.groupBy(*by).agg(F.count("*"), *totals).collect()
-    table = np.array(sorted(rows), np.int64).reshape(len(rows), len(by) + 1 + len(features))
-    weights = table[:, len(by)]
-    return table[:, : len(by)], weights, table[:, len(by) + 1 :] / weights[:, None] / _FIXED_POINT
-
-
-def _distances(means: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((means[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _centres_of(means: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    members = (labels == np.unique(labels)[:, None]) * weights
-    return members @ means / members.sum(axis=1, keepdims=True)
-
-
-def _extend(
-    means: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Add centres as k-means++ does, favouring cells that are far from those there are."""
-    while len(centres) < k and (cost := weights * _distances(means, centres).min(axis=1)).any():
-        centres = np.vstack([centres, means[random.choice(len(means), p=cost / cost.sum())]])
-    return centres
-
-
-def _settle(means: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_CELL_ITERATIONS):
-        moved = _centres_of(means, weights, _distances(means, centres).argmin(axis=1))
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+    return min(finished, key=lambda clusters: clusters.cost).means
+
+
+def _measure(assigned: DataFrame, features: Sequence[str]) -> list[_Clusters]:
+    """The non-empty clusters of each `search`, from points that have a `cluster` in each."""
+    unit, width = 2**_FRACTION_BITS, len(features)
+    fixed = assigned.withColumns({name: F.floor(F.col(name) * unit + 0.5) for name in features})
+    terms = [*features, *map(" * ".join, combinations_with_replacement(features, 2))]
+    # Summed in two halves, a product cannot overflow.
+    halves = (f"array(sum({term} DIV {unit}), sum({term} % {unit}))" for term in terms)
+    moments = fixed.groupBy("search", "cluster").agg(F.count("*"), *map(F.expr, halves))
+    searches = defaultdict(list)
+    for search, _, size, *sums in sorted(moments.collect()):
+        exact = np.array([high * unit + low for high, low in sums], object)
+        totals, squares = exact[:width], np.zeros((width, width), object)
+        row, column = np.triu_indices(width)
+        squares[row, column] = squares[column, row] = exact[width:]
+        scatter = (size * squares - np.outer(totals, totals)) / (size * unit**2)
+        searches[search].append((size, totals / (size * unit), scatter))
+    return [_Clusters(*(np.array(part, float) for part in zip(*own))) for own in searches.values()]

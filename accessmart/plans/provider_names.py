@@ -17,10 +17,13 @@ LINE_TABLES = ("banda_larga_linhas", "movel_linhas", "movel_colunas")
 # Endings that state a company's legal form, as they look without punctuation.
 LEGAL_FORMS = ("LTDA", "S A", "SA", "ME", "EPP", "EIRELI")
 
-# In a shorter name, one letter is too much of the name to be a slip.
-MIN_TYPO_LENGTH = 8
 # The right spelling is at least this many times as frequent as a mistyped one.
 MIN_DOMINANCE = 2
+# Below this length, one letter is so much of a name that more dominance is needed.
+LONG_NAME = 8
+
+# Stands for the municipality of lines without a code; no code is this large.
+_UNKNOWN_PLACE = 10**15
 
 
 def name_key(name: Column) -> Column:
@@ -77,13 +80,23 @@ def provider_entity_resolution(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def _trust(length: Column) -> Column:
+    """How much the likeness of two names counts, from 0 to 1, by the length of the shorter.
+
+    It grows with the square of the inner letters: a name of three needs 36 times the dominance of a
+    long one, and one of two has nothing left by which to recognise it.
+    """
+    inner = F.greatest(F.least(length, F.lit(LONG_NAME)) - 2, F.lit(0))
+    return F.pow(inner / (LONG_NAME - 2), 2)
+
+
 def _typo_links(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each mistyped key `a` to the key `b` that was meant.
 
     Different companies can be one letter apart too. So `b` must also be clearly more frequent, and
     be the most frequent such name in municipalities that hold most of the lines of `a`.
     """
-    located = mentions.dropna(subset=["cod_ibge"]).where(F.length("key") >= MIN_TYPO_LENGTH)
+    located = mentions.fillna({"cod_ibge": _UNKNOWN_PLACE})
     keys = located.groupBy("key").agg(F.sum("lines").alias("total"))
     signed = scratch.stage(keys.withColumn("signature", F.explode(_signatures(F.col("key")))))
     shared = signed.groupBy("signature").count().where(F.col("count") > 1).select("signature")
@@ -93,9 +106,10 @@ def _typo_links(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     places = located.groupBy("key", "cod_ibge").agg(F.sum("lines").alias("lines"))
     sightings = scratch.stage(skew_join(places, scratch.stage(similar), ["key"]))
     leaders = sightings.groupBy(*block).agg(F.max(F.struct("total", "key")).alias("leader"))
+    shorter = F.least(F.length("key"), F.length("leader.key"))
     candidates = (
         sightings.join(leaders, block)
-        .where(F.col("leader.total") >= MIN_DOMINANCE * F.col("total"))
+        .where(F.col("leader.total") * _trust(shorter) >= MIN_DOMINANCE * F.col("total"))
         .selectExpr("key AS a", "leader.key AS b", "cod_ibge", "lines", "total")
         .distinct()
         .groupBy("a", "b", "total")

@@ -126,12 +126,26 @@ def test_segments_part_municipalities_that_differ_only_slightly(spark, tmp_path)
     assert_tighter_than_by_largest_medium(broadband_models.municipality_segments(spark, folder))
 
 
+def test_outliers_do_not_hide_the_spread_of_all_other_municipalities(spark, tmp_path):
+    fibre = [*np.linspace(760_000, 810_000, 20_000, dtype=int).tolist(), 510_000, 10**6]
+    facts = [
+        {MONTH: date(2020, 1, 1), "cod_ibge": n, "acessos_fibra": own, "acessos_cabo": 10**6 - own}
+        for n, own in enumerate(fibre)
+    ]
+    folder = write_odd_tables(tmp_path, fato_banda_larga=facts)
+    segments = broadband_models.municipality_segments(spark, folder)
+    table = np.array(tuples(segments))
+    assert cost(table[:, 1:6], table[:, 6]) < 0.06 * cost(table[:, 1:6], np.zeros(len(table)))
+    again = broadband_models.municipality_segments(spark, reshuffled(spark, folder))
+    assert_same_rows(again, segments)
+
+
 def test_no_facts_give_no_segments(spark, tmp_path):
     folder = write_odd_tables(tmp_path, fato_banda_larga=[])
     assert broadband_models.municipality_segments(spark, folder).isEmpty()
 
 
-def imputation_gain(spark, tables: str) -> float:
+def imputation_gain(spark, tables: str, year: str = "2021") -> float:
     """By how much the held-out accuracy exceeds that of going by the speed band alone."""
     expected, training, held_out = [], [], {}
     for line in table_rows(tables, "banda_larga_linhas"):
@@ -139,12 +153,12 @@ def imputation_gain(spark, tables: str) -> float:
         media = [name for name, texts in MEDIA.items() if any(text in label for text in texts)]
         if line["tecnologia"] is None:
             expected.append((line["posicao"], "impute", None))
-        elif len(media) == 1 and line["ano"] == "2021":
+        elif len(media) == 1 and line["ano"] == year:
             expected.append((line["posicao"], "test", media[0]))
             held_out[line["posicao"]] = (line["velocidade"], media[0])
         elif len(media) == 1:
             training.append((line["velocidade"], media[0]))
-    rows = broadband_models.impute_missing_medium(spark, tables, held_out_year="2021")
+    rows = broadband_models.impute_missing_medium(spark, tables, held_out_year=year)
     assert_same_rows(rows.drop("predicted"), expected)
 
     by_speed, overall = Counter(training), Counter(medium for _, medium in training)
@@ -160,8 +174,9 @@ def imputation_gain(spark, tables: str) -> float:
     return accuracy - baseline
 
 
-def test_imputation_learns_what_companies_sell(spark, sample_tables):
-    assert imputation_gain(spark, sample_tables) > 0.1
+@pytest.mark.parametrize("year", ["2021", "2025"])
+def test_imputation_learns_what_companies_sell(spark, sample_tables, year):
+    assert imputation_gain(spark, sample_tables, year) > 0.1
 
 
 def test_imputation_copes_with_odd_cells(spark, odd_tables):
@@ -285,6 +300,25 @@ def test_spellings_and_slips_join_their_company_but_lookalikes_do_not(spark, tmp
     assert_same_rows(provider_entity_resolution(spark, folder), expected)
 
 
+def test_a_shorter_name_needs_more_evidence_and_lines_need_no_code(spark, tmp_path):
+    # Company names made up for the test, each with its municipality, lines and expected entity.
+    spellings = {
+        "Zumbo": ("1", 100, "Zumbo"), "Zumb": ("1", 2, "Zumbo"), "Zumba": ("1", 20, "Zumba"),
+        "Oi": ("1", 5000, "Oi"), "Oia": ("1", 1, "Oia"),
+        "Rede Sem Lugar": (None, 4, "Rede Sem Lugar"), "Rede Sem Lugr": ("x", 1, "Rede Sem Lugar"),
+    }
+    lines = [
+        {"empresa": name, "cod_ibge": code}
+        for name, (code, count, _) in spellings.items()
+        for _ in range(count)
+    ]
+    folder = write_odd_tables(tmp_path, banda_larga_linhas=lines, movel_linhas=[], movel_colunas=[])
+    assert_same_rows(
+        provider_entity_resolution(spark, folder).select("empresa", "entity"),
+        [(name, entity) for name, (*_, entity) in spellings.items()],
+    )
+
+
 def test_a_missing_generation_can_count_as_zero(spark, tmp_path):
     fact = {MONTH: date(2020, 1, 1), "cod_ibge": CODES[0], "acessos_total": 3, "acessos_4g": 1}
     folder = write_odd_tables(tmp_path, fato_movel=[fact])
