@@ -6,21 +6,28 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from ast import literal_eval
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from accessmart.jobs import JOBS
 from accessmart.loads.facts import LoadOptions
-from accessmart.loads.municipalities import load_register, restate_municipalities
-from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
+from accessmart.loads.municipalities import restate_municipalities
+from accessmart.loads.refresh import receive, refresh_from_folder
+from accessmart.loads.repairs import (
+    drop_repeated_keys,
+    release_quarantine,
+    restate_mobile,
+    withdraw_since,
+)
 from accessmart.loads.run import STEPS, run_loads
 from accessmart.rules import DEFAULT_WINDOW, YearWindow
 from accessmart.session import current_session
 from accessmart.sinks.database import Database
-from accessmart.sources.landing import landed_archives, landed_register, open_landing
+from accessmart.sources.landing import landed_register, landed_tables, list_landing
 from accessmart.sources.tables import Source, open_tables
-from accessmart.streaming.loads import refresh_from_archives
-from accessmart.warehouse.catalog import DEFAULT_NAMESPACE, Warehouse
+from accessmart.warehouse import compaction
+from accessmart.warehouse.catalog import DEFAULT_NAMESPACE, FILE_BYTES, Warehouse
 from accessmart.warehouse.loader import InsertPolicy
 from accessmart.warehouse.schema import FACTS, LOADED, TABLES, quarantine_of
 
@@ -56,18 +63,16 @@ def init(arguments: Namespace) -> None:
 def load(arguments: Namespace) -> None:
     """Load the files of a landing folder, and show the audit trail."""
     warehouse = _warehouse(arguments)
-    landed = open_landing(warehouse.spark, arguments.landing)
+    landed = landed_tables(receive(warehouse, arguments.landing, arguments.by_name))
     options = _load_options(arguments)
     audit = run_loads(warehouse, landed, arguments.step, options, arguments.unpacked)
     audit.orderBy("id").show(SHOWN_ROWS, truncate=False)
 
 
 def refresh(arguments: Namespace) -> None:
-    """Load the register, and then the archives that have landed since the last refresh."""
-    warehouse = _warehouse(arguments)
-    load_register(warehouse, landed_register(warehouse.spark, arguments.landing))
-    archives = landed_archives(warehouse.spark, arguments.landing, stream=True)
-    refresh_from_archives(warehouse, archives, warehouse.root / "refresh", _load_options(arguments))
+    """Load the register pages and archives that are new or overwritten since the last load."""
+    options = _load_options(arguments)
+    refresh_from_folder(_warehouse(arguments), arguments.landing, options, arguments.by_name)
 
 
 def replay(arguments: Namespace) -> None:
@@ -90,7 +95,23 @@ def restate(arguments: Namespace) -> None:
 def relabel(arguments: Namespace) -> None:
     """Give stored municipalities the names and states of one edition of the register."""
     warehouse = _warehouse(arguments)
-    restate_municipalities(warehouse, landed_register(warehouse.spark, arguments.register))
+    pages = landed_register(list_landing(warehouse.spark, arguments.register))
+    restate_municipalities(warehouse, pages)
+
+
+def undo(arguments: Namespace) -> None:
+    """Take back the facts that were loaded since a given time."""
+    warehouse = _warehouse(arguments)
+    for table in FACTS:
+        withdraw_since(warehouse, table, arguments.since)
+
+
+def compact(arguments: Namespace) -> None:
+    """Merge the small files of the fact tables."""
+    warehouse = _warehouse(arguments)
+    for table in FACTS:
+        months = compaction.compact(warehouse, table, arguments.target_bytes)
+        print(f"{table.name}: {len(months)} months rewritten")
 
 
 def superseded(arguments: Namespace) -> None:
@@ -128,7 +149,7 @@ def run(arguments: Namespace) -> None:
     for name, text in arguments.settings:
         if name not in list(parameters)[2:]:
             raise SystemExit(f"{arguments.job} has no setting {name}")
-        settings[name] = literal_eval(text) if isinstance(parameters[name].default, int) else text
+        settings[name] = _parse_like(parameters[name].default, text)
     source = arguments.tables if "folder" in parameters else _source(arguments)
     result = job(current_session(), source, **settings)
     if arguments.output:
@@ -137,6 +158,14 @@ def run(arguments: Namespace) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
+def _parse_like(default: object, text: str) -> object:
+    """A job's setting in the type of its default. A year window is written `2021-2026`."""
+    if isinstance(default, YearWindow):
+        first, _, last = text.partition("-")
+        return YearWindow(int(first), int(last or first))
+    return literal_eval(text) if isinstance(default, int) else text
+
+
 def _source(arguments: Namespace) -> Source:
     """The warehouse's own tables if one is given, and all others from the folder of tables."""
     if not arguments.warehouse:
@@ -182,6 +211,7 @@ def _parser() -> ArgumentParser:
         "--sum-mobile": "store the sum of a mobile key's lines instead of the first",
         "--nulls-distinct": "let no broadband key with a null label conflict with another",
         "--no-pruning": "also read members whose name shows only earlier years",
+        "--by-name": "load new files in the order of their paths instead of their times",
     }.items():
         loading.add_argument(flag, action="store_true", help=text)
     loading.add_argument("--commits", type=int, default=1, help="store months in this many steps")
@@ -195,6 +225,8 @@ def _parser() -> ArgumentParser:
     command(dedupe, stored).add_argument("table", choices=[table.name for table in FACTS])
     command(restate, stored, years).add_argument("lines", help="Parquet table of mobile lines")
     command(relabel, stored).add_argument("register", help="folder with the edition's JSON pages")
+    command(undo, stored).add_argument("since", type=datetime.fromisoformat, help="ISO time, UTC")
+    command(compact, stored).add_argument("--target-bytes", type=int, default=FILE_BYTES)
     command(superseded, stored)
     command(publish, stored).add_argument("--writers", type=int, default=Database.writers)
     command(jobs)

@@ -9,16 +9,10 @@ from accessmart.concurrency import run_together
 from accessmart.loads.offers import sum_broadband, sum_mobile, with_line_origin
 from accessmart.operators.conform import conform_broadband, conform_mobile
 from accessmart.operators.dimensions import with_carrier_id
+from accessmart.operators.frames import union_all
 from accessmart.rules import BROADBAND, DEFAULT_WINDOW, MOBILE, Feed, YearWindow
 from accessmart.sources.archives import chosen_members, has_csv_name, is_unreadable_archive
-from accessmart.sources.csv_files import (
-    CORRUPT,
-    feed_lines,
-    file_report,
-    require_code,
-    sound_blocks,
-    spread_files,
-)
+from accessmart.sources.csv_files import CORRUPT, feed_lines, scan_files, spread_files
 from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import logging_failure, single_source, source_name
 from accessmart.warehouse.catalog import Warehouse
@@ -110,17 +104,16 @@ def _load_files(
     `failure` gives a message for the rows of the file report that make their whole source fail.
     """
     with Scratch(warehouse.spark, "files") as scratch:
-        report = scratch.stage(require_code(file_report(files)))
-        skipped = report.where((F.col("status") != "ok") & ~is_unreadable_archive())
-        steps = (
-            lambda: feed_lines(sound_blocks(files, report, _FILE_KEY), feed, options.window),
-            lambda: warehouse.append_missing(SKIPPED_FILES, skipped),
-        )
-        records, _ = run_together(warehouse.spark, steps)
+        scan = scan_files(files, _FILE_KEY, scratch.stage, need_code=True)
+        skipped = scan.report.where((F.col("status") != "ok") & ~is_unreadable_archive())
+        steps = [lambda: feed_lines(scan.blocks, feed, options.window)]
+        if scan.skipped:
+            steps.append(lambda: warehouse.append_missing(SKIPPED_FILES, skipped))
+        records, *_ = run_together(warehouse.spark, steps)
         lines = records.withColumnRenamed("record_number", "posicao")
-        failures = report.select("source_id", failure.alias("mensagem_erro")).dropna()
-        audited = sources.select("source_id", "arquivo_origem").join(failures, "source_id", "left")
-        _load(warehouse, feed, lines, audited, options)
+        failures = scan.report.select("source_id", failure.alias("mensagem_erro")).dropna()
+        named = sources.select("source_id", "arquivo_origem")
+        _load(warehouse, feed, lines, union_all([named, failures]), options)
 
 
 def _load(

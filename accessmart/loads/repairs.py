@@ -1,5 +1,7 @@
 """Jobs that revisit what is stored. Each rewrites only what it must and can be run again."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from accessmart.operators.dimensions import with_carrier_id
 from accessmart.operators.frames import in_months, months_of
 from accessmart.operators.joins import new_keys, skew_join
 from accessmart.operators.ranking import first_per_key
-from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, YearWindow
+from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH, YearWindow
 from accessmart.storage.scratch import Scratch, stage
 from accessmart.warehouse.audit import (
     append_audit,
@@ -20,8 +22,14 @@ from accessmart.warehouse.audit import (
     single_source,
 )
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.loader import check_offer, quarantine, stored_rivals, winners_of
-from accessmart.warehouse.schema import MOBILE_FACTS, Table, quarantine_of
+from accessmart.warehouse.loader import (
+    check_offer,
+    quarantine,
+    stage_offer,
+    stored_rivals,
+    winners_of,
+)
+from accessmart.warehouse.schema import MOBILE_FACTS, Table, quarantine_of, withdrawn_from
 
 
 def drop_repeated_keys(warehouse: Warehouse, table: Table) -> None:
@@ -40,6 +48,28 @@ def drop_repeated_keys(warehouse: Warehouse, table: Table) -> None:
             warehouse.replace(table, survivors.select(*table.columns))
 
 
+def withdraw_since(warehouse: Warehouse, table: Table, cutoff: datetime) -> None:
+    """Take back the facts loaded at or after `cutoff`, which without a time zone is UTC.
+
+    They are stored aside before they leave the table, so a stop loses none. Their keys can be
+    loaded again, but their ids are never reused. The audit row counts them as negative insertions.
+    """
+    cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC)
+    spark, name = warehouse.spark, f"undo since {cutoff.isoformat()}"
+    recent = F.col("inserido_em") >= F.lit(cutoff)
+    with logging_failure(warehouse, table, name), Scratch(spark, "undo") as scratch:
+        facts = warehouse.read(table)
+        leaving, noted = scratch.stage_noting(
+            facts.where(recent), months=F.collect_set(MONTH), rows=F.count("*")
+        )
+        if months := noted["months"]:
+            warehouse.append_missing(withdrawn_from(table), leaving)
+            warehouse.replace(table, facts.where(in_months(months) & ~recent), months)
+        counts = (f"{-noted['rows']} linhas_inseridas", "0 linhas_ignoradas", "0 linhas_erro")
+        summary = single_source(spark, name).selectExpr("*", "'sucesso' AS status", *counts)
+        append_audit(warehouse, table, summary)
+
+
 def release_quarantine(warehouse: Warehouse, table: Table) -> DataFrame:
     """Check a table's quarantined rows again, and load those that have become valid.
 
@@ -49,12 +79,13 @@ def release_quarantine(warehouse: Warehouse, table: Table) -> DataFrame:
     with logging_failure(warehouse, table, side.name), Scratch(spark, "replay") as scratch:
         checked = with_reasons(warehouse.read(side).drop("reasons"), table.rules, warehouse.read)
         released, still_invalid = split_rejects(checked)
-        winners = scratch.stage(winners_of(warehouse, table, released.drop("inserido_em")))
+        offer = stage_offer(scratch, table, checked.drop("inserido_em"))
+        winners = scratch.stage(winners_of(warehouse, offer))
         warehouse.append(table, winners)
         source = single_source(spark, side.name)
-        summary = load_summary(source, as_one_source(checked), as_one_source(winners))
+        summary = load_summary(source, as_one_source(offer.checked), as_one_source(winners))
         append_audit(warehouse, table, summary)
-        if not released.isEmpty():
+        if offer.valid_rows:
             warehouse.replace(side, still_invalid)
     return released
 
@@ -74,16 +105,15 @@ def restate_mobile(
         latest = first_per_key(conform_mobile(lines, window), figure, [F.desc("posicao")])
         totals = sum_mobile(with_line_origin(latest), origin_of_last=True)
         offered = with_carrier_id(totals, warehouse.read)
-        checked = scratch.stage(check_offer(warehouse, table, offered))
-        valid, rejects = split_rejects(checked)
-        quarantine(warehouse, table, rejects)
+        offer = stage_offer(scratch, table, check_offer(warehouse, table, offered))
+        quarantine(warehouse, offer)
 
-        changes = stage(_changes(valid, stored_rivals(warehouse, table, valid)), "restated")
+        changes = stage(_changes(offer.valid, stored_rivals(warehouse, offer)), "restated")
         if months := months_of(changes):
             affected = warehouse.read(table).where(in_months(months))
             untouched = new_keys(affected, changes, table.key)
             warehouse.replace(table, untouched.unionByName(changes.select(*table.columns)))
-        summary = load_summary(single_source(warehouse.spark, name), checked, changes)
+        summary = load_summary(single_source(warehouse.spark, name), offer.checked, changes)
         append_audit(warehouse, table, summary)
     action = F.when(F.col("id").isNull(), "inserted").otherwise("updated")
     return changes.select(*table.key, action.alias("action"))

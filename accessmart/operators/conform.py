@@ -20,6 +20,22 @@ from accessmart.rules import BILLING, DEFAULT_WINDOW, GENERATIONS, MEDIA, MONTH,
 _MONTH_COLUMN = re.compile(r"m?([0-9]{4})[-_]([0-9]{2})")
 
 
+def _month_columns(lines: DataFrame) -> list[re.Match]:
+    return [match for match in map(_MONTH_COLUMN.fullmatch, lines.columns) if match]
+
+
+def _one_row_per_month(lines: DataFrame, months: list[re.Match], period_type: str) -> DataFrame:
+    figures = (
+        f"struct(CAST('{month[1]}' AS {period_type}) AS ano,"
+        f" CAST('{month[2]}' AS {period_type}) AS mes, `{month[0]}` AS acessos)"
+        for month in months
+    )
+    kind = f"array<struct<ano: {period_type}, mes: {period_type}, acessos: string>>"
+    replaced = {"ano", "mes", "acessos", *(month[0] for month in _month_columns(lines))}
+    kept = [f"`{name}`" for name in lines.columns if name not in replaced]
+    return lines.selectExpr(*kept, f"inline(CAST(array({', '.join(figures)}) AS {kind}))")
+
+
 def unpivot_months(lines: DataFrame) -> DataFrame:
     """Give a wide table one row per month column, with `ano`, `mes` and `acessos` as text.
 
@@ -28,25 +44,24 @@ def unpivot_months(lines: DataFrame) -> DataFrame:
     """
     if "figures" in lines.columns:
         return lines.select("*", F.inline_outer("figures")).drop("figures")
-    months = [match for match in map(_MONTH_COLUMN.fullmatch, lines.columns) if match]
-    if not months:
-        return lines
-    figures = [
-        F.struct(
-            F.lit(month[1]).alias("ano"),
-            F.lit(month[2]).alias("mes"),
-            F.col(f"`{month[0]}`").alias("acessos"),
-        )
-        for month in months
-    ]
-    replaced = {"ano", "mes", "acessos", *(month[0] for month in months)}
-    kept = [f"`{name}`" for name in lines.columns if name not in replaced]
-    return lines.select(*kept, F.inline(F.array(*figures)))
+    months = _month_columns(lines)
+    return _one_row_per_month(lines, months, "string") if months else lines
+
+
+def _with_total(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("acessos_total", truncated(F.col("acessos"), 0))
 
 
 def _type_numbers(lines: DataFrame, year: Column) -> DataFrame:
     keys = {"ano": year, "mes": whole(F.col("mes")), "cod_ibge": whole(F.col("cod_ibge"))}
-    return computed_once(lines, keys).withColumn("acessos_total", truncated(F.col("acessos"), 0))
+    return _with_total(computed_once(lines, keys))
+
+
+def _type_wide(lines: DataFrame, window: YearWindow) -> DataFrame:
+    """Type a line's code once for all its months, and read only the window's month columns."""
+    coded = computed_once(lines, {"cod_ibge": whole(F.col("cod_ibge"))})
+    months = [month for month in _month_columns(lines) if int(month[1]) in window.years]
+    return _with_total(_one_row_per_month(coded, months, "bigint"))
 
 
 def _keep_keyed(rows: DataFrame, window: YearWindow) -> DataFrame:
@@ -62,7 +77,8 @@ def _keep_keyed(rows: DataFrame, window: YearWindow) -> DataFrame:
 def type_mobile(lines: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> DataFrame:
     """Type wide or long mobile lines and drop none; an unreadable year is the window's first.
 
-    A generation or billing count is null where the line's label does not fill that class.
+    A generation or billing count is null where the line's label does not fill that class. Month
+    columns outside the window are not read.
     """
     labelled = lines.withColumns(
         {
@@ -71,7 +87,10 @@ def type_mobile(lines: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> DataFr
             "_billing": F.upper("modalidade_de_cobranca"),
         }
     ).withColumn("_carrier", carrier(F.col("_company")))
-    typed = _type_numbers(unpivot_months(labelled), truncated(F.col("ano"), window.first))
+    if _month_columns(lines):
+        typed = _type_wide(labelled, window)
+    else:
+        typed = _type_numbers(unpivot_months(labelled), truncated(F.col("ano"), window.first))
     total = F.col("acessos_total")
     return typed.withColumns(
         {"nome_operadora": F.col("_carrier")}

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 
 from accessmart.operators.frames import TableReader
-from accessmart.operators.joins import lookup
+from accessmart.operators.joins import lookup, skew_join
 
 
 def with_state(
-    rows: DataFrame, read: TableReader, *attributes: str, balanced: bool = False
+    rows: DataFrame, read: TableReader, *attributes: str, lines: bool = False
 ) -> DataFrame:
     """Add `sigla_uf` and further attributes of the municipality; rows of unknown ones drop.
 
-    Rows are `balanced`, and need no salt, if a municipality has at most one per month and carrier.
+    The grain of facts bounds a municipality's rows. Of extract `lines` it can hold any share, so
+    there the hot municipalities are counted and salted.
     """
     municipalities = read("dim_municipios").select("cod_ibge", "sigla_uf", *attributes)
-    if balanced:
-        return rows.join(municipalities, "cod_ibge")
-    return lookup(rows, municipalities, ["cod_ibge"])
+    if lines:
+        return skew_join(rows, municipalities, ["cod_ibge"])
+    return rows.join(municipalities, "cod_ibge")
 
 
 def with_region(rows: DataFrame, read: TableReader) -> DataFrame:

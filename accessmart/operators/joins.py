@@ -73,14 +73,17 @@ def skew_join(
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like `skew_join`, for rows that may be a stream and a table that is far smaller.
+    """Join rows, or a stream of them, to a far smaller table with one row per key, in one pass.
 
-    A stream's keys cannot be counted beforehand. If the table is too large to broadcast, each key
-    is therefore split by the square root of the shuffle width, which weighs the largest task
-    against the copies of the table.
+    The table is broadcast if its size allows. Beyond that the join is a plain one: filters pass
+    through it, and adaptive execution splits a hot key's partition and copies only that part of the
+    table. Streams have no adaptive execution, so there every key is split by the square root of the
+    shuffle width, which weighs the largest task against the copies.
     """
-    if fits_broadcast(dimension) or not rows.isStreaming:
-        return skew_join(rows, dimension, on, how)
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), list(on), how)
+    if not rows.isStreaming:
+        return rows.join(dimension, list(on), how)
     salts = isqrt(shuffle_width(dimension)) + 1
     scatter = F.hash(*(name for name in ROW_IDS if name in rows.columns))
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

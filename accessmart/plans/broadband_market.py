@@ -12,7 +12,7 @@ from accessmart.operators.dimensions import with_carrier_name, with_state
 from accessmart.operators.frames import latest_period, partition_total, sums_or_zero, union_all
 from accessmart.operators.ranking import first_per_key
 from accessmart.plans.conformed import conform_broadband
-from accessmart.rules import MEDIA, MONTH, count_columns
+from accessmart.rules import DEFAULT_WINDOW, MEDIA, MONTH, YearWindow, count_columns
 from accessmart.sources.tables import Source, open_tables, read_table
 from accessmart.warehouse.schema import BROADBAND_FACTS
 from accessmart.warehouse.views import TECHNOLOGY_MIX
@@ -23,10 +23,12 @@ def broadband_technology_mix(spark: SparkSession, source: Source) -> DataFrame:
     return TECHNOLOGY_MIX.over(open_tables(spark, source))
 
 
-def technology_mix_from_extract(spark: SparkSession, source: Source) -> DataFrame:
+def technology_mix_from_extract(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Compute the technology mix straight from extract lines, counting resent figures once."""
     read = open_tables(spark, source)
-    summed = sum_broadband(conform_broadband(spark, read), ["membro"])
+    summed = sum_broadband(conform_broadband(spark, read, window), ["membro"])
     valid, _ = split_rejects(with_reasons(summed, BROADBAND_FACTS.rules, read))
     facts = first_per_key(valid, BROADBAND_GRAIN, ["posicao"])
     return TECHNOLOGY_MIX.over(read, with_stored_period(facts))
@@ -95,7 +97,7 @@ def fixed_mobile_convergence(spark: SparkSession, source: Source) -> DataFrame:
     def accesses(service: str, where: Column) -> Column:
         return sum_or_zero(F.when(where, F.col(service)))
 
-    return with_state(offers, read, balanced=True).groupBy(MONTH, "sigla_uf", "id_operadora").agg(
+    return with_state(offers, read).groupBy(MONTH, "sigla_uf", "id_operadora").agg(
         F.count_if(mobile & fixed).alias("both_services"),
         F.count_if(~fixed).alias("mobile_only"),
         F.count_if(~mobile).alias("fixed_only"),

@@ -57,11 +57,13 @@ FROM (
 
 CONFORM_MOBILE_LONG = mobile_rows("movel_linhas")
 
-CONFORM_MOBILE_WIDE = mobile_rows("""(
+WIDE_CELLS = """(
     SELECT *, heading[2:5] AS ano, heading[7:8] AS mes
     FROM movel_colunas
     UNPIVOT INCLUDE NULLS (acessos FOR heading IN (COLUMNS('^m[0-9]{4}_[0-9]{2}$')))
-)""")
+)"""
+
+CONFORM_MOBILE_WIDE = mobile_rows(WIDE_CELLS)
 
 _MEDIA = _split(
     "label",

@@ -9,7 +9,7 @@ from accessmart.functions.numbers import number
 from accessmart.operators.conform import conform_broadband
 from accessmart.operators.frames import union_all
 from accessmart.operators.ranking import hash_first, top_per_group
-from accessmart.rules import BILLING, GENERATIONS, MEDIA, MONTH
+from accessmart.rules import BILLING, DEFAULT_WINDOW, GENERATIONS, MEDIA, MONTH, YearWindow
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
 
 _DOTTED_THOUSANDS = r"\A *+[0-9]{1,3}(?:\.[0-9]{3})++ *+\z"
@@ -56,9 +56,12 @@ def label_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(families)
 
 
-def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
+def late_arrival_profile(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Show how many months late broadband figures arrive, and whether they are new or resent."""
-    rows = conform_broadband(lines_to_type(open_tables(spark, source), "banda_larga_linhas"))
+    lines = lines_to_type(open_tables(spark, source), "banda_larga_linhas")
+    rows = conform_broadband(lines, window)
     key = ("cod_ibge", MONTH, "nome_operadora", "tecnologia", "velocidade_contratada")
     lag = month_index(utc_day("recebido_em")) - month_index(MONTH)
     arrivals = rows.dropna(subset=[MONTH]).groupBy(*key, lag.alias("lag_months")).count()

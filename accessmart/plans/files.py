@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accessmart.functions.numbers import or_zero
 from accessmart.operators.conform import unpivot_months
 from accessmart.operators.joins import skew_join
-from accessmart.rules import BROADBAND, MOBILE, Feed
+from accessmart.rules import BROADBAND, DEFAULT_WINDOW, MOBILE, Feed, YearWindow
 from accessmart.sources.archives import (
     MEMBER_KEY,
     chosen_members,
@@ -25,7 +25,7 @@ from accessmart.sources.csv_files import (
     file_report,
     records_of,
     require_code,
-    sound_blocks,
+    scan_files,
     spread_files,
 )
 from accessmart.sources.tables import Source, read_table
@@ -34,22 +34,37 @@ from accessmart.storage.scratch import output_folder, save, stage
 log = logging.getLogger(__name__)
 
 
-def archive_member_manifest(spark: SparkSession, source: Source) -> DataFrame:
+def _archives(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "arquivos_zip").drop("recebido_em")
+
+
+def _stage_blocks(blocks: DataFrame) -> DataFrame:
+    return stage(blocks, "blocks")
+
+
+def archive_member_manifest(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """List every archive member, and decide from its name whether a load reads it."""
-    members = manifest(read_table(spark, source, "arquivos_zip").drop("recebido_em"))
+    members = manifest(_archives(spark, source), window)
     return members.select(*MEMBER_KEY, "servico", "membro", "size_bytes", "verdict")
 
 
-def zip_csv_scan(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def zip_csv_scan(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    window: YearWindow = DEFAULT_WINDOW,
+) -> DataFrame:
     """Unpack the chosen members of all archives into a staging table, and account for each.
 
     `target/records` gets the records of sound members, and `target/members` the header and status
     of every member, with a row for each unreadable archive.
     """
     staging = output_folder(spark, target, "staging")
-    members = chosen_members(read_table(spark, source, "arquivos_zip").drop("recebido_em"))
-    report = save(file_report(members), staging / "members")
-    records = records_of(sound_blocks(members, report, MEMBER_KEY)).select(
+    scan = scan_files(chosen_members(_archives(spark, source), window), MEMBER_KEY, _stage_blocks)
+    report = save(scan.report, staging / "members")
+    records = records_of(scan.blocks).select(
         *MEMBER_KEY, "record_number", F.transform("cells", cell_value).alias("cells")
     )
     staged = save(records, staging / "records").groupBy(*MEMBER_KEY).agg(
@@ -66,12 +81,14 @@ def zip_csv_scan(spark: SparkSession, source: Source, target: str | None = None)
     )
 
 
-def corrupt_member_skip(spark: SparkSession, source: Source) -> DataFrame:
+def corrupt_member_skip(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """List the archives and chosen members that a load passes over, to have them sent again.
 
     A row without `member_position` stands for a whole archive.
     """
-    members = chosen_members(read_table(spark, source, "arquivos_zip").drop("recebido_em"))
+    members = chosen_members(_archives(spark, source), window)
     skipped = require_code(file_report(members)).where(F.col("status") != "ok")
     return skipped.select(*MEMBER_KEY, "servico", "origem", "membro", "status")
 
@@ -80,10 +97,12 @@ def _extracts(spark: SparkSession, source: Source) -> DataFrame:
     return spread_files(read_table(spark, source, "arquivos_csv").drop("recebido_em"))
 
 
-def _extract_blocks(files: DataFrame, report: DataFrame, report_to: str | None) -> DataFrame:
+def _extract_blocks(files: DataFrame, report_to: str | None, need_code: bool = False) -> DataFrame:
     folder = output_folder(files.sparkSession, report_to, "file-report")
     log.info("the status of every file is in %s", folder.path)
-    return sound_blocks(files, save(report, folder), ["id_csv"])
+    scan = scan_files(files, ["id_csv"], _stage_blocks, need_code)
+    save(scan.report, folder)
+    return scan.blocks
 
 
 def csv_scan(spark: SparkSession, source: Source, report_to: str | None = None) -> DataFrame:
@@ -91,29 +110,36 @@ def csv_scan(spark: SparkSession, source: Source, report_to: str | None = None)
 
     A corrupt file gives no cell. The status of every file is written to `report_to`.
     """
-    files = _extracts(spark, source)
-    cells = cells_of(_extract_blocks(files, file_report(files), report_to))
+    cells = cells_of(_extract_blocks(_extracts(spark, source), report_to))
     return cells.select("id_csv", "record_number", "column_number", "column_name", "cell")
 
 
-def _read_feed(spark: SparkSession, source: Source, feed: Feed, report_to: str | None) -> DataFrame:
+def _read_feed(
+    spark: SparkSession, source: Source, feed: Feed, report_to: str | None, window: YearWindow
+) -> DataFrame:
     files = _extracts(spark, source).where(F.col("servico") == feed.name)
-    blocks = _extract_blocks(files, require_code(file_report(files)), report_to)
-    return unpivot_months(feed_lines(blocks, feed)).select("id_csv", "record_number", *feed.headers)
+    lines = feed_lines(_extract_blocks(files, report_to, need_code=True), feed, window)
+    return unpivot_months(lines).select("id_csv", "record_number", *feed.headers)
 
 
 def read_mobile_files(
-    spark: SparkSession, source: Source, report_to: str | None = None
+    spark: SparkSession,
+    source: Source,
+    report_to: str | None = None,
+    window: YearWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Bring wide and long mobile files into one long table of text."""
-    return _read_feed(spark, source, MOBILE, report_to)
+    return _read_feed(spark, source, MOBILE, report_to, window)
 
 
 def read_broadband_files(
-    spark: SparkSession, source: Source, report_to: str | None = None
+    spark: SparkSession,
+    source: Source,
+    report_to: str | None = None,
+    window: YearWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Bring broadband files with differing headers into one table of text."""
-    return _read_feed(spark, source, BROADBAND, report_to)
+    return _read_feed(spark, source, BROADBAND, report_to, window)
 
 
 def skipped_file_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -136,7 +162,7 @@ def header_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     files = _extracts(spark, source)
     pooled = F.transform("header", lambda name: F.regexp_replace(name, MONTH_HEADER, "yyyy-mm"))
-    cells = cells_of(_extract_blocks(files, file_report(files), None).withColumn("header", pooled))
+    cells = cells_of(_extract_blocks(files, None).withColumn("header", pooled))
     return cells.groupBy("servico", "column_name").agg(
         F.count_distinct("id_csv").alias("files"),
         F.min("id_csv").alias("first_id_csv"),

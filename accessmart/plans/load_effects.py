@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accessmart.functions.numbers import fits_int
-from accessmart.operators.conform import conform_mobile, type_mobile
+from accessmart.functions.numbers import fits_int, number
+from accessmart.operators.conform import conform_broadband, conform_mobile, type_mobile
 from accessmart.operators.constraints import with_reasons
 from accessmart.operators.dimensions import with_carrier_id
+from accessmart.operators.frames import aliased, union_all
 from accessmart.operators.ranking import first_per_key, number_rows
 from accessmart.plans.conformed import broadband_grain_sum, conform_mobile_long, conform_mobile_wide
-from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH
+from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH, YearWindow
 from accessmart.sources.tables import Source, lines_to_type, open_tables
 from accessmart.storage.scratch import output_folder, save, stage
 from accessmart.warehouse.audit import load_status
 from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS
 
+NEXT_WINDOW = YearWindow(DEFAULT_WINDOW.first + 1, DEFAULT_WINDOW.last + 1)
+
 _RAW_CELLS = ("ano", "mes", "cod_ibge", "empresa", "acessos")
 _OUTCOMES = ("outside_years", "missing_key", "rejected", "already_stored")
 
@@ -27,14 +30,19 @@ def _set_aside(checked: DataFrame, target: str | None) -> DataFrame:
     return stored.where(F.col("verdict") == "quarantine")
 
 
-def mobile_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def mobile_quarantine(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    window: YearWindow = DEFAULT_WINDOW,
+) -> DataFrame:
     """Set aside the mobile lines that break a rule, with their raw cells and every reason.
 
     They go to `target/verdict=quarantine`, and the valid rows to `target/verdict=valid`.
     """
     read = open_tables(spark, source)
     lines = lines_to_type(read, "movel_linhas").withColumn("raw", F.struct(*_RAW_CELLS))
-    checked = with_reasons(conform_mobile(lines), MOBILE_FACTS.rules, read).select(
+    checked = with_reasons(conform_mobile(lines, window), MOBILE_FACTS.rules, read).select(
         *("posicao", "membro", "ano", "mes", MONTH, "cod_ibge", "nome_operadora", *MOBILE_COUNTS),
         F.when(F.col("reasons") != "", F.col("raw")).alias("raw"),
         "reasons",
@@ -43,24 +51,29 @@ def mobile_quarantine(spark: SparkSession, source: Source, target: str | None =
 
 
 def broadband_quarantine(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    window: YearWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Set aside the broadband sums that break a rule, with every reason.
 
     They go to `target/verdict=quarantine`, and the valid sums to `target/verdict=valid`.
     """
     read = open_tables(spark, source)
-    checked = with_reasons(broadband_grain_sum(spark, read), BROADBAND_FACTS.rules, read)
+    checked = with_reasons(broadband_grain_sum(spark, read, window), BROADBAND_FACTS.rules, read)
     return _set_aside(checked, target).select(
         "first_posicao", "membro", "ano", "mes", "cod_ibge", "nome_operadora", "tecnologia",
         "velocidade_contratada", "acessos_total", "lines", "reasons",
     )
 
 
-def batch_rollback_losses(spark: SparkSession, source: Source, batch_size: int = 500) -> DataFrame:
+def batch_rollback_losses(
+    spark: SparkSession, source: Source, batch_size: int = 500, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Show the valid mobile rows that all-or-nothing batches would lose to a bad neighbour."""
     read = open_tables(spark, source)
-    checked = with_reasons(conform_mobile_long(spark, read), MOBILE_FACTS.rules, read)
+    checked = with_reasons(conform_mobile_long(spark, read, window), MOBILE_FACTS.rules, read)
     rows = stage(checked.select("membro", "posicao", (F.col("reasons") != "").alias("bad")), "rows")
     batch_number = F.expr(f"row_index DIV {batch_size:d} + 1").alias("batch_number")
     committed = F.col("bad_rows") == 0
@@ -77,14 +90,16 @@ def batch_rollback_losses(spark: SparkSession, source: Source, batch_size: int =
     )
 
 
-def load_funnel(spark: SparkSession, source: Source) -> DataFrame:
+def load_funnel(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Preview a mobile load: account for every line as dropped, rejected, skipped or inserted."""
     read = open_tables(spark, source)
-    typed = type_mobile(lines_to_type(read, "movel_linhas"))
+    typed = type_mobile(lines_to_type(read, "movel_linhas"), window)
     rows = with_carrier_id(typed, read, "left")
     key = ["ano", "mes", "id_operadora", "cod_ibge"]
     obstacle = (
-        F.when(~F.col("ano").between(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last), "outside_years")
+        F.when(~F.col("ano").between(window.first, window.last), "outside_years")
         .when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), "missing_key")
         .when(F.col("reasons") != "", "rejected")
     )
@@ -116,9 +131,11 @@ def load_funnel(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def first_wins_loss(spark: SparkSession, source: Source) -> DataFrame:
+def first_wins_loss(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Measure the mobile accesses that are lost because only the first row of a key is kept."""
-    rows = conform_mobile_wide(spark, source).where(fits_int(F.col("acessos_total")))
+    rows = conform_mobile_wide(spark, source, window).where(fits_int(F.col("acessos_total")))
     keys = rows.groupBy(MONTH, "nome_operadora", "cod_ibge").agg(
         F.count("*").alias("rows"),
         F.sum("acessos_total").alias("offered"),
@@ -133,14 +150,16 @@ def first_wins_loss(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def ignored_revisions(spark: SparkSession, source: Source) -> DataFrame:
+def ignored_revisions(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """List stored mobile facts for which the latest member offers another total.
 
     An ordinary load passes over these silently; `restate_revised_facts` applies revisions.
     """
     read = open_tables(spark, source)
     key = list(MOBILE_FACTS.key)
-    rows = conform_mobile_long(spark, read).where(fits_int(F.col("acessos_total")))
+    rows = conform_mobile_long(spark, read, window).where(fits_int(F.col("acessos_total")))
     per_member = with_carrier_id(rows, read).groupBy(*key, "membro").agg(
         F.min("posicao").alias("posicao"),
         F.max("posicao").alias("last"),
@@ -154,3 +173,54 @@ def ignored_revisions(spark: SparkSession, source: Source) -> DataFrame:
         .select(*key, "membro", "posicao", "stored_total", "offered_total")
         .withColumn("difference", F.col("offered_total") - F.col("stored_total"))
     )
+
+
+def year_window_impact(
+    spark: SparkSession,
+    source: Source,
+    window: YearWindow = DEFAULT_WINDOW,
+    proposed: YearWindow = NEXT_WINDOW,
+) -> DataFrame:
+    """Show which figures would enter, leave or move to another year under a proposed window.
+
+    A long mobile line without a readable year takes a window's first, so it is `redated`. Each
+    layout is typed once, for the years of both windows, and summed before the two are compared.
+    """
+    read = open_tables(spark, source)
+    both = YearWindow(min(window.first, proposed.first), max(window.last, proposed.last))
+
+    def with_stated_year(table: str) -> DataFrame:
+        return lines_to_type(read, table).withColumn("stated", number(F.col("ano")))
+
+    # Only broadband is held against the window before its year is truncated.
+    layouts = {
+        "movel_linhas": conform_mobile(with_stated_year("movel_linhas"), both).withColumn(
+            "stated", F.floor("stated")
+        ),
+        "movel_colunas": conform_mobile_wide(spark, read, both).withColumn("stated", F.col("ano")),
+        "banda_larga_linhas": conform_broadband(with_stated_year("banda_larga_linhas"), both),
+    }
+    totals = union_all(
+        rows.groupBy(F.lit(table).alias("source_table"), "stated", "nome_operadora").agg(
+            F.count("*").alias("figures"), F.sum("acessos_total").alias("acessos")
+        )
+        for table, rows in layouts.items()
+    )
+
+    def year_under(years: YearWindow) -> Column:
+        year = F.coalesce("stated", F.lit(years.first))
+        return F.when(year.between(years.first, years.last), year.cast("int"))
+
+    before, after = year_under(window), year_under(proposed)
+    effect = (
+        F.when(before.isNull(), "enters")
+        .when(after.isNull(), "leaves")
+        .when(before != after, "redated")
+        .otherwise("stays")
+    )
+    outcome = aliased({"effect": effect, "ano": F.coalesce(after, before)})
+    return (
+        totals.groupBy("source_table", *outcome, "nome_operadora")
+        .agg(F.sum("figures").alias("figures"), F.sum("acessos").alias("acessos"))
+        .dropna(subset=["ano"])
+    )

@@ -4,6 +4,7 @@ from accessmart.plans.conformed_sql import (
     BROADBAND_GRAIN_SUM,
     CONFORM_MOBILE_LONG,
     CONFORM_MOBILE_WIDE,
+    WIDE_CELLS,
     typed_lines,
 )
 from accessmart.plans.fragments_sql import (
@@ -13,6 +14,7 @@ from accessmart.plans.fragments_sql import (
     MOBILE_KEY,
     each,
     first_of,
+    number,
     truncated,
 )
 
@@ -107,3 +109,32 @@ SELECT {MOBILE_KEY}, membro, posicao, acessos_total::BIGINT AS stored_total, off
 FROM (FROM of_latest_member {first_of(MOBILE_KEY)}) JOIN fato_movel USING ({MOBILE_KEY})
 WHERE acessos_total IS DISTINCT FROM offered_total
 """
+
+
+def _kept_figures(first: int, last: int) -> str:
+    layouts = [
+        ("movel_linhas", "movel_linhas", "''", truncated("ano", first)),
+        ("movel_colunas", WIDE_CELLS, "heading", truncated("ano", first)),
+        ("banda_larga_linhas", "banda_larga_linhas", "''", number("ano")),
+    ]
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS source_table, posicao, {cell} AS cell, trunc(ano)::INT AS year,
+            nome_operadora, acessos_total
+        FROM ({typed_lines(lines, year)})
+        WHERE ano BETWEEN {first} AND {last} AND mes IS NOT NULL AND cod_ibge IS NOT NULL
+        """
+        for table, lines, cell, year in layouts
+    )
+
+
+YEAR_WINDOW_IMPACT = f"""
+SELECT source_table,
+    CASE WHEN now.year IS NULL THEN 'enters' WHEN proposed.year IS NULL THEN 'leaves'
+        WHEN now.year = proposed.year THEN 'stays' ELSE 'redated' END AS effect,
+    coalesce(proposed.year, now.year) AS ano, nome_operadora,
+    count(*) AS figures, sum(acessos_total)::BIGINT AS acessos
+FROM ({_kept_figures(2020, 2025)}) AS now FULL JOIN ({_kept_figures(2021, 2026)}) AS proposed
+    USING (source_table, posicao, cell, nome_operadora, acessos_total)
+GROUP BY ALL
+"""

@@ -21,7 +21,7 @@ from accessmart.operators.frames import (
 )
 from accessmart.operators.ranking import top_per_group
 from accessmart.plans.conformed import conform_mobile_wide
-from accessmart.rules import BILLING, GENERATIONS, MONTH, count_columns
+from accessmart.rules import BILLING, DEFAULT_WINDOW, GENERATIONS, MONTH, YearWindow, count_columns
 from accessmart.sources.tables import Source, open_tables, read_table
 from accessmart.warehouse.views import MARKET_SHARE, penetration_view
 
@@ -34,7 +34,7 @@ def _accesses() -> Column:
 
 
 def _located_facts(read: TableReader, *attributes: str) -> DataFrame:
-    return with_state(read("fato_movel"), read, *attributes, balanced=True)
+    return with_state(read("fato_movel"), read, *attributes)
 
 
 def mobile_market_share(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,10 +52,12 @@ def penetration_4g5g(
     return penetration_view(missing_as_zero).over(open_tables(spark, source))
 
 
-def market_share_from_extract(spark: SparkSession, source: Source) -> DataFrame:
+def market_share_from_extract(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Compute true market shares straight from a wide extract, summing all its lines."""
     read = open_tables(spark, source)
-    rows = conform_mobile_wide(spark, read).where(fits_int(F.col("acessos_total")))
+    rows = conform_mobile_wide(spark, read, window).where(fits_int(F.col("acessos_total")))
     return MARKET_SHARE.over(read, with_stored_period(with_carrier_id(rows, read)))
 
 
@@ -178,7 +180,7 @@ def five_g_rollout(spark: SparkSession, source: Source) -> DataFrame:
     states = read("dim_municipios").groupBy("sigla_uf").agg(F.count("*").alias("municipalities"))
     so_far = Window.partitionBy("id_operadora", "sigla_uf").orderBy(MONTH)
     return (
-        with_state(launches, read, balanced=True)
+        with_state(launches, read)
         .groupBy("id_operadora", "sigla_uf", MONTH)
         .agg(F.count("*").alias("launched"))
         .withColumn("reached", F.sum("launched").over(so_far))
@@ -200,7 +202,7 @@ def lowest_penetration_ranking(spark: SparkSession, source: Source, places: int
     )
     shown = ("cod_ibge", "nome_municipio", "acessos_total", "acessos_4g5g", "pct_4g5g")
     lowest_first = ["pct_4g5g", F.desc("acessos_total"), "cod_ibge"]
-    named = with_state(shares, read, "nome_municipio", balanced=True)
+    named = with_state(shares, read, "nome_municipio")
     ranked = top_per_group(named, ["sigla_uf"], lowest_first, places)
     return ranked.select("sigla_uf", "place", *shown)
 

@@ -12,7 +12,7 @@ from accessmart.operators.dimensions import with_state
 from accessmart.operators.frames import TableReader, computed_once
 from accessmart.operators.joins import skew_join
 from accessmart.operators.ranking import top_per_group
-from accessmart.rules import CARRIER_RULES, DEFAULT_WINDOW, MONTH
+from accessmart.rules import CARRIER_RULES, DEFAULT_WINDOW, MONTH, YearWindow
 from accessmart.sources.tables import Source, lines_to_type, open_tables, read_table
 from accessmart.storage.scratch import stage
 
@@ -20,20 +20,22 @@ from accessmart.storage.scratch import stage
 SKETCH_BITS = 13
 
 
-def _company_lines(read: TableReader) -> DataFrame:
+def _company_lines(read: TableReader, window: YearWindow) -> DataFrame:
     """Broadband lines with a real month of the year window, a code and a `company`."""
-    lines = dated_lines(lines_to_type(read, "banda_larga_linhas"))
+    lines = dated_lines(lines_to_type(read, "banda_larga_linhas"), window)
     named = computed_once(lines, {"company": upper_name(F.col("empresa"))})
     return named.dropna(subset=[MONTH, "company"])
 
 
-def top_small_providers(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
+def top_small_providers(
+    spark: SparkSession, source: Source, places: int = 3, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Name the largest broadband companies that no carrier rule matches, per state and month."""
     read = open_tables(spark, source)
-    small = _company_lines(read).where(
+    small = _company_lines(read, window).where(
         fits_int(F.col("acessos_total")) & ~contains_any(F.col("company"), CARRIER_RULES)
     )
-    totals = with_state(small, read).groupBy(MONTH, "sigla_uf", "company").agg(
+    totals = with_state(small, read, lines=True).groupBy(MONTH, "sigla_uf", "company").agg(
         F.sum("acessos_total").alias("acessos"),
         F.count_distinct("cod_ibge").alias("municipalities"),
     )
@@ -41,10 +43,13 @@ def top_small_providers(spark: SparkSession, source: Source, places: int = 3) ->
     return ranked.select(MONTH, "sigla_uf", "place", "company", "acessos", "municipalities")
 
 
-def provider_entries_exits(spark: SparkSession, source: Source) -> DataFrame:
+def provider_entries_exits(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Count the broadband companies that enter and leave each municipality from year to year."""
-    years = DEFAULT_WINDOW.years
-    selling = _company_lines(open_tables(spark, source)).where(F.col("acessos_total") >= 1)
+    if len(years := window.years) < 2:
+        raise ValueError("entries and exits need a window of at least two years")
+    selling = _company_lines(open_tables(spark, source), window).where(F.col("acessos_total") >= 1)
     presence = selling.groupBy("cod_ibge", "company").agg(
         *(F.bool_or(F.col("ano") == year).alias(f"in_{year}") for year in years)
     )
@@ -69,7 +74,9 @@ def provider_entries_exits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_distinct_providers(spark: SparkSession, source: Source) -> DataFrame:
+def approx_distinct_providers(
+    spark: SparkSession, source: Source, window: YearWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Estimate the number of broadband companies per state and year, with totals over both.
 
     Each line enters one sketch, and the totals are unions of those sketches.
@@ -80,7 +87,7 @@ def approx_distinct_providers(spark: SparkSession, source: Source) -> DataFrame:
     typed = computed_once(lines, {"ano": number(year), "cod_ibge": whole(F.col("cod_ibge"))})
     sketch = F.hll_sketch_agg(upper_name(F.col("empresa")), SKETCH_BITS)
     return (
-        with_state(typed.where(year.between(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)), read)
+        with_state(typed.where(year.between(window.first, window.last)), read, lines=True)
         .groupBy("sigla_uf", year.cast("int").alias("ano"))
         .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         .cube("sigla_uf", "ano")

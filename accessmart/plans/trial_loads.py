@@ -4,13 +4,22 @@ They show what a delivery would do before it touches the real warehouse. The wor
 of `accessmart.loads`, which takes any warehouse.
 """
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessmart.concurrency import run_together
 from accessmart.functions.numbers import sum_or_zero
 from accessmart.loads.facts import DEFAULT_OPTIONS, FACTS_OF, LoadOptions, load_archives, load_lines
 from accessmart.loads.municipalities import REGISTER, load_register, restate_municipalities
-from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
+from accessmart.loads.repairs import (
+    drop_repeated_keys,
+    release_quarantine,
+    restate_mobile,
+    withdraw_since,
+)
 from accessmart.loads.run import run_loads
 from accessmart.operators.frames import TableReader, union_all
 from accessmart.rules import (
@@ -27,7 +36,15 @@ from accessmart.sources.tables import Source, lines_to_type, open_tables
 from accessmart.warehouse.audit import source_id_of
 from accessmart.warehouse.catalog import Warehouse, scratch_location
 from accessmart.warehouse.loader import InsertPolicy
-from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS, MUNICIPALITIES, TABLES, Table
+from accessmart.warehouse.schema import (
+    BROADBAND_FACTS,
+    FACTS,
+    MOBILE_FACTS,
+    MUNICIPALITIES,
+    TABLES,
+    Table,
+    withdrawn_from,
+)
 from accessmart.warehouse.trial import TrialWarehouse
 from accessmart.warehouse.views import MARKET_SHARE, VIEWS
 
@@ -226,3 +243,24 @@ def dedupe_broadband_facts(spark: SparkSession, source: Source) -> DataFrame:
     warehouse, _ = _trial(spark, source)
     drop_repeated_keys(warehouse, BROADBAND_FACTS)
     return warehouse.read(BROADBAND_FACTS).select("id", *BROADBAND_FACT)
+
+
+def undo_loads(spark: SparkSession, source: Source, cutoff: str = "2025-07-01T00:00Z") -> DataFrame:
+    """Take back all fact loads since an ISO time, and total what stays and what was set aside."""
+    warehouse, _ = _trial(spark, source)
+    since = datetime.fromisoformat(cutoff)
+    run_together(spark, [partial(withdraw_since, warehouse, table, since) for table in FACTS])
+    rows = union_all(
+        warehouse.read(place).withColumns(
+            {"tabela_destino": F.lit(table.name), "stays": F.lit(place == table)}
+        )
+        for table in FACTS
+        for place in (table, withdrawn_from(table))
+    )
+    stays, total = F.col("stays"), F.col("acessos_total")
+    return rows.groupBy("tabela_destino", MONTH, "id_operadora").agg(
+        F.count_if(stays).alias("kept"),
+        F.count_if(~stays).alias("withdrawn"),
+        sum_or_zero(F.when(stays, total)).alias("kept_acessos"),
+        sum_or_zero(F.when(~stays, total)).alias("withdrawn_acessos"),
+    )

@@ -122,3 +122,20 @@ SELECT id, {_FACT}, tecnologia, velocidade_contratada, {each("#", BROADBAND_COUN
 FROM fato_banda_larga
 {first_of(BROADBAND_KEY, "id")}
 """
+
+UNDO_LOADS = """
+WITH facts AS (
+    SELECT *, inserido_em < TIMESTAMPTZ '2025-07-01 00:00:00+00' AS stays
+    FROM (
+        SELECT 'fato_movel' AS tabela_destino, * FROM fato_movel
+        UNION ALL BY NAME
+        SELECT 'fato_banda_larga' AS tabela_destino, * FROM fato_banda_larga
+    )
+)
+SELECT tabela_destino, data_referencia, id_operadora,
+    count(*) FILTER (stays) AS kept, count(*) FILTER (NOT stays) AS withdrawn,
+    coalesce(sum(acessos_total) FILTER (stays), 0)::BIGINT AS kept_acessos,
+    coalesce(sum(acessos_total) FILTER (NOT stays), 0)::BIGINT AS withdrawn_acessos
+FROM facts
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.functions.labels import contains_any
-from accessmart.operators.sizing import SMALLEST_TASK_BYTES, task_count
+from accessmart.operators.sizing import SMALLEST_TASK_BYTES, shuffle_width, task_count
 from accessmart.rules import DEFAULT_WINDOW, EARLIEST_EXTRACT_YEAR, FEEDS, YearWindow
 from accessmart.sources.unpack import list_members, split_members
 
@@ -56,4 +56,7 @@ def chosen_members(archives: DataFrame, window: YearWindow | None = DEFAULT_WIND
     """
     members = split_members(archives)
     chosen = members.where(is_unreadable_archive() | (member_verdict(window) == "read"))
-    return chosen.repartition(task_count(archives, SMALLEST_TASK_BYTES), *MEMBER_KEY)
+    # The size of a list of paths says nothing about that of the archives.
+    listed = "caminho" in archives.columns
+    tasks = shuffle_width(archives) if listed else task_count(archives, SMALLEST_TASK_BYTES)
+    return chosen.repartition(tasks, *MEMBER_KEY)

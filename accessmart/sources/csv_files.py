@@ -1,20 +1,21 @@
 """Semicolon-separated UTF-8 files that each have their own header, read as text.
 
 Spark's CSV reader binds the columns of many files by position, and keeps the good records of a
-broken file. Here a first pass inspects every file and a second reads only the sound ones, so a
-file counts whole or not at all, and columns are found by name.
+broken file. Here every file is cut into blocks once, and the blocks are stored with a verdict on
+the file. So a file counts whole or not at all, and columns are found by name.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accessmart.functions.text import normalize_header
 from accessmart.operators.joins import BROADCAST_KEYS, new_keys
 from accessmart.operators.sizing import MEBIBYTE, shuffle_width, use_all_cores
-from accessmart.rules import DEFAULT_WINDOW, FEEDS, MISSING_CELLS, Feed, YearWindow
+from accessmart.rules import BROADBAND, DEFAULT_WINDOW, MISSING_CELLS, MOBILE, Feed, YearWindow
 from accessmart.sources.unpack import QUOTED_TEXT, inspect_csv, read_blocks
 
 log = logging.getLogger(__name__)
@@ -34,32 +35,56 @@ def file_report(files: DataFrame) -> DataFrame:
     return _with_normal_header(inspect_csv(files))
 
 
+def _has_code() -> Column:
+    """Whether the header names a municipality code; by the broadband rule unless it is mobile."""
+    mobile, other = (F.lit(list(feed.headers["cod_ibge"])) for feed in (MOBILE, BROADBAND))
+    spellings = F.when(F.col("servico") == MOBILE.name, mobile).otherwise(other)
+    return F.arrays_overlap("header", spellings)
+
+
 def require_code(report: DataFrame) -> DataFrame:
     """Give status `no_code` to the sound files that lack their feed's municipality code."""
-    code_headers = F.coalesce(
-        *(F.when(F.col("servico") == f.name, F.lit(list(f.headers["cod_ibge"]))) for f in FEEDS)
-    )
-    no_code = (F.col("status") == "ok") & ~F.arrays_overlap("header", code_headers)
+    no_code = (F.col("status") == "ok") & ~_has_code()
     return report.withColumn("status", F.when(no_code, "no_code").otherwise(F.col("status")))
 
 
-def sound_blocks(files: DataFrame, report: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The records of the files that a stored `file_report` calls `ok`, in blocks with `header`.
+@dataclass(frozen=True)
+class FileScan:
+    """The `report` on all files, the `blocks` of those that are `ok`, and how many are not."""
+
+    report: DataFrame
+    blocks: DataFrame
+    skipped: int
+
+
+def scan_files(
+    files: DataFrame,
+    key: Sequence[str],
+    store: Callable[[DataFrame], DataFrame],
+    need_code: bool = False,
+) -> FileScan:
+    """Unpack each file once into `store`. With `need_code`, the report is that of `require_code`.
 
     One task has to stream a file from start to end. If any file is large, the blocks are dealt
     out afresh, so that all later work on it is shared.
     """
-    summary = report.groupBy("status").agg(F.count("*"), F.max("records")).collect()
-    skipped = {status: count for status, count, _ in summary if status != "ok"}
-    if skipped:
-        log.warning("skipping files, by status: %s", skipped)
-        unsound = report.where(F.col("status") != "ok").select(*key)
-        few = sum(skipped.values()) <= BROADCAST_KEYS
-        files = new_keys(files, F.broadcast(unsound) if few else unsound, key, nullable=key)
-    blocks = _with_normal_header(read_blocks(files))
-    if any(records > RECORDS_PER_TASK for _, _, records in summary):
-        return blocks.repartition(shuffle_width(files), *key, "first_record")
-    return blocks
+    rows, status, seen = _with_normal_header(read_blocks(files)), F.col("status"), Observation()
+    stored = store(
+        (require_code(rows) if need_code else rows).observe(
+            seen,
+            F.count_if(status != "ok").alias("skipped"),
+            F.count_if(F.col("records") > RECORDS_PER_TASK).alias("large"),
+        )
+    )
+    report = stored.where(status.isNotNull()).drop("first_record", "block")
+    blocks = stored.where(status.isNull()).drop("status", "records")
+    if skipped := seen.get["skipped"]:
+        log.warning("skipping %d files that yield no rows", skipped)
+        void = report.where(status != "ok").select(*key)
+        blocks = new_keys(blocks, F.broadcast(void) if skipped <= BROADCAST_KEYS else void, key)
+    if seen.get["large"]:
+        blocks = blocks.repartition(shuffle_width(files), *key, "first_record")
+    return FileScan(report, blocks, skipped)
 
 
 def _with_normal_header(rows: DataFrame) -> DataFrame:

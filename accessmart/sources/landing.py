@@ -1,72 +1,86 @@
 """A landing folder of downloaded files, presented as the tables that loads take.
 
-    <folder>/movel/*.zip, *.csv
-    <folder>/banda_larga/*.zip, *.csv
-    <folder>/municipios/*.json
+    <folder>/movel/**/*.zip, *.csv
+    <folder>/banda_larga/**/*.zip, *.csv
+    <folder>/municipios/**/*.json
 
-Archives and extracts are only listed here. Tasks open them by path, so they may be of any size.
+Files are only listed here. Tasks open them by path, so archives and extracts may be of any size.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessmart.operators.frames import TableReader
+from accessmart.operators.sizing import shuffle_width
+from accessmart.sources.unpack import read_whole
+from accessmart.storage.folders import Folder
+
+REGISTER_FOLDER = "municipios"
+
+_LISTING = pa.schema(
+    {
+        "id_arquivo": pa.int64(),
+        "servico": pa.string(),
+        "caminho": pa.string(),
+        "modificado_em": pa.timestamp("us", "UTC"),
+        "tamanho": pa.int64(),
+    }
+)
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_HASH_BITS = 31
 
+def list_landing(spark: SparkSession, folder: str, by_name: bool = False) -> DataFrame:
+    """Every file at any depth, empty ones included, which Spark's own listing passes over.
 
-def _files(spark: SparkSession, folder: str, extension: str, stream: bool = False) -> DataFrame:
-    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_LISTING)
-    return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
+    `servico` is the first folder below the root, or empty for a file in the root itself.
+    `id_arquivo` numbers the files by their time and then their path, or `by_name` alone.
+    """
+    root = Folder(spark, folder).qualified()
+    files = sorted(root.files(), key=lambda file: (0 if by_name else file.modified_ms, file.path))
+    rows = []
+    for number, file in enumerate(files, 1):
+        service, slash, _ = file.path.removeprefix(root.path).lstrip("/").partition("/")
+        values = (number, service if slash else "", file.path, 1000 * file.modified_ms, file.size)
+        rows.append(dict(zip(_LISTING.names, values)))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
 
 
-def _arrival_id() -> Column:
-    """An id that orders files by the second they landed and does not change as others arrive."""
-    second = F.shiftleft(F.unix_seconds("modificationTime"), _HASH_BITS)
-    return second + F.pmod(F.xxhash64("path"), F.lit(2**_HASH_BITS))
+def has_extension(extension: str) -> Column:
+    return F.lower("caminho").endswith(f".{extension}")
 
 
-def _service() -> Column:
-    return F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("servico")
+def _to_open(files: DataFrame, extension: str) -> DataFrame:
+    """The listed files of one kind, spread out: a short list can stand for a great deal of work."""
+    return files.where(has_extension(extension)).repartition(shuffle_width(files), "id_arquivo")
 
 
-def landed_archives(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """The folder's archives in the shape of `arquivos_zip`, as a table or a stream."""
-    return _files(spark, folder, "zip", stream).select(
-        _arrival_id().alias("id_arquivo"),
-        _service(),
-        F.col("path").alias("origem"),
-        F.col("path").alias("caminho"),
-    )
+def landed_archives(files: DataFrame) -> DataFrame:
+    """The listed archives in the shape of `arquivos_zip`."""
+    return _to_open(files, "zip").selectExpr("id_arquivo", "servico", "caminho origem", "caminho")
 
 
-def landed_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's unpacked extracts in the shape of `arquivos_csv`."""
-    return _files(spark, folder, "csv").select(
-        _arrival_id().alias("id_csv"),
-        _service(),
-        F.substring_index("path", "/", -1).alias("nome"),
-        F.col("path").alias("caminho"),
+def landed_extracts(files: DataFrame) -> DataFrame:
+    """The listed unpacked extracts in the shape of `arquivos_csv`."""
+    return _to_open(files, "csv").selectExpr(
+        "id_arquivo AS id_csv", "servico", "substring_index(caminho, '/', -1) AS nome", "caminho"
     )
 
 
-def landed_register(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's register pages in the shape of `municipios_json`."""
+def landed_register(files: DataFrame) -> DataFrame:
+    """The listed register pages in the shape of `municipios_json`."""
+    pages = _to_open(files, "json").selectExpr("id_arquivo", "caminho AS origem", "caminho")
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return _files(spark, folder, "json").select(
-        _arrival_id().alias("id_documento"),
-        F.col("path").alias("origem"),
+    return read_whole(pages).select(
+        F.col("id_arquivo").alias("id_documento"),
+        "origem",
         F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("documento"),
     )
 
 
-def open_landing(spark: SparkSession, folder: str) -> TableReader:
-    """A function that gives the folder's three kinds of files by table name."""
-    readers = {
-        "arquivos_zip": landed_archives,
-        "arquivos_csv": landed_extracts,
-        "municipios_json": landed_register,
-    }
-    return lambda name: readers[name](spark, folder)
+def landed_tables(files: DataFrame) -> TableReader:
+    """A function that gives the three kinds of listed files by table name."""
+    return {
+        "arquivos_zip": landed_archives(files),
+        "arquivos_csv": landed_extracts(files),
+        "municipios_json": landed_register(files.where(F.col("servico") == REGISTER_FOLDER)),
+    }.__getitem__

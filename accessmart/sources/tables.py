@@ -11,6 +11,9 @@ from accessmart.warehouse.schema import TABLES
 # A folder that holds `<table>.parquet` for each table, or a function such as `Warehouse.read`.
 Source = str | TableReader
 
+# By default, a stream ignores a new file that is stamped a week before the newest that it has seen.
+_ANY_AGE = f"{10_000 * 366}d"
+
 _LINE = "posicao bigint, membro string, recebido_em timestamp"
 _LINE_CELLS = ("ano", "mes", "grupo_economico", "empresa", "uf", "municipio", "cod_ibge")
 
@@ -58,7 +61,16 @@ def lines_to_type(read: TableReader, name: str) -> DataFrame:
     return use_all_cores(read(name), "posicao", bytes_per_core)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table as a stream of the files that it has and that are later added to it."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The table as a stream of the files that it has and that are later added, whatever their age.
+
+    With `batch_bytes`, a backlog is taken in batches of about that size, by file time, and a stop
+    costs one of them. That suits only jobs to which the order of rows does not matter.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the path may be a single file; a plain path would have to be a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")
+    return reader.parquet(f"{folder}/{name}[.]parquet")

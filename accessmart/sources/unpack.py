@@ -15,9 +15,11 @@ import re
 import struct
 import sys
 import zlib
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from itertools import chain, islice, pairwise
+from functools import cache
+from itertools import chain, compress, islice, pairwise
 from typing import IO
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
@@ -38,12 +40,14 @@ FILE_COLUMNS = {"conteudo": "binary", "caminho": "string", "zip_entry": "int"}
 # A quote opens a quoted part only at the start of a cell; elsewhere it is an ordinary character.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_CELL = re.compile(rf'(?<![^;\r\n])"{QUOTED_TEXT}"')
+_QUOTED_PART = re.compile(rf'"(?<![^;\r\n]"){QUOTED_TEXT}("?)')
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
 _WHOLE_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL.pattern}|(?<=[^;\r\n])")++(?=[\r\n])'
 _RECORD_OR_REST = re.compile(f"{_BLANK_LINES}({_WHOLE_RECORD}|.+)", re.DOTALL)
 
-# A record this long has an unclosed quote, which would otherwise draw the whole file into memory.
-_LONGEST_RECORD = 2**26
+# Before more than this much of one record is held, the file is judged to its end. An unclosed quote
+# would otherwise draw all the rest into memory.
+_UNJUDGED_CHARACTERS = 2**22
 _BLOCK_CHARACTERS = 2**18
 _ROWS_PER_BATCH = 64
 _READ_BYTES = 2**22
@@ -72,8 +76,17 @@ def inspect_csv(files: DataFrame) -> DataFrame:
 
 
 def read_blocks(files: DataFrame) -> DataFrame:
-    """The text of sound files' data records, in bounded blocks that start at `first_record`."""
-    return _flat_map(files, _blocks, "header string, first_record bigint, block array<string>")
+    """The text of all data records in bounded blocks from `first_record` on, in a single pass.
+
+    After its blocks each file has a row as in `inspect_csv`. Unless that says `ok`, they are void.
+    """
+    added = "status string, header string, records bigint, first_record bigint, block array<string>"
+    return _flat_map(files, _blocks, added)
+
+
+def read_whole(files: DataFrame) -> DataFrame:
+    """Each file's bytes as `content`."""
+    return _flat_map(files, _content, "content binary")
 
 
 def _flat_map(files: DataFrame, expand: Callable[..., Iterator[tuple]], added: str) -> DataFrame:
@@ -125,6 +138,11 @@ def _damage(uri: str | None) -> tuple[type[Exception], ...]:
     return _ZIP_ERRORS if uri else (*_ZIP_ERRORS, OSError)
 
 
+def _content(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
+    with _open(content, uri, entry) as stream:
+        yield (stream.read(),)
+
+
 def _directory(content: bytes | None, uri: str | None) -> list[ZipInfo] | None:
     try:
         with _open(content, uri) as stream, ZipFile(stream) as archive:
@@ -167,58 +185,110 @@ def _single_member_zip(packed: bytes, member: ZipInfo) -> bytes:
     return buffer.getvalue()
 
 
-def _record_runs(stream: IO[bytes]) -> Iterator[list[str]]:
-    """The text of a file's records, header first, in non-empty runs of bounded size."""
+def _chunks(stream: IO[bytes]) -> Iterator[str]:
+    """A file's text in bounded parts, without a byte order mark and with a last line end."""
     text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-    unfinished = text.read(1).removeprefix("\N{BYTE ORDER MARK}")
-    chunks = iter(lambda: text.read(max(_BLOCK_CHARACTERS, len(unfinished))), "")
-    for chunk in chain(chunks, ["\n"]):
+    yield text.read(1).removeprefix("\N{BYTE ORDER MARK}")
+    yield from iter(lambda: text.read(_BLOCK_CHARACTERS), "")
+    yield "\n"
+
+
+class _Judge:
+    """Counts a file's records and their cells, and keeps only a few characters between chunks."""
+
+    def __init__(self) -> None:
+        self._lines = self._header_separators = self._most_separators = self._separators = 0
+        self._blank = True
+        # The shortest text that leaves a parser where the last chunk did.
+        self._resume = ""
+
+    def follow(self, chunks: Iterable[str]) -> Iterator[str]:
+        """Pass the chunks on, judging each."""
+        for chunk in chunks:
+            self._take(chunk)
+            yield chunk
+
+    def verdict(self) -> tuple[str, int]:
+        """Whether the whole file is `ok` or `empty`, and its number of data records."""
+        if self._resume or self._most_separators > self._header_separators:
+            raise csv.Error("a quote is never closed, or a record is longer than the header")
+        return ("ok", self._lines - 1) if self._lines > 1 else ("empty", 0)
+
+    def _take(self, chunk: str) -> None:
+        # In turn: text outside quotes, and the closing quote, if any, of a quoted part.
+        parts = _QUOTED_PART.split(self._resume + chunk)
+        lines = "q".join(parts[::2]).replace("\r", "\n").split("\n")
+        if len(parts) > 1 and not parts[-1]:
+            self._resume = '"' + parts[-2]
+        else:
+            self._resume = " " if lines[-1][-1:] not in ";" else ""
+        separators = [line.count(";") for line in lines]
+        filled = [bool(line.strip(" \t")) for line in lines]
+        separators[0] += self._separators
+        filled[0] |= not self._blank
+        self._separators, self._blank = separators.pop(), not filled.pop()
+        if ended := list(compress(separators, filled)):
+            if not self._lines:
+                self._header_separators = ended[0]
+            self._lines += len(ended)
+            self._most_separators = max(self._most_separators, max(ended))
+
+
+def _record_runs(
+    chunks: Iterable[str], on_long_record: Callable[[], object] = lambda: None
+) -> Iterator[list[str]]:
+    """The text of a file's whole records, header first, in non-empty runs."""
+    unfinished, chunks = "", iter(chunks)
+    # A long record is searched anew only when it has doubled.
+    while added := list(islice(chunks, len(unfinished) // _BLOCK_CHARACTERS + 1)):
         # With one more character, the last match is always the part that has no line end yet.
-        *records, last = _RECORD_OR_REST.findall(f"{unfinished}{chunk}.")
+        *records, last = _RECORD_OR_REST.findall("".join([unfinished, *added, "."]))
         unfinished = last[:-1]
-        if len(unfinished) > _LONGEST_RECORD:
-            break
+        if len(unfinished) > _UNJUDGED_CHARACTERS:
+            on_long_record()
         if records:
             yield records
-    if unfinished:
-        raise csv.Error("a quote is never closed")
-
 
-def _header_and_runs(stream: IO[bytes]) -> tuple[str, Iterator[list[str]]]:
-    runs = _record_runs(stream)
-    header, *first_run = next(runs, [""])
-    return header, filter(None, chain([first_run], runs))
 
-
-def _separators(record: str) -> int:
-    return _QUOTED_CELL.sub("", record).count(";")
+def _verdict(content: bytes | None, uri: str | None, entry: int | None) -> tuple[str, int]:
+    judge = _Judge()
+    with _open(content, uri, entry) as stream:
+        deque(judge.follow(_chunks(stream)), maxlen=0)
+    return judge.verdict()
 
 
-def _inspection(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
-    records, too_long = 0, False
+def _or_fault(rows: Iterator[tuple], uri: str | None, *padding: None) -> Iterator[tuple]:
+    """The rows, ended by a status without header or records if the content turns out bad."""
     try:
-        with _open(content, uri, entry) as stream:
-            header, runs = _header_and_runs(stream)
-            most = _separators(header)
-            for run in runs:
-                records += len(run)
-                too_long |= any(_separators(text) > most for text in run if text.count(";") > most)
-        if too_long:
-            raise csv.Error("a record is longer than the header")
+        yield from rows
     except UnicodeDecodeError:
-        yield "bad_encoding", None, 0
+        yield "bad_encoding", None, 0, *padding
     except csv.Error:
-        yield "bad_structure", None, 0
+        yield "bad_structure", None, 0, *padding
     except _damage(uri):
-        yield "unreadable", None, 0
-    else:
-        yield "ok" if records else "empty", header, records
+        yield "unreadable", None, 0, *padding
+
+
+def _inspection(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
+    def rows() -> Iterator[tuple]:
+        status, records = _verdict(content, uri, entry)
+        with _open(content, uri, entry) as stream:
+            yield status, next(_record_runs(_chunks(stream)), [""])[0], records
+
+    return _or_fault(rows(), uri)
 
 
 def _blocks(content: bytes | None, uri: str | None, entry: int | None) -> Iterator[tuple]:
-    with _open(content, uri, entry) as stream:
-        header, runs = _header_and_runs(stream)
-        first_record = 1
-        for run in runs:
-            yield header, first_record, run
-            first_record += len(run)
+    def rows() -> Iterator[tuple]:
+        judge, first_record = _Judge(), 1
+        judge_ahead = cache(lambda: _verdict(content, uri, entry))
+        with _open(content, uri, entry) as stream:
+            runs = _record_runs(judge.follow(_chunks(stream)), judge_ahead)
+            header, *first_run = next(runs, [""])
+            for run in filter(None, chain([first_run], runs)):
+                yield None, header, None, first_record, run
+                first_record += len(run)
+        status, records = judge.verdict()
+        yield status, header, records, None, None
+
+    return _or_fault(rows(), uri, None, None)

@@ -1,11 +1,19 @@
 """The few file system calls that jobs need, made through Hadoop so that any URI works."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    modified_ms: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on any file system that the session can reach."""
@@ -37,6 +45,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def files(self) -> Iterator[File]:
+        """The files at any depth. As in Spark, hidden names and unfinished copies do not count."""
+        system, root = self.hadoop()
+        pending = [root]
+        while pending:
+            for entry in system.listStatus(pending.pop()):
+                place = entry.getPath()
+                path = place.toString()
+                if path.rpartition("/")[2].startswith((".", "_")) or path.endswith("._COPYING_"):
+                    continue
+                if entry.isDirectory():
+                    pending.append(place)
+                else:
+                    yield File(path, entry.getModificationTime(), entry.getLen())
+
     def make(self) -> None:
         system, path = self.hadoop()
         system.mkdirs(path)

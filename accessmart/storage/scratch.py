@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from accessmart.storage.folders import Folder
 
@@ -69,3 +69,9 @@ class Scratch:
         """Compute the frame once; the result can be read until the block ends."""
         self._tables += 1
         return save(frame, self._folder / str(self._tables), *partition_by)
+
+    def stage_noting(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like `stage`, with the values of some aggregates, which then need no job of their own."""
+        seen = Observation()
+        named = (value.alias(name) for name, value in aggregates.items())
+        return self.stage(frame.observe(seen, *named)), seen.get

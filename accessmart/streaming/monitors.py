@@ -1,7 +1,8 @@
 """Reports that are kept current as files are added to a table's folder, in any order.
 
 Each takes `state_dir`, the folder for its progress, state and stored result. A run with the same
-`state_dir` as an earlier one reads only the files that are new; without one it starts afresh.
+`state_dir` as an earlier one reads only the files that are new; without one it starts afresh. A run
+reads all that is waiting, in batches of about `batch_bytes`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,22 @@ from accessmart.operators.dimensions import with_carrier_name, with_state
 from accessmart.operators.frames import partition_total, union_all
 from accessmart.operators.joins import lookup
 from accessmart.operators.ranking import first_per_key, hash_first
-from accessmart.rules import MONTH
+from accessmart.rules import DEFAULT_WINDOW, MONTH, YearWindow
 from accessmart.sources.tables import open_tables, read_table, stream_table
 from accessmart.storage.scratch import output_folder
 from accessmart.streaming.runs import log_updates, maintain_report
 
+BATCH_BYTES = 2**36
+
 FIGURE = ("ano", "mes", "cod_ibge", "empresa", "tecnologia", "velocidade")
 
 
 def stream_market_share(
-    spark: SparkSession, folder: str, state_dir: str | None = None
+    spark: SparkSession, folder: str, state_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a market share table current; a late fact corrects all shares of its month and state."""
     read = open_tables(spark, folder)
-    facts = with_state(stream_table(spark, folder, "fato_movel"), read, balanced=True)
+    facts = with_state(stream_table(spark, folder, "fato_movel", batch_bytes), read)
     totals = with_carrier_name(facts, read).groupBy(MONTH, "sigla_uf", "nome_operadora").agg(
         F.sum("acessos_total").alias("acessos")
     )
@@ -40,10 +43,10 @@ def stream_market_share(
 
 
 def stream_delivery_quality(
-    spark: SparkSession, folder: str, state_dir: str | None = None
+    spark: SparkSession, folder: str, state_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Monitor the size and faults of each day's broadband delivery."""
-    lines = stream_table(spark, folder, "banda_larga_linhas")
+    lines = stream_table(spark, folder, "banda_larga_linhas", batch_bytes)
     typed = lines.withColumn("cod_ibge", whole(F.col("cod_ibge")))
     known = read_table(spark, folder, "dim_municipios").select("cod_ibge", F.lit(1).alias("known"))
     code = F.col("cod_ibge")
@@ -62,26 +65,33 @@ def stream_delivery_quality(
 
 
 def stream_revision_tracker(
-    spark: SparkSession, folder: str, state_dir: str | None = None
+    spark: SparkSession, folder: str, state_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Track which broadband figures later deliveries revise, with their first and latest value."""
-    figures = stream_table(spark, folder, "banda_larga_linhas").groupBy(*hash_first(FIGURE)).agg(
+    lines = stream_table(spark, folder, "banda_larga_linhas", batch_bytes)
+    figures = lines.groupBy(*hash_first(FIGURE)).agg(
         F.min_by("acessos", "posicao").alias("first_acessos"),
         F.max_by("acessos", "posicao").alias("latest_acessos"),
         F.max_by("membro", "posicao").alias("latest_membro"),
         F.count("*").alias("lines"),
     )
     state = output_folder(spark, state_dir, "revisions")
-    resent = log_updates(figures, state, lambda changed: changed.where(F.col("lines") > 1))
-    return (
-        first_per_key(resent, FIGURE, [F.desc("lines")])
-        .where(~F.equal_null("first_acessos", "latest_acessos"))
-        .select(*FIGURE, "first_acessos", "latest_acessos", "latest_membro", "lines")
+    resent = log_updates(
+        figures,
+        state,
+        lambda changed: changed.where(F.col("lines") > 1),
+        lambda entries: first_per_key(entries, FIGURE, [F.desc("lines")]),
     )
+    revised = resent.where(~F.equal_null("first_acessos", "latest_acessos"))
+    return revised.select(*FIGURE, "first_acessos", "latest_acessos", "latest_membro", "lines")
 
 
 def stream_feed_readiness(
-    spark: SparkSession, folder: str, state_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    state_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    window: YearWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Tell when both the mobile and the broadband feed have reported a municipality's month.
 
@@ -91,7 +101,7 @@ def stream_feed_readiness(
     key = (MONTH, "cod_ibge")
     feeds = {"mobile_on": "movel_linhas", "broadband_on": "banda_larga_linhas"}
     arrivals = union_all(
-        dated_lines(stream_table(spark, folder, table))
+        dated_lines(stream_table(spark, folder, table, batch_bytes), window)
         .where(F.col("mes").between(1, 12))
         .select(*key, utc_day("recebido_em").alias(day))
         for day, table in feeds.items()
@@ -101,7 +111,7 @@ def stream_feed_readiness(
         return rows.groupBy(*key).agg(*(F.min(day).alias(day) for day in feeds))
 
     state = output_folder(spark, state_dir, "readiness")
-    matched = log_updates(earliest(arrivals), state, lambda changed: changed.dropna())
-    return earliest(matched).withColumns(
+    matched = log_updates(earliest(arrivals), state, lambda changed: changed.dropna(), earliest)
+    return matched.withColumns(
         {"ready_on": F.greatest(*feeds), "wait_days": F.abs(F.datediff(*feeds))}
     )

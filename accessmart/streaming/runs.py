@@ -72,18 +72,42 @@ def maintain_report(
 
 
 def log_updates(
-    totals: DataFrame, state: Folder, select: Callable[[DataFrame], DataFrame]
+    totals: DataFrame,
+    state: Folder,
+    select: Callable[[DataFrame], DataFrame],
+    reduce: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Append `select` of the groups that each batch changed to `state/updates`; return that log.
+    """Keep `select(totals)` stored under `state/updates`, and return it.
 
-    For a streaming aggregate with many groups. The log holds a group's outdated and repeated
-    entries too, so readers reduce it to one row per group.
+    For a streaming aggregate with many groups: a batch appends only the groups that it changed, and
+    `reduce` turns a group's outdated and repeated entries into one. Once the appended entries
+    outweigh the reduced ones, all are reduced into a new version. So a reader never goes through
+    much more than twice the result, however long the stream has run.
     """
     updates = state / "updates"
-    updates.make()
+    schema = select(totals).schema
+
+    def parts() -> list[Folder]:
+        version = current_version(updates)
+        return [version / "reduced", version / "appended"] if version else []
+
+    def entries() -> DataFrame:
+        return state.spark.read.schema(schema).parquet(*(part.path for part in parts()))
+
+    def start_version(rows: DataFrame) -> None:
+        with new_version(updates) as version:
+            rows.write.parquet((version / "reduced").path)
+            (version / "appended").make()
 
     def append(batch: DataFrame) -> None:
-        select(batch).write.parquet(updates.path, "append")
+        changed = select(batch)
+        if not parts():
+            start_version(changed)
+            return
+        changed.write.parquet(parts()[1].path, "append")
+        reduced, appended = (sum(file.size for file in part.files()) for part in parts())
+        if appended > reduced:
+            start_version(reduce(entries()))
 
     run_until_idle(totals, state, append, "update")
-    return state.spark.read.schema(select(totals).schema).parquet(updates.path)
+    return reduce(entries())

@@ -1,7 +1,7 @@
 """The audit trail: one row in `etl_log` for every source that a load was given.
 
 A load describes its sources by a frame of `source_id`, `arquivo_origem` and `mensagem_erro`,
-the last being null for a source that could be read.
+the last being null for a source that could be read. Name and message may come in separate rows.
 """
 
 import logging
@@ -51,10 +51,13 @@ def load_status(rejected: Column) -> Column:
 def load_summary(sources: DataFrame, checked: DataFrame, written: DataFrame) -> DataFrame:
     """Count for each source the rows written, the valid rows skipped and the rows rejected."""
     marks = [
+        sources,
         checked.select("source_id", (F.col("reasons") == "").alias("valid")),
         written.select("source_id", F.lit(True).alias("written")),
     ]
     tallies = {
+        "arquivo_origem": F.max("arquivo_origem"),
+        "mensagem_erro": F.max("mensagem_erro"),
         "linhas_inseridas": F.count("written"),
         "linhas_ignoradas": F.count_if("valid") - F.count("written"),
         "linhas_erro": F.count_if(~F.col("valid")),
@@ -62,7 +65,7 @@ def load_summary(sources: DataFrame, checked: DataFrame, written: DataFrame) ->
     counts = union_all(marks).groupBy("source_id").agg(*aliased(tallies))
     unreadable = F.col("mensagem_erro").isNotNull()
     status = F.when(unreadable, "erro").otherwise(load_status(F.col("linhas_erro")))
-    return sources.join(counts, "source_id", "left").fillna(0).withColumn("status", status)
+    return counts.withColumn("status", status)
 
 
 def append_audit(warehouse: Warehouse, table: Table, summary: DataFrame) -> None:

@@ -5,7 +5,7 @@ lasting metastore. Only one process may write to it at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
-from accessmart.operators.frames import TableReader
+from accessmart.operators.frames import TableReader, in_months, union_all
 from accessmart.operators.joins import new_keys
 from accessmart.operators.sizing import MEBIBYTE, task_count
 from accessmart.rules import MONTH
@@ -28,9 +28,10 @@ from accessmart.warehouse.views import VIEWS, View
 
 DEFAULT_NAMESPACE = "accessmart"
 
-_FILE_BYTES = 128 * MEBIBYTE
+FILE_BYTES = 128 * MEBIBYTE
 # Even a small load opens a file for each month, which a single task would do one after another.
 _MIN_FACT_WRITERS = 8
+_FACT_ORDER = (MONTH, "cod_ibge", "id_operadora")
 
 
 def _quoted(folder: Folder) -> str:
@@ -41,11 +42,22 @@ def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
     """Arrange rows into files of even size; a fact file holds a run of municipalities."""
     if not table.monthly:
         return rows.hint("rebalance")
-    order = (MONTH, "cod_ibge", "id_operadora")
-    writers = max(task_count(rows, _FILE_BYTES), _MIN_FACT_WRITERS)
+    writers = max(task_count(rows, FILE_BYTES), _MIN_FACT_WRITERS)
+    return _in_ranges(rows, writers).sortWithinPartitions(*_FACT_ORDER)
+
+
+def _in_ranges(facts: DataFrame, count: int) -> DataFrame:
     # The hash lets a range end within one municipality's rows, however many it has.
-    ranges = rows.selectExpr("*", "hash(*) AS _split").repartitionByRange(writers, *order, "_split")
-    return ranges.sortWithinPartitions(*order)
+    split = facts.selectExpr("*", "hash(*) AS _split")
+    return split.repartitionByRange(count, *_FACT_ORDER, "_split")
+
+
+def _in_counted_files(facts: DataFrame, files: Mapping[date, int]) -> DataFrame:
+    """Arrange each month's facts into at most its number of files."""
+    single = [month for month, count in files.items() if count == 1]
+    parts = [facts.where(in_months(single)).repartition(MONTH)]
+    parts += [_in_ranges(facts.where(in_months([m])), n) for m, n in files.items() if n > 1]
+    return union_all(parts).sortWithinPartitions(*_FACT_ORDER)
 
 
 def scratch_location(spark: SparkSession) -> tuple[str, str]:
@@ -121,27 +133,41 @@ class Warehouse:
         """Add rows as they are, without checks. Ids and omitted columns are filled in."""
         name = self._declare_for_writing(table)
         with self._append_locks.setdefault(table.name, Lock()):
-            self._as_stored(table, rows).write.insertInto(name)
+            self._as_stored(table, _in_even_files(table, rows)).write.insertInto(name)
             self.spark.catalog.refreshTable(name)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored; null equals null."""
         self.append(table, new_keys(rows, self.read(table), table.key, table.nullable_key))
 
-    def replace(self, table: Table, rows: DataFrame) -> Sequence[date]:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        months: Iterable[date] = (),
+        files: Mapping[date, int] | None = None,
+    ) -> Sequence[date]:
         """Replace the table by `rows`; of a monthly table, only the months that they cover.
 
-        The rows are written to a new version and the catalog is then pointed at it, so they may
-        be computed from the table itself and a stop at any point loses nothing. Returns the
-        months replaced.
+        `months` are replaced even if no row is left for them, and `files` gives the most files for
+        each month. The rows are written to a new version and the catalog is then pointed at it, so
+        they may be computed from the table itself and a stop at any point loses nothing. Returns
+        the months replaced.
         """
         self._declare_for_writing(table)
+        arranged = _in_counted_files(rows, files) if files else _in_even_files(table, rows)
         with new_version(self._versions(table)) as version:
-            writer = self._as_stored(table, rows).write
+            writer = self._as_stored(table, arranged).write
             writer.parquet(version.path, partitionBy=MONTH if table.monthly else None)
+            for month in months:
+                (version / f"{MONTH}={month}").make()
         self._attached.discard(table.name)
         self._declare(table)
-        return sorted(self._month_folders(version))
+        return sorted(self._months_in(version))
+
+    def month_folders(self, table: Table) -> dict[date, Folder]:
+        """Where the files of each month of a monthly table now lie."""
+        return self._months_in(self._home(table)) | self._rewritten_months(table)
 
     def superseded(self, table: Table) -> list[Folder]:
         """The folders that rewrites have made obsolete, for the storage's owner to expire."""
@@ -150,7 +176,7 @@ class Warehouse:
             return [folder for folder in newest_first[1:] if folder.names()]
         covered, obsolete = set(), []
         for version in newest_first:
-            months = self._month_folders(version)
+            months = self._months_in(version)
             obsolete += [folder for month, folder in months.items() if month in covered]
             covered.update(months)
         return obsolete
@@ -168,7 +194,7 @@ class Warehouse:
             fresh = f"monotonically_increasing_id() + {last_id + 1}L"
             values[table.identity] = f"coalesce({values[table.identity]}, {fresh})"
         fields = sorted(table.fields, key=lambda field: table.monthly and field.name == MONTH)
-        return _in_even_files(table, rows).selectExpr(
+        return rows.selectExpr(
             *(f"CAST({values[field.name]} AS {field.type}) AS {field.name}" for field in fields)
         )
 
@@ -220,16 +246,19 @@ class Warehouse:
         """Point the table, or each of its months, at the newest complete version that has it."""
         if table.monthly:
             self.spark.catalog.recoverPartitions(self._name(table))
-            newest: dict[date, Folder] = {}
-            for version in complete_versions(self._versions(table)):
-                newest = self._month_folders(version) | newest
-            self._move_months(table, newest)
+            self._move_months(table, self._rewritten_months(table))
         elif version := current_version(self._versions(table)):
             self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_quoted(version)}")
         self.spark.catalog.refreshTable(self._name(table))
 
+    def _rewritten_months(self, table: Table) -> dict[date, Folder]:
+        newest: dict[date, Folder] = {}
+        for version in complete_versions(self._versions(table)):
+            newest = self._months_in(version) | newest
+        return newest
+
     @staticmethod
-    def _month_folders(version: Folder) -> dict[date, Folder]:
+    def _months_in(version: Folder) -> dict[date, Folder]:
         names = (name for name in version.names() if name.startswith(f"{MONTH}="))
         return {date.fromisoformat(name.split("=")[1]): version / name for name in names}
 

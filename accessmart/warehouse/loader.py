@@ -6,8 +6,9 @@ never change. Every step looks at what is already there, so a load that stopped
 by running it again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from accessmart.concurrency import run_together
 from accessmart.operators.constraints import not_null, split_rejects, with_reasons
 from accessmart.operators.frames import in_months, months_of, union_all
-from accessmart.operators.joins import BROADCAST_KEYS
+from accessmart.operators.joins import BROADCAST_KEYS, new_keys
 from accessmart.operators.ranking import first_per_key
 from accessmart.rules import MONTH
 from accessmart.storage.scratch import Scratch
@@ -44,6 +45,25 @@ class InsertPolicy:
 DEFAULT_POLICY = InsertPolicy()
 
 
+@dataclass(frozen=True)
+class Offer:
+    """The stored, `checked` rows that a load offers to a table.
+
+    `months` are those of the valid rows. `rejected_range` gives the lowest and highest value of
+    each column of the load order among the rejects, and is empty if there are none.
+    """
+
+    table: Table
+    checked: DataFrame
+    valid_rows: int
+    months: Sequence[date]
+    rejected_range: Mapping[str, Sequence[int]]
+
+    @property
+    def valid(self) -> DataFrame:
+        return split_rejects(self.checked)[0]
+
+
 def insert_if_absent(
     warehouse: Warehouse,
     table: Table,
@@ -53,16 +73,16 @@ def insert_if_absent(
 ) -> None:
     """Load rows with the table's `offered_fields`, and write an audit row for each source."""
     with Scratch(warehouse.spark, "load") as scratch:
-        checked = scratch.stage(check_offer(warehouse, table, offered))
-        valid, rejects = split_rejects(checked)
+        offer = stage_offer(scratch, table, check_offer(warehouse, table, offered))
         steps = (
-            lambda: scratch.stage(winners_of(warehouse, table, valid, policy.nulls_distinct)),
-            lambda: quarantine(warehouse, table, rejects),
+            lambda: scratch.stage(winners_of(warehouse, offer, policy.nulls_distinct)),
+            lambda: quarantine(warehouse, offer),
         )
         winners, _ = run_together(warehouse.spark, steps)
-        for part in _commits(winners, policy.commits if table.monthly else 1):
-            warehouse.append(table, part)
-        append_audit(warehouse, table, load_summary(sources, checked, winners))
+        if offer.valid_rows:
+            for part in _commits(winners, policy.commits if table.monthly else 1):
+                warehouse.append(table, part)
+        append_audit(warehouse, table, load_summary(sources, offer.checked, winners))
 
 
 def check_offer(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFrame:
@@ -71,42 +91,69 @@ def check_offer(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataF
     return with_reasons(rows, table.rules, warehouse.read)
 
 
-def quarantine(warehouse: Warehouse, table: Table, rejects: DataFrame) -> None:
+def stage_offer(scratch: Scratch, table: Table, checked: DataFrame) -> Offer:
+    """Store checked rows, and note on the way all that later steps need to know about them."""
+    valid = F.col("reasons") == ""
+    aggregates = {"valid_rows": F.count_if(valid)}
+    for name in LOAD_ORDER:
+        of_rejects = F.when(~valid, F.col(name))
+        aggregates[name] = F.array(F.min(of_rejects), F.max(of_rejects))
+    if table.monthly:
+        aggregates["months"] = F.collect_set(F.when(valid, F.col(MONTH)))
+    stored, noted = scratch.stage_noting(checked, **aggregates)
+    rejected = {name: noted[name] for name in LOAD_ORDER if None not in noted[name]}
+    return Offer(table, stored, noted["valid_rows"], sorted(noted.get("months", ())), rejected)
+
+
+def quarantined_before(warehouse: Warehouse, offer: Offer) -> DataFrame:
+    """The quarantined rows from the same stretch of the load order as the offer's rejects.
+
+    Every load writes files of its own, so their statistics spare the scan all other loads' rows.
+    """
+    kept = warehouse.read(quarantine_of(offer.table))
+    for name, ends in offer.rejected_range.items():
+        kept = kept.where(F.col(name).between(*ends))
+    return kept
+
+
+def quarantine(warehouse: Warehouse, offer: Offer) -> None:
     """Keep the rejects that an earlier attempt has not kept already."""
-    warehouse.append_missing(quarantine_of(table), rejects)
+    if offer.rejected_range:
+        side, (_, rejects) = quarantine_of(offer.table), split_rejects(offer.checked)
+        kept = quarantined_before(warehouse, offer)
+        warehouse.append(side, new_keys(rejects, kept, side.key, side.nullable_key))
 
 
-def stored_rivals(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows that may share a key with `rows`.
+def stored_rivals(warehouse: Warehouse, offer: Offer) -> DataFrame:
+    """The stored rows that may share a key with the offer's valid ones.
 
     Facts of other months are not scanned. For a small delivery, those of other keys are dropped
     in the scan, so the table is not shuffled for its sake.
     """
-    stored = warehouse.read(table)
-    if not table.monthly:
+    stored = warehouse.read(offer.table)
+    if not offer.table.monthly:
         return stored
-    rows_by_month = dict(rows.groupBy(MONTH).count().collect())
-    stored = stored.where(in_months(rows_by_month))
-    if sum(rows_by_month.values()) > BROADCAST_KEYS:
+    stored = stored.where(in_months(offer.months))
+    if offer.valid_rows > BROADCAST_KEYS:
         return stored
-    key_hash = F.xxhash64(*table.key)
-    offered = F.broadcast(rows.select(key_hash.alias("offered_hash")))
+    key_hash = F.xxhash64(*offer.table.key)
+    offered = F.broadcast(offer.valid.select(key_hash.alias("offered_hash")))
     return stored.join(offered, key_hash == F.col("offered_hash"), "left_semi")
 
 
-def winners_of(
-    warehouse: Warehouse, table: Table, valid: DataFrame, nulls_distinct: bool = False
-) -> DataFrame:
+def winners_of(warehouse: Warehouse, offer: Offer, nulls_distinct: bool = False) -> DataFrame:
     """The valid rows to add: the first of each key that is not stored.
 
     Stored keys compete too, with a null place in the load order, which sorts first. So a single
     shuffle settles both which row is first and whether its key is new.
     """
+    table = offer.table
+    competes = F.lit(True)
     if nulls_distinct and table.nullable_key:
-        filled = F.expr(not_null("filled", *table.nullable_key).condition)
-        return winners_of(warehouse, table, valid.where(filled)).unionByName(valid.where(~filled))
-    contestants = union_all([valid, stored_rivals(warehouse, table, valid).select(*table.key)])
-    return first_per_key(contestants, table.key, LOAD_ORDER).dropna(subset=["source_id"])
+        competes = F.expr(not_null("filled", *table.nullable_key).condition)
+    rivals = stored_rivals(warehouse, offer).select(*table.key)
+    firsts = first_per_key(union_all([offer.valid.where(competes), rivals]), table.key, LOAD_ORDER)
+    return firsts.dropna(subset=["source_id"]).unionByName(offer.valid.where(~competes))
 
 
 def _commits(rows: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -192,6 +192,21 @@ SKIPPED_FILES = Table(
     key=("arquivo_origem", "member_position"),
 )
 
+# A side table: every delivery of a file that was ever seen in a landing folder.
+RECEIVED_FILES = Table(
+    "arquivos_recebidos",
+    (
+        Field("id_arquivo", "bigint", required=True),
+        Field("servico", "string", required=True),
+        Field("caminho", "string", required=True),
+        Field("modificado_em", "timestamp", required=True),
+        Field("tamanho", "bigint", required=True),
+        _LOAD_TIME,
+    ),
+    key=("caminho", "modificado_em", "tamanho"),
+    identity="id_arquivo",
+)
+
 BASE_DIMENSIONS = (REGIONS, STATES, CARRIERS)
 FACTS = (MOBILE_FACTS, BROADBAND_FACTS)
 LOADED = (MUNICIPALITIES, *FACTS)
@@ -218,3 +233,8 @@ def quarantine_of(table: Table) -> Table:
     return Table(
         f"quarentena_{table.name}", (*offered, *notes), key=tuple(field.name for field in offered)
     )
+
+
+def withdrawn_from(table: Table) -> Table:
+    """The side table that keeps the facts which were taken back out of `table`."""
+    return Table(f"retirados_{table.name}", table.fields, key=(table.identity,))

@@ -1,6 +1,6 @@
 """A copy-on-write copy of stored tables, for rehearsing a load or a repair."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +50,14 @@ class TrialWarehouse(Warehouse):
         super().append(table, rows)
         self._written.add(table.name)
 
-    def replace(self, table: Table, rows: DataFrame) -> Sequence[date]:
-        months = super().replace(table, rows)
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        months: Iterable[date] = (),
+        files: Mapping[date, int] | None = None,
+    ) -> Sequence[date]:
+        months = super().replace(table, rows, months, files)
         self._written.add(table.name)
         if self._inherits(table):
             kept = ~in_months(months) if table.monthly else F.lit(False)

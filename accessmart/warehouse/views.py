@@ -36,12 +36,11 @@ class View:
 
     def over(self, read: TableReader, facts: DataFrame | None = None) -> DataFrame:
         """The report over the tables that `read` gives, or over other `facts` in their place."""
-        balanced = facts is None and self.facts == "fato_movel"
         facts = read(self.facts) if facts is None else facts
 
         def table(name: str) -> DataFrame:
             if name == "located_facts":
-                return with_state(facts, read, balanced=balanced)
+                return with_state(facts, read)
             return facts if name == "facts" else read(name)
 
         names = {name for _, name, _, _ in Formatter().parse(self.sql) if name}

@@ -1,6 +1,7 @@
 """Reading archives and CSV files, compared with a parser that takes one cell at a time."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 from random import Random
 
@@ -12,6 +13,7 @@ from accessmart.plans import files
 from accessmart.rules import BROADBAND, MOBILE, YearWindow
 from accessmart.sources import csv_files, unpack
 from accessmart.sources.archives import manifest
+from accessmart.storage.scratch import stage
 from tests import brute_force
 from tests.odd_tables import LANDED, write_odd_tables
 from tests.support import assert_same_rows, table_rows, zipped
@@ -99,12 +101,37 @@ def test_cells(spark, tables):
 @pytest.mark.parametrize("block_characters", [1, 5, 1000])
 def test_cells_of_random_text_wherever_blocks_end(spark, tmp_path, monkeypatch, block_characters):
     monkeypatch.setattr(unpack, "_BLOCK_CHARACTERS", block_characters)
+    monkeypatch.setattr(unpack, "_UNJUDGED_CHARACTERS", 8)
     # Noise made up for the test, from the characters that mean something to the parser.
     random = Random(3)
     pieces = ["a", "é", "NA", " ", "\t", ";", '"', '""', "\n", "\r\n"]
     noise = ["A;B;C\n" + "".join(random.choices(pieces, k=10)) for _ in range(3000)]
     folder = write_odd_tables(tmp_path, arquivos_csv=_extracts([text.encode() for text in noise]))
     assert_same_rows(files.csv_scan(spark, folder), [cell[1:] for cell in _cells(folder)])
+    report = csv_files.file_report(spark.read.parquet(f"{folder}/arquivos_csv.parquet"))
+    parsed = enumerate(brute_force.parse(text.encode()) for text in noise)
+    expected = [(number, file.status, len(file.records)) for number, file in parsed]
+    assert_same_rows(report.select("id_csv", "status", "records"), expected)
+
+
+def test_a_huge_record_is_judged_in_little_memory():
+    unclosed = b'n;m\n1;2\n3;"' + b"x" * (2**27 + 1)
+    closed, overlong = unclosed + b'"\n5;6', unclosed + b'";7'
+    tracemalloc.start()
+    judged = [next(unpack._inspection(file, None, None)) for file in (closed, overlong, unclosed)]
+    *_, last_row = unpack._blocks(unclosed, None, None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert judged == [("ok", "n;m", 3), ("bad_structure", None, 0), ("bad_structure", None, 0)]
+    assert last_row[0] == "bad_structure"
+    assert peak < 2**26
+
+
+def test_a_file_of_a_third_service_needs_a_broadband_code(spark, tmp_path):
+    contents = [b"codigo_municipio_ibge\n1", b"codigo_ibge_municipio\n1"]
+    extracts = [file | {"servico": "tv"} for file in _extracts(contents)]
+    report = files.skipped_file_report(spark, write_odd_tables(tmp_path, arquivos_csv=extracts))
+    assert_same_rows(report.select("id_csv", "status"), [(0, "ok"), (1, "no_code")])
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
@@ -158,7 +185,7 @@ def test_a_large_file_is_shared_out_and_a_late_fault_discards_a_whole_file(spark
     sound = ("n;m\n" + "".join(f"{n};x\n" for n in range(1, count + 1))).encode()
     folder = write_odd_tables(tmp_path, arquivos_csv=_extracts([sound, sound + b"1;2;3\n"]))
     extracts = spark.read.parquet(f"{folder}/arquivos_csv.parquet")
-    blocks = csv_files.sound_blocks(extracts, csv_files.file_report(extracts), ["id_csv"])
+    blocks = csv_files.scan_files(extracts, ["id_csv"], lambda rows: stage(rows, "blocks")).blocks
     records = csv_files.records_of(blocks).withColumn("task", F.spark_partition_id())
     numbered_right = F.count_if(F.col("cells")[0].cast("bigint") == F.col("record_number"))
     ((file, right, tasks),) = (

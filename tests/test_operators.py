@@ -14,6 +14,11 @@ from accessmart.operators.ranking import first_per_key, number_rows
 from tests.support import assert_same_rows, physical_plan
 
 
+def largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 @pytest.fixture
 def hot_rows(spark):
     """Rows of which a third have key 0 and some have no key."""
@@ -30,14 +35,31 @@ def test_salted_joins_equal_plain_ones(spark, hot_rows, join, how):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("join", [joins.lookup, joins.skew_join])
 @pytest.mark.parametrize("told_apart_by", ["id", "partition"])
-def test_salted_joins_share_out_a_hot_key(spark, settings, hot_rows, join, told_apart_by):
+def test_a_salted_join_shares_out_a_hot_key(spark, settings, hot_rows, told_apart_by):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = hot_rows.repartition(2, F.lit(0)) if told_apart_by == "id" else hot_rows.drop("id")
-    joined = join(rows, spark.range(2000).toDF("key"), ["key"])
-    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(row["count"] for row in sizes) < 30_000 / 4
+    assert largest_task(joins.skew_join(rows, spark.range(2000).toDF("key"), ["key"])) < 30_000 / 4
+
+
+@pytest.mark.parametrize(("width", "salts"), [(64, {0: 43}), (400, {0: 267, None: 6})])
+def test_only_hot_keys_are_salted_and_by_their_share(settings, hot_rows, width, salts):
+    settings({"spark.sql.shuffle.partitions": str(width)})
+    assert_same_rows(joins.hot_keys(hot_rows.groupBy("key").count(), ["key"]), salts.items())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_lookup_lets_adaptive_execution_share_out_a_hot_key(spark, settings, hot_rows):
+    # Spark's limits, scaled down to these few rows.
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    assert largest_task(joins.lookup(hot_rows, spark.range(2000).toDF("key"), ["key"])) < 30_000 / 8
 
 
 def test_a_small_table_is_broadcast_unsalted(spark, hot_rows):

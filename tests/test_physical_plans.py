@@ -56,3 +56,20 @@ def test_salting_does_not_widen_the_scan_or_the_typing(spark, odd_tables):
 def test_window_jobs_shuffle_and_sort_once(spark, odd_tables, name):
     plan = physical_plan(JOBS[name](spark, odd_tables))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", ["broadband_technology_mix", "broadband_market_share"])
+def test_a_month_filter_reaches_the_facts_and_no_dimension_is_copied(
+    spark, settings, odd_tables, name
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(JOBS[name](spark, odd_tables).where("data_referencia = '2020-02-01'"))
+    assert "EqualTo(data_referencia,2020-02-01)" in plan and "Generate" not in plan
+
+
+def test_wide_lines_are_typed_once_and_only_for_the_window(spark, odd_tables):
+    plan = physical_plan(conformed.conform_mobile_wide(spark, odd_tables))
+    assert "m2025_12" in plan and "m2026_01" not in plan and "m2019_12" not in plan
+    per_month, _ = plan.split("Generate inline")
+    assert not re.search(r"RLIKE\((ano|mes|cod_ibge)", per_month)

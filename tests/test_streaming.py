@@ -1,5 +1,6 @@
 """Streams give the batch result wherever they stop, and even if a batch is repeated."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -19,7 +20,10 @@ from tests.support import assert_matches_sql, assert_same_rows, run_sql, table_r
 
 
 def land(folder: Path, table: str, delivery: int, rows: list[dict]) -> None:
-    write_rows(folder / f"{table}.parquet" / f"{delivery}.parquet", SCHEMAS[table], rows)
+    """Each delivery is stamped a year before the last, as a copy that keeps file times may be."""
+    path = folder / f"{table}.parquet" / f"{delivery}.parquet"
+    write_rows(path, SCHEMAS[table], rows)
+    os.utime(path, (0, 1_700_000_000 - delivery * 365 * 86_400))
 
 
 def forget_last_commit(state: Path) -> None:
@@ -55,6 +59,20 @@ def test_a_monitor_is_right_after_every_restart(spark, odd_tables, tmp_path, job
     assert_matches_sql(job(spark, str(folder), str(state)), str(folder), sql)
 
 
+@pytest.mark.parametrize("job", [monitors.stream_revision_tracker, monitors.stream_feed_readiness])
+def test_many_batches_leave_a_short_log(spark, settings, odd_tables, tmp_path, job):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    folder, state = tmp_path / "tables", tmp_path / "state"
+    for deliveries in (range(4), range(4, 8)):
+        for delivery in deliveries:
+            for table in ("movel_linhas", "banda_larga_linhas"):
+                land(folder, table, delivery, table_rows(odd_tables, table)[delivery::8])
+        result = job(spark, str(folder), str(state), batch_bytes=1)
+        assert_matches_sql(result, str(folder), getattr(monitors_sql, job.__name__.upper()))
+    assert len(list(state.glob("checkpoint/commits/[0-9]*"))) == 8
+    assert len(result.inputFiles()) <= 4
+
+
 def test_a_monitor_of_an_empty_folder_reports_nothing(spark, odd_tables, tmp_path):
     land(tmp_path, "dim_municipios", 0, table_rows(odd_tables, "dim_municipios"))
     (tmp_path / "banda_larga_linhas.parquet").mkdir()

@@ -2,15 +2,21 @@
 
 import shutil
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from accessmart import cli
 from accessmart.loads.facts import LoadOptions, load_archives, load_lines
 from accessmart.loads.municipalities import load_register
-from accessmart.loads.repairs import drop_repeated_keys, release_quarantine, restate_mobile
+from accessmart.loads.repairs import (
+    drop_repeated_keys,
+    release_quarantine,
+    restate_mobile,
+    withdraw_since,
+)
 from accessmart.loads.run import run_loads
 from accessmart.operators.frames import months_of
 from accessmart.plans import load_effects_sql, mobile_market_sql, trial_loads, trial_loads_sql
@@ -18,8 +24,10 @@ from accessmart.plans.broadband_market_sql import BROADBAND_TECHNOLOGY_MIX
 from accessmart.rules import BROADBAND, MOBILE, MOBILE_COUNTS
 from accessmart.sinks.database import embedded_database
 from accessmart.sources.tables import open_tables
+from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.loader import InsertPolicy
+from accessmart.warehouse.compaction import compact, file_sizes
+from accessmart.warehouse.loader import InsertPolicy, quarantined_before, stage_offer
 from accessmart.warehouse.schema import (
     AUDIT_LOG,
     BROADBAND_FACTS,
@@ -29,9 +37,10 @@ from accessmart.warehouse.schema import (
     SKIPPED_FILES,
     TABLES,
     quarantine_of,
+    withdrawn_from,
 )
 from accessmart.warehouse.views import VIEWS
-from tests.odd_tables import NEW_CODE
+from tests.odd_tables import LANDED, NEW_CODE
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, tuples
 
 COUNTS = ("status", "linhas_inseridas", "linhas_ignoradas", "linhas_erro")
@@ -261,3 +270,60 @@ def test_rewritten_months_take_later_loads_and_need_no_superseded_folder(filled,
     for warehouse in (filled, reopened(filled)):
         facts = warehouse.read(BROADBAND_FACTS).select(*trial_loads.BROADBAND_FACT)
         assert_matches_sql(facts, odd_tables, expected)
+
+
+def test_only_the_quarantine_of_the_same_sources_is_read(spark, settings, trial, read):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    load_archives(trial, BROADBAND, read("arquivos_zip"))
+    rejects = trial.read(quarantine_of(BROADBAND_FACTS))
+    with Scratch(spark, "offer") as scratch:
+        earlier = quarantined_before(trial, stage_offer(scratch, BROADBAND_FACTS, rejects))
+    assert "GreaterThanOrEqual(source_id,2), LessThanOrEqual(source_id,2)" in physical_plan(earlier)
+    assert_same_rows(earlier, rejects)
+
+
+def test_loading_nothing_changes_nothing(trial, read):
+    assert run_loads(trial, lambda name: read(name).where("false")).isEmpty()
+    load_lines(trial, BROADBAND, read("banda_larga_linhas").where("ano = 'none'"), "linhas")
+    assert_same_rows(trial.read(AUDIT_LOG).select(*COUNTS), [("sucesso", 0, 0, 0)])
+
+
+def test_an_undone_load_can_be_loaded_again_under_new_ids(filled, read, monkeypatch):
+    table, side, cutoff = MOBILE_FACTS, withdrawn_from(MOBILE_FACTS), LANDED + timedelta(seconds=1)
+    load_lines(filled, MOBILE, read("movel_linhas"), "linhas")
+    loaded = tuples(filled.read(table).where(F.col("inserido_em") >= cutoff))
+    highest = filled.last_id(table)
+
+    fail_on_call(monkeypatch, filled, "replace", table)
+    with pytest.raises(OSError):
+        withdraw_since(filled, table, cutoff)
+    for warehouse in (filled, again := reopened(filled)):
+        withdraw_since(warehouse, table, cutoff)
+        assert_same_rows(warehouse.read(table), read(table.name))
+        assert_same_rows(warehouse.read(side), loaded)
+
+    load_lines(again, MOBILE, read("movel_linhas"), "linhas")
+    assert again.read(table).where(F.col("id") > highest).count() == len(loaded) > 0
+    inserted = [row.linhas_inseridas for row in again.read(AUDIT_LOG).orderBy("id").collect()]
+    assert inserted == [len(loaded), None, -len(loaded), 0, len(loaded)]
+
+
+def test_compaction_rewrites_only_crowded_months_and_changes_no_row(empty, read):
+    table, january, february = BROADBAND_FACTS, date(2020, 1, 1), date(2020, 2, 1)
+    facts = read(table.name).where(F.col("data_referencia") == january)
+    empty.append(table, facts)
+    empty.append(table, read(table.name).where(F.col("data_referencia") == february).limit(1))
+    rows, untouched = tuples(empty.read(table)), empty.month_folders(table)[february]
+
+    for allowance in (3, 1):
+        target = sum(file_sizes(empty, table)[january]) // allowance + 1
+        assert compact(empty, table, target) == [january]
+        files = list(empty.month_folders(table)[january].files())
+        assert len(files) == allowance
+        for file in files:
+            stored = pq.ParquetFile(file.path.removeprefix("file:")).read()
+            keys = stored.select(["cod_ibge", "id_operadora"])
+            assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
+    assert compact(empty, table) == []
+    assert empty.month_folders(table)[february] == untouched
+    assert_same_rows(reopened(empty).read(table), rows)
