@@ -75,7 +75,10 @@ def fit_dictionaries(sample: LabelledSample) -> QualityModel:
     """
     texts = [text.encode() for text in sample.texts]
     members = [np.flatnonzero(sample.labels == label) for label in (0, 1)]
-    corpora = [b"\n".join(texts[index] for index in group[::2]) for group in members]
+    lines = [b"\n".join(texts[index] for index in group[::2]).split(b"\n") for group in members]
+    # Boilerplate is found under both labels, and must not count for the dictionary that takes it.
+    boilerplate = set(lines[0]) & set(lines[1])
+    corpora = [b"\n".join(line for line in own if line not in boilerplate) for own in lines]
     # Equal sizes keep the comparison fair.
     size = min(DICTIONARY_BYTES, *(len(corpus) // 4 for corpus in corpora))
     bad, good = (_dictionary(corpus, size) for corpus in corpora)
