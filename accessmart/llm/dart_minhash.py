@@ -40,10 +40,11 @@ class WeightedSets:
     def total_weights(self) -> np.ndarray:
         return np.add.reduceat(self.weights, np.cumsum(self.sizes) - self.sizes)
 
-    def units(self) -> np.ndarray:
-        """A hash for each unit of weight. Plain Jaccard similarity of these is the weighted one."""
+    def units(self) -> list[np.ndarray]:
+        """Each set as a hash per unit of weight, whose plain Jaccard similarity is the weighted."""
         element, unit = expand(self.weights)
-        return self.elements[element] + unit.view(np.uint64)
+        hashes = scramble(self.elements[element] + unit.view(np.uint64))
+        return np.split(hashes, np.cumsum(self.total_weights())[:-1])
 
 
 def weighted_shingles(texts: Sequence[str], width: int) -> WeightedSets:

@@ -7,14 +7,13 @@ A bucket can hold a large part of the corpus, so its pairs are never listed:
 1. Exact copies are reduced to one text before any bucket is formed.
 2. Each text is verified against its closest neighbour in a bounded tile of each bucket. That is
    linear in the bucket and connects nearly everything.
-3. Where a bucket still holds several classes, tiles compare the signatures of all pairs from
-   different classes, and the plausible pairs are verified. So no bucket is capped, and work is
-   spent only on pairs that could change the result.
+3. Where a bucket still holds several classes, tiles bound the similarity of texts from different
+   classes by their parity bitmaps, and only what the bound cannot rule out is verified. So no
+   bucket is capped, and work is spent only on pairs that could change the result.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.llm.dart_minhash import signatures, weighted_shingles
+from accessmart.llm.parity_bitmaps import parity_bitmap, similarity_bounds
 from accessmart.llm.rows import boxed, join_decisions
 from accessmart.llm.texts import decoded, list_array, runs
 from accessmart.operators.components import connected_components
@@ -30,11 +30,8 @@ from accessmart.operators.frames import computed_once
 from accessmart.operators.joins import broadcast_if_small, skew_join
 from accessmart.storage.scratch import Scratch, stage
 
-# A pair is verified unless its signatures fall short by more than this many standard deviations.
-_PLAUSIBLE_DEVIATIONS = 4
-
-# From a tile's signatures, band, blocks and classes, the positions of the pairs to verify.
-PairRule = Callable[[np.ndarray, int, np.ndarray, np.ndarray], Iterator[tuple[int, int]]]
+# From a tile's similarity bounds, blocks and classes, a mask of the pairs that matter.
+PairRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -51,15 +48,6 @@ class Similarity:
     band_rows: int = 8
     block_size: int = 128
 
-    @property
-    def coordinates(self) -> int:
-        return self.bands * self.band_rows
-
-    @property
-    def least_agreement(self) -> float:
-        expected = self.coordinates * self.threshold
-        return expected - _PLAUSIBLE_DEVIATIONS * sqrt(expected * (1 - self.threshold))
-
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -116,9 +104,8 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
 
     def sketch(run: list[str]) -> pa.StructArray:
         sets = weighted_shingles(run, rule.shingle_words)
-        units = np.split(sets.units(), np.cumsum(sets.total_weights())[:-1])
-        content = list(map(xxhash.xxh3_128_digest, units))
-        signature = list(map(bytes, signatures(sets, rule.coordinates)))
+        content = list(map(xxhash.xxh3_128_digest, sets.units()))
+        signature = list(map(bytes, signatures(sets, rule.bands * rule.band_rows)))
         return pa.StructArray.from_arrays([content, signature], ["content", "signature"])
 
     @F.arrow_udf("struct<content: binary, signature: binary>")
@@ -128,19 +115,27 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     return texts.select("id", dart_minhash("text").alias("sketch")).select("id", "sketch.*")
 
 
-def _shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Each text's `shingles`, with one element for each occurrence."""
+def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Each text's `shingles`, with an element for each occurrence, their `size` and `bitmap`."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for run in runs(decoded(batch["text"])):
-                sets = weighted_shingles(run, rule.shingle_words)
-                lists = list_array(sets.units().view(np.int64), sets.total_weights())
-                yield pa.record_batch({"id": batch["id"].slice(done, len(run)), "shingles": lists})
+                units = weighted_shingles(run, rule.shingle_words).units()
+                sizes = list(map(len, units))
+                yield pa.record_batch(
+                    {
+                        "id": batch["id"].slice(done, len(run)),
+                        "shingles": list_array(np.concatenate(units).view(np.int64), sizes),
+                        "size": sizes,
+                        "bitmap": list(map(parity_bitmap, units)),
+                    }
+                )
                 done += len(run)
 
-    return texts.mapInArrow(shingle, "id bigint, shingles array<bigint>")
+    schema = "id bigint, shingles array<bigint>, size bigint, bitmap binary"
+    return texts.distinct().mapInArrow(profile, schema)
 
 
 def _near_links(
@@ -149,23 +144,19 @@ def _near_links(
     """Edges `a`-`b` that connect the same texts as all similar pairs that share a bucket."""
     members = scratch.stage(_shared_buckets(originals, rule, scratch))
     involved = broadcast_if_small(scratch.stage(members.select("id").distinct()))
-    signed = originals.join(involved, "id", "left_semi")
-    shingles = scratch.stage(_shingles(texts.join(involved, "id", "left_semi"), rule))
+    profiles = scratch.stage(_profiles(texts.join(involved, "id", "left_semi"), rule))
 
-    nearest = scratch.stage(_nearest_pairs(members, signed, rule))
-    labels = connected_components(_verified(nearest, shingles, rule))
-    remaining = _cross_class_pairs(members, signed, labels, rule, scratch)
-    untried = scratch.stage(remaining.join(nearest, ["a", "b"], "left_anti"))
-    return _verified(untried, shingles, rule).union(labels)
+    nearest = scratch.stage(_nearest_pairs(members, profiles, rule))
+    labels = connected_components(_verified(nearest, profiles, rule))
+    remaining = scratch.stage(_cross_class_pairs(members, profiles, labels, rule, scratch))
+    return _verified(remaining, profiles, rule).union(labels)
 
 
 def _shared_buckets(originals: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """The `id` of each member of a `bucket` of several, with their `count` and the `first` one."""
     band = F.explode(F.sequence(F.lit(0), F.lit(rule.bands - 1))).alias("band")
     rows = F.substring("signature", F.col("band") * rule.band_rows + 1, rule.band_rows)
-    banded = originals.select("*", band).select(
-        "id", "band", F.xxhash64("band", rows).alias("bucket")
-    )
+    banded = originals.select("*", band).select("id", F.xxhash64("band", rows).alias("bucket"))
     sizes = banded.groupBy("bucket").agg(_count(), F.min("id").alias("first"))
     shared = scratch.stage(sizes.where("count > 1"))
     return skew_join(banded, shared, ["bucket"], counts=shared)
@@ -179,51 +170,39 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), blocks)
 
 
-def _nearest_pairs(members: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame:
+def _nearest_pairs(members: DataFrame, profiles: DataFrame, rule: Similarity) -> DataFrame:
     """In each tile, pair every text with the most similar of those before it.
 
     The bucket's first text is in all of its tiles, which ties them together.
     """
 
-    def nearest(tile: np.ndarray, *_: object) -> Iterator[tuple[int, int]]:
-        for later in range(1, len(tile)):
-            agreement = (tile[:later] == tile[later]).sum(1)
-            if agreement.max() >= rule.least_agreement:
-                yield agreement.argmax(), later
+    def nearest(bounds: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        return bounds.argmax(1)[:, None] == np.arange(len(bounds))
 
     blocks = _blocks(F.col("count"), rule)
     own = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), blocks - 1))
     tile = F.explode(own.otherwise(F.array(_block_among(blocks)))).alias("tile")
     tiled = members.select("*", tile, F.lit(0).alias("block"), F.col("id").alias("class"))
-    return _pairs_in_tiles(tiled, signed, nearest).distinct()
+    return _pairs_in_tiles(tiled, profiles, rule, nearest).distinct()
 
 
 def _cross_class_pairs(
-    members: DataFrame, signed: DataFrame, labels: DataFrame, rule: Similarity, scratch: Scratch
+    members: DataFrame, profiles: DataFrame, labels: DataFrame, rule: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The plausible pairs that share a bucket but no class, each from its first shared band.
+    """The pairs that share a bucket but no class, and may be similar.
 
     A bucket's largest class fills its last blocks. A tile is a pair of blocks, and none is needed
     for two of those.
     """
 
-    def plausible(
-        tile: np.ndarray, band: int, blocks: np.ndarray, classes: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        apart = classes[:, None] != classes
-        if blocks.min() < blocks.max():
-            apart &= blocks[:, None] != blocks
-        first, second = np.nonzero(np.triu(apart))
-        equal = tile[first] == tile[second]
-        close = np.flatnonzero(equal.sum(1) >= rule.least_agreement)
-        by_band = equal[close].reshape(len(close), rule.bands, rule.band_rows)
-        chosen = close[~by_band[:, :band].all(2).any(1)]
-        return zip(first[chosen], second[chosen])
+    def across(_: np.ndarray, blocks: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        one_block = blocks.min() == blocks.max()
+        return (classes[:, None] != classes) & (one_block | (blocks[:, None] != blocks))
 
     classed = scratch.stage(
         members.where("count > 2")
         .join(labels.toDF("id", "component"), "id", "left")
-        .select("id", "band", "bucket", F.coalesce("component", "id").alias("class"))
+        .select("id", "bucket", F.coalesce("component", "id").alias("class"))
     )
     contested = scratch.stage(
         classed.groupBy("bucket", "class")
@@ -242,38 +221,41 @@ def _cross_class_pairs(
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumn("tile", F.struct(F.least("block", "partner"), F.greatest("block", "partner")))
     )
-    return _pairs_in_tiles(tiled, signed, plausible)
+    return _pairs_in_tiles(tiled, profiles, rule, across)
 
 
-def _pairs_in_tiles(tiled: DataFrame, signed: DataFrame, choose: PairRule) -> DataFrame:
-    """The pairs `a` < `b` that `choose` picks in each `tile` of each `bucket`."""
+def _pairs_in_tiles(
+    tiled: DataFrame, profiles: DataFrame, rule: Similarity, choose: PairRule
+) -> DataFrame:
+    """The pairs `a` > `b` that `choose` picks in a `tile` and that may reach the threshold."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *numbers, texts = batch["members"].flatten().flatten()
-            ids, blocks, classes = (column.to_numpy() for column in numbers)
+            *numbers, bitmaps = batch["members"].flatten().flatten()
+            ids, blocks, classes, sizes = (column.to_numpy() for column in numbers)
             ends = np.cumsum([0, *batch["members"].value_lengths().to_pylist()])
             found = []
-            for band, start, end in zip(batch["band"].to_pylist(), ends, ends[1:]):
-                tile = np.frombuffer(b"".join(texts[start:end].to_pylist()), np.uint8)
-                part = slice(start, end)
-                chosen = choose(tile.reshape(end - start, -1), band, blocks[part], classes[part])
-                found.append(ids[part][np.fromiter(chosen, (np.int64, 2))])
+            for tile in map(slice, ends, ends[1:]):
+                bounds = similarity_bounds(bitmaps[tile].to_pylist(), sizes[tile])
+                chosen = (bounds >= rule.threshold) & choose(bounds, blocks[tile], classes[tile])
+                found.append(ids[tile][np.argwhere(chosen)])
             yield pa.record_batch(list(np.concatenate(found).T), ["a", "b"])
 
-    member = F.struct("id", "block", "class", "signature")
+    member = F.struct("id", "block", "class", "size", "bitmap")
     return (
-        tiled.join(signed, "id")
-        .groupBy("bucket", "band", "tile")
+        tiled.join(profiles.drop("shingles"), "id")
+        .groupBy("bucket", "tile")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .where(F.size("members") > 1)
-        .select("band", "members")
+        .select("members")
         .mapInArrow(pairs, "a bigint, b bigint")
+        .distinct()
     )
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, profiles: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
+    shingles = profiles.select("id", "shingles")
     both = pairs
     for end, other in ("ab", "ba"):
         named, counts = shingles.toDF(end, f"of_{end}"), pairs.groupBy(end).count()
