@@ -45,6 +45,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 _CRLF = "\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_LEVEL = 4
 _BATCH_BYTES = 2**22
 
 
@@ -71,11 +72,8 @@ def write_archives(
     with Scratch(pages.sparkSession, "revisits") as scratch:
         eligible = captures.where(F.octet_length("payload") >= min_revisit_bytes)
         revisits = scratch.stage(_revisits(scratch.stage(eligible.drop("payload")), scratch))
-        records = captures.join(broadcast_if_small(revisits), "record_id", "left").select(_record())
-        # The text format writes a row's bytes as they are, and ends each as a record must end.
-        writer = records.write.option("zlib.compress.level", "FOUR")
-        writer.text(path, compression="gzip", lineSep=2 * _CRLF)
-    _name_as_archives(Folder(pages.sparkSession, path))
+        decided = captures.join(broadcast_if_small(revisits), "record_id", "left")
+        _write_packed(decided.select(_record().alias("record")), Folder(pages.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -198,14 +196,31 @@ def _record() -> Column:
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(size),
     }
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    return F.concat(_head("WARC/1.1", fields), http, body).cast("string")
+    return F.concat(_head("WARC/1.1", fields), http, body, F.lit(b"\r\n\r\n"))
 
 
-def _name_as_archives(folder: Folder) -> None:
+def _write_packed(records: DataFrame, folder: Folder) -> None:
+    """Write each `record` as a gzip member of its own, so that an index can point into the file.
+
+    The text format writes a row's bytes as they are, but insists on a separator. So that supplies
+    each member's last byte, the highest of its length, which is zero.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+        # For a record of 16 MiB or more, an empty member brings the zero.
+        return packed + gzip.compress(b"", mtime=0) if packed[-1] else packed
+
+    @F.arrow_udf("binary")
+    def gzip_members(column: pa.Array) -> pa.Array:
+        return pa.array([member(cell.as_py())[:-1] for cell in column], pa.binary())
+
+    records.select(gzip_members("record").cast("string")).write.text(folder.path, lineSep="\0")
     for name in folder.names():
-        if name.endswith(".txt.gz"):
+        if name.endswith(".txt"):
             system, written = (folder / name).hadoop()
-            if not system.rename(written, (folder / name.replace(".txt.", ".warc.")).hadoop()[1]):
+            _, archive = (folder / f"{name.removesuffix('.txt')}.warc.gz").hadoop()
+            if not system.rename(written, archive):
                 raise OSError(f"cannot rename {written}")
 
 

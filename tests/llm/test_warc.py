@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
@@ -44,7 +45,7 @@ def round_trip(spark, folder, rows, **options):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path):
-    texts = [FORGED, FORGED, None, "", "x" * 5_000_000, *["<p>hot</p>"] * 300, *map(str, range(99))]
+    texts = [FORGED, FORGED, None, "", "x" * 2**24, *["<p>hot</p>"] * 300, *map(str, range(99))]
     rows = [(n, f"http://example.com/{n}", text) for n, text in enumerate(texts)]
     payloads = [(text or "").encode() for text in texts]
     last = {payload: n for n, payload in enumerate(payloads)}
@@ -76,6 +77,18 @@ def test_a_revisit_record_follows_the_standard(spark, tmp_path):
     assert "\r\n".join(lines) in re.sub(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", "NOW", text)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    round_trip(spark, tmp_path, [(n, "http://a", str(n)) for n in range(9)])
+    members = []
+    for path in tmp_path.glob("out/*.warc.gz"):
+        rest = path.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(wbits=31)
+            members.append(inflater.decompress(rest))
+            rest = inflater.unused_data
+    assert [member.count(b"WARC/1.1\r\n") for member in members] == [1] * 9
+
+
 def test_odd_rows_and_small_payloads(spark, tmp_path):
     rows = [(None, None, "abc"), (1, "a\r\nWARC-Type: x", "abc"), *[(2, "b", "abc")] * 2]
     rows += [(3, "c", "é"), (4, "d", "é")]
