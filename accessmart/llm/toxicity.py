@@ -65,7 +65,7 @@ class _Bags:
         for run in runs(texts):
             bags = cls.of_run(run)
             numbered = (bags.word + words, bags.sentence + sentences, bags.text + done)
-            parts.append((bags.features, *numbered, bags.spans))
+            parts.append((bags.features, *map(np.int32, numbered), bags.spans))
             words += len(bags.features)
             sentences += len(bags.text)
             done += len(run)
@@ -136,12 +136,13 @@ def train_toxicity(
     label: str = "toxic",
     max_docs: int = 4000,
     max_bytes: int = 8_000_000,
-    sparsity: float = 4.0,
+    sparsity: float = 4.5,
 ) -> ToxicityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` marks 1 for toxic or 0 for clean.
 
-    At most `max_docs` whole texts of `max_bytes` in all are used for each label. `sparsity` is the
-    price of a feature, in log-likelihood. Without any toxic example, every text scores 0.
+    At most `max_docs` whole texts of `max_bytes` in all are used for each label. A feature whose
+    log-likelihood ratio is below `sparsity` pays steeply for its weight, so that rare words do not
+    explain documents away. Without any toxic example, every text scores 0.
     """
     return fit_noisy_or(labelled_sample(docs, labels, label, max_docs, max_bytes), sparsity)
 
@@ -158,7 +159,7 @@ def fit_noisy_or(sample: LabelledSample, sparsity: float) -> ToxicityModel:
     keys, evidence = _candidate_features(bags, toxic)
     sentence, feature = bags.occurrences(keys)
     importance = sample.weights / sample.weights.min()
-    prices = sparsity / evidence
+    prices = (sparsity / evidence) ** 3
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         hazards = np.logaddexp(0, np.bincount(sentence, weights[feature], len(bags.text)) + bias)
@@ -183,20 +184,25 @@ def fit_noisy_or(sample: LabelledSample, sparsity: float) -> ToxicityModel:
 
 def _candidate_features(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features that toxic documents overuse most, with their log-likelihood ratios."""
-    keys, number = np.unique(bags.features.ravel(), return_inverse=True)
-    in_toxic = toxic[bags.text][bags.sentence]
+    # A word counts once in a document, so that one text which repeats it proves nothing.
+    pairs = np.sort(bags.text[bags.sentence] * np.int64(len(bags.features)) + bags.word)
+    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(bags.features))
+    in_toxic = toxic[text]
     share = in_toxic.sum() / (len(in_toxic) + 1)
-
-    def uses(where: np.ndarray) -> np.ndarray:
-        by_word = np.bincount(bags.word[where], minlength=len(bags.features))
-        return np.bincount(number, np.repeat(by_word, bags.features.shape[1])) + 1e-9
-
-    bad, clean = uses(in_toxic), uses(~in_toxic)
-    rate = bad / (bad + clean)
-    evidence = bad * np.log(rate / share) + clean * np.log(clean / (bad + clean) / (1 - share))
-    overused = (bad >= 2) & (bad * (1 - share) >= MIN_LIFT * clean * share)
-    candidates = np.flatnonzero(overused & (evidence > 0) & (keys != _NO_FEATURE))
-    best = np.sort(candidates[np.argsort(-evidence[candidates], kind="stable")[:MAX_FEATURES]])
+    by_word = [np.bincount(word, uses, len(bags.features)) for uses in (in_toxic, ~in_toxic)]
+
+    def overused(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, number = np.unique(features, return_inverse=True)
+        bad, clean = (np.bincount(number, uses) + 1e-9 for uses in by_word)
+        total = bad + clean
+        evidence = bad * np.log(bad / total / share) + clean * np.log(clean / total / (1 - share))
+        lifted = (bad >= 2) & (bad * (1 - share) >= MIN_LIFT * clean * share)
+        chosen = lifted & (evidence > 0) & (keys != _NO_FEATURE)
+        return keys[chosen], evidence[chosen]
+
+    keys, evidence = map(np.concatenate, zip(*map(overused, bags.features.T)))
+    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
+    best = best[np.argsort(keys[best])]
     return keys[best], evidence[best]
 
 
