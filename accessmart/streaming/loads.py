@@ -29,14 +29,16 @@ def refresh_from_archives(
         named = batch.withColumn("arquivo_origem", source_name(batch.origem, batch.id_arquivo))
         done = warehouse.read(AUDIT_LOG).select("arquivo_origem")
         with Scratch(warehouse.spark, "refresh") as scratch:
-            new = named.join(done, "arquivo_origem", "left_anti").select("id_arquivo", "servico")
-            waiting = scratch.stage(new)
+            new = named.join(done, "arquivo_origem", "left_anti")
+            waiting, noted = scratch.stage_noting(
+                new.groupBy("id_arquivo", "servico").count(),
+                services=F.collect_set("servico"),
+                landed_twice=F.max("count") > 1,
+            )
             todo = batch.join(waiting, "id_arquivo", "left_semi")
-            landed_twice = F.count("*") > F.count_distinct("id_arquivo")
-            repeats_by_feed = dict(waiting.groupBy("servico").agg(landed_twice).collect())
-            if any(repeats_by_feed.values()):
+            if noted["landed_twice"]:
                 todo = todo.dropDuplicates(["id_arquivo"])
-            feeds = [feed for feed in FEEDS if feed.name in repeats_by_feed]
+            feeds = [feed for feed in FEEDS if feed.name in noted["services"]]
             loads = [partial(load_archives, warehouse, feed, todo, options) for feed in feeds]
             run_together(warehouse.spark, loads)
 
