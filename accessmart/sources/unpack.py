@@ -130,7 +130,12 @@ def _open_uri(uri: str) -> IO[bytes]:
         system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), "/:@"))
     except pa.ArrowException as error:
         raise OSError(f"cannot reach {uri}") from error
-    return io.BufferedReader(system.open_input_file(path), _READ_BYTES)
+    file = system.open_input_file(path)
+    if file.size() > _READ_BYTES:
+        return io.BufferedReader(file, _READ_BYTES)
+    # In a tiny archive, the ZIP reader seeks to before the start, which only bytes in memory allow.
+    with file:
+        return io.BytesIO(file.read())
 
 
 def _damage(uri: str | None) -> tuple[type[Exception], ...]:

@@ -32,6 +32,7 @@ def test_overwritten_old_nested_and_empty_files_are_each_loaded_once(trial, tmp_
     land(tmp_path / "movel/a.zip", archive(2, 20), NOW - YEAR)
     land(tmp_path / "movel/2024/b.zip", archive(3, 30), NOW - 2 * YEAR)
     land(tmp_path / "banda_larga/c.zip", b"")
+    land(tmp_path / "banda_larga/no members.zip", zipped({}))
     land(tmp_path / "municipios/d.json", b"")
     for name in ("e.zip", "tv/movel/f.zip", "movel/.unfinished.zip"):
         land(tmp_path / name, archive(4, 40))
@@ -46,6 +47,7 @@ def test_overwritten_old_nested_and_empty_files_are_each_loaded_once(trial, tmp_
         [
             *[(file, "parcial", False) for file in ("a.zip", "a.zip", "b.zip")],
             *[(file, "erro", True) for file in ("c.zip", "d.json")],
+            ("no members.zip", "sucesso", False),
         ],
     )
     strays = trial.read(SKIPPED_FILES).selectExpr(name, "status")
