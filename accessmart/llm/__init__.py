@@ -1,5 +1,9 @@
 """Operators that prepare text corpora for training language models.
 
+All of them read only the columns that they name, so further columns may be called anything. They
+take texts whole, with memory in proportion to the longest one, and an empty table gives an empty
+result. What each does with nulls, empty texts, ties and repeated rows is stated with the operator.
+
 The rest of the library does not depend on this subpackage.
 """
 

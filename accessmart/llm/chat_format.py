@@ -113,7 +113,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
     role.
 
     A null role or text is empty, and null ids are one conversation. Null turn numbers come last,
-    equal ones are ordered by role and text, and a repeated row is a further turn.
+    equal ones are ordered by role and text, and a repeated row is a further turn. No text is cut,
+    other columns are ignored, and no rows give none.
     """
     role = F.col("role")
     header = (F.lit(template.opening), template.escape(role, template.separator[0]))

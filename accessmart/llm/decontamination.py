@@ -60,7 +60,8 @@ def find_leaks(
     The best span has the `similarity`, starts at word `start_word` from 0 and is `n_words` long; of
     equal ones the first is given. Words are runs of letters, marks and digits, in lower case. A
     text shorter than a shingle, as a null or empty one, matches nothing. Rows that share an id,
-    null included, are reported once.
+    null included, are reported once. Long texts are searched whole, other columns are ignored, and
+    if either table is empty, so is the result.
     """
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         passages = scratch.stage(_passages(benchmark, rule))

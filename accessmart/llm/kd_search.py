@@ -125,7 +125,8 @@ def top_k_inner_product(
     Both inputs have a `vec_id` and a `vector` of integers; see `quantized`. Ties go to the smaller
     id, and a query never finds its own id. A row whose id, vector or a component is null takes no
     part. A shorter vector is filled up with zeros, and of rows that share an id the greatest vector
-    counts. The job fails rather than let a score overflow 64 bits.
+    counts. The job fails rather than let a score overflow 64 bits. Other columns are ignored, and
+    if either input is empty, so is the result.
     """
     vectors, queries = (stage(_usable(rows), "vectors") for rows in (vectors, queries))
     shards = vectors.count() // shard_vectors + 1

@@ -71,7 +71,8 @@ def plan_mix(
     Gives `doc_id`, `size` in words, `source_size`, the source's `target`, the words `taken`, the
     `copies`, the `rate` before rounding, `source` and a `key` of the row's content. The result
     depends on the rows and the `seed`, not on partitioning. Null is a source of its own, and a
-    source without a weight has 0. A text without words gets no copy. Repeated rows each count.
+    source without a weight has 0. A text without words gets no copy. Repeated rows each count. Long
+    texts count whole, other columns are ignored, and no rows give none.
     """
     sized = docs.select(
         "doc_id",

@@ -58,7 +58,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = DEFAULT_SIMILARIT
     `is_duplicate` marks the other members, and `repeats` counts the rows that have the id. Rows
     that share an id are one document, and rows without an id take no part. Case and spacing are
     ignored, so null, empty and blank texts are copies of one another. A text shorter than a shingle
-    matches only its copies.
+    matches only its copies. Long texts count whole, other columns are ignored, and no rows give
+    none.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = texts.dropna(subset=["id"])

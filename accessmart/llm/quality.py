@@ -115,7 +115,11 @@ def _measure(texts: Iterable[bytes], bad: bytes, good: bytes) -> np.ndarray:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For every row, repeated or not: `doc_id` and `score`."""
+    """For every row, repeated or not: `doc_id` and `score`.
+
+    Null scores as the empty text, and a long text is compressed whole. Other columns are ignored,
+    and no rows give none.
+    """
     return docs.select("doc_id", model.score(F.col("text")).alias("score"))
 
 

@@ -191,7 +191,8 @@ def count_tokens(
     Gives `doc_id`, `n_bytes`, `n_tokens`, and `fit_chars` and `fit_tokens` of the longest prefix of
     at most `budget` tokens. With `keep_table`, `prefix_tokens` holds the count of every prefix, for
     `tokens_in_prefix` and `longest_prefix_within`. Null counts as the empty text, a special token's
-    string as one token, and a repeated row is answered each time. Nothing is shuffled.
+    string as one token, and a repeated row is answered each time. Nothing is shuffled. Other
+    columns are ignored, and no rows give none.
     """
     if budget < 0:
         raise ValueError("the budget cannot be negative")

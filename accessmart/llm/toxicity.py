@@ -207,7 +207,11 @@ def _candidate_features(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row, repeated or not: `doc_id`, `score` and the offending `sentences`."""
+    """For every row, repeated or not: `doc_id`, `score` and the offending `sentences`.
+
+    A null or empty text scores 0, and a long one is read to its end. Other columns are ignored, and
+    no rows give none.
+    """
     assessed = docs.select("doc_id", model.assess(F.col("text")).alias("found"))
     return assessed.select("doc_id", "found.*")
 

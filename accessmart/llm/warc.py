@@ -65,7 +65,8 @@ def write_archives(
     response and the others revisit it. `html` is text or bytes; null is an empty payload. A null id
     is the smallest, ties go to the greater address, and repeated rows give equal records. A null
     address becomes `about:blank`, and line breaks in one are percent-encoded. `date` gives each
-    record's `WARC-Date`; by default it is the time of the call. Each task writes one file.
+    record's `WARC-Date`; by default it is the time of the call. Each task writes one file. No
+    payload is cut, other columns are ignored, and no rows give an empty archive.
     """
     now = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     captures = _captures(pages, now if date is None else F.coalesce(date, now))
