@@ -33,8 +33,20 @@ VECTOR_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers a few megabytes at a time, unless the session says otherwise.
+
+    Each batch is held several times over outside the JVM's heap, and larger ones are no faster.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * MEBIBYTE)
+
 
 def read_documents(spark: SparkSession, corpus: Source) -> DataFrame:
+    prefer_small_batches(spark)
     return use_all_cores(read_table(spark, corpus, "documents"), "doc_id", 4 * MEBIBYTE)
 
 
@@ -44,6 +56,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def _training_inputs(spark: SparkSession, corpus: Source, held_out: Column) -> list[DataFrame]:
+    prefer_small_batches(spark)
     labels = read_table(spark, corpus, "labels").where(~held_out)
     return [read_table(spark, corpus, "documents"), labels]
 
