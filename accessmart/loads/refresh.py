@@ -64,5 +64,5 @@ def refresh_from_folder(
         if REGISTER_FOLDER in noted["services"]:
             load_register(warehouse, landed(REGISTER))
         feeds = [feed for feed in FEEDS if feed.name in noted["services"]]
-        load = partial(load_archives, warehouse, archives=landed("arquivos_zip"), options=options)
-        run_together(warehouse.spark, [partial(load, feed) for feed in feeds])
+        load = partial(load_archives, warehouse, options=options)
+        run_together(warehouse.spark, [partial(load, f, landed("arquivos_zip")) for f in feeds])

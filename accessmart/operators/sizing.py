@@ -8,6 +8,8 @@ MEBIBYTE = 2**20
 # Less compressed text than this is not worth a task of its own.
 SMALLEST_TASK_BYTES = MEBIBYTE // 4
 
+_OUTSIDE_BYTES = "outside_bytes"
+
 
 def _settings(frame: DataFrame) -> JavaObject:
     return frame.sparkSession._jsparkSession.sessionState().conf()
@@ -29,9 +31,15 @@ def shuffle_width(frame: DataFrame) -> int:
     return max(cores, _settings(frame).numShufflePartitions())
 
 
+def with_outside_bytes(frame: DataFrame, column: str, size: int) -> DataFrame:
+    """Tell `task_count` that a column of paths stands for files of `size` bytes in all."""
+    return frame.withMetadata(column, {_OUTSIDE_BYTES: size})
+
+
 def task_count(frame: DataFrame, bytes_per_task: int) -> int:
     """The number of tasks that would get `bytes_per_task` each, up to the `shuffle_width`."""
-    return min(estimated_bytes(frame) // bytes_per_task + 1, shuffle_width(frame))
+    outside = sum(field.metadata.get(_OUTSIDE_BYTES, 0) for field in frame.schema)
+    return min((outside or estimated_bytes(frame)) // bytes_per_task + 1, shuffle_width(frame))
 
 
 def use_all_cores(frame: DataFrame, key: str, unless_bytes_per_core: int) -> DataFrame:

@@ -7,12 +7,15 @@
 Files are only listed here. Tasks open them by path, so archives and extracts may be of any size.
 """
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessmart.functions.numbers import sum_or_zero
 from accessmart.operators.frames import TableReader
-from accessmart.operators.sizing import shuffle_width
+from accessmart.operators.sizing import SMALLEST_TASK_BYTES, task_count, with_outside_bytes
 from accessmart.sources.unpack import read_whole
 from accessmart.storage.folders import Folder
 
@@ -50,8 +53,12 @@ def has_extension(extension: str) -> Column:
 
 
 def _to_open(files: DataFrame, extension: str) -> DataFrame:
-    """The listed files of one kind, spread out: a short list can stand for a great deal of work."""
-    return files.where(has_extension(extension)).repartition(shuffle_width(files), "id_arquivo")
+    """The listed files of one kind, spread out by their size, which Spark cannot see from paths."""
+    chosen = files.where(has_extension(extension))
+    count, size = chosen.agg(F.count("*"), sum_or_zero("tamanho")).first()
+    sized = with_outside_bytes(chosen, "caminho", size)
+    tasks = min(count, task_count(sized, SMALLEST_TASK_BYTES))
+    return sized.repartition(tasks, "id_arquivo") if tasks > 1 else sized
 
 
 def landed_archives(files: DataFrame) -> DataFrame:
@@ -79,8 +86,9 @@ def landed_register(files: DataFrame) -> DataFrame:
 
 def landed_tables(files: DataFrame) -> TableReader:
     """A function that gives the three kinds of listed files by table name."""
-    return {
-        "arquivos_zip": landed_archives(files),
-        "arquivos_csv": landed_extracts(files),
-        "municipios_json": landed_register(files.where(F.col("servico") == REGISTER_FOLDER)),
-    }.__getitem__
+    readers = {
+        "arquivos_zip": lambda: landed_archives(files),
+        "arquivos_csv": lambda: landed_extracts(files),
+        "municipios_json": lambda: landed_register(files.where(files.servico == REGISTER_FOLDER)),
+    }
+    return cache(lambda name: readers[name]())
