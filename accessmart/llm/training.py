@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessmart.llm.texts import decoded
-from accessmart.operators.ranking import top_per_group
+from accessmart.operators.frames import union_all
 from accessmart.storage.scratch import Scratch
 
 _NEWTON_STEPS = 50
@@ -42,10 +42,13 @@ def labelled_sample(
     with Scratch(docs.sparkSession, "sample") as scratch:
         known = scratch.stage(known)
         totals = dict(known.groupBy("label").count().collect())
-        drawn = F.broadcast(top_per_group(known, ["label"], ["draw"], max_docs))
+        drawn = union_all(
+            _lowest_draws(known.where(F.col("label") == kind), totals.get(kind, 0), max_docs)
+            for kind in (0, 1)
+        )
         fetched = scratch.stage(
             docs.select("doc_id", "text")
-            .join(drawn, "doc_id")
+            .join(F.broadcast(drawn), "doc_id")
             .groupBy("draw", "label")
             .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
         )
@@ -62,6 +65,12 @@ def labelled_sample(
     return LabelledSample(list(decoded(sample["text"])), kinds, stands_for[kinds])
 
 
+def _lowest_draws(rows: DataFrame, total: int, count: int) -> DataFrame:
+    """The `count` lowest of `total` uniform draws. Tasks pass on only those with a chance."""
+    share = (2 * count + 100) / max(total, 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(count)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
