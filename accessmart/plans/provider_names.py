@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessmart.functions.numbers import whole
+from accessmart.functions.numbers import sum_or_zero, whole
 from accessmart.functions.text import fold_accents
 from accessmart.operators.components import connected_components
 from accessmart.operators.frames import union_all
@@ -94,10 +94,13 @@ def _typo_links(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each mistyped key `a` to the key `b` that was meant.
 
     Different companies can be one letter apart too. So `b` must also be clearly more frequent, and
-    be the most frequent such name in municipalities that hold most of the lines of `a`.
+    be the most frequent such name in municipalities that hold most of the lines of `a`. If no
+    line of `a` has a code, the lines without one stand in for a municipality.
     """
     located = mentions.fillna({"cod_ibge": _UNKNOWN_PLACE})
-    keys = located.groupBy("key").agg(F.sum("lines").alias("total"))
+    has_code = F.col("cod_ibge") != _UNKNOWN_PLACE
+    coded = sum_or_zero(F.when(has_code, F.col("lines"))).alias("coded")
+    keys = located.groupBy("key").agg(F.sum("lines").alias("total"), coded)
     signed = scratch.stage(keys.withColumn("signature", F.explode(_signatures(F.col("key")))))
     shared = signed.groupBy("signature").count().where(F.col("count") > 1).select("signature")
     similar = skew_join(signed, shared, ["signature"])
@@ -110,10 +113,11 @@ def _typo_links(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     candidates = (
         sightings.join(leaders, block)
         .where(F.col("leader.total") * _trust(shorter) >= MIN_DOMINANCE * F.col("total"))
-        .selectExpr("key AS a", "leader.key AS b", "cod_ibge", "lines", "total")
+        .where(has_code | (F.col("coded") == 0))
+        .selectExpr("key AS a", "leader.key AS b", "cod_ibge", "lines", "coded")
         .distinct()
-        .groupBy("a", "b", "total")
+        .groupBy("a", "b", "coded")
         .agg(F.sum("lines").alias("support"))
-        .where(F.col("support") * 2 > F.col("total"))
+        .where(F.col("support") * 2 > F.col("coded"))
     )
     return first_per_key(candidates, ["a"], [F.desc("support"), "b"]).select("a", "b")
