@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 # Prototypes go to every task, so more labels than this are taken for a mistake.
 MAX_LANGUAGES = 2000
 
-_ORDER = 3
 _SPACE = ord(" ")
 _LARGEST_BYTE = 255
 
@@ -34,37 +33,50 @@ def letter_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(random.view(np.uint8), axis=1)
 
 
+class _Trigrams:
+    """The numbered trigrams of some texts in lower case, with one space between runs of letters."""
+
+    def __init__(self, texts: Sequence[str], dimensions: int) -> None:
+        characters = Characters([f" {text}" for text in texts])
+        codes = characters.map(lambda one: lower_code(one) if one.isalpha() else _SPACE, np.int32)
+        kept = (codes != _SPACE) | (np.roll(codes, 1) != _SPACE)
+        kept[characters.text_starts[:-1]] = True
+        codes, lengths = codes[kept], np.add.reduceat(kept, characters.text_starts[:-1])
+        letters, positions = number_distinct(codes)
+        vectors = letter_vectors(codes[positions], dimensions)
+        self._dimensions, self._alphabet = dimensions, len(positions)
+        self._rotated = [np.packbits(np.roll(vectors, steps, 1), axis=1) for steps in (2, 1, 0)]
+        pairs = letters[:-2].astype(np.int64) * self._alphabet + letters[1:-1]
+        numbers = pairs * self._alphabet + letters[2:]
+        starts = np.cumsum(lengths) - lengths
+        self.per_text = [numbers[at:][: max(0, size - 2)] for at, size in zip(starts, lengths)]
+
+    def bundle(self, numbers: np.ndarray) -> np.ndarray:
+        """The sum of these trigrams' vectors."""
+        grams, counts = np.unique(numbers, return_counts=True)
+        places = np.unravel_index(grams, (self._alphabet,) * 3)
+        first, second, third = (table.take(at, 0) for table, at in zip(self._rotated, places))
+        # On bits, exclusive or is the product of the signs.
+        bound, negative = first ^ second ^ third, np.zeros(self._dimensions)
+        # Taking the counts bit by bit leaves only sums of zeros and ones, eight to a machine word.
+        for bit in range(int(counts.max(initial=0)).bit_length()):
+            members = bound.compress(counts & (1 << bit), 0)
+            for start in range(0, len(members), _LARGEST_BYTE):
+                ones = np.unpackbits(members[start : start + _LARGEST_BYTE], axis=1)
+                negative += ones.view(np.uint64).sum(0).view(np.uint8) * 2.0**bit
+        return len(numbers) - 2 * negative
+
+
 def profiles(texts: Sequence[str], dimensions: int) -> np.ndarray:
-    """The profile of each text in lower case, with one space for whatever lies between letters."""
-    characters = Characters([f" {text}" for text in texts])
-    codes = characters.map(lambda one: lower_code(one) if one.isalpha() else _SPACE, np.int32)
-    kept = (codes != _SPACE) | (np.roll(codes, 1) != _SPACE)
-    kept[characters.text_starts[:-1]] = True
-    codes, lengths = codes[kept], characters.count_per_text(np.flatnonzero(kept))
-    letters, positions = number_distinct(codes)
-    vectors = letter_vectors(codes[positions], dimensions)
-    rotated = [np.packbits(np.roll(vectors, place, 1), axis=1) for place in reversed(range(_ORDER))]
-    per_text = np.split(letters, np.cumsum(lengths)[:-1])
-    return np.array([_bundle(text, rotated, dimensions) for text in per_text])
-
-
-def _bundle(letters: np.ndarray, rotated: Sequence[np.ndarray], dimensions: int) -> np.ndarray:
-    total = max(0, len(letters) - _ORDER + 1)
-    shape = (len(rotated[0]),) * _ORDER
-    numbers = np.ravel_multi_index([letters[at : at + total] for at in range(_ORDER)], shape)
-    grams, counts = np.unique(numbers, return_counts=True)
-    places = np.unravel_index(grams, shape)
-    negative = np.zeros(dimensions)
-    # Taking the counts bit by bit leaves only sums of zeros and ones, eight to a machine word.
-    for bit in range(int(counts.max(initial=0)).bit_length()):
-        members = np.flatnonzero(counts & (1 << bit))
-        for start in range(0, len(members), _LARGEST_BYTE):
-            some = members[start : start + _LARGEST_BYTE]
-            first, second, third = (table[place[some]] for table, place in zip(rotated, places))
-            # On bits, exclusive or is the product of the signs.
-            bound = np.unpackbits(first ^ second ^ third, axis=1)
-            negative += bound.view(np.uint64).sum(0).view(np.uint8) * 2.0**bit
-    return total - 2 * negative
+    """The profile of each text."""
+    trigrams = _Trigrams(texts, dimensions)
+    return np.array([trigrams.bundle(numbers) for numbers in trigrams.per_text])
+
+
+def joint_profile(texts: Sequence[str], dimensions: int) -> np.ndarray:
+    """The sum of the texts' profiles, for which each different trigram is bound only once."""
+    trigrams = _Trigrams(texts, dimensions)
+    return trigrams.bundle(np.concatenate(trigrams.per_text))
 
 
 @dataclass(frozen=True)
@@ -115,7 +127,7 @@ def train_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = decoded(batch["text"].filter(pc.equal(batch["lang"], language)))
-                total = sum(profiles(run, dimensions).sum(0) for run in runs(texts))
+                total = sum(joint_profile(run, dimensions) for run in runs(texts))
                 if total.any():
                     columns = [pa.repeat(language, dimensions), np.arange(dimensions), total]
                     yield pa.record_batch(columns, ["lang", "axis", "total"])
@@ -138,6 +150,10 @@ def train_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row, repeated or not: `doc_id`, `lang_pred` and `score`."""
+    """For every row, repeated or not: `doc_id`, `lang_pred` and `score`.
+
+    A null or empty text is `und`, a long one counts whole, and a tie goes to the first language.
+    Other columns are ignored, and no rows give none.
+    """
     identified = docs.select("doc_id", model.identify(F.col("text")).alias("found"))
     return identified.select("doc_id", "found.*")
