@@ -9,6 +9,8 @@ detection" (2005).
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ MIN_LIFT = 3
 MAX_FEATURES = 2000
 
 _NO_FEATURE = 0
+_RUNS_AT_ONCE = 8
 _STEPS = 300
 _LEARNING_RATE = 0.3
 
@@ -38,6 +41,7 @@ _ASSESSMENT = (
 class _Bags:
     """Texts as sentences of words."""
 
+    text_count: int
     features: np.ndarray  # For each different word, the hashes of the word and of its stems.
     word: np.ndarray  # For each occurrence, its row of `features`
     sentence: np.ndarray  # and its sentence.
@@ -57,25 +61,31 @@ class _Bags:
         text = np.repeat(np.arange(len(texts)), characters.count_per_text(starts))
         word, positions = number_distinct(words.hashes())
         spans = np.column_stack([starts, ends]) - characters.text_starts[text, None]
-        return cls(_word_features(words.take(positions)), word, np.cumsum(opens) - 1, text, spans)
+        features = _word_features(words.take(positions))
+        return cls(len(texts), features, word, np.cumsum(opens) - 1, text, spans)
 
     @classmethod
     def of_sample(cls, texts: Sequence[str]) -> "_Bags":
-        parts, words, sentences, done = [], 0, 0, 0
-        for run in runs(texts):
-            bags = cls.of_run(run)
-            numbered = (bags.word + words, bags.sentence + sentences, bags.text + done)
-            parts.append((bags.features, *map(np.int32, numbered), bags.spans))
-            words += len(bags.features)
-            sentences += len(bags.text)
-            done += len(run)
-        features, word, sentence, text, spans = map(np.concatenate, zip(*parts))
+        # Runs share most of their words, so joining a few at a time keeps few copies in memory.
+        groups = batched(runs(texts), _RUNS_AT_ONCE)
+        return reduce(cls.joined, (cls.joined(*map(cls.of_run, group)) for group in groups))
+
+    @classmethod
+    def joined(cls, *parts: "_Bags") -> "_Bags":
+        columns, words, sentences, texts = [], 0, 0, 0
+        for part in parts:
+            numbered = (part.word + words, part.sentence + sentences, part.text + texts)
+            columns.append((part.features, *map(np.int32, numbered), part.spans))
+            words += len(part.features)
+            sentences += len(part.text)
+            texts += part.text_count
+        features, word, *others = map(np.concatenate, zip(*columns))
         merged, positions = number_distinct(features[:, 0].copy())
-        return cls(features[positions], merged[word], sentence, text, spans)
+        return cls(texts, features[positions], merged[word], *others)
 
     def occurrences(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every use of one of the sorted features, its sentence and its index in `keys`."""
-        known = np.isin(self.features, keys)
+        known = np.column_stack([np.isin(column, keys) for column in self.features.T])
         uses = np.flatnonzero(known.any(1)[self.word])
         use, column = np.nonzero(known[self.word[uses]])
         found = self.features[self.word[uses[use]], column]
