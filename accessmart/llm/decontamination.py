@@ -23,9 +23,12 @@ WINDOW_SIZES = (1, 2, 3, 5, 7, 11, 15, 23, 31, 47, 63, 79, 95, 111)
 # A longer item is cut into equal passages, and each of them counts as a leak of the item.
 PASSAGE_WORDS = 128
 
-# The index is broadcast in parts of about this many keys, with one pass over the documents each.
+# The index is broadcast in parts of about this many keys. Each gets a pass over the documents that
+# ends before the next begins, so memory does not grow with the benchmark.
 INDEX_PART_KEYS = 2_000_000
 
+_SPAN_IDS = ("doc_id", "start_word")
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -60,20 +63,24 @@ def find_leaks(
     The best span has the `similarity`, starts at word `start_word` from 0 and is `n_words` long; of
     equal ones the first is given. Words are runs of letters, marks and digits, in lower case. A
     text shorter than a shingle, as a null or empty one, matches nothing. Rows that share an id,
-    null included, are reported once. Long texts are searched whole, other columns are ignored, and
-    if either table is empty, so is the result.
+    null included, are reported once. Items that share a text are looked for once and all reported.
+    Long texts are searched whole, other columns are ignored, and if either table is empty, so is
+    the result.
     """
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        passages = scratch.stage(_passages(benchmark, rule))
-        spans = scratch.stage(_aligned_spans(docs, passages, rule, scratch))
-        wanted = passages.select("passage", "item_id", _shingles("words", rule).alias("wanted"))
-        pairs = skew_join(spans, wanted, ["passage"], row_ids=["doc_id", "start_word"])
-        pairs = computed_once(pairs, {"found": _shingles("span", rule)})
-        scored = computed_once(pairs, {"similarity": _weighted_jaccard("found", "wanted")})
-        span = F.struct("similarity", "start_word", F.size("span").alias("n_words"))
-        best = F.max_by(span, F.struct("similarity", -F.col("start_word"), F.size("span")))
-        leaks = scored.where(F.col("similarity") >= rule.threshold).groupBy("doc_id", "item_id")
-        return stage(leaks.agg(best.alias("best")).select("doc_id", "item_id", "best.*"), "leaks")
+        items = scratch.stage(_passages(benchmark, rule))
+        passages = scratch.stage(items.drop("item_id").distinct())
+        spans = _aligned_spans(docs, passages, rule, scratch)
+        matches = scratch.stage(_verified(spans, passages, rule))
+        owners = items.select("passage", "item_id")
+        span = F.struct("similarity", "start_word", "n_words")
+        best = F.max_by(span, F.struct("similarity", -F.col("start_word"), "n_words"))
+        leaks = (
+            skew_join(matches, owners, ["passage"], row_ids=_SPAN_IDS)
+            .groupBy("doc_id", "item_id")
+            .agg(best.alias("best"))
+        )
+        return stage(leaks.select("doc_id", "item_id", "best.*"), "leaks")
 
 
 def drop_contaminated(
@@ -81,7 +88,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows whose own text holds no item, unchanged. Null and empty texts stay."""
     key = content_key("doc_id", "text")
-    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, rule)
+    # Under one id for all items, a row is found once however many of them it holds.
+    any_item = benchmark.select(F.lit(0).alias("item_id"), "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), any_item, rule)
     keys = broadcast_if_small(leaks.select(F.col("doc_id").alias("key")))
     return boxed(docs, key).join(keys, "key", "left_anti").select("row.*")
 
@@ -107,8 +116,7 @@ def _passages(benchmark: DataFrame, rule: Matching) -> DataFrame:
     spare = F.floor(shingles * (1 - rule.threshold) / (1 + rule.threshold) + 1e-9)
     room = F.size("words") - spare - rule.stride + 1
     window = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room))
-    number = F.xxhash64(F.col("item_id").cast("string"), "words")
-    return passages.distinct().select("*", window.alias("window"), number.alias("passage"))
+    return passages.distinct().withColumns({"window": window, "passage": F.xxhash64("words")})
 
 
 def _aligned_spans(
@@ -116,7 +124,7 @@ def _aligned_spans(
 ) -> DataFrame:
     """Each `span` of a document, from `start_word` on, that a window aligns with a `passage`."""
     sizes = [size for (size,) in passages.select("window").distinct().collect()] or WINDOW_SIZES[:1]
-    indexed = window_fingerprints(passages.select("passage", "window", "words"), sizes, 1)
+    indexed = window_fingerprints(passages, sizes, 1)
     flips = rule.radius // rule.blocks
     index = scratch.stage(
         with_block_keys(indexed.where("size = window"), rule.blocks, flips).selectExpr(
@@ -126,19 +134,32 @@ def _aligned_spans(
     windows = window_fingerprints(_with_words(docs, "doc_id"), sizes, rule.stride)
     probes = with_block_keys(windows, rule.blocks)
     parts = index.count() // INDEX_PART_KEYS + 1
-    hits = union_all(
-        probes.join(F.broadcast(index.where(F.pmod("passage", F.lit(parts)) == part)), "key")
-        for part in range(parts)
-    )
+    each_part = (index.where(F.pmod("passage", F.lit(parts)) == part) for part in range(parts))
+    return union_all(scratch.stage(_spans_in_radius(probes, part, rule)) for part in each_part)
+
+
+def _spans_in_radius(probes: DataFrame, index_part: DataFrame, rule: Matching) -> DataFrame:
     span = F.expr("slice(words, start_word + 1, length + least(start - offset, 0))")
     return (
-        hits.where(f"bit_count(fingerprint ^ sought) <= {rule.radius}")
+        probes.join(F.broadcast(index_part), "key")
+        .where(f"bit_count(fingerprint ^ sought) <= {rule.radius}")
         .withColumn("start_word", F.expr("greatest(start - offset, 0)"))
         .select("doc_id", "passage", "start_word", span.alias("span"))
         .distinct()
     )
 
 
+def _verified(spans: DataFrame, passages: DataFrame, rule: Matching) -> DataFrame:
+    """The spans whose exact `similarity` to their passage reaches the threshold."""
+    wanted = passages.select("passage", _shingles("words", rule).alias("wanted"))
+    pairs = skew_join(spans, wanted, ["passage"], row_ids=_SPAN_IDS)
+    pairs = computed_once(pairs, {"found": _shingles("span", rule)})
+    scored = computed_once(pairs, {"similarity": _weighted_jaccard("found", "wanted")})
+    return scored.where(F.col("similarity") >= rule.threshold).select(
+        "doc_id", "passage", "similarity", "start_word", F.size("span").alias("n_words")
+    )
+
+
 def _shingles(words: str, rule: Matching) -> Column:
     """The hash of every run of words, in order and with its repeats."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - rule.shingle_words + 1, F.lit(0)))

@@ -82,6 +82,15 @@ def test_changed_copies_get_their_exact_weighted_similarity(spark):
     assert {*range(6), *range(52, 58)} <= set(found)
 
 
+def test_items_that_share_a_text_are_all_reported(spark, no_broadcast):
+    random = Random(5)
+    common, rare, clean = (" ".join(words(random, 12)) for _ in range(3))
+    benchmark = table(spark, [*enumerate([common] * 30), (30, common.upper()), (31, rare)], ITEMS)
+    docs = documents(spark, [*enumerate([f"so {common}"] * 20), (20, rare), (21, clean)])
+    shared = [(doc, item, 1.0, 1, 12) for doc in range(20) for item in range(31)]
+    assert_same_rows(find_leaks(docs, benchmark), [*shared, (20, 31, 1.0, 0, 12)])
+
+
 def test_odd_rows_and_very_long_texts(spark):
     random = Random(4)
     item, essay, long = (" ".join(words(random, count)) for count in (20, 5000, 60_000))
