@@ -57,7 +57,11 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_archives(
-    pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: Column | None = None
+    pages: DataFrame,
+    path: str,
+    min_revisit_bytes: int = 0,
+    date: Column | None = None,
+    records_per_file: int = 10_000,
 ) -> None:
     """Write a record for each row of `page_id`, `url` and `html` to `*.warc.gz` in a new folder.
 
@@ -65,7 +69,8 @@ def write_archives(
     response and the others revisit it. `html` is text or bytes; null is an empty payload. A null id
     is the smallest, ties go to the greater address, and repeated rows give equal records. A null
     address becomes `about:blank`, and line breaks in one are percent-encoded. `date` gives each
-    record's `WARC-Date`; by default it is the time of the call. Each task writes one file. No
+    record's `WARC-Date`; by default it is the time of the call. A task starts a new file after
+    `records_per_file`, so that a reader can hold any of them however large the partitions are. No
     payload is cut, other columns are ignored, and no rows give an empty archive.
     """
     now = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
@@ -74,7 +79,8 @@ def write_archives(
         eligible = captures.where(F.octet_length("payload") >= min_revisit_bytes)
         revisits = scratch.stage(_revisits(scratch.stage(eligible.drop("payload")), scratch))
         decided = captures.join(broadcast_if_small(revisits), "record_id", "left")
-        _write_packed(decided.select(_record().alias("record")), Folder(pages.sparkSession, path))
+        records = decided.select(_record().alias("record"))
+        _write_packed(records, Folder(pages.sparkSession, path), records_per_file)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -200,7 +206,7 @@ def _record() -> Column:
     return F.concat(_head("WARC/1.1", fields), http, body, F.lit(b"\r\n\r\n"))
 
 
-def _write_packed(records: DataFrame, folder: Folder) -> None:
+def _write_packed(records: DataFrame, folder: Folder, records_per_file: int) -> None:
     """Write each `record` as a gzip member of its own, so that an index can point into the file.
 
     The text format writes a row's bytes as they are, but insists on a separator. So that supplies
@@ -216,7 +222,8 @@ def _write_packed(records: DataFrame, folder: Folder) -> None:
     def gzip_members(column: pa.Array) -> pa.Array:
         return pa.array([member(cell.as_py())[:-1] for cell in column], pa.binary())
 
-    records.select(gzip_members("record").cast("string")).write.text(folder.path, lineSep="\0")
+    members = records.select(gzip_members("record").cast("string"))
+    members.write.option("maxRecordsPerFile", records_per_file).text(folder.path, lineSep="\0")
     for name in folder.names():
         if name.endswith(".txt"):
             system, written = (folder / name).hadoop()

@@ -121,3 +121,14 @@ def test_a_cut_off_archive_fails_the_job(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(gzip.decompress(foreign_record("response", "a", b"abc"))[:-6])
     with pytest.raises(PythonException, match="cut off"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_large_partition_is_written_as_several_bounded_files(spark, tmp_path):
+    rows = [(number, f"http://example.org/{number}", f"page {number % 3}") for number in range(20)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)
+    folder = tmp_path / "archives"
+    write_archives(pages, str(folder), records_per_file=6)
+    files = [gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz")]
+    assert sorted(content.count(b"WARC/1.1\r\n") for content in files) == [2, 6, 6, 6]
+    found = resolve_revisits(read_archives(spark, str(folder)))
+    assert_same_rows(found.selectExpr("page_id", "url", "string(payload)"), rows)
