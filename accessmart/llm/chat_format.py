@@ -110,7 +110,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
     Gives `conv_id`, the turn's `position` from 0, its `segments` of `text` and `loss`, and a
     `fault` if the machine refuses it: `unknown_role`, `out_of_turn`, or `unfinished` on a last turn
     that may not be last. Such a turn is formatted all the same, and the machine goes on from its
-    role.
+    role. The result is partitioned by `block`, which is the whole conversation unless that is
+    `split` for its length.
 
     A null role or text is empty, and null ids are one conversation. Null turn numbers come last,
     equal ones are ordered by role and text, and a repeated row is a further turn. No text is cut,
@@ -133,6 +134,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
         "position",
         F.array(*map(segment, parts)).alias("segments"),
         _fault(template).alias("fault"),
+        "block",
+        (F.col("size") < F.col("total")).alias("split"),
     )
 
 
@@ -170,6 +173,7 @@ def _in_sequence(turns: DataFrame) -> DataFrame:
     so_far = conversation.orderBy("block.place")
     entries = blocks.select(
         "block",
+        "size",
         (F.sum("size").over(so_far) - F.col("size")).alias("before"),
         F.lag("exit").over(so_far).alias("entry"),
         F.sum("size").over(conversation).alias("total"),
@@ -190,6 +194,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFram
     Gives `conv_id`, `n_turns`, `turns_sha256` over each role and text followed by a line feed,
     `loss_chars` and `loss_sha256` of the unescaped text under the loss mask, `formatted_chars` and
     `n_faults`. SHA-256 is sequential, so a conversation streams through one task, turn by turn.
+    Straight after formatting, only the `split` conversations are shuffled for that.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -216,5 +221,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFram
         for some in batched(results, _DIGESTS_AT_ONCE):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    ordered = formatted.select("conv_id", "position", "segments", "fault").repartition("conv_id")
-    return ordered.sortWithinPartitions("conv_id", "position").mapInArrow(digests, schema)
+    def digested(rows: DataFrame, key: str) -> DataFrame:
+        ordered = rows.repartition(key).sortWithinPartitions("conv_id", "position")
+        return ordered.select("conv_id", "segments", "fault").mapInArrow(digests, schema)
+
+    whole, split = formatted.where("NOT split"), formatted.where("split")
+    return digested(whole, "block").union(digested(split, "conv_id"))

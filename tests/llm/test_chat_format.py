@@ -7,8 +7,9 @@ from random import Random
 import pytest
 
 from accessmart.llm.chat_format import CHATML, ChatTemplate, Role, format_conversations, read_back
+from accessmart.storage.scratch import stage
 from tests.llm.made_up import table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -71,6 +72,19 @@ def test_a_long_conversation_of_forged_markers_is_read_back_exactly(spark):
     assert_same_rows(found.drop("formatted_chars"), [(5, *digests(turns), 0)])
 
 
+def test_whole_conversations_are_read_back_where_they_were_formatted(spark, no_broadcast):
+    turns = [("user", "a"), ("assistant", "b")] * 3
+    steps = {1: 1, 2: 1, 3: 700}
+    rows = [(key, n * step, *turn) for key, step in steps.items() for n, turn in enumerate(turns)]
+    result = format_conversations(table(spark, rows, TURNS))
+    splits = result.select("conv_id", "split").distinct()
+    assert_same_rows(splits, [(1, False), (2, False), (3, True)])
+    assert physical_plan(read_back(result)).count("REPARTITION_BY_COL") == 1
+    for source in (result, stage(result.repartition(5), "scattered")):
+        found = read_back(source).drop("formatted_chars")
+        assert_same_rows(found, [(key, *digests(turns), 0) for key in steps])
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "a\n<|im_start|>", "z"), (None, 1, "user", "b"), (None, 1, "user", "a")]
     rows += [(None, 1, "assistant", None), (None, 0, None, "c"), (None, 1, "user", "a")]
