@@ -3,7 +3,8 @@
 An item is looked for with windows of about its own size. Each of its windows is indexed by the
 blocks of its SimHash, and documents are probed every few words. Two fingerprints within the Hamming
 radius align the item with a span of the document, and the exact weighted Jaccard similarity of
-their shingles decides. Documents are read where they lie; only such spans are shuffled.
+their shingles decides. Documents are read where they lie, and only spans that hold enough of the
+item's words to reach the threshold are shuffled.
 """
 
 from dataclasses import dataclass
@@ -134,8 +135,13 @@ def _aligned_spans(
     windows = window_fingerprints(_with_words(docs, "doc_id"), sizes, rule.stride)
     probes = with_block_keys(windows, rule.blocks)
     parts = index.count() // INDEX_PART_KEYS + 1
-    each_part = (index.where(F.pmod("passage", F.lit(parts)) == part) for part in range(parts))
-    return union_all(scratch.stage(_spans_in_radius(probes, part, rule)) for part in each_part)
+
+    def spans_of(part: int) -> DataFrame:
+        in_part = F.pmod("passage", F.lit(parts)) == part
+        spans = _spans_in_radius(probes, index.where(in_part), rule)
+        return scratch.stage(_with_enough_words(spans, passages.where(in_part), rule).distinct())
+
+    return union_all(map(spans_of, range(parts)))
 
 
 def _spans_in_radius(probes: DataFrame, index_part: DataFrame, rule: Matching) -> DataFrame:
@@ -145,10 +151,21 @@ def _spans_in_radius(probes: DataFrame, index_part: DataFrame, rule: Matching) -
         .where(f"bit_count(fingerprint ^ sought) <= {rule.radius}")
         .withColumn("start_word", F.expr("greatest(start - offset, 0)"))
         .select("doc_id", "passage", "start_word", span.alias("span"))
-        .distinct()
     )
 
 
+def _with_enough_words(spans: DataFrame, passages: DataFrame, rule: Matching) -> DataFrame:
+    """Rule out the spans that only common words brought within the radius. No match is lost.
+
+    Each word of a passage that a span lacks costs at least one of the passage's shingles. The
+    `passages` are those of one part of the index, with at most `PASSAGE_WORDS` each.
+    """
+    shingles = F.size("words") - rule.shingle_words + 1
+    highest_similarity = (shingles - F.size(F.array_except("words", "span"))) / shingles
+    beside = spans.join(F.broadcast(passages.select("passage", "words")), "passage")
+    return beside.where(highest_similarity >= rule.threshold).select(spans.columns)
+
+
 def _verified(spans: DataFrame, passages: DataFrame, rule: Matching) -> DataFrame:
     """The spans whose exact `similarity` to their passage reaches the threshold."""
     wanted = passages.select("passage", _shingles("words", rule).alias("wanted"))

@@ -82,6 +82,15 @@ def test_changed_copies_get_their_exact_weighted_similarity(spark):
     assert {*range(6), *range(52, 58)} <= set(found)
 
 
+def test_a_copy_exactly_at_the_threshold_is_found(spark):
+    item = [f"word{number}" for number in range(24)]
+    # Of the item's 20 shingles, these keep 16, 16, 15 and 15.
+    cut = [item[4:], item[:-4], item[5:], item[:-5]]
+    docs = documents(spark, enumerate(map(" ".join, cut)))
+    leaks = find_leaks(docs, table(spark, [(1, " ".join(item))], ITEMS))
+    assert_same_rows(leaks, [(0, 1, 0.8, 0, 20), (1, 1, 0.8, 0, 20)])
+
+
 def test_items_that_share_a_text_are_all_reported(spark, no_broadcast):
     random = Random(5)
     common, rare, clean = (" ".join(words(random, 12)) for _ in range(3))
