@@ -1,13 +1,20 @@
 """Decisions that depend on how large a frame is. They read plan statistics and run no job."""
 
+from contextlib import AbstractContextManager
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from accessmart.session import using_settings
 
 MEBIBYTE = 2**20
 
 # Less compressed text than this is not worth a task of its own.
 SMALLEST_TASK_BYTES = MEBIBYTE // 4
 
+# Parquet rows take some twenty times their stored size in a sort, so no task sorts more.
+SORT_TASK_BYTES = 16 * MEBIBYTE
+
 _OUTSIDE_BYTES = "outside_bytes"
 
 
@@ -42,6 +49,17 @@ def task_count(frame: DataFrame, bytes_per_task: int) -> int:
     return min((outside or estimated_bytes(frame)) // bytes_per_task + 1, shuffle_width(frame))
 
 
+def sort_task_bytes(spark: SparkSession) -> int:
+    """The bytes of Parquet that one task sorts, which is no more than the session lets it scan."""
+    scanned = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(SORT_TASK_BYTES, scanned)
+
+
+def sortable_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task scans no more than it can sort ahead of a shuffle."""
+    return using_settings(spark, {"spark.sql.files.maxPartitionBytes": str(sort_task_bytes(spark))})
+
+
 def use_all_cores(frame: DataFrame, key: str, unless_bytes_per_core: int) -> DataFrame:
     """Spread an input that is too small to be scanned by every core, ahead of costly row work.
 

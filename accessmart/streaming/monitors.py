@@ -2,7 +2,8 @@
 
 Each takes `state_dir`, the folder for its progress, state and stored result. A run with the same
 `state_dir` as an earlier one reads only the files that are new; without one it starts afresh. A run
-reads all that is waiting, in batches of about `batch_bytes`.
+reads all that is waiting, in batches of about `batch_bytes`, or less if the state has no room for so
+much at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from accessmart.operators.frames import partition_total, union_all
 from accessmart.operators.joins import lookup
 from accessmart.operators.ranking import first_per_key, hash_first
 from accessmart.rules import DEFAULT_WINDOW, MONTH, YearWindow
-from accessmart.sources.tables import open_tables, read_table, stream_table
+from accessmart.sources.tables import open_tables, read_table, stream_table, table_bytes
 from accessmart.storage.scratch import output_folder
-from accessmart.streaming.runs import log_updates, maintain_report
+from accessmart.streaming.runs import log_updates, maintain_report, size_state
 
 BATCH_BYTES = 2**36
 
@@ -68,6 +69,9 @@ def stream_revision_tracker(
     spark: SparkSession, folder: str, state_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Track which broadband figures later deliveries revise, with their first and latest value."""
+    state = output_folder(spark, state_dir, "revisions")
+    size = table_bytes(spark, folder, "banda_larga_linhas")
+    partitions, batch_bytes = size_state(state, size, batch_bytes)
     lines = stream_table(spark, folder, "banda_larga_linhas", batch_bytes)
     figures = lines.groupBy(*hash_first(FIGURE)).agg(
         F.min_by("acessos", "posicao").alias("first_acessos"),
@@ -75,10 +79,10 @@ def stream_revision_tracker(
         F.max_by("membro", "posicao").alias("latest_membro"),
         F.count("*").alias("lines"),
     )
-    state = output_folder(spark, state_dir, "revisions")
     resent = log_updates(
         figures,
         state,
+        partitions,
         lambda changed: changed.where(F.col("lines") > 1),
         lambda entries: first_per_key(entries, FIGURE, [F.desc("lines")]),
     )
@@ -100,6 +104,9 @@ def stream_feed_readiness(
     """
     key = (MONTH, "cod_ibge")
     feeds = {"mobile_on": "movel_linhas", "broadband_on": "banda_larga_linhas"}
+    state = output_folder(spark, state_dir, "readiness")
+    size = sum(table_bytes(spark, folder, table) for table in feeds.values())
+    partitions, batch_bytes = size_state(state, size, batch_bytes)
     arrivals = union_all(
         dated_lines(stream_table(spark, folder, table, batch_bytes), window)
         .where(F.col("mes").between(1, 12))
@@ -110,8 +117,9 @@ def stream_feed_readiness(
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*(F.min(day).alias(day) for day in feeds))
 
-    state = output_folder(spark, state_dir, "readiness")
-    matched = log_updates(earliest(arrivals), state, lambda changed: changed.dropna(), earliest)
+    matched = log_updates(
+        earliest(arrivals), state, partitions, lambda changed: changed.dropna(), earliest
+    )
     return matched.withColumns(
         {"ready_on": F.greatest(*feeds), "wait_days": F.abs(F.datediff(*feeds))}
     )

@@ -1,6 +1,7 @@
 """Streams give the batch result wherever they stop, and even if a batch is repeated."""
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
@@ -18,6 +19,15 @@ from tests import brute_force
 from tests.odd_tables import CODES
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, table_rows, write_rows
 
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.files.maxPartitionBytes": "48k",
+    # Reading a state back takes the session's provider.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def land(folder: Path, table: str, delivery: int, rows: list[dict]) -> None:
     """Each delivery is stamped a year before the last, as a copy that keeps file times may be."""
@@ -73,6 +83,64 @@ def test_many_batches_leave_a_short_log(spark, settings, odd_tables, tmp_path, j
     assert len(result.inputFiles()) <= 4
 
 
+def resent_lines(delivery: int, count: int) -> list[dict]:
+    """Lines made up for the test, in which every municipality's figure comes twice."""
+    noise = Random(delivery)
+    return [
+        {
+            "posicao": delivery * 10**6 + line,
+            "membro": f"{delivery}.csv",
+            "recebido_em": datetime(2024, 1, 1 + delivery, tzinfo=UTC),
+            "ano": "2023",
+            "mes": "1",
+            "cod_ibge": str(line // 2),
+            "acessos": str(noise.getrandbits(30)),
+        }
+        for line in range(count)
+    ]
+
+
+def groups_per_partition(spark, state: Path) -> list[int]:
+    groups = spark.read.format("statestore").load(str(state / "checkpoint"))
+    return [row["count"] for row in groups.groupBy("partition_id").count().collect()]
+
+
+@pytest.mark.parametrize("job", [monitors.stream_revision_tracker, monitors.stream_feed_readiness])
+def test_a_larger_table_puts_no_more_groups_into_one_task(spark, settings, tmp_path, job):
+    settings(SMALL_TASKS)
+    largest = []
+    for count in (2000, 8000):
+        folder, state = tmp_path / f"tables{count}", tmp_path / f"state{count}"
+        for table in ("movel_linhas", "banda_larga_linhas"):
+            land(folder, table, 0, resent_lines(0, count))
+        result = job(spark, str(folder), str(state))
+        assert_matches_sql(result, str(folder), getattr(monitors_sql, job.__name__.upper()))
+        largest.append(max(groups_per_partition(spark, state)))
+    assert largest[1] < 2 * largest[0]
+    assert {name: spark.conf.get(name) for name in SMALL_TASKS} == SMALL_TASKS
+
+
+def test_a_stream_that_began_small_takes_a_backlog_in_batches(spark, settings, tmp_path):
+    settings(SMALL_TASKS)
+    folder, state = tmp_path / "tables", tmp_path / "state"
+    for deliveries, count in (([0], 10), ([1, 2, 3], 2000)):
+        for delivery in deliveries:
+            land(folder, "banda_larga_linhas", delivery, resent_lines(delivery, count))
+        result = monitors.stream_revision_tracker(spark, str(folder), str(state))
+    assert_matches_sql(result, str(folder), monitors_sql.STREAM_REVISION_TRACKER)
+    assert len(list(state.glob("checkpoint/commits/[0-9]*"))) == 4
+
+
+def test_a_state_with_more_partitions_than_cores_outlasts_restarts(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)})
+    folder, state = tmp_path / "tables", tmp_path / "state"
+    for delivery in range(2):
+        land(folder, "banda_larga_linhas", delivery, resent_lines(delivery, 100))
+        result = monitors.stream_revision_tracker(spark, str(folder), str(state))
+        assert_matches_sql(result, str(folder), monitors_sql.STREAM_REVISION_TRACKER)
+        forget_last_commit(state)
+
+
 def test_a_monitor_of_an_empty_folder_reports_nothing(spark, odd_tables, tmp_path):
     land(tmp_path, "dim_municipios", 0, table_rows(odd_tables, "dim_municipios"))
     (tmp_path / "banda_larga_linhas.parquet").mkdir()
