@@ -12,6 +12,7 @@ from accessmart.operators.dimensions import with_carrier_id
 from accessmart.operators.frames import in_months, months_of
 from accessmart.operators.joins import new_keys, skew_join
 from accessmart.operators.ranking import first_per_key
+from accessmart.operators.sizing import sortable_scans
 from accessmart.rules import DEFAULT_WINDOW, MOBILE_COUNTS, MONTH, YearWindow
 from accessmart.storage.scratch import Scratch, stage
 from accessmart.warehouse.audit import (
@@ -105,7 +106,8 @@ def restate_mobile(
         latest = first_per_key(conform_mobile(lines, window), figure, [F.desc("posicao")])
         totals = sum_mobile(with_line_origin(latest), origin_of_last=True)
         offered = with_carrier_id(totals, warehouse.read)
-        offer = stage_offer(scratch, table, check_offer(warehouse, table, offered))
+        with sortable_scans(lines.sparkSession):
+            offer = stage_offer(scratch, table, check_offer(warehouse, table, offered))
         quarantine(warehouse, offer)
 
         changes = stage(_changes(offer.valid, stored_rivals(warehouse, offer)), "restated")

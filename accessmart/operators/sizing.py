@@ -55,6 +55,20 @@ def sort_task_bytes(spark: SparkSession) -> int:
     return min(SORT_TASK_BYTES, scanned)
 
 
+def sort_task_count(frame: DataFrame) -> int:
+    """The number of tasks that could sort all the files that the frame reads.
+
+    Unlike an estimate of the frame itself, their size is not inflated by joins, so the number needs
+    no upper bound. An input of unknown size counts for nothing.
+    """
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = (leaves.apply(index) for index in range(leaves.size()))
+    scans = (leaf for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    sizes = (int(scan.stats().sizeInBytes()) for scan in scans)
+    unknown = _settings(frame).defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown) // sort_task_bytes(frame.sparkSession) + 1
+
+
 def sortable_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a task scans no more than it can sort ahead of a shuffle."""
     return using_settings(spark, {"spark.sql.files.maxPartitionBytes": str(sort_task_bytes(spark))})

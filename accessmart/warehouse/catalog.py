@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from accessmart.concurrency import run_together
 from accessmart.operators.frames import TableReader, in_months, union_all
 from accessmart.operators.joins import new_keys
-from accessmart.operators.sizing import MEBIBYTE, task_count
+from accessmart.operators.sizing import MEBIBYTE, sort_task_count, task_count
 from accessmart.rules import MONTH
 from accessmart.storage.folders import Folder
 from accessmart.storage.scratch import fresh_folder
@@ -42,7 +42,7 @@ def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
     """Arrange rows into files of even size; a fact file holds a run of municipalities."""
     if not table.monthly:
         return rows.hint("rebalance")
-    writers = max(task_count(rows, FILE_BYTES), _MIN_FACT_WRITERS)
+    writers = max(task_count(rows, FILE_BYTES), sort_task_count(rows), _MIN_FACT_WRITERS)
     return _in_ranges(rows, writers).sortWithinPartitions(*_FACT_ORDER)
 
 

@@ -39,8 +39,9 @@ from accessmart.warehouse.schema import (
     quarantine_of,
     withdrawn_from,
 )
+from accessmart.warehouse.trial import TrialWarehouse
 from accessmart.warehouse.views import VIEWS
-from tests.odd_tables import LANDED, NEW_CODE
+from tests.odd_tables import CODES, LANDED, NEW_CODE, write_odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, tuples
 
 COUNTS = ("status", "linhas_inseridas", "linhas_ignoradas", "linhas_erro")
@@ -218,6 +219,25 @@ def test_restating_keeps_ids_and_a_second_run_changes_nothing(filled, read, odd_
     assert_same_rows(again.read(MOBILE_FACTS), facts)
 
 
+def test_restating_a_larger_table_gives_no_writer_more_to_sort(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    month = date(2020, 1, 1)
+    fact = {"ano": 2020, "mes": 1, "data_referencia": month, "id_operadora": 1}
+    line = {"posicao": 1, "membro": "a", "ano": "2020", "mes": "1", "cod_ibge": str(CODES[0])}
+    lines, largest = [line | {"recebido_em": LANDED, "empresa": "Vivo", "acessos": "7"}], []
+    for count in (5000, 20000):
+        facts = [fact | {"id": n, "cod_ibge": n, "inserido_em": LANDED} for n in range(count)]
+        tables = write_odd_tables(tmp_path / str(count), fato_movel=facts, movel_linhas=lines)
+        read = open_tables(spark, tables)
+        warehouse = TrialWarehouse(spark, read)
+        restate_mobile(warehouse, read("movel_linhas"), "linhas")
+        files = warehouse.month_folders(MOBILE_FACTS)[month].files()
+        rows = [pq.read_metadata(file.path.removeprefix("file:")).num_rows for file in files]
+        assert sum(rows) == count + 1
+        largest.append(max(rows))
+    assert largest[1] < 2 * largest[0]
+
+
 def test_a_rewrite_that_stops_loses_nothing(filled, read, odd_tables, monkeypatch):
     facts = filled.read(BROADBAND_FACTS)
     failing = facts.withColumn("mes", F.expr("if(mes < 12, mes, raise_error('stop'))"))
