merge_broadband_nulls_distinct: prepare the lines once for both loads

Symptom: The rerun scanned, typed, summed, validated and staged the very lines that the first load had just prepared.
Evidence: On 3 million lines, the costliest stage (16 CPU s, 100 MB of shuffle) and the staging of its 2.4 million sums each ran twice.
Fix: Loads can share KeptOffers, which stages an offer once per plan. The rerun still compares with the stored facts, quarantines, appends and is audited on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1458 -> 1154 s, shuffle 8.05 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.86 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7910 -> 5631 s, shuffle 47.03 -> 41.23 GB, spill 26.50 -> 24.41 GB, read 25.80 -> 23.08 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 1597 -> 1222 s, shuffle 8.14 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.99 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -16,7 +16,7 @@ from accessmart.sources.csv_files import CORRUPT, feed_lines, scan_files, spread
 from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import logging_failure, single_source, source_name
 from accessmart.warehouse.catalog import Warehouse
-from accessmart.warehouse.loader import DEFAULT_POLICY, InsertPolicy, insert_if_absent
+from accessmart.warehouse.loader import DEFAULT_POLICY, InsertPolicy, KeptOffers, insert_if_absent
 from accessmart.warehouse.schema import BROADBAND_FACTS, MOBILE_FACTS, SKIPPED_FILES
 
 FACTS_OF = {MOBILE.name: MOBILE_FACTS, BROADBAND.name: BROADBAND_FACTS}
@@ -48,11 +48,15 @@ def load_lines(
     lines: DataFrame,
     name: str,
     options: LoadOptions = DEFAULT_OPTIONS,
+    kept: KeptOffers | None = None,
 ) -> None:
-    """Load wide or long lines that are already split into cells, audited as one source `name`."""
+    """Load wide or long lines that are already split into cells, audited as one source `name`.
+
+    Loads that share `kept` type, sum and check the same lines only once.
+    """
     with logging_failure(warehouse, FACTS_OF[feed.name], name):
         sources = single_source(warehouse.spark, name)
-        _load(warehouse, feed, with_line_origin(lines), sources, options)
+        _load(warehouse, feed, with_line_origin(lines), sources, options, kept)
 
 
 def load_archives(
@@ -117,7 +121,12 @@ def _load_files(
 
 
 def _load(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, sources: DataFrame, options: LoadOptions
+    warehouse: Warehouse,
+    feed: Feed,
+    lines: DataFrame,
+    sources: DataFrame,
+    options: LoadOptions,
+    kept: KeptOffers | None = None,
 ) -> None:
     table = FACTS_OF[feed.name]
     if table == BROADBAND_FACTS:
@@ -127,4 +136,4 @@ def _load(
         rows = conform_mobile(lines, options.window)
         rows = sum_mobile(rows) if options.sum_mobile else rows
     offered = with_carrier_id(rows, warehouse.read)
-    insert_if_absent(warehouse, table, offered, sources, options.insert)
+    insert_if_absent(warehouse, table, offered, sources, options.insert, kept)

@@ -33,9 +33,10 @@ from accessmart.rules import (
     YearWindow,
 )
 from accessmart.sources.tables import Source, lines_to_type, open_tables
+from accessmart.storage.scratch import Scratch
 from accessmart.warehouse.audit import source_id_of
 from accessmart.warehouse.catalog import Warehouse, scratch_location
-from accessmart.warehouse.loader import InsertPolicy
+from accessmart.warehouse.loader import InsertPolicy, KeptOffers
 from accessmart.warehouse.schema import (
     BROADBAND_FACTS,
     FACTS,
@@ -192,9 +193,11 @@ def merge_broadband_nulls_distinct(spark: SparkSession, source: Source) -> DataF
     warehouse, read = _trial(spark, source)
     name = "banda_larga_linhas"
     options = LoadOptions(insert=InsertPolicy(nulls_distinct=True))
-    load_lines(warehouse, BROADBAND, lines_to_type(read, name), name, options)
-    end_of_first = warehouse.last_id(BROADBAND_FACTS)
-    load_lines(warehouse, BROADBAND, lines_to_type(read, name), name, options)
+    with Scratch(spark, "offers") as scratch:
+        kept = KeptOffers(scratch)
+        load_lines(warehouse, BROADBAND, lines_to_type(read, name), name, options, kept)
+        end_of_first = warehouse.last_id(BROADBAND_FACTS)
+        load_lines(warehouse, BROADBAND, lines_to_type(read, name), name, options, kept)
     return warehouse.written(BROADBAND_FACTS).select(
         F.when(F.col("id") <= end_of_first, 1).otherwise(2).alias("load_number"),
         *BROADBAND_FACTS.key,

@@ -64,16 +64,38 @@ class Offer:
         return split_rejects(self.checked)[0]
 
 
+class KeptOffers:
+    """Offers that stay staged in `scratch`, so that loads of the same rows compute them once.
+
+    Rows are the same if their plan is, so the files of lines and dimensions must not change
+    between these loads.
+    """
+
+    def __init__(self, scratch: Scratch) -> None:
+        self._scratch = scratch
+        self._staged: list[tuple[DataFrame, Offer]] = []
+
+    def stage(self, table: Table, checked: DataFrame) -> Offer:
+        for rows, offer in self._staged:
+            if offer.table == table and rows.sameSemantics(checked):
+                return offer
+        offer = stage_offer(self._scratch, table, checked)
+        self._staged.append((checked, offer))
+        return offer
+
+
 def insert_if_absent(
     warehouse: Warehouse,
     table: Table,
     offered: DataFrame,
     sources: DataFrame,
     policy: InsertPolicy = DEFAULT_POLICY,
+    kept: KeptOffers | None = None,
 ) -> None:
     """Load rows with the table's `offered_fields`, and write an audit row for each source."""
     with Scratch(warehouse.spark, "load") as scratch:
-        offer = stage_offer(scratch, table, check_offer(warehouse, table, offered))
+        checked = check_offer(warehouse, table, offered)
+        offer = kept.stage(table, checked) if kept else stage_offer(scratch, table, checked)
         steps = (
             lambda: scratch.stage(winners_of(warehouse, offer, policy.nulls_distinct)),
             lambda: quarantine(warehouse, offer),

@@ -24,10 +24,10 @@ from accessmart.plans.broadband_market_sql import BROADBAND_TECHNOLOGY_MIX
 from accessmart.rules import BROADBAND, MOBILE, MOBILE_COUNTS
 from accessmart.sinks.database import embedded_database
 from accessmart.sources.tables import open_tables
-from accessmart.storage.scratch import Scratch
+from accessmart.storage.scratch import Scratch, save
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.compaction import compact, file_sizes
-from accessmart.warehouse.loader import InsertPolicy, quarantined_before, stage_offer
+from accessmart.warehouse.loader import InsertPolicy, KeptOffers, quarantined_before, stage_offer
 from accessmart.warehouse.schema import (
     AUDIT_LOG,
     BROADBAND_FACTS,
@@ -42,7 +42,14 @@ from accessmart.warehouse.schema import (
 from accessmart.warehouse.trial import TrialWarehouse
 from accessmart.warehouse.views import VIEWS
 from tests.odd_tables import CODES, LANDED, NEW_CODE, write_odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    table_rows,
+    tuples,
+)
 
 COUNTS = ("status", "linhas_inseridas", "linhas_ignoradas", "linhas_erro")
 
@@ -190,6 +197,39 @@ def test_a_load_that_failed_midway_is_finished_by_running_it_again(
     assert finished == ("parcial", missing, valid - missing, len(rejects), None)
 
 
+def test_a_load_and_its_rerun_read_their_lines_once(spark, odd_tables, tmp_path, monkeypatch):
+    lines = table_rows(odd_tables, "banda_larga_linhas")
+    tables, scanned = write_odd_tables(tmp_path, banda_larga_linhas=lines + lines[:400]), []
+
+    def watched(frame, *arguments):
+        scanned.extend(path.rpartition("/")[2] for path in frame.inputFiles())
+        return save(frame, *arguments)
+
+    monkeypatch.setattr("accessmart.storage.scratch.save", watched)
+    added = trial_loads.merge_broadband_nulls_distinct(spark, tables)
+    assert_matches_sql(added, tables, trial_loads_sql.MERGE_BROADBAND_NULLS_DISTINCT)
+    assert scanned.count("banda_larga_linhas.parquet") == 1
+
+
+def test_loads_that_keep_their_offers_leave_what_separate_loads_leave(spark, read):
+    table, options = BROADBAND_FACTS, LoadOptions(insert=InsertPolicy(nulls_distinct=True))
+
+    def left_by_loads(kept: KeptOffers | None) -> list:
+        warehouse = TrialWarehouse(spark, read)
+        for delivery in ("ano = 'none'", "ano = '2020'", "ano = '2020'"):
+            lines = read("banda_larga_linhas").where(delivery)
+            load_lines(warehouse, BROADBAND, lines, "linhas", options, kept)
+        return [
+            tuples(warehouse.written(table).select(*trial_loads.BROADBAND_FACT)),
+            tuples(warehouse.read(quarantine_of(table)).drop("inserido_em")),
+            warehouse.read(AUDIT_LOG).orderBy("id").select(*COUNTS).collect(),
+        ]
+
+    with Scratch(spark, "offers") as scratch:
+        found = left_by_loads(KeptOffers(scratch))
+    assert all(found) and found == left_by_loads(None)
+
+
 def test_a_replay_leaves_only_invalid_rows_in_quarantine(spark, filled, read):
     side = quarantine_of(MOBILE_FACTS)
     load_lines(filled, MOBILE, read("movel_linhas"), "linhas")
