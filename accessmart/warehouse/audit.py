@@ -7,10 +7,12 @@ the last being null for a source that could be read. Name and message may come i
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessmart.functions.numbers import sum_or_zero
 from accessmart.operators.frames import aliased, union_all
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.schema import AUDIT_LOG, Table
@@ -20,6 +22,15 @@ log = logging.getLogger(__name__)
 _ONLY_SOURCE = 0
 
 
+class Tally(NamedTuple):
+    """How many of one source's rows were valid, were rejected and were written."""
+
+    source_id: int
+    valid: int
+    rejected: int
+    written: int
+
+
 def single_source(spark: SparkSession, name: str) -> DataFrame:
     """Describe the one source of a load."""
     return spark.range(_ONLY_SOURCE, _ONLY_SOURCE + 1, numPartitions=1).select(
@@ -48,21 +59,32 @@ def load_status(rejected: Column) -> Column:
     return F.when(rejected > 0, "parcial").otherwise("sucesso")
 
 
-def load_summary(sources: DataFrame, checked: DataFrame, written: DataFrame) -> DataFrame:
-    """Count for each source the rows written, the valid rows skipped and the rows rejected."""
-    marks = [
-        sources,
-        checked.select("source_id", (F.col("reasons") == "").alias("valid")),
-        written.select("source_id", F.lit(True).alias("written")),
-    ]
+def load_summary(
+    sources: DataFrame, checked: DataFrame, written: DataFrame, tally: Tally | None = None
+) -> DataFrame:
+    """Count for each source the rows written, the valid rows skipped and the rows rejected.
+
+    Where all rows are of one source whose `tally` is known, they are not read.
+    """
+    if tally:
+        known = {name: F.lit(value).cast("bigint") for name, value in tally._asdict().items()}
+        marks = [sources.sparkSession.range(1, numPartitions=1).select(*aliased(known))]
+        valid, rejected, added = map(sum_or_zero, ("valid", "rejected", "written"))
+    else:
+        marks = [
+            checked.select("source_id", (F.col("reasons") == "").alias("valid")),
+            written.select("source_id", F.lit(True).alias("written")),
+        ]
+        valid, rejected = F.count_if("valid"), F.count_if(~F.col("valid"))
+        added = F.count("written")
     tallies = {
         "arquivo_origem": F.max("arquivo_origem"),
         "mensagem_erro": F.max("mensagem_erro"),
-        "linhas_inseridas": F.count("written"),
-        "linhas_ignoradas": F.count_if("valid") - F.count("written"),
-        "linhas_erro": F.count_if(~F.col("valid")),
+        "linhas_inseridas": added,
+        "linhas_ignoradas": valid - added,
+        "linhas_erro": rejected,
     }
-    counts = union_all(marks).groupBy("source_id").agg(*aliased(tallies))
+    counts = union_all([sources, *marks]).groupBy("source_id").agg(*aliased(tallies))
     unreadable = F.col("mensagem_erro").isNotNull()
     status = F.when(unreadable, "erro").otherwise(load_status(F.col("linhas_erro")))
     return counts.withColumn("status", status)

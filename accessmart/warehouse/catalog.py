@@ -11,7 +11,7 @@ from functools import partial
 from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from accessmart.concurrency import run_together
@@ -122,8 +122,9 @@ class Warehouse:
     def last_id(self, table: Table) -> int:
         """The highest id that was ever stored, or 0. Every row added later gets a higher one.
 
-        Each write of facts leaves a mark of the highest id before it. File statistics then spare
-        the scan all older rows, and an id is not given out again after a repair removed its row.
+        Each write of facts leaves a mark of the highest id before it, and a finished append also
+        of its own highest. File statistics then spare the scan all older rows, and an id is not
+        given out again after a repair removed its row.
         """
         marked = max(map(int, self._id_marks(table).names()), default=0)
         newer = self.read(table).where(F.col(table.identity) > marked)
@@ -133,8 +134,14 @@ class Warehouse:
         """Add rows as they are, without checks. Ids and omitted columns are filled in."""
         name = self._declare_for_writing(table)
         with self._append_locks.setdefault(table.name, Lock()):
-            self._as_stored(table, _in_even_files(table, rows)).write.insertInto(name)
+            stored, seen = self._as_stored(table, _in_even_files(table, rows)), Observation()
+            marks_ids = table.monthly and table.identity
+            if marks_ids:
+                stored = stored.observe(seen, F.max(table.identity).alias("id"))
+            stored.write.insertInto(name)
             self.spark.catalog.refreshTable(name)
+            if marks_ids and (highest := seen.get["id"]):
+                self._id_marks(table).mark(str(highest))
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored; null equals null."""

@@ -20,7 +20,7 @@ from accessmart.operators.joins import BROADCAST_KEYS, new_keys
 from accessmart.operators.ranking import first_per_key
 from accessmart.rules import MONTH
 from accessmart.storage.scratch import Scratch
-from accessmart.warehouse.audit import append_audit, load_summary
+from accessmart.warehouse.audit import Tally, append_audit, load_summary
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.schema import LOAD_ORDER, Table, offered_fields, quarantine_of
 
@@ -51,6 +51,7 @@ class Offer:
 
     `months` are those of the valid rows. `rejected_range` gives the lowest and highest value of
     each column of the load order among the rejects, and is empty if there are none.
+    `only_source` is the `source_id` of all rows, if they share one.
     """
 
     table: Table
@@ -58,11 +59,19 @@ class Offer:
     valid_rows: int
     months: Sequence[date]
     rejected_range: Mapping[str, Sequence[int]]
+    rejected_rows: int
+    only_source: int | None
 
     @property
     def valid(self) -> DataFrame:
         return split_rejects(self.checked)[0]
 
+    def tally(self, written: int) -> Tally | None:
+        """The counts for the audit row of the only source, if there is one."""
+        if self.only_source is None:
+            return None
+        return Tally(self.only_source, self.valid_rows, self.rejected_rows, written)
+
 
 class KeptOffers:
     """Offers that stay staged in `scratch`, so that loads of the same rows compute them once.
@@ -97,14 +106,17 @@ def insert_if_absent(
         checked = check_offer(warehouse, table, offered)
         offer = kept.stage(table, checked) if kept else stage_offer(scratch, table, checked)
         steps = (
-            lambda: scratch.stage(winners_of(warehouse, offer, policy.nulls_distinct)),
+            lambda: scratch.stage_noting(
+                winners_of(warehouse, offer, policy.nulls_distinct), rows=F.count("*")
+            ),
             lambda: quarantine(warehouse, offer),
         )
-        winners, _ = run_together(warehouse.spark, steps)
+        (winners, noted), _ = run_together(warehouse.spark, steps)
         if offer.valid_rows:
             for part in _commits(winners, policy.commits if table.monthly else 1):
                 warehouse.append(table, part)
-        append_audit(warehouse, table, load_summary(sources, offer.checked, winners))
+        summary = load_summary(sources, offer.checked, winners, offer.tally(noted["rows"]))
+        append_audit(warehouse, table, summary)
 
 
 def check_offer(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFrame:
@@ -116,7 +128,12 @@ def check_offer(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataF
 def stage_offer(scratch: Scratch, table: Table, checked: DataFrame) -> Offer:
     """Store checked rows, and note on the way all that later steps need to know about them."""
     valid = F.col("reasons") == ""
-    aggregates = {"valid_rows": F.count_if(valid)}
+    one_source = (F.min("source_id") == F.max("source_id")) & (F.count("source_id") == F.count("*"))
+    aggregates = {
+        "valid_rows": F.count_if(valid),
+        "rejected_rows": F.count_if(~valid),
+        "only_source": F.when(one_source, F.min("source_id")),
+    }
     for name in LOAD_ORDER:
         of_rejects = F.when(~valid, F.col(name))
         aggregates[name] = F.array(F.min(of_rejects), F.max(of_rejects))
@@ -124,7 +141,15 @@ def stage_offer(scratch: Scratch, table: Table, checked: DataFrame) -> Offer:
         aggregates["months"] = F.collect_set(F.when(valid, F.col(MONTH)))
     stored, noted = scratch.stage_noting(checked, **aggregates)
     rejected = {name: noted[name] for name in LOAD_ORDER if None not in noted[name]}
-    return Offer(table, stored, noted["valid_rows"], sorted(noted.get("months", ())), rejected)
+    return Offer(
+        table,
+        stored,
+        valid_rows=noted["valid_rows"],
+        months=sorted(noted.get("months", ())),
+        rejected_range=rejected,
+        rejected_rows=noted["rejected_rows"],
+        only_source=noted["only_source"],
+    )
 
 
 def quarantined_before(warehouse: Warehouse, offer: Offer) -> DataFrame:

@@ -3,6 +3,7 @@
 import shutil
 import uuid
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +26,7 @@ from accessmart.rules import BROADBAND, MOBILE, MOBILE_COUNTS
 from accessmart.sinks.database import embedded_database
 from accessmart.sources.tables import open_tables
 from accessmart.storage.scratch import Scratch, save
+from accessmart.warehouse.audit import load_summary, single_source
 from accessmart.warehouse.catalog import Warehouse
 from accessmart.warehouse.compaction import compact, file_sizes
 from accessmart.warehouse.loader import InsertPolicy, KeptOffers, quarantined_before, stage_offer
@@ -197,6 +199,44 @@ def test_a_load_that_failed_midway_is_finished_by_running_it_again(
     assert finished == ("parcial", missing, valid - missing, len(rejects), None)
 
 
+def test_a_load_of_lines_is_audited_without_reading_them_back(trial, read, monkeypatch):
+    append, files = trial.append, {}
+
+    def watched(table, rows):
+        files[table] = rows.inputFiles()
+        append(table, rows)
+
+    monkeypatch.setattr(trial, "append", watched)
+    load_lines(trial, BROADBAND, read("banda_larga_linhas"), "linhas")
+    assert files[BROADBAND_FACTS] and not files[AUDIT_LOG]
+
+
+@pytest.mark.parametrize(
+    ("source_ids", "only_source"),
+    [([0, 0, 0], 0), ([7, 7, 7], 7), ([0, 7, 0], None), ([0, None, 0], None), ([], None)],
+)
+def test_noted_counts_give_the_audit_rows_of_a_scan(spark, source_ids, only_source):
+    rows = [(source, 0, 1, reasons) for source, reasons in zip(source_ids, ("", "", "range"))]
+    schema = "source_id bigint, member_position bigint, posicao bigint, reasons string"
+    with Scratch(spark, "offer") as scratch:
+        offer = stage_offer(scratch, MUNICIPALITIES, spark.createDataFrame(rows, schema))
+        written = offer.valid.orderBy("source_id").limit(1)
+        frames = (single_source(spark, "linhas"), offer.checked, written)
+        assert offer.only_source == only_source
+        assert_same_rows(load_summary(*frames, offer.tally(written.count())), load_summary(*frames))
+
+
+def test_an_append_marks_its_highest_id_which_is_found_without_the_mark_too(empty, read):
+    facts = read(MOBILE_FACTS.name).where("mes = 1").drop("id")
+    for rows in (facts.where("false"), facts):
+        empty.append(MOBILE_FACTS, rows)
+    highest = empty.read(MOBILE_FACTS).agg(F.max("id")).first()[0]
+    mark = Path(empty.root.path.removeprefix("file:"), MOBILE_FACTS.name, "ids", str(highest))
+    assert mark.exists() and empty.last_id(MOBILE_FACTS) == highest
+    mark.unlink()
+    assert reopened(empty).last_id(MOBILE_FACTS) == highest
+
+
 def test_a_load_and_its_rerun_read_their_lines_once(spark, odd_tables, tmp_path, monkeypatch):
     lines = table_rows(odd_tables, "banda_larga_linhas")
     tables, scanned = write_odd_tables(tmp_path, banda_larga_linhas=lines + lines[:400]), []
