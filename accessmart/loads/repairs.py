@@ -9,7 +9,7 @@ from accessmart.loads.offers import MOBILE_GRAIN, sum_mobile, with_line_origin
 from accessmart.operators.conform import conform_mobile
 from accessmart.operators.constraints import split_rejects, with_reasons
 from accessmart.operators.dimensions import with_carrier_id
-from accessmart.operators.frames import in_months, months_of
+from accessmart.operators.frames import in_months, months_of, union_all
 from accessmart.operators.joins import new_keys, skew_join
 from accessmart.operators.ranking import first_per_key
 from accessmart.operators.sizing import sortable_scans
@@ -92,13 +92,20 @@ def release_quarantine(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def restate_mobile(
-    warehouse: Warehouse, lines: DataFrame, name: str, window: YearWindow = DEFAULT_WINDOW
+    warehouse: Warehouse,
+    lines: DataFrame,
+    name: str,
+    window: YearWindow = DEFAULT_WINDOW,
+    written_as: Table = MOBILE_FACTS,
 ) -> DataFrame:
     """Upsert mobile facts from the latest figure of each company, generation and billing type.
 
     A stored fact whose counts differ takes the new counts and source and keeps its id. Only months
     with a change are rewritten. The audit row counts updated and added facts as inserted.
     Returns the changed keys with their `action`, `inserted` or `updated`.
+
+    A fresh trial warehouse can have the facts `written_as` `FLAGGED_MOBILE_FACTS`, and so tell the
+    changed ones from the others without a join.
     """
     table = MOBILE_FACTS
     with logging_failure(warehouse, table, name), Scratch(warehouse.spark, "restate") as scratch:
@@ -114,7 +121,9 @@ def restate_mobile(
         if months := months_of(changes):
             affected = warehouse.read(table).where(in_months(months))
             untouched = new_keys(affected, changes, table.key)
-            warehouse.replace(table, untouched.unionByName(changes.select(*table.columns)))
+            restated = changes.select(*table.columns, F.lit(True).alias("restated"))
+            facts = union_all([untouched, restated]).select(*written_as.columns)
+            warehouse.replace(written_as, facts)
         summary = load_summary(single_source(warehouse.spark, name), offer.checked, changes)
         append_audit(warehouse, table, summary)
     action = F.when(F.col("id").isNull(), "inserted").otherwise("updated")

@@ -40,6 +40,7 @@ from accessmart.warehouse.loader import InsertPolicy, KeptOffers
 from accessmart.warehouse.schema import (
     BROADBAND_FACTS,
     FACTS,
+    FLAGGED_MOBILE_FACTS,
     MOBILE_FACTS,
     MUNICIPALITIES,
     TABLES,
@@ -226,12 +227,21 @@ def replay_quarantine(spark: SparkSession, source: Source) -> DataFrame:
 def restate_revised_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Let the latest delivery's mobile figures replace stored ones, and return all facts.
 
-    `action` tells whether a fact was inserted, updated or left unchanged.
+    `action` tells whether a fact was inserted, updated or left unchanged. Only the changed facts
+    are shuffled to look it up.
     """
     warehouse, read = _trial(spark, source)
-    changes = restate_mobile(warehouse, lines_to_type(read, "movel_linhas"), "movel_linhas")
-    facts = warehouse.read(MOBILE_FACTS).select(*MOBILE_FACTS.key, *MOBILE_COUNTS, "fonte_arquivo")
-    return facts.join(changes, list(MOBILE_FACTS.key), "left").fillna({"action": "unchanged"})
+    table, restated = FLAGGED_MOBILE_FACTS, F.col("restated").isNotNull()
+    changes = restate_mobile(
+        warehouse, lines_to_type(read, "movel_linhas"), "movel_linhas", written_as=table
+    )
+    facts = union_all([warehouse.inherited(MOBILE_FACTS), warehouse.written(table)])
+    changed = facts.where(restated).join(changes, list(table.key), "left")
+    return (
+        union_all([facts.where(~restated), changed])
+        .select(*table.key, *MOBILE_COUNTS, "fonte_arquivo", "action")
+        .fillna({"action": "unchanged"})
+    )
 
 
 def apply_municipality_changes(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from math import ceil
 from threading import Lock
 from urllib.parse import unquote
 
@@ -43,6 +44,8 @@ def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
     if not table.monthly:
         return rows.hint("rebalance")
     writers = max(task_count(rows, FILE_BYTES), sort_task_count(rows), _MIN_FACT_WRITERS)
+    # A column beyond the table's usual ones widens every sorted row, but not the files read.
+    writers = ceil(writers * len(table.fields) / len(TABLES.get(table.name, table).fields))
     return _in_ranges(rows, writers).sortWithinPartitions(*_FACT_ORDER)
 
 

@@ -34,6 +34,7 @@ from accessmart.warehouse.schema import (
     AUDIT_LOG,
     BROADBAND_FACTS,
     CARRIERS,
+    FLAGGED_MOBILE_FACTS,
     MOBILE_FACTS,
     MUNICIPALITIES,
     SKIPPED_FILES,
@@ -299,6 +300,48 @@ def test_restating_keeps_ids_and_a_second_run_changes_nothing(filled, read, odd_
     assert_same_rows(again.read(MOBILE_FACTS), facts)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_unchanged_facts_are_listed_without_a_shuffle(spark, settings, odd_tables):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(trial_loads.restate_revised_facts(spark, odd_tables))
+    shuffled = [line for line in plan.partition("Exchange")[2].splitlines() if "fato_movel" in line]
+    assert len(shuffled) == 1 and "IsNotNull(restated)" in shuffled[0]
+
+
+@pytest.mark.parametrize("delivery", ["true", "false"])
+def test_a_trial_restatement_flags_just_the_facts_that_it_changes(trial, read, delivery):
+    lines, table = read("movel_linhas").where(delivery), FLAGGED_MOBILE_FACTS
+    changes = restate_mobile(trial, lines, "linhas", written_as=table)
+    flagged = trial.written(table).where("restated")
+    assert_same_rows(flagged.select(*table.key), changes.drop("action"))
+
+
+def test_restating_with_repeated_and_null_keys(spark, tmp_path):
+    month, later = date(2020, 1, 1), date(2020, 2, 1)
+    stored = [
+        (1, month, CODES[0], 5),
+        (1, month, CODES[0], 6),
+        (2, month, CODES[1], 5),
+        (2, month, CODES[1], 5),
+        (3, month, None, 5),
+        (4, later, CODES[0], None),
+    ]
+    of_no_month = (5, None, CODES[0], 5)
+    names = ("id", "data_referencia", "cod_ibge", "acessos_total")
+    facts = [dict(zip(names, row), id_operadora=2) for row in (*stored, of_no_month)]
+    line = {"posicao": 1, "ano": "2020", "mes": "1", "empresa": "Vivo", "acessos": "7"}
+    lines = [line | {"cod_ibge": code} for code in (str(CODES[0]), str(CODES[2]), None)] * 2
+    tables = write_odd_tables(tmp_path, fato_movel=facts, movel_linhas=lines)
+    assert_same_rows(
+        trial_loads.restate_revised_facts(spark, tables).select(*names[1:], "action"),
+        [
+            *[(month, CODES[0], 7, "updated")] * 4,
+            (month, CODES[2], 7, "inserted"),
+            *((*row[1:], "unchanged") for row in stored[2:]),
+        ],
+    )
+
+
 def test_restating_a_larger_table_gives_no_writer_more_to_sort(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "8k"})
     month = date(2020, 1, 1)
